@@ -5,7 +5,8 @@ from __future__ import annotations
 import inspect
 import re
 from collections.abc import Callable
-from importlib import resources
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -34,13 +35,16 @@ def summary(job: Job) -> str:
 def check_sql(job: Job) -> str | None:
     """DuckDB SQL over the input tables that gives the job's result with its default arguments.
 
-    Jobs that estimate or learn have none. In a file, ``{name}`` stands for the query in ``name.sql``
-    of the same folder.
+    Jobs that estimate or learn have none.
     """
-    folder = resources.files(job.__module__.rpartition(".")[0]) / "sql"
+    return expand_sql(_sql_texts()[job.__name__]) if job.__name__ in _sql_texts() else None
 
-    def read(name: str) -> str:
-        text = (folder / f"{name}.sql").read_text(encoding="utf-8")
-        return re.sub(r"\{([a-z_]+)\}", lambda match: f"(\n{read(match[1])})", text)
 
-    return read(job.__name__) if (folder / f"{job.__name__}.sql").is_file() else None
+def expand_sql(text: str) -> str:
+    """Replace each ``{name}`` by the query in the package's ``name.sql``."""
+    return re.sub(r"\{([a-z_]+)\}", lambda match: f"(\n{expand_sql(_sql_texts()[match[1]])})", text)
+
+
+@cache
+def _sql_texts() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
