@@ -59,14 +59,9 @@ def is_day(text: Column | str) -> Column:
     return parse_day(text).isNotNull()
 
 
-def parse_day(text: Column | str, *, strict: bool = False) -> Column:
-    """The date of a yyyyMMdd text. Any other text gives null, or fails the job when ``strict``."""
-    text = as_column(text)
-    day = F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
-    if not strict:
-        return day
-    complaint = F.raise_error(F.concat(F.lit("not a yyyyMMdd date: "), text))
-    return F.when(text.isNotNull(), F.coalesce(day, complaint))
+def parse_day(text: Column | str) -> Column:
+    """The date of a yyyyMMdd text; null for any other text."""
+    return F.when(as_column(text).rlike(r"\A(?!0000)[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def month_key(time: Column | str) -> Column:

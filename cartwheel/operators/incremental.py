@@ -1,7 +1,7 @@
 """Updating a stored table by rewriting only the partitions that a change touches.
 
-A row's partition is a number derived from its key, in the column ``PART``. The constants here fix
-where existing rows lie: a store written with other values has to be rebuilt.
+A row's partition is a number derived from its key, in the column ``PART``. How coarse partitions
+are is taken from the session when a store is first written, and stays with the store from then on.
 """
 
 from __future__ import annotations
@@ -17,21 +17,26 @@ from cartwheel.sources.workspace import materialize
 
 PART = "part"
 
-STRIPE_BITS, STRIPES = 22, 1024
-HASH_BUCKETS = 16
+STRIPE_BITS_SETTING, HASH_BUCKETS_SETTING = "spark.cartwheel.idStripeBits", "spark.cartwheel.hashBuckets"
+_DEFAULTS = {STRIPE_BITS_SETTING: 22, HASH_BUCKETS_SETTING: 8}
+STRIPES = 256
 
 
-def id_stripes(key: str) -> Column:
-    """Runs of about four million consecutive ids, dealt out over a fixed number of partitions.
+def id_stripes(draft: Draft, key: str) -> Column:
+    """Long runs of consecutive ids, dealt out over ``STRIPES`` partitions.
 
     Ids rise with time, so a batch of recent changes touches few of them.
     """
-    return F.pmod(F.shiftright(key, STRIPE_BITS), F.lit(STRIPES)).cast("int")
+    return F.pmod(F.shiftright(key, _layout(draft, STRIPE_BITS_SETTING)), F.lit(STRIPES)).cast("int")
 
 
-def hash_buckets(key: str) -> Column:
+def hash_buckets(draft: Draft, key: str) -> Column:
     """Partitions for keys without a useful order. Null has one like any other value."""
-    return F.pmod(F.xxhash64(key), F.lit(HASH_BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64(key), F.lit(_layout(draft, HASH_BUCKETS_SETTING))).cast("int")
+
+
+def _layout(draft: Draft, setting: str) -> int:
+    return draft.progress.setdefault(setting, int(draft.store.spark.conf.get(setting, str(_DEFAULTS[setting]))))
 
 
 def months(time: str) -> Column:
@@ -46,7 +51,7 @@ def touched_parts(changes: DataFrame) -> list[int]:
 
 def read_parts(version: Version, name: str, parts: Sequence[int], like: DataFrame) -> DataFrame:
     """Some partitions of a table; no rows with the columns of ``like`` if it does not exist yet."""
-    return version.read(name, like).where(F.col(PART).isin(list(parts)))
+    return version.read_or(name, like.limit(0)).where(F.col(PART).isin(list(parts)))
 
 
 def rewrite_touched(
@@ -91,7 +96,7 @@ def sums(*columns: str) -> list[Column]:
 
 def admit_new(draft: Draft, ledger: str, rows: DataFrame, key: str) -> DataFrame:
     """One copy of each row whose id in ``key`` the ``ledger`` has not seen; those ids are entered in it."""
-    rows = rows.withColumn(PART, id_stripes(key))
+    rows = rows.withColumn(PART, id_stripes(draft, key))
     seen = read_parts(draft, ledger, touched_parts(rows), like=rows)
     fresh = materialize(rows.distinct().join(seen.select(key), key, "left_anti"))
     draft.append(ledger, fresh.select(key, PART), partition_by=PART)

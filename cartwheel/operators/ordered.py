@@ -194,18 +194,21 @@ class OrderedGroups:
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which never falls along a group's order.
 
-        It is the number of cuts at or before the row, found by a binary search with one projection
-        per level. The cuts are literals of the plan, so a task that runs again cuts the same way.
+        It is the number of cuts at or before the row, found by binary search. The cuts are a literal
+        of the plan, so a task that has to run again cuts in the same places.
         """
         if not self._cuts:
             return rows.withColumn(SLICE, F.lit(0))
-        rows = rows.withColumns({SLICE: F.lit(0), _PLACE: F.when(self._is_hot(), self._place())})
-        places, passed = ArrayType(rows.schema[_PLACE].dataType), F.col(SLICE)
-        for level in reversed(range(len(self._cuts).bit_length())):
-            pivots = self._cuts[2**level - 1 :: 2 ** (level + 1)]
-            pivot = F.get(F.from_json(F.lit(json.dumps(pivots)), places, _EXACT_JSON), passed)
-            rows = rows.withColumn(SLICE, passed * 2 + F.when(pivot <= F.col(_PLACE), 1).otherwise(0))
-        return rows.drop(_PLACE)
+        rows = rows.withColumn(_PLACE, F.when(self._is_hot(), self._place()))
+        place = F.col(_PLACE)
+        cuts = F.from_json(F.lit(json.dumps(self._cuts)), ArrayType(rows.schema[_PLACE].dataType), _EXACT_JSON)
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+
+        strides = F.lit([2**bit for bit in reversed(range(len(self._cuts).bit_length()))])
+        passed = F.when(place.isNotNull(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+        return rows.withColumn(SLICE, passed).drop(_PLACE)
 
     def _scan(self, rows: DataFrame, steps: dict[str, Step], drop_copies: bool) -> DataFrame:
         if not self._cuts:

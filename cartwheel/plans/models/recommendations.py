@@ -67,6 +67,7 @@ def _neighbour_affinities(interests: DataFrame, products: DataFrame, buyers: Dat
 
 def _best_sellers(sold: DataFrame, buyers: DataFrame, count: int) -> DataFrame:
     """Enough best sellers per buyer that ``count`` are new to them. No other unlinked product can win."""
-    places = scan(sold.withColumns({"all": F.lit(0), "most_first": -F.col("purchases")}), ["all"], ["most_first", "item"], place=position())
+    one_list = sold.withColumns({"list": F.lit(0), "most_first": -F.col("purchases")})
+    places = scan(one_list, ["list"], ["most_first", "item"], place=position())
     wanted = buyers.select("basket", F.explode(F.sequence(F.lit(1), F.col("purchases") + count)).alias("place"))
     return lookup(wanted, places.select("place", "item"), "place", "inner").drop("place")

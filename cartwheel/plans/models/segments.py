@@ -31,11 +31,20 @@ def segment_visitors(sessions: DataFrame, segments: int) -> DataFrame:
             total(REVENUE).alias("revenue"),
         )
     )
-    points, found = materialize_measuring(visitors.groupBy(_point().alias("point")).count(), points=F.count("*"))
+    distinct = visitors.groupBy(_point().alias("point")).count()
+    points, found = materialize_measuring(distinct, points=F.count("*"), visitors=F.sum("count"))
     if found["points"] < 2:
         return visitors.withColumn("segment", F.lit(0))
 
-    model = _best_fit(points.withColumn("features", array_to_vector("point")), min(segments, found["points"]))
+    # Spark draws its starting centres without regard to weights, so a heavy point is entered as
+    # several lighter ones. That at most doubles the points.
+    shares = F.ceil(F.col("count") * (found["points"] / found["visitors"]))
+    weighted = points.select(
+        array_to_vector("point").alias("features"),
+        (F.col("count") / shares).alias("weight"),
+        F.explode(F.sequence(F.lit(1), shares)),
+    )
+    model = _best_fit(weighted, min(segments, found["points"]))
     by_activity = sorted(range(model.getK()), key=lambda cluster: model.clusterCenters()[cluster].sum())
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1
     assigned = model.transform(visitors.withColumn("features", array_to_vector(_point())))
@@ -50,7 +59,7 @@ def _point() -> Column:
 def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
     fits = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=segments, seed=seed, weightCol="count", initSteps=2 + seed, tol=0.01).fit(points)
+        model = KMeans(k=segments, seed=seed, weightCol="weight", initSteps=2 + seed, tol=0.01).fit(points)
         if all(model.summary.clusterSizes):
             fits.append(model)
         if len(fits) == _GOOD_STARTS:

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.plans.operations import backlog, flow, partners, riders, service_levels
-from cartwheel.plans.parcels.jobs import AS_OF, LOOKBACK_DAYS
+from cartwheel.plans.parcels.jobs import AS_OF, LOOKBACK_DAYS, parcel_lifecycle_table
 from cartwheel.sources.store import Store
 from cartwheel.sources.tables import Tables
 
@@ -27,6 +27,11 @@ def delivery_sla_compliance(spark: SparkSession, data_dir: str, *, as_of: dateti
     return service_levels.delivery_compliance(tables.requests, tables.events, as_of)
 
 
+def lifecycle_deadline_summary(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """How all five deadlines of the lifecycle table were met, per month and service."""
+    return service_levels.deadline_summary(parcel_lifecycle_table(spark, data_dir), as_of)
+
+
 def lane_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long delivery takes between each pair of cities, as exact percentiles."""
     tables = Tables(spark, data_dir)

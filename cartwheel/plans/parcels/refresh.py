@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.courier import not_deleted
 from cartwheel.functions.times import at
-from cartwheel.operators.incremental import id_stripes, merge_into
+from cartwheel.operators.incremental import id_stripes, merge_into, sums
 from cartwheel.operators.milestones import first, last, marks, merged_marks, outputs
 from cartwheel.plans.parcels.log import AS_HAPPENED
 from cartwheel.plans.parcels.milestones import EARLIEST
@@ -23,6 +23,7 @@ _MILESTONES = (
     first("status = 'Completed'", EARLIEST, delivered_time="created_time"),
     last("true", AS_HAPPENED, latest_status="status"),
 )
+_TICK = timedelta(microseconds=1)
 
 
 def refresh_milestones(store: Store, events: DataFrame, until: datetime | None = None) -> Version:
@@ -33,33 +34,28 @@ def refresh_milestones(store: Store, events: DataFrame, until: datetime | None =
     with the rows, so a run that is repeated, or restarted after a failure, counts nothing twice.
     """
     draft = store.draft()
-    read_until = datetime.fromisoformat(draft.progress.get("read_until", datetime.min.isoformat()))
-    if until is not None and until <= read_until:
+    progress = draft.progress
+    read_through = datetime.fromisoformat(progress["read_through"]) if "read_through" in progress else None
+    if until and read_through and until - _TICK <= read_through:
         return store.current()
 
-    run, undated_id = draft.progress.get("run", 0) + 1, draft.progress.get("last_undated_id")
-    unread = events.where(_unread(read_until, until, undated_id) & not_deleted() & F.col("request_id").isNotNull())
-    news, seen = materialize_measuring(
-        _summarize(unread).withColumn("last_run", F.lit(run)),
-        requests=F.count("*"),
-        stored_time=F.max("stored_time").cast("string"),
-        undated_id=F.max("undated_id"),
+    run = progress.get("run", 0) + 1
+    unread = _unread(read_through, until, progress.get("last_undated_id"))
+    news, reached = materialize_measuring(
+        _summarize(events.where(unread & not_deleted() & F.col("request_id").isNotNull()), run),
+        read_through=F.max("stored_time").cast("string"),
+        last_undated_id=F.max("undated_id"),
     )
-    if until is None:
-        if not seen["requests"] and TABLE in draft.tables:
-            return store.current()
-        latest = seen["stored_time"]
-        until = datetime.fromisoformat(latest) + timedelta(microseconds=1) if latest else read_until
-
-    merged = [
-        F.sum("event_count").alias("event_count"),
-        F.sum("failed_attempts").alias("failed_attempts"),
-        *merged_marks(_MILESTONES),
-        F.max("last_run").alias("last_run"),
-    ]
-    merge_into(draft, TABLE, news.drop("stored_time", "undated_id"), ["request_id"], merged, id_stripes("request_id"))
-    undated_id = undated_id if seen["undated_id"] is None else seen["undated_id"]
-    draft.progress.update(run=run, read_until=until.isoformat(), last_undated_id=undated_id)
+    reached = {name: value for name, value in reached.items() if value is not None}
+    if until:
+        reached["read_through"] = (until - _TICK).isoformat()
+    elif not reached and TABLE in draft.tables:
+        return store.current()
+
+    merged = [*sums("event_count", "failed_attempts"), *merged_marks(_MILESTONES), F.max("last_run").alias("last_run")]
+    changes = news.drop("stored_time", "undated_id")
+    merge_into(draft, TABLE, changes, ["request_id"], merged, id_stripes(draft, "request_id"))
+    progress.update(reached, run=run)
     return draft.publish()
 
 
@@ -68,15 +64,16 @@ def read_milestones(version: Version) -> DataFrame:
     return version.read(TABLE).select("request_id", "event_count", "failed_attempts", *outputs(_MILESTONES), "last_run")
 
 
-def _unread(read_until: datetime, until: datetime | None, undated_id: int | None) -> Column:
+def _unread(read_through: datetime | None, until: datetime | None, last_undated_id: int | None) -> Column:
     stored = F.col("modified_time")
-    if until is not None:
-        return (stored >= at(read_until)) & (stored < at(until))
-    is_new = F.lit(True) if undated_id is None else F.col("event_id") > undated_id
-    return (stored >= at(read_until)) | (stored.isNull() & is_new)
+    dated = stored.isNotNull() if read_through is None else stored > at(read_through)
+    if until:
+        return dated & (stored < at(until))
+    undated = stored.isNull() if last_undated_id is None else stored.isNull() & (F.col("event_id") > last_undated_id)
+    return dated | undated
 
 
-def _summarize(events: DataFrame) -> DataFrame:
+def _summarize(events: DataFrame, run: int) -> DataFrame:
     return (
         events.select("request_id", "status", "modified_time", *AS_HAPPENED)
         .distinct()
@@ -85,6 +82,7 @@ def _summarize(events: DataFrame) -> DataFrame:
             F.count("*").alias("event_count"),
             F.count_if(F.col("status") == "SendUnsuccessful").alias("failed_attempts"),
             *marks(_MILESTONES),
+            F.lit(run).alias("last_run"),
             F.max("modified_time").alias("stored_time"),
             F.max(F.when(F.col("modified_time").isNull(), F.col("event_id"))).alias("undated_id"),
         )

@@ -20,13 +20,12 @@ def checked_source(rows: DataFrame) -> DataFrame:
     return source
 
 
-def stored_report(draft: Draft, tables: Tables) -> DataFrame:
-    """The report as last merged; before the first merge, the one among the input tables."""
-    return draft.read(REPORT) if REPORT in draft.tables else tables.report
-
-
 def stage_merge(store: Store, tables: Tables, source: DataFrame) -> Draft:
-    """Write the report with ``source`` merged in. Readers see it once the draft is published."""
+    """Write the report with ``source`` merged in. Readers see it once the draft is published.
+
+    The first merge starts from the report among the input tables, or from nothing if there is none.
+    """
     draft = store.draft()
-    draft.replace(REPORT, upsert(stored_report(draft, tables), source, KEY))
+    initial = tables.report if tables.has(REPORT) else source.limit(0)
+    draft.replace(REPORT, upsert(draft.read_or(REPORT, initial), source, KEY))
     return draft

@@ -45,20 +45,22 @@ def latest_status(
     chosen on ids alone; the wide request columns join last and are shuffled once.
     """
     since = as_of - lookback
-    events, shipments, accounts = tables.events, tables.shipments, tables.accounts
+    events, accounts = tables.events, tables.accounts
     requests = tables.requests.where(not_deleted() & (F.col("created_time") >= at(since)))
     groups = parties.with_merchant(tables.groups.where(not_deleted()).drop("data_status"), accounts)
+    is_recent_request, is_recent_shipment = _id_bounds(requests, tables.shipments)
+    shipments = tables.shipments.where(is_recent_request & marked_live())
 
-    pairs = parties.pair_up(requests.select("request_id", "group_id", "order_code"), shipments.where(marked_live()))
+    pairs = parties.pair_up(requests.select("request_id", "group_id", "order_code"), shipments)
     rows = lookup(pairs, groups, "group_id", "inner")
     rows = keep_latest(rows, "shipment_code", ["shipment_id", "request_id"], keep_null_keys=True)
     rows = parties.with_rider(rows, tables.trip_riders, accounts)
-    rows = with_event_times(rows, events, shipments)
-    rows = milestones.with_parcel_milestones(rows, events, shipments, milestones.carrier_times(since))
+    rows = with_event_times(rows, events.where(is_recent_shipment), shipments)
+    rows = milestones.with_parcel_milestones(rows, events, tables.shipments, milestones.carrier_times(since))
 
     details = parties.request_side(requests.drop("group_id", "order_code"))
-    rows = lookup(rows, details.join(_last_statuses(events), "request_id", "left"), "request_id", "inner")
-    rows = parties.with_carrier(parties.with_store(rows, tables.stores))
+    details = details.join(_last_statuses(events.where(is_recent_request)), "request_id", "left")
+    rows = parties.with_carrier(parties.with_store(lookup(rows, details, "request_id", "inner"), tables.stores))
     derived = {
         "created_time": F.col("request_time"),
         "goods_value": F.coalesce("value_manifest", "value_goods"),
@@ -75,14 +77,25 @@ def with_event_times(rows: DataFrame, events: DataFrame, shipments: DataFrame) -
     The event that reached the log first counts, whatever time it states.
     """
     by_rider = pivot(events, ["shipment_id", "shipper_id"], _BY_RIDER).withColumnRenamed("shipper_id", "rider_id")
-    done_pickups = shipments.where((F.col("shipment_type") == "Pickup") & (F.col("status") == "Pickuped") & marked_live())
     first_pickups = (
-        done_pickups.join(pivot(events, ["shipment_id"], [_PICKUP_SCAN]), "shipment_id")
+        shipments.where((F.col("shipment_type") == "Pickup") & (F.col("status") == "Pickuped") & marked_live())
+        .join(pivot(events, ["shipment_id"], [_PICKUP_SCAN]), "shipment_id")
         .groupBy("request_id")
         .agg(F.min_by("scan_time", "scan_id").alias("first_picked_up_time"))
     )
     return lookup(lookup(rows, by_rider, ["shipment_id", "rider_id"]), first_pickups, "request_id")
 
 
+def _id_bounds(requests: DataFrame, shipments: DataFrame) -> tuple[Column, Column]:
+    """Conditions on request_id and on shipment_id that all of ``requests`` and their shipments meet.
+
+    They change no result. But ids rise with time, so Parquet can skip the years before the window.
+    """
+    first_request = requests.agg(F.min("request_id")).first()[0]
+    is_recent_request = F.col("request_id") >= first_request
+    first_shipment = shipments.where(is_recent_request).agg(F.min("shipment_id")).first()[0]
+    return is_recent_request, F.col("shipment_id") >= first_shipment
+
+
 def _last_statuses(events: DataFrame) -> DataFrame:
     return events.groupBy("request_id").agg(F.max_by(F.col("status") == DEPARTURE, "event_id").alias("has_left_hub"))

@@ -110,7 +110,7 @@ def status_drift(shipments: DataFrame, events: DataFrame) -> DataFrame:
         log_state="state",
     )
     logged = pivot(events.where(not_deleted()), ["shipment_id"], [latest])
-    stored = shipments.where(not_deleted()).selectExpr("shipment_id", "status AS stored_status", "state AS stored_state")
+    stored = shipments.where(not_deleted()).withColumnsRenamed({"status": "stored_status", "state": "stored_state"})
     findings = [
         (F.col("event_id").isNull(), "no_events"),
         (_differ("stored_status", "log_status"), "status_differs"),
@@ -167,7 +167,8 @@ def report_changes(requests: DataFrame, report: DataFrame) -> DataFrame:
         .join(reported, "order_code", "full")
         .withColumn("change_kind", first_match(kinds))
         .where(F.col("change_kind").isNotNull())
-        .select("order_code", "change_kind", F.when(F.col("change_kind") == "changed", changed).alias("changed_columns"))
+        .withColumn("changed_columns", F.when(F.col("change_kind") == "changed", changed))
+        .select("order_code", "change_kind", "changed_columns")
     )
 
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.plans.quality import audits, links
+from cartwheel.plans.parcels.lifecycle import EXCLUDED_PARTNERS, START, Scope
+from cartwheel.plans.parcels.parties import pair_up
+from cartwheel.plans.quality import audits, coverage, links
+from cartwheel.sources.rules import load_status_table
 from cartwheel.sources.tables import Tables
 
 
@@ -41,6 +46,29 @@ def parcel_report_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.report_changes(tables.requests, tables.report)
 
 
+def lifecycle_request_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime = START,
+    excluded_partners: tuple[int, ...] = EXCLUDED_PARTNERS,
+) -> DataFrame:
+    """For every request, that it is in the lifecycle table or the reason why it is not."""
+    return coverage.request_outcomes(Tables(spark, data_dir), Scope(start, excluded_partners))
+
+
+def status_rule_coverage(spark: SparkSession, data_dir: str, *, rules: str = "lifecycle") -> DataFrame:
+    """How many requests and shipments each status rule fits, and how many it gets to decide."""
+    tables = Tables(spark, data_dir)
+    return coverage.rule_coverage(pair_up(tables.requests, tables.shipments), load_status_table(spark, rules))
+
+
+def carrier_status_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statuses that outside carriers report, and whether the lookup names each exactly once."""
+    tables = Tables(spark, data_dir)
+    return coverage.carrier_status_coverage(tables.events, tables.carrier_statuses)
+
+
 def account_root_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who ultimately owns each account, and which accounts are caught in a ring of ownership."""
     return links.root_owners(Tables(spark, data_dir).accounts)

@@ -41,7 +41,8 @@ def linked_requests(requests: DataFrame) -> DataFrame:
     edges = materialize(edges.select("request_id", "a", "b"))
 
     labels = connected_components(edges.select("a", "b")).toDF("a", "component")
-    members = materialize(lookup(edges, labels, "a").select("request_id", F.coalesce("component", "a").alias("cluster_id")))
+    cluster_id = F.coalesce("component", "a").alias("cluster_id")
+    members = materialize(lookup(edges, labels, "a").select("request_id", cluster_id))
     sizes = members.groupBy("cluster_id").count().where("count > 1")
     sized = lookup(members, sizes, "cluster_id")
     return sized.select("request_id", "cluster_id", F.coalesce("count", F.lit(1)).alias("cluster_size"))

@@ -1,7 +1,9 @@
 WITH refs (link, value, known) AS (
-    SELECT 'shipment_requests.group_id', group_id, group_id IN (SELECT group_id FROM request_groups) FROM shipment_requests
+    SELECT 'shipment_requests.group_id', group_id, group_id IN (SELECT group_id FROM request_groups)
+    FROM shipment_requests
     UNION ALL
-    SELECT 'shipment_requests.store_id', store_id, store_id IN (SELECT store_id FROM partner_stores) FROM shipment_requests
+    SELECT 'shipment_requests.store_id', store_id, store_id IN (SELECT store_id FROM partner_stores)
+    FROM shipment_requests
     UNION ALL
     SELECT 'shipments.request_id', request_id, request_id IN (SELECT request_id FROM shipment_requests) FROM shipments
     UNION ALL

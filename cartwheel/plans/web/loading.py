@@ -29,7 +29,7 @@ def reload_shard(store: Store, export: DataFrame, shard_day: str) -> Version:
     accepted, rejected = _sort_out(export.where(in_shard))
     draft = store.draft()
     draft.replace_partitions(SESSIONS, accepted, "shard_day", [shard_day])
-    draft.replace(QUARANTINE, draft.read(QUARANTINE, like=rejected).where(~in_shard).unionByName(rejected))
+    draft.replace(QUARANTINE, draft.read_or(QUARANTINE, rejected).where(~in_shard).unionByName(rejected))
     return draft.publish()
 
 

@@ -30,6 +30,7 @@ class ConcurrentWriteError(RuntimeError):
 
 class _Table(NamedTuple):
     schema: dict
+    partition_by: str | None
     folders: list[str]
 
 
@@ -42,20 +43,22 @@ class Version:
         self.tables = tables
         self.progress = progress
 
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """A table's rows. One that was never written is empty if ``like`` gives its columns."""
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A table's rows, with the columns it was written with or only those of ``schema``."""
         if name not in self.tables:
-            if like is None:
-                raise KeyError(f"no table {name!r} in version {self.number} of {self.store.root}")
-            return like.limit(0)
+            raise KeyError(f"no table {name!r} in version {self.number} of {self.store.root}")
         spark, table = self.store.spark, self.tables[name]
-        schema = StructType.fromJson(table.schema)
+        schema = schema or StructType.fromJson(table.schema)
         if not table.folders:
             return spark.createDataFrame([], schema).limit(0)
         base = join_path(self.store.root, name)
         reader = spark.read.schema(StructType([*schema]).add(_WRITE, "string")).option("basePath", base)
         return reader.parquet(*(join_path(base, folder) for folder in table.folders)).select(schema.names)
 
+    def read_or(self, name: str, default: DataFrame) -> DataFrame:
+        """A table's rows, or ``default`` if it has never been written."""
+        return self.read(name) if name in self.tables else default
+
     def partitions(self, name: str) -> set[str]:
         """The values by which a table is partitioned, as they stand in its folder names."""
         return {folder.rpartition("=")[2] for folder in self.tables[name].folders if "/" in folder}
@@ -95,7 +98,7 @@ class Draft(Version):
             # Rebalancing merges small partitions into few files and spreads a huge one over many tasks.
             rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
             written = [join_path(folder, partition) for partition in self.store.files.names(path)]
-        self.tables[name] = _Table(rows.schema.jsonValue(), kept + written)
+        self.tables[name] = _Table(rows.schema.jsonValue(), partition_by, kept + written)
 
 
 class Store:
@@ -131,6 +134,12 @@ class Store:
         draft.replace(name, rows, partition_by)
         return draft.publish().read(name)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have scattered into as few folders as its layout allows."""
+        draft = self.draft()
+        draft.replace(name, draft.read(name), draft.tables[name].partition_by)
+        draft.publish()
+
     def commit(self, version: Version) -> Version:
         """Write the record of a version, unless its number has been taken in the meantime."""
         tables = {name: table._asdict() for name, table in version.tables.items()}

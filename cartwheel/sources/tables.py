@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartwheel.sources.files import join_path
 from cartwheel.sources.schemas import PRODUCT_FIELDS, SCHEMAS, session_schema
+from cartwheel.sources.store import Store
 
 
 class SchemaMismatchError(ValueError):
@@ -22,6 +25,16 @@ class ShardRange(NamedTuple):
     first: str
     last: str
 
+    @classmethod
+    def parse(cls, text: str) -> ShardRange:
+        """Read a range written as 20170101-20170331."""
+        if not re.fullmatch(r"[0-9]{8}-[0-9]{8}", text):
+            raise ValueError(f"not a range of shards such as 20170101-20170331: {text!r}")
+        return cls(*text.split("-"))
+
+    def __str__(self) -> str:
+        return f"{self.first}-{self.last}"
+
     def condition(self) -> Column:
         """True for the sessions in the range. On a table partitioned by shard it prunes folders."""
         return F.col("shard_day").between(self.first, self.last)
@@ -30,8 +43,9 @@ class ShardRange(NamedTuple):
 class Tables:
     """Reads ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema.
 
-    A table is opened only when it is asked for. A DataFrame passed under a table's name stands in
-    for the stored one, so the jobs can as well be fed from a catalog or a database.
+    The folder may also be a store, such as the one that the session load fills. A table is opened
+    only when it is asked for. A DataFrame passed under a table's name stands in for the stored one,
+    so the jobs can as well be fed from a catalog or a database.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **stand_ins: DataFrame) -> None:
@@ -40,25 +54,27 @@ class Tables:
         self.spark = spark
         self.folder = folder
         self._frames = stand_ins
+        self._store = Store(spark, folder)
 
     def replacing(self, **stand_ins: DataFrame) -> Tables:
         """The same tables, but for those given."""
         return Tables(self.spark, self.folder, **(self._frames | stand_ins))
 
-    def read(self, name: str) -> DataFrame:
-        """The table of that name."""
+    def has(self, name: str) -> bool:
+        """Whether there is a table of that name."""
+        return name in self._frames or self._store.files.exists(self._path(name)) or self._is_in_store(name)
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The table of that name; a narrower ``schema`` than the declared one reads less."""
         if name in self._frames:
             return self._frames[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        if self._is_in_store(name):
+            return self._store.current().read(name, schema or SCHEMAS[name])
+        return self.spark.read.schema(schema or SCHEMAS[name]).parquet(self._path(name))
 
-    def sessions(
-        self, shards: ShardRange | None = None, product_fields: Iterable[str] = PRODUCT_FIELDS
-    ) -> DataFrame:
+    def sessions(self, shards: ShardRange | None = None, product_fields: Iterable[str] = PRODUCT_FIELDS) -> DataFrame:
         """The web sessions of a shard range, reading only the named fields of their products."""
-        sessions = self._frames.get("web_sessions")
-        if sessions is None:
-            reader = self.spark.read.schema(session_schema(product_fields))
-            sessions = reader.parquet(self._path("web_sessions"))
+        sessions = self.read("web_sessions", session_schema(product_fields))
         return sessions if shards is None else sessions.where(shards.condition())
 
     def check_schemas(self, names: Iterable[str]) -> None:
@@ -121,5 +137,8 @@ class Tables:
         """The parcel report as it stood before the first merge."""
         return self.read("parcel_report")
 
+    def _is_in_store(self, name: str) -> bool:
+        return not self._store.files.exists(self._path(name)) and name in self._store.current().tables
+
     def _path(self, name: str) -> str:
         return join_path(self.folder, f"{name}.parquet")

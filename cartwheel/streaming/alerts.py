@@ -44,7 +44,7 @@ def _apply(draft: Draft, batch: DataFrame) -> None:
     deadline, picked_up = F.col("deadline"), F.col("picked_up_time")
     news = batch.where(F.col("request_id").isNotNull() & (deadline.isNotNull() | picked_up.isNotNull()))
     merged = [F.max(deadline).alias("deadline"), F.min(picked_up).alias("picked_up_time")]
-    changed = merge_into(draft, WATCHED, news.drop("clock"), ["request_id"], merged, id_stripes("request_id"))
+    changed = merge_into(draft, WATCHED, news.drop("clock"), ["request_id"], merged, id_stripes(draft, "request_id"))
 
     before = datetime.fromisoformat(draft.progress.get("clock", datetime.min.isoformat()))
     latest = batch.agg(F.max("clock").cast("string")).first()[0]
@@ -54,6 +54,7 @@ def _apply(draft: Draft, batch: DataFrame) -> None:
     # Alerts change where there is news of a request, and where a deadline has just gone by.
     watched = draft.read(WATCHED)
     parts = sorted({*changed, *touched_parts(watched.where((deadline >= at(before)) & (deadline < at(now))))})
-    breached = watched.where(F.col(PART).isin(parts) & (deadline < at(now)) & (picked_up.isNull() | (picked_up > deadline)))
+    is_breach = (deadline < at(now)) & (picked_up.isNull() | (picked_up > deadline))
+    breached = watched.where(F.col(PART).isin(parts) & is_breach)
     alerts = breached.withColumn("alert", F.when(picked_up.isNull(), "missing").otherwise("late"))
     draft.replace_partitions(ALERTS, alerts, PART, parts)

@@ -27,14 +27,15 @@ def handover_feed(events: DataFrame, max_transit: timedelta) -> Feed:
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        batch = batch.withColumn(PART, id_stripes("request_id"))
+        batch = batch.withColumn(PART, id_stripes(draft, "request_id"))
         parts = touched_parts(batch)
         earlier = read_parts(draft, HAND_OVERS, parts, like=batch)
         fresh = materialize(batch.distinct().join(earlier.select("event_id"), "event_id", "left_anti"))
         pairs = materialize(
             _match(fresh, earlier.unionByName(fresh), max_transit).union(_match(earlier, fresh, max_transit))
         )
-        departed = fresh.where(F.col("status") == DEPARTURE).selectExpr("event_id AS departure_event_id", "request_id", PART)
+        departed = fresh.where(F.col("status") == DEPARTURE)
+        departed = departed.select(F.col("event_id").alias("departure_event_id"), "request_id", PART)
         waiting = read_parts(draft, UNMATCHED, parts, like=departed).unionByName(departed)
         draft.append(HAND_OVERS, fresh, partition_by=PART)
         draft.append(MATCHED, pairs)

@@ -38,12 +38,13 @@ def lifecycle_feed(
     streams = {REQUESTS: requests, SHIPMENTS: shipments, EVENTS: events}
 
     def apply(draft: Draft, batch: DataFrame) -> None:
+        batch = materialize(batch)
         news = {name: batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in streams}
-        old_shipments = draft.read(SHIPMENTS, like=news[SHIPMENTS])
+        old_shipments = draft.read_or(SHIPMENTS, news[SHIPMENTS].limit(0))
         received = tables.replacing(**_receive(draft, news))
 
         chosen = choose_parcels(received, scope)
-        chosen_before = draft.read(CHOSEN, like=chosen)
+        chosen_before = draft.read_or(CHOSEN, chosen.limit(0))
         draft.replace(CHOSEN, chosen)
         chosen = draft.read(CHOSEN)
         all_shipments = received.shipments.unionByName(old_shipments, allowMissingColumns=True)
@@ -57,7 +58,8 @@ def lifecycle_feed(
             untouched = _by_code(stored, codes, "left_anti")
             return touched.unionByName(untouched)
 
-        rewrite_touched(draft, REPORT, codes, hash_buckets(KEY), merge, upsert(tables.report, rebuilt.limit(0), KEY))
+        initial = upsert(tables.report, rebuilt.limit(0), KEY)
+        rewrite_touched(draft, REPORT, codes, hash_buckets(draft, KEY), merge, initial)
 
     tagged = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
     return Feed(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged), apply)
@@ -78,7 +80,7 @@ def _keep_newest_rows(draft: Draft, name: str, rows: DataFrame, key: str) -> Non
         both = stored.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
         return keep_latest(both, key, ["modified_time", "is_new"]).drop("is_new")
 
-    rewrite_touched(draft, name, rows, id_stripes(key), update, initial=rows.limit(0))
+    rewrite_touched(draft, name, rows, id_stripes(draft, key), update, initial=rows.limit(0))
 
 
 def _touched_codes(

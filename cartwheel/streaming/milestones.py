@@ -26,7 +26,7 @@ def milestones_feed(events: DataFrame, shipments: DataFrame) -> Feed:
         failures = milestones.first_failures(batch, shipments)
         news = materialize(milestones.parcel_marks(batch, shipments, _KEPT).join(failures, "order_code", "left"))
         merged = [*merged_marks(_KEPT), merged_first_few(milestones.FIRST_FAILURES, 2)]
-        merge_into(draft, MILESTONES, news, ["order_code"], merged, hash_buckets("order_code"))
+        merge_into(draft, MILESTONES, news, ["order_code"], merged, hash_buckets(draft, "order_code"))
 
     return Feed(events.drop("request_id", "trip_id", "note", "is_3pl", "data_status"), apply)
 

@@ -34,7 +34,7 @@ def report_feed(shipments: DataFrame, initial_report: DataFrame) -> Feed:
         def merge(stored: DataFrame) -> DataFrame:
             return upsert(stored, newest, KEY, update_if=_is_newer).drop(ACTION)
 
-        rewrite_touched(draft, REPORT, changes, hash_buckets(KEY), merge, initial_report)
+        rewrite_touched(draft, REPORT, changes, hash_buckets(draft, KEY), merge, initial_report)
 
     return Feed(shipments.where(not_deleted()), apply)
 

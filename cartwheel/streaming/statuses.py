@@ -36,7 +36,8 @@ def current_status_feed(events: DataFrame) -> Feed:
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         newest = batch.groupBy("shipment_id").agg(*marks(_STATUS))
-        merge_into(draft, CURRENT_STATUS, newest, ["shipment_id"], merged_marks(_STATUS), id_stripes("shipment_id"))
+        part = id_stripes(draft, "shipment_id")
+        merge_into(draft, CURRENT_STATUS, newest, ["shipment_id"], merged_marks(_STATUS), part)
 
     usable = status_events(events, "shipment_id")
     return Feed(usable.select("shipment_id", "status", "state", "shipper_id", *AS_HAPPENED), apply)

@@ -29,7 +29,9 @@ STATUSES = """
     handed_over Onway Completed SendUnsuccessful SendUnsuccessful Returned Returned StorageToReturn Returning
     ReturnUnsuccessful Canceled 3pls_picking completed
 """.split()
-STATES = "StorageToDelivery PickupFailed handed_over ToReturn ConfirmReturned Returning compensation IsPaidCODToCustomer"
+STATES = """
+    StorageToDelivery PickupFailed handed_over ToReturn ConfirmReturned Returning compensation IsPaidCODToCustomer
+""".split()
 NOTES = ["SC North", "sc north", "Hub 1", "", RETURNED_NOTE, unicodedata.normalize("NFD", RETURNED_NOTE)]
 REASONS = ["No answer", " no answer ", "ĐÓNG CỬA", "đóng cửa", "", "  ", "refused", "refused\t"]
 CITIES = ["Vệ Lom", "vệ lom", "Tân Brúc", "Tân Brúc "]
@@ -52,7 +54,7 @@ class _Dice(random.Random):
         return datetime.combine(self.choice(DAYS), time.fromisoformat(self.choice(CLOCKS)))
 
     def code(self, prefix: str, count: int) -> str | None:
-        return self.maybe(self.choice(["", "N/A", "HOT"]) if self.random() < 0.1 else f"{prefix}{self.randrange(count)}")
+        return self.one_of(["", "N/A", "HOT"] if self.random() < 0.1 else [f"{prefix}{self.randrange(count)}"])
 
     def money(self) -> Decimal | None:
         return self.maybe(Decimal(self.choice([0, -150, 99, 12345, 10**13])) / 100)
@@ -142,7 +144,7 @@ def _shipment(dice: _Dice, number: int, requests: list[dict]) -> dict:
         "tracking_number": dice.maybe(f"T{number}"),
         "shipment_type": dice.one_of(["Pickup", "Delivery", "Return"]),
         "status": dice.one_of(STATUSES),
-        "state": dice.one_of(STATES.split(), 0.3),
+        "state": dice.one_of(STATES, 0.3),
         "send_fail_reason": dice.one_of(REASONS),
         "pickup_fail_reason": dice.one_of(REASONS),
         "data_status": dice.data_status(),
@@ -159,7 +161,7 @@ def _event(dice: _Dice, number: int) -> dict:
         "trip_id": dice.reference(TRIPS),
         "shipper_id": dice.reference(ACCOUNTS),
         "status": dice.one_of([*STATUSES, ""], 0.04),
-        "state": dice.one_of(STATES.split(), 0.5),
+        "state": dice.one_of(STATES, 0.5),
         "note": dice.one_of(NOTES),
         "reason": dice.one_of(REASONS),
         "is_3pl": dice.flag(),
@@ -192,7 +194,8 @@ def _report_row(dice: _Dice, request: dict) -> dict:
 
 def _session(dice: _Dice) -> dict:
     days = [date(2016, 12, 31), date(2017, 1, 1), date(2017, 1, 2), date(2017, 3, 12), date(2017, 3, 31)]
-    days += [date(2017, 5, 31), date(2017, 6, 1), date(2017, 6, 24), date(2017, 7, 1), date(2017, 7, 8), date(2017, 7, 31)]
+    days += [date(2017, 5, 31), date(2017, 6, 1), date(2017, 6, 24), date(2017, 7, 1), date(2017, 7, 8)]
+    days += [date(2017, 7, 31)]
     day = dice.choice(days)
     malformed = ["", "20170230", "2017-06-01", "2017061", "20170601 ", "20170701\n", "201707011", "+2017071"]
 
