@@ -1,7 +1,8 @@
 """Updating a stored table by rewriting only the partitions that a change touches.
 
-A row's partition is a number derived from its key, in the column ``PART``. How coarse partitions
-are is taken from the session when a store is first written, and stays with the store from then on.
+Changes mostly concern recent rows, so tables are partitioned by age, in the column ``PART``. Where a
+row's age follows from its key, an id or a time, the touched partitions are computed from the changes
+alone. Where it does not, as with a code, they are found by a look at the table's key column.
 """
 
 from __future__ import annotations
@@ -12,31 +13,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.times import month_key
+from cartwheel.operators.joins import among
 from cartwheel.sources.store import Draft, Version
 from cartwheel.sources.workspace import materialize
 
 PART = "part"
 
-STRIPE_BITS_SETTING, HASH_BUCKETS_SETTING = "spark.cartwheel.idStripeBits", "spark.cartwheel.hashBuckets"
-_DEFAULTS = {STRIPE_BITS_SETTING: 22, HASH_BUCKETS_SETTING: 8}
+STRIPE_BITS_SETTING = "spark.cartwheel.idStripeBits"
+DEFAULT_STRIPE_BITS = 22
 STRIPES = 256
 
+# Rows added within this many consecutive versions share a partition.
+VERSIONS_PER_PART = 32
+
+Update = Callable[[DataFrame], DataFrame]
+
 
 def id_stripes(draft: Draft, key: str) -> Column:
     """Long runs of consecutive ids, dealt out over ``STRIPES`` partitions.
 
-    Ids rise with time, so a batch of recent changes touches few of them.
+    Their length is taken from the session when a store is first written, and then stays with it.
     """
-    return F.pmod(F.shiftright(key, _layout(draft, STRIPE_BITS_SETTING)), F.lit(STRIPES)).cast("int")
-
-
-def hash_buckets(draft: Draft, key: str) -> Column:
-    """Partitions for keys without a useful order. Null has one like any other value."""
-    return F.pmod(F.xxhash64(key), F.lit(_layout(draft, HASH_BUCKETS_SETTING))).cast("int")
-
-
-def _layout(draft: Draft, setting: str) -> int:
-    return draft.progress.setdefault(setting, int(draft.store.spark.conf.get(setting, str(_DEFAULTS[setting]))))
+    wanted = int(draft.store.spark.conf.get(STRIPE_BITS_SETTING, str(DEFAULT_STRIPE_BITS)))
+    bits = draft.progress.setdefault("stripe_bits", wanted)
+    return F.pmod(F.shiftright(key, bits), F.lit(STRIPES)).cast("int")
 
 
 def months(time: str) -> Column:
@@ -44,9 +44,9 @@ def months(time: str) -> Column:
     return month_key(time).cast("int")
 
 
-def touched_parts(changes: DataFrame) -> list[int]:
-    """The partitions that ``changes`` fall into; no more than the layout has."""
-    return [row[PART] for row in changes.select(PART).distinct().collect()]
+def touched_parts(rows: DataFrame) -> list[int]:
+    """The numbers of the partitions that ``rows`` lie in."""
+    return [row[PART] for row in rows.select(PART).distinct().collect()]
 
 
 def read_parts(version: Version, name: str, parts: Sequence[int], like: DataFrame) -> DataFrame:
@@ -54,27 +54,34 @@ def read_parts(version: Version, name: str, parts: Sequence[int], like: DataFram
     return version.read_or(name, like.limit(0)).where(F.col(PART).isin(list(parts)))
 
 
-def rewrite_touched(
-    draft: Draft,
-    name: str,
-    changes: DataFrame,
-    part: Column,
-    update: Callable[[DataFrame], DataFrame],
-    initial: DataFrame,
-) -> list[int]:
-    """Pass the partitions that ``changes`` touch through ``update``, and return their numbers.
+def rewrite_touched(draft: Draft, name: str, changes: DataFrame, part: Column, update: Update) -> list[int]:
+    """Pass the partitions that ``part`` gives for ``changes`` through ``update``; returns their numbers.
 
-    A table that does not exist yet starts as the rows of ``initial``, all of which are passed.
+    A table that does not exist yet starts empty, with the columns of the changes.
     """
     if name not in draft.tables:
-        draft.replace(name, update(initial).withColumn(PART, part), partition_by=PART)
+        draft.replace(name, update(changes.limit(0)).withColumn(PART, part), partition_by=PART)
         return sorted(map(int, draft.partitions(name)))
     parts = touched_parts(changes.withColumn(PART, part))
-    stored = read_parts(draft, name, parts, like=initial).drop(PART)
+    stored = draft.read(name).where(F.col(PART).isin(parts)).drop(PART)
     draft.replace_partitions(name, update(stored).withColumn(PART, part), PART, parts)
     return parts
 
 
+def rewrite_holding(draft: Draft, name: str, changes: DataFrame, key: str, update: Update, initial: DataFrame) -> None:
+    """Pass the partitions that hold a ``key`` of the ``changes`` through ``update``.
+
+    Rows that come back with their ``PART`` stay in it; those with null join the newest partition.
+    A table that does not exist yet starts as the rows of ``initial``, in a partition of their own.
+    """
+    if name in draft.tables:
+        parts = touched_parts(among(draft.read(name), changes, key))
+        stored = draft.read(name).where(F.col(PART).isin(parts))
+    else:
+        parts, stored = [], initial.withColumn(PART, F.lit(-1))
+    draft.replace_partitions(name, update(stored).fillna({PART: draft.number // VERSIONS_PER_PART}), PART, parts)
+
+
 def merge_into(
     draft: Draft, name: str, changes: DataFrame, keys: Sequence[str], merged: Sequence[Column], part: Column
 ) -> list[int]:
@@ -86,7 +93,7 @@ def merge_into(
     def fold(stored: DataFrame) -> DataFrame:
         return stored.unionByName(changes).groupBy(*keys).agg(*merged)
 
-    return rewrite_touched(draft, name, changes, part, fold, initial=changes.limit(0))
+    return rewrite_touched(draft, name, changes, part, fold)
 
 
 def sums(*columns: str) -> list[Column]:

@@ -44,6 +44,13 @@ def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     return lookup(children.unionByName(blanks, allowMissingColumns=True), parents, key, "inner")
 
 
+def among(rows: DataFrame, others: DataFrame, key: str, *, negate: bool = False) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``, or does not if ``negate``. Null is a value like any other."""
+    wrapped = F.struct(key).alias("_key")
+    how = "left_anti" if negate else "left_semi"
+    return lookup(rows.select("*", wrapped), others.select(key).distinct().select(wrapped), "_key", how).drop("_key")
+
+
 def matching_any(rows: DataFrame, **wanted: DataFrame) -> DataFrame:
     """The rows whose value in at least one of the named columns is among the single column given for it."""
     flagged = rows.withColumn("_wanted", F.lit(False))

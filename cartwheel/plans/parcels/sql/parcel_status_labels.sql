@@ -1,5 +1,6 @@
 -- Every pair is matched against all rules and the lowest number wins. In a pattern, * is any value and
--- nothing is null; the fields are those of the pair's signature. The labels are the business's own.
+-- an empty field is null. The labels are the business's own. The fields are: shipment status, state and type,
+-- request status and state, service type, returnable, shipped, pickup created, early first-mile store.
 WITH rules (number, only_in, pattern, status_label) AS (VALUES
     (1,  'snapshot',  '*|*|*|Canceled|*|*|*|*|*|*',                        '01. Huỷ bởi đối tác'),
     (2,  'snapshot',  '*|*|*|*|compensation|*|*|*|*|*',                    '15. Chốt đền bù'),

@@ -6,14 +6,14 @@ and everything received so far. A changed request or shipment arrives as a whole
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.incremental import PART, hash_buckets, id_stripes, rewrite_touched
-from cartwheel.operators.joins import lookup, matching_any
-from cartwheel.operators.merge import upsert
+from cartwheel.operators.incremental import PART, id_stripes, rewrite_holding, rewrite_touched
+from cartwheel.operators.joins import among, matching_any
+from cartwheel.operators.merge import ACTION, KEPT, upsert
 from cartwheel.operators.ranking import keep_latest
 from cartwheel.plans.parcels.lifecycle import Scope, choose_parcels, describe_parcels
 from cartwheel.plans.parcels.report import KEY, REPORT
@@ -25,6 +25,8 @@ from cartwheel.streaming.feed import Feed
 REQUESTS, SHIPMENTS, EVENTS = "shipment_requests", "shipments", "tracking_events"
 CHOSEN = "chosen_parcels"
 
+_IDS = {REQUESTS: "request_id", SHIPMENTS: "shipment_id", EVENTS: "event_id"}
+
 
 def lifecycle_feed(
     requests: DataFrame, shipments: DataFrame, events: DataFrame, tables: Tables, scope: Scope
@@ -36,39 +38,38 @@ def lifecycle_feed(
     the pass over the log and the wide rows are limited to those whose choice or history changed.
     """
     streams = {REQUESTS: requests, SHIPMENTS: shipments, EVENTS: events}
+    tagged = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
+    changes = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    return Feed(changes, partial(_apply, tables=tables, scope=scope))
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        news = {name: batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in streams}
-        old_shipments = draft.read_or(SHIPMENTS, news[SHIPMENTS].limit(0))
-        received = tables.replacing(**_receive(draft, news))
 
-        chosen = choose_parcels(received, scope)
-        chosen_before = draft.read_or(CHOSEN, chosen.limit(0))
-        draft.replace(CHOSEN, chosen)
-        chosen = draft.read(CHOSEN)
-        all_shipments = received.shipments.unionByName(old_shipments, allowMissingColumns=True)
-        codes = materialize(_touched_codes(chosen, chosen_before, all_shipments, news))
+def _apply(draft: Draft, batch: DataFrame, tables: Tables, scope: Scope) -> None:
+    batch = materialize(batch)
+    news = {name: batch.select(f"{name}.*").where(F.col(key).isNotNull()) for name, key in _IDS.items()}
+    old_shipments = draft.read_or(SHIPMENTS, news[SHIPMENTS].limit(0))
+    received = tables.replacing(**_receive(draft, news))
 
-        parcels = materialize(_by_code(chosen, codes, "left_semi"))
-        rebuilt = materialize(describe_parcels(parcels, _narrowed_to(parcels, received), scope))
+    choice = choose_parcels(received, scope)
+    chosen_before = draft.read_or(CHOSEN, choice.limit(0))
+    draft.replace(CHOSEN, choice)
+    chosen = draft.read(CHOSEN)
+    all_shipments = received.shipments.unionByName(old_shipments, allowMissingColumns=True)
+    codes = materialize(_touched_codes(chosen, chosen_before, all_shipments, news))
 
-        def merge(stored: DataFrame) -> DataFrame:
-            touched = upsert(_by_code(tables.report, codes, "left_semi"), rebuilt, KEY)
-            untouched = _by_code(stored, codes, "left_anti")
-            return touched.unionByName(untouched)
+    parcels = materialize(among(chosen, codes, KEY))
+    rebuilt = materialize(describe_parcels(parcels, _narrowed_to(parcels, received), scope))
 
-        initial = upsert(tables.report, rebuilt.limit(0), KEY)
-        rewrite_touched(draft, REPORT, codes, hash_buckets(draft, KEY), merge, initial)
+    def merge(stored: DataFrame) -> DataFrame:
+        touched = upsert(among(tables.report, codes, KEY), rebuilt, KEY)
+        return touched.unionByName(among(stored, codes, KEY, negate=True), allowMissingColumns=True)
 
-    tagged = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
-    return Feed(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged), apply)
+    rewrite_holding(draft, REPORT, codes, KEY, merge, initial=tables.report.withColumn(ACTION, F.lit(KEPT)))
 
 
 def _receive(draft: Draft, news: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Add a batch to the stored copies and return them."""
-    _keep_newest_rows(draft, REQUESTS, news[REQUESTS], "request_id")
-    _keep_newest_rows(draft, SHIPMENTS, news[SHIPMENTS], "shipment_id")
+    for name in (REQUESTS, SHIPMENTS):
+        _keep_newest_rows(draft, name, news[name], _IDS[name])
     draft.append(EVENTS, news[EVENTS])
     return {name: draft.read(name).drop(PART) for name in news}
 
@@ -80,7 +81,7 @@ def _keep_newest_rows(draft: Draft, name: str, rows: DataFrame, key: str) -> Non
         both = stored.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
         return keep_latest(both, key, ["modified_time", "is_new"]).drop("is_new")
 
-    rewrite_touched(draft, name, rows, id_stripes(draft, key), update, initial=rows.limit(0))
+    rewrite_touched(draft, name, rows, id_stripes(draft, key), update)
 
 
 def _touched_codes(
@@ -94,7 +95,8 @@ def _touched_codes(
         shipment_id=shipment_ids,
         request_code=matching_any(all_shipments, shipment_id=shipment_ids).select("order_code"),
     )
-    rechosen = chosen.unionByName(chosen_before).groupBy(chosen.columns).count().where("count = 1")
+    choices = chosen.unionByName(chosen_before).groupBy(KEY, "request_id", "shipment_id")
+    rechosen = choices.count().where("count = 1")
     return with_news.select(KEY).union(rechosen.select(KEY)).distinct()
 
 
@@ -107,9 +109,3 @@ def _narrowed_to(parcels: DataFrame, received: Tables) -> Tables:
         received.events, shipment_id=shipments.select("shipment_id"), request_id=parcels.select("request_id")
     )
     return received.replacing(tracking_events=materialize(events))
-
-
-def _by_code(rows: DataFrame, codes: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join in which the null code, wrapped in a struct, is a code like any other."""
-    code = F.struct(KEY).alias("_code")
-    return lookup(rows.select("*", code), codes.select(code), "_code", how).drop("_code")

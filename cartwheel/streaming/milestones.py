@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartwheel.operators.incremental import hash_buckets, merge_into
+from cartwheel.operators.incremental import PART, rewrite_holding
 from cartwheel.operators.milestones import merged_first_few, merged_marks, outputs
 from cartwheel.plans.parcels import milestones
 from cartwheel.sources.store import Draft, Version
@@ -25,8 +26,12 @@ def milestones_feed(events: DataFrame, shipments: DataFrame) -> Feed:
     def apply(draft: Draft, batch: DataFrame) -> None:
         failures = milestones.first_failures(batch, shipments)
         news = materialize(milestones.parcel_marks(batch, shipments, _KEPT).join(failures, "order_code", "left"))
-        merged = [*merged_marks(_KEPT), merged_first_few(milestones.FIRST_FAILURES, 2)]
-        merge_into(draft, MILESTONES, news, ["order_code"], merged, hash_buckets(draft, "order_code"))
+        merged = [*merged_marks(_KEPT), merged_first_few(milestones.FIRST_FAILURES, 2), F.min(PART).alias(PART)]
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(news, allowMissingColumns=True).groupBy("order_code").agg(*merged)
+
+        rewrite_holding(draft, MILESTONES, news, "order_code", merge, initial=news.limit(0))
 
     return Feed(events.drop("request_id", "trip_id", "note", "is_3pl", "data_status"), apply)
 

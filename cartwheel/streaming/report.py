@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.courier import not_deleted
-from cartwheel.operators.incremental import PART, hash_buckets, rewrite_touched
+from cartwheel.operators.incremental import PART, rewrite_holding
 from cartwheel.operators.merge import ACTION, upsert
 from cartwheel.operators.ranking import keep_latest
 from cartwheel.plans.parcels.report import KEY, REPORT
@@ -34,7 +34,7 @@ def report_feed(shipments: DataFrame, initial_report: DataFrame) -> Feed:
         def merge(stored: DataFrame) -> DataFrame:
             return upsert(stored, newest, KEY, update_if=_is_newer).drop(ACTION)
 
-        rewrite_touched(draft, REPORT, changes, hash_buckets(draft, KEY), merge, initial_report)
+        rewrite_holding(draft, REPORT, changes, KEY, merge, initial_report)
 
     return Feed(shipments.where(not_deleted()), apply)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import incremental
+from cartwheel.operators.merge import upsert
 from cartwheel.plans.quality.audits import integrity_audit
 from cartwheel.sources.store import ConcurrentWriteError, Store
 from cartwheel.sources.tables import SchemaMismatchError, ShardRange, Tables
@@ -73,6 +74,21 @@ def test_a_merge_rewrites_only_touched_partitions_and_keeps_its_first_layout(spa
     assert_rows(store.read("counts").drop(incremental.PART), [(-1, 1), (1, 1), (5, 3), (6, 1)])
 
 
+def test_rows_keyed_by_a_code_are_rewritten_only_where_the_code_lies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "VERSIONS_PER_PART", 1)
+    store, ddl = Store(spark, tmp_path), "code string, n long"
+
+    def merge(*rows):
+        draft, changes, initial = store.draft(), frame(spark, ddl, rows), frame(spark, ddl, [("oldest", 0)])
+        incremental.rewrite_holding(draft, "codes", changes, "code", lambda old: upsert(old, changes, "code"), initial)
+        return set(draft.publish().read("codes").inputFiles())
+
+    first, second, third = merge(("old", 1)), merge(("recent", 2)), merge(("recent", 3), ("new", 3))
+    assert len(first) == 2 and first < second and first == second & third
+    expected = [("oldest", 0, -1), ("old", 1, 1), ("recent", 3, 2), ("new", 3, 3)]
+    assert_rows(store.read("codes").select("code", "n", incremental.PART), expected)
+
+
 def test_a_sharded_export_is_pruned_by_folder(spark, data_root, tmp_path):
     flat, july = Tables(spark, str(data_root / "sf0.001")), ShardRange.parse("20170701-20170731")
     export = flat.sessions(ShardRange("20170625", "20170705"))
