@@ -79,27 +79,27 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
-    """All sorted lists of ``items`` that lie together in at least ``min_baskets`` ``baskets``.
+    """All sorted lists of two or more ``items`` that lie together in at least ``min_baskets`` ``baskets``.
 
     Sets grow by one item per pass. A row stands for the equal baskets that contain a frequent set
-    and holds only the later items that could still extend it. Rare items are dropped before any
-    basket is assembled, so a list never exceeds the number of frequent items.
+    and holds, as ``rest``, only the later items that could still extend it. Rare items are dropped
+    before any basket is assembled, so a list never exceeds the number of frequent items.
     """
     frequent = entries.groupBy("item").count().where(F.col("count") >= min_baskets)
     contents = lookup(entries, frequent, "item", "left_semi").groupBy("basket")
-    growing = materialize(
+    distinct_baskets = materialize(
         contents.agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .where(F.size("rest") > 1)
         .groupBy("rest")
         .agg(F.count("*").alias("weight"))
-        .withColumn("items", F.slice("rest", 1, 0))
     )
-    levels = []
+    growing = _take_each(distinct_baskets.withColumn("items", F.slice("rest", 1, 0)))
+    can_grow, levels = F.size("rest") > 0, []
     while True:
-        grown, found = materialize_measuring(_grow(growing, min_baskets), open=F.count_if(F.size("rest") > 0))
-        levels.append(grown.select("items", "baskets"))
+        growing, found = materialize_measuring(_grow(growing.where(can_grow), min_baskets), open=F.count_if(can_grow))
+        levels.append(growing.select("items", "baskets"))
         if not found["open"]:
             return reduce(DataFrame.union, levels).distinct()
-        growing = grown.where(F.size("rest") > 0)
 
 
 def _grow(growing: DataFrame, min_baskets: int) -> DataFrame:
@@ -111,17 +111,18 @@ def _grow(growing: DataFrame, min_baskets: int) -> DataFrame:
         .groupBy("items")
         .agg(F.map_from_entries(F.collect_list(F.struct("item", "baskets"))).alias("counts"))
     )
-    return (
-        lookup(growing, extensions, "items", "inner")
-        .withColumn("rest", F.array_intersect("rest", F.map_keys("counts")))
-        .select("items", "rest", "weight", "counts", F.posexplode("rest").alias("index", "item"))
-        .select(
-            F.array_append("items", F.col("item")).alias("items"),
-            F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
-            "weight",
-            F.element_at("counts", F.col("item")).alias("baskets"),
-        )
-    )
+    extensible = lookup(growing, extensions, "items", "inner")
+    grown = _take_each(extensible.withColumn("rest", F.array_intersect("rest", F.map_keys("counts"))))
+    return grown.select("items", "rest", "weight", F.element_at("counts", F.element_at("items", -1)).alias("baskets"))
+
+
+def _take_each(rows: DataFrame) -> DataFrame:
+    """One row per item of ``rest``: it joins ``items``, and only the items after it remain."""
+    moved = {
+        "items": F.array_append("items", F.col("item")),
+        "rest": F.slice("rest", F.col("index") + 2, F.size("rest")),
+    }
+    return rows.select("*", F.posexplode("rest").alias("index", "item")).withColumns(moved).drop("index", "item")
 
 
 def _count_pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

@@ -189,7 +189,8 @@ class OrderedGroups:
         shuffle of its own that collapses it on the map side.
         """
         flooded = any(cut == next_cut for cut, next_cut in pairwise(self._cuts))
-        return self._scan(rows.distinct() if flooded else rows, steps, drop_copies=not flooded)
+        rows = rows.dropDuplicates([*self.keys, *self.order]) if flooded else rows
+        return self._scan(rows, steps, drop_copies=not flooded)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which never falls along a group's order.
@@ -254,7 +255,8 @@ class OrderedGroups:
         least_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         rate = min(_PROBES_PER_SLICE / least_rows, 1.0)
         counts = self._probe(rate).select(self._group.alias(_GROUP)).rollup(_GROUP).count()
-        largest = counts.orderBy(F.desc("count"), _GROUP).limit(slices + 1).collect()
+        # The rollup's null group is the total, and no more than ``slices`` groups can exceed their share of it.
+        largest = counts.where(F.col("count") > least_rows * rate).orderBy(F.desc("count"), _GROUP).take(slices + 1)
         sizes = {group: count / rate for group, count in largest}
         slice_rows = max(least_rows, sizes.pop(None, 0) / slices)
         return [group for group, size in sizes.items() if size > slice_rows], slice_rows

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.baskets import Baskets
+from cartwheel.operators.baskets import Baskets, both_ways
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.ordered import position, scan
 from cartwheel.operators.ranking import top_k
 from cartwheel.plans.web.sessions import CART, VIEW, VISITOR, as_baskets, product_entries
 from cartwheel.sources.workspace import materialize, materialize_measuring
 
-# The model keeps this many nearest neighbours per product.
-NEIGHBOURS = 20
+# One product leads to another if at least this many, and this share, of its visitors took to both.
+MIN_SHARED_VISITORS, MIN_STRENGTH = 3, 0.08
 
-# Imaginary extra visitors per product, which keep a link seen once or twice from looking certain.
+# Imaginary extra visitors per product, which keep a link among a handful of visitors from looking certain.
 SHRINKAGE = 10
 
 # The weight of a product's share of all buyers beside its affinity to the visitor's own products.
@@ -25,8 +25,8 @@ POPULARITY_WEIGHT = 0.3
 def recommend(sessions: DataFrame, count: int) -> DataFrame:
     """For each buyer, the best ``count`` products that others bought and they did not.
 
-    A product's score is the mean, over everything the visitor viewed, carted or bought, of the share
-    of that thing's visitors who also took to the product, plus a little for being popular.
+    A product's score is the mean, over everything the visitor viewed, carted or bought, of how
+    strongly that leads to the product, plus a little for being popular.
     """
     paid = F.col("product_revenue").isNotNull()
     entries = as_baskets(product_entries(sessions, VISITOR))
@@ -44,7 +44,7 @@ def recommend(sessions: DataFrame, count: int) -> DataFrame:
 
     own = interests.where("bought").select("basket", "item", "bought")
     candidates = (
-        _neighbour_affinities(interests, products, buyers)
+        _affinities(interests, products, buyers)
         .unionByName(_best_sellers(sold, buyers, count), allowMissingColumns=True)
         .unionByName(own, allowMissingColumns=True)
         .groupBy("basket", "item")
@@ -58,9 +58,13 @@ def recommend(sessions: DataFrame, count: int) -> DataFrame:
     return best.select(F.col("basket").alias(VISITOR), "rec_rank", F.col("item").alias("product_name"), "score")
 
 
-def _neighbour_affinities(interests: DataFrame, products: DataFrame, buyers: DataFrame) -> DataFrame:
-    neighbours = Baskets(interests).top_partners(NEIGHBOURS).join(products, "item")
-    links = neighbours.select("item", "other", (F.col("shared") / (F.col("interests") + SHRINKAGE)).alias("strength"))
+def _affinities(interests: DataFrame, products: DataFrame, buyers: DataFrame) -> DataFrame:
+    pairs = Baskets(interests).pair_counts(F.lit(MIN_SHARED_VISITORS)).where(F.col("shared") >= MIN_SHARED_VISITORS)
+    links = (
+        lookup(both_ways(pairs), products, "item", "inner")
+        .select("item", "other", (F.col("shared") / (F.col("interests") + SHRINKAGE)).alias("strength"))
+        .where(F.col("strength") >= MIN_STRENGTH)
+    )
     reached = lookup(lookup(interests, buyers, "basket", "inner"), links, "item", "inner")
     return reached.selectExpr("basket", "other AS item", "strength / interests AS affinity")
 

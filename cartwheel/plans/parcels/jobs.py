@@ -48,10 +48,16 @@ def parcel_lifecycle_table(
     start: datetime = START,
     excluded_partners: tuple[int, ...] = EXCLUDED_PARTNERS,
     rules: str = "lifecycle",
+    enriched_dir: str | None = None,
 ) -> DataFrame:
-    """One wide row per parcel with its status, all its milestones and its five deadlines."""
-    scope = Scope(start, excluded_partners, load_status_table(spark, rules))
-    return lifecycle.lifecycle_table(Tables(spark, data_dir), scope)
+    """One wide row per parcel with its status, all its milestones and its five deadlines.
+
+    Given the store that ``tracking_log_enriched`` filled, it reads the events from there.
+    """
+    tables = Tables(spark, data_dir)
+    if enriched_dir:
+        tables = tables.replacing(tracking_events=Store(spark, enriched_dir).read(log.ENRICHED))
+    return lifecycle.lifecycle_table(tables, Scope(start, excluded_partners, load_status_table(spark, rules)))
 
 
 def parcel_lifecycle_upsert(
@@ -61,13 +67,16 @@ def parcel_lifecycle_upsert(
     start: datetime = START,
     excluded_partners: tuple[int, ...] = EXCLUDED_PARTNERS,
     rules: str = "lifecycle",
+    enriched_dir: str | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Build the lifecycle table and merge all its columns into the stored report, all or nothing.
 
     Returns the core columns of the published report and what the merge did to each row.
     """
-    rows = parcel_lifecycle_table(spark, data_dir, start=start, excluded_partners=excluded_partners, rules=rules)
+    rows = parcel_lifecycle_table(
+        spark, data_dir, start=start, excluded_partners=excluded_partners, rules=rules, enriched_dir=enriched_dir
+    )
     draft = report.stage_merge(Store(spark, store_dir), Tables(spark, data_dir), report.checked_source(rows))
     return draft.publish().read(report.REPORT).select(*lifecycle.CORE_COLUMNS, ACTION)
 
@@ -101,10 +110,11 @@ def tracking_log_enriched(spark: SparkSession, data_dir: str, *, store_dir: str
     The stored table has all event columns; the result leaves out those that the additions do not need.
     """
     tables = Tables(spark, data_dir)
-    events = tables.events
-    stored = Store(spark, store_dir).save("enriched_log", log.enrich_log(events, tables.shipments, tables.requests))
-    added = stored.columns[len(events.columns) :]
-    return stored.select("event_id", "request_id", "status", "state", "created_time", "modified_time", *added)
+    enriched = log.enrich_log(tables.events, tables.shipments, tables.requests)
+    of_event = ("event_id", "request_id", "status", "state", "created_time", "modified_time")
+    of_parcel = ("order_code", "shipment_type", "service_type", "first_rank", "last_rank")
+    stored = Store(spark, store_dir).save(log.ENRICHED, enriched)
+    return stored.select(*of_event, *of_parcel, "next_created_time", "return_confirmed_time", "hub_kind")
 
 
 def handover_legs(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

@@ -162,13 +162,13 @@ def with_parcel_milestones(
 
 def of_requests(events: DataFrame, milestones: Sequence[Milestone]) -> DataFrame:
     """One row for every request_id that reached one of the milestones on its timeline."""
-    needed = events.select("request_id", "status", "state", "note", "modified_time", *AS_HAPPENED)
-    return pivot(request_timeline(needed), ["request_id"], milestones)
+    return pivot(request_timeline(events), ["request_id"], milestones)
 
 
 def first_failures(events: DataFrame, shipments: DataFrame) -> DataFrame:
     """Per order code, its first two failed deliveries as the list ``FIRST_FAILURES``."""
-    failures = lookup(events.where(DELIVERY_FAILED.where), _coded(shipments), "shipment_id", "inner")
+    failures = events.where(DELIVERY_FAILED.where).select("shipment_id", *AS_STORED)
+    failures = lookup(failures, _coded(shipments), "shipment_id", "inner")
     return first_few(failures, ["order_code"], AS_STORED, 2, FIRST_FAILURES)
 
 

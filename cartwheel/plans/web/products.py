@@ -116,13 +116,9 @@ def frequent_product_sets(sessions: DataFrame, min_buyers: int, min_support: flo
     entries = materialize(as_baskets(purchases_by_visitor(sessions)).drop("quantity"))
     all_buyers = entries.select("basket").distinct().count()
     needed = max(min_buyers, math.ceil(Fraction(str(min_support)) * all_buyers))
-    return (
-        frequent_sets(entries, needed)
-        .where(F.size("items") >= 2)
-        .select(
-            F.array_join("items", "|").alias("products"),
-            F.size("items").alias("set_size"),
-            F.col("baskets").alias("buyers"),
-            (F.col("baskets") / all_buyers).alias("support"),
-        )
+    return frequent_sets(entries, needed).select(
+        F.array_join("items", "|").alias("products"),
+        F.size("items").alias("set_size"),
+        F.col("baskets").alias("buyers"),
+        (F.col("baskets") / all_buyers).alias("support"),
     )

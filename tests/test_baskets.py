@@ -55,7 +55,7 @@ def test_the_pairs_of_a_robots_basket_are_not_listed(spark):
 def test_frequent_sets_agree_with_brute_force(spark):
     baskets = random_baskets(12, [1, 3, 5, 6, 7] * 4 + [12])
     baskets += baskets[:4]
-    sets = Counter(items for basket in baskets for size in range(1, 13) for items in combinations(basket, size))
+    sets = Counter(items for basket in baskets for size in range(2, 13) for items in combinations(basket, size))
     expected = [(list(items), count) for items, count in sets.items() if count >= 4]
     assert max(len(items) for items, _ in expected) >= 4
     assert_rows(frequent_sets(entries_of(spark, baskets), 4), expected)

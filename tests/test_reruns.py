@@ -86,6 +86,16 @@ def test_the_merge_stores_every_lifecycle_column(spark, messy_dir, tmp_path):
     assert_rows(stored, run_sql(messy_dir, "FROM {stream_parcel_lifecycle}"))
 
 
+def test_the_lifecycle_table_can_read_the_enriched_log(spark, messy_dir, tmp_path):
+    parcels.tracking_log_enriched(spark, messy_dir, store_dir=str(tmp_path))
+    events = Tables(spark, messy_dir).events
+    assert_rows(Store(spark, tmp_path).read(log.ENRICHED).select(events.columns), events.distinct())
+
+    table = parcels.parcel_lifecycle_table(spark, messy_dir, enriched_dir=str(tmp_path))
+    assert "lead(" not in physical_plan(table)
+    assert_rows(table, run_sql(messy_dir, "FROM {parcel_lifecycle_table}"))
+
+
 def test_a_merge_that_dies_while_writing_changes_nothing(spark, empty_dir, tmp_path):
     store, tables = Store(spark, tmp_path), Tables(spark, empty_dir)
 
