@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from itertools import pairwise
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cartwheel.operators.steps import Step
+
 SLICE_ROWS_SETTING = "spark.cartwheel.minSliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
@@ -29,132 +29,8 @@ _SLICES_PER_TASK = 4
 _PROBES_PER_SLICE = 64
 _CUTS_PER_SLICE = 8
 _SEED = 1
-_GROUP, _PLACE, _HASH, _CARRY, _COPY = "_group", "_place", "_hash", "_carry", "_copy"
+_GROUP, _PLACE, _SLICE, _HASH, _CARRY, _COPY = "_group", "_place", "_slice", "_hash", "_carry", "_copy"
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-SLICE = "_slice"
-
-
-class Step(Protocol):
-    """A window function that can be computed slice by slice."""
-
-    counts_rows: bool
-
-    def within(self, window: WindowSpec) -> Column:
-        """Its value when the window holds the whole group."""
-
-    def summary(self, order: Column) -> Column:
-        """What the other slices need to know about one slice."""
-
-    def carry(self, summary: Column, slices: WindowSpec) -> Column:
-        """What one slice learns from the summaries of its group."""
-
-    def across(self, window: WindowSpec, carry: Column) -> Column:
-        """Its value when the window holds one slice. The carry is null in a group that is not cut."""
-
-
-@dataclass(frozen=True)
-class _Neighbour:
-    value: Column | str
-    offset: int
-    counts_rows: bool = False
-
-    def within(self, window: WindowSpec) -> Column:
-        return F.lead(self.value, self.offset).over(window)
-
-    def summary(self, order: Column) -> Column:
-        return F.min_by(self.value, order) if self.offset > 0 else F.max_by(self.value, order)
-
-    def carry(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.lead(summary, self.offset).over(slices)
-
-    def across(self, window: WindowSpec, carry: Column) -> Column:
-        in_this_slice = F.lead(F.lit(True), self.offset).over(window)
-        return F.when(in_this_slice, self.within(window)).otherwise(carry)
-
-
-@dataclass(frozen=True)
-class _Running:
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
-    counts_rows: bool = False
-
-    def within(self, window: WindowSpec) -> Column:
-        return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-    def summary(self, order: Column) -> Column:
-        return self.aggregate(self.value)
-
-    def carry(self, summary: Column, slices: WindowSpec) -> Column:
-        return self.aggregate(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
-
-    def across(self, window: WindowSpec, carry: Column) -> Column:
-        return self.combine(self.within(window), carry)
-
-
-@dataclass(frozen=True)
-class _Overall:
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
-    counts_rows: bool = False
-
-    def within(self, window: WindowSpec) -> Column:
-        return self.carry(self.value, window)
-
-    def summary(self, order: Column) -> Column:
-        return self.aggregate(self.value)
-
-    def carry(self, summary: Column, slices: WindowSpec) -> Column:
-        everything = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return self.aggregate(summary).over(everything)
-
-    def across(self, window: WindowSpec, carry: Column) -> Column:
-        return F.coalesce(carry, self.within(window))
-
-
-def following(value: Column | str) -> Step:
-    """The value in the group's next row; null in the last."""
-    return _Neighbour(value, 1)
-
-
-def preceding(value: Column | str) -> Step:
-    """The value in the group's previous row; null in the first."""
-    return _Neighbour(value, -1)
-
-
-def running_sum(value: Column | str) -> Step:
-    """The sum from the group's first row through this one."""
-    return _Running(value, F.sum, lambda own, carry: F.coalesce(own + carry, own, carry), counts_rows=True)
-
-
-def running_min(value: Column | str) -> Step:
-    """The least value from the group's first row through this one."""
-    return _Running(value, F.min, F.least)
-
-
-def running_max(value: Column | str) -> Step:
-    """The greatest value from the group's first row through this one."""
-    return _Running(value, F.max, F.greatest)
-
-
-def position() -> Step:
-    """The row's number in its group, from 1."""
-    return running_sum(F.lit(1))
-
-
-def group_min(value: Column | str) -> Step:
-    """The least value in the whole group."""
-    return _Overall(value, F.min)
-
-
-def group_max(value: Column | str) -> Step:
-    """The greatest value in the whole group."""
-    return _Overall(value, F.max)
-
-
-def group_sum(value: Column | str) -> Step:
-    """The sum over the whole group."""
-    return _Overall(value, F.sum, counts_rows=True)
 
 
 class OrderedGroups:
@@ -162,6 +38,9 @@ class OrderedGroups:
 
     Creating one reads ``rows`` to find hot groups. If the keys have to be joined on first, pass
     that join as ``add_keys``, so that only the probed rows go through it.
+
+    Scanned rows come back partitioned by ``slice_keys`` and with those columns, so a second scan
+    of them, or an aggregation per slice, needs no further shuffle.
     """
 
     def __init__(
@@ -176,6 +55,8 @@ class OrderedGroups:
         self._group = F.xxhash64(*keys)
         self.hot_groups, slice_rows = self._find_hot_groups()
         self._cuts = self._draw_cuts(slice_rows) if self.hot_groups else []
+        # Spark sorts fastest on the leading column, so that one tells all slices apart.
+        self.slice_keys = [_HASH, *keys, _SLICE] if self._cuts else self.keys
 
     def scan(self, rows: DataFrame, **steps: Step) -> DataFrame:
         """Add one column per step. No two rows of a group may be equal in the order columns."""
@@ -192,14 +73,27 @@ class OrderedGroups:
         rows = rows.dropDuplicates([*self.keys, *self.order]) if flooded else rows
         return self._scan(rows, steps, drop_copies=not flooded)
 
-    def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``SLICE``, which never falls along a group's order.
+    def _scan(self, rows: DataFrame, steps: dict[str, Step], drop_copies: bool) -> DataFrame:
+        window = Window.partitionBy(*self.slice_keys).orderBy(*self.order)
+        if not self._cuts:
+            rows = self._first_copies(rows, window) if drop_copies else rows
+            return rows.withColumns({name: step.within(window) for name, step in steps.items()})
+
+        rows = rows if _SLICE in rows.columns else self._with_slices(rows)
+        hot_rows = rows.where(self._is_hot())
+        if drop_copies and any(step.counts_rows for step in steps.values()):
+            hot_rows = self._first_copies(hot_rows, window)
+        same_slice = [F.col(key).eqNullSafe(F.col(_CARRY)[key]) for key in self.slice_keys]
+        rows = rows.join(F.broadcast(self._carries(hot_rows, steps)), same_slice, "left")
+        rows = self._first_copies(rows, window) if drop_copies else rows
+        results = {name: step.across(window, F.col(_CARRY)[name]) for name, step in steps.items()}
+        return rows.withColumns(results).drop(_CARRY)
+
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        """A row's slice is the number of cuts at or before it, found by binary search.
 
-        It is the number of cuts at or before the row, found by binary search. The cuts are a literal
-        of the plan, so a task that has to run again cuts in the same places.
+        The cuts are a literal of the plan, so a task that has to run again cuts in the same places.
         """
-        if not self._cuts:
-            return rows.withColumn(SLICE, F.lit(0))
         rows = rows.withColumn(_PLACE, F.when(self._is_hot(), self._place()))
         place = F.col(_PLACE)
         cuts = F.from_json(F.lit(json.dumps(self._cuts)), ArrayType(rows.schema[_PLACE].dataType), _EXACT_JSON)
@@ -209,26 +103,7 @@ class OrderedGroups:
 
         strides = F.lit([2**bit for bit in reversed(range(len(self._cuts).bit_length()))])
         passed = F.when(place.isNotNull(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
-        return rows.withColumn(SLICE, passed).drop(_PLACE)
-
-    def _scan(self, rows: DataFrame, steps: dict[str, Step], drop_copies: bool) -> DataFrame:
-        if not self._cuts:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            rows = self._first_copies(rows, window) if drop_copies else rows
-            return rows.withColumns({name: step.within(window) for name, step in steps.items()})
-
-        # Spark sorts fastest on the leading column, so that one tells all slices apart.
-        slice_hash = F.xxhash64(*self.keys, SLICE)
-        window = Window.partitionBy(_HASH, *self.keys, SLICE).orderBy(*self.order)
-        hot_rows = self.with_slice(rows.where(self._is_hot())).withColumn(_HASH, slice_hash)
-        if drop_copies and any(step.counts_rows for step in steps.values()):
-            hot_rows = self._first_copies(hot_rows, window)
-        same_slice = [F.col(key).eqNullSafe(F.col(_CARRY)[key]) for key in (*self.keys, SLICE)]
-        carries = F.broadcast(self._carries(hot_rows, steps))
-        rows = self.with_slice(rows).withColumn(_HASH, slice_hash).join(carries, same_slice, "left")
-        rows = self._first_copies(rows, window) if drop_copies else rows
-        results = {name: step.across(window, F.col(_CARRY)[name]) for name, step in steps.items()}
-        return rows.withColumns(results).drop(SLICE, _HASH, _CARRY)
+        return rows.withColumn(_SLICE, passed).withColumn(_HASH, F.xxhash64(*self.keys, _SLICE)).drop(_PLACE)
 
     def _first_copies(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
         identity = F.col(self.order[-1])
@@ -239,9 +114,9 @@ class OrderedGroups:
         """One row per slice of a hot group: no more than MAX_HOT_GROUPS + MAX_CUTS."""
         order = F.struct(*self.order)
         summaries = [step.summary(order).alias(name) for name, step in steps.items()]
-        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         return (
-            hot_rows.groupBy(*self.keys, SLICE)
+            hot_rows.groupBy(*self.slice_keys)
             .agg(*summaries)
             .withColumns({name: step.carry(F.col(name), slices) for name, step in steps.items()})
             .select(F.struct("*").alias(_CARRY))
@@ -279,9 +154,9 @@ class OrderedGroups:
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **steps: Step) -> DataFrame:
     """Add one column per step to rows that are unique by ``keys`` and ``order``."""
-    return OrderedGroups(rows, keys, order).scan(rows, **steps)
+    return OrderedGroups(rows, keys, order).scan(rows, **steps).drop(_SLICE, _HASH)
 
 
 def scan_distinct(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **steps: Step) -> DataFrame:
     """Add one column per step to rows that come in copies, told by the last ``order`` column."""
-    return OrderedGroups(rows, keys, order).scan_distinct(rows, **steps)
+    return OrderedGroups(rows, keys, order).scan_distinct(rows, **steps).drop(_SLICE, _HASH)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import lookup
-from cartwheel.operators.ordered import group_sum, running_sum, scan
+from cartwheel.operators.ordered import scan
+from cartwheel.operators.steps import group_sum, running_sum
 from cartwheel.sources.workspace import materialize
 
 _RANK = "_rank"

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.baskets import Baskets, both_ways
 from cartwheel.operators.joins import lookup
-from cartwheel.operators.ordered import position, scan
+from cartwheel.operators.ordered import scan
 from cartwheel.operators.ranking import top_k
+from cartwheel.operators.steps import position
 from cartwheel.plans.web.sessions import CART, VIEW, VISITOR, as_baskets, product_entries
 from cartwheel.sources.workspace import materialize, materialize_measuring
 

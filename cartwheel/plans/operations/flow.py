@@ -6,18 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.times import day_of, hour_start, hours_between, seconds_between
-from cartwheel.operators.ordered import (
-    SLICE,
-    OrderedGroups,
-    Step,
-    following,
-    group_max,
-    group_sum,
-    position,
-    preceding,
-    running_max,
-    scan_distinct,
-)
+from cartwheel.operators.ordered import OrderedGroups, scan_distinct
+from cartwheel.operators.steps import Step, following, group_max, group_sum, position, preceding, running_max
 from cartwheel.operators.walks import walk_outcomes
 from cartwheel.plans.operations.events import DELIVERED, status_events
 from cartwheel.plans.parcels.log import ARRIVAL, AS_HAPPENED
@@ -106,7 +96,7 @@ def path_variants(events: DataFrame) -> DataFrame:
         return spelled.select("request_id", *begun, "end", F.array_join("steps.status", ">").alias("status"))
 
     if by_request.hot_groups:
-        changes = spell(by_request.with_slice(changes), "request_id", SLICE)
+        changes = spell(changes, *by_request.slice_keys)
     variants, found = materialize_measuring(
         spell(changes, "request_id")
         .groupBy(F.col("status").alias("path"))

@@ -14,8 +14,9 @@ from cartwheel.functions.decisions import first_match
 from cartwheel.functions.times import day_of, hours_between
 from cartwheel.operators.joins import lookup, without_match
 from cartwheel.operators.milestones import last, pivot
-from cartwheel.operators.ordered import running_max, scan_distinct
+from cartwheel.operators.ordered import scan_distinct
 from cartwheel.operators.ranking import keep_latest
+from cartwheel.operators.steps import running_max
 from cartwheel.plans.parcels.log import ARRIVAL, DEPARTURE
 from cartwheel.plans.parcels.milestones import AS_ARRIVED
 from cartwheel.plans.parcels.parties import request_side

@@ -13,8 +13,9 @@ from cartwheel.functions.aggregates import percent, total
 from cartwheel.functions.times import at, month_key, seconds_between
 from cartwheel.operators.baskets import Baskets, frequent_sets
 from cartwheel.operators.joins import lookup
-from cartwheel.operators.ordered import running_min, scan
+from cartwheel.operators.ordered import scan
 from cartwheel.operators.ranking import competition_rank
+from cartwheel.operators.steps import running_min
 from cartwheel.plans.web.sessions import (
     CART,
     FUNNEL,

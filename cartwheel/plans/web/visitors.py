@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cartwheel.functions.aggregates import total
 from cartwheel.functions.times import at, day_of, month_key
 from cartwheel.operators.joins import lookup
-from cartwheel.operators.ordered import group_min, running_min, scan
+from cartwheel.operators.ordered import scan
+from cartwheel.operators.steps import group_min, running_min
 from cartwheel.plans.web.sessions import CART, PURCHASE, REVENUE, SOURCE, VIEW, VISITOR, is_purchasing
 from cartwheel.sources.workspace import materialize
 

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import ordered
+from cartwheel.operators import ordered, steps
 from cartwheel.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups
 from tests.support import assert_rows, frame, physical_plan
 
@@ -18,15 +18,15 @@ ORDER = ["time", "id"]
 
 def all_steps():
     return {
-        "following": ordered.following("value"),
-        "preceding": ordered.preceding("value"),
-        "position": ordered.position(),
-        "running_sum": ordered.running_sum("value"),
-        "running_min": ordered.running_min("value"),
-        "running_max": ordered.running_max("value"),
-        "group_min": ordered.group_min("value"),
-        "group_max": ordered.group_max("value"),
-        "group_sum": ordered.group_sum("value"),
+        "following": steps.following("value"),
+        "preceding": steps.preceding("value"),
+        "position": steps.position(),
+        "running_sum": steps.running_sum("value"),
+        "running_min": steps.running_min("value"),
+        "running_max": steps.running_max("value"),
+        "group_min": steps.group_min("value"),
+        "group_max": steps.group_max("value"),
+        "group_sum": steps.group_sum("value"),
     }
 
 
@@ -73,7 +73,7 @@ def test_steps_agree_with_brute_force(spark, slice_rows, hot_groups):
     table = frame(session_with(spark, slice_rows), SCHEMA, rows)
     groups = OrderedGroups(table, ["key"], ORDER)
     assert len(groups.hot_groups) == hot_groups
-    assert_rows(groups.scan(table, **all_steps()), brute_force(rows))
+    assert_rows(groups.scan(table, **all_steps()).select(*table.columns, *all_steps()), brute_force(rows))
 
 
 @pytest.mark.parametrize("slice_rows", [1_000_000, 200])
@@ -88,7 +88,7 @@ def test_copies_count_once(spark, slice_rows, flood):
 def test_a_hot_group_is_spread_even_if_all_its_times_are_equal(spark):
     session = session_with(spark, 500)
     rows = session.range(60_000).selectExpr("IF(id % 2 = 0, -1, id) AS key", "0 AS time", "id")
-    scanned = ordered.scan(rows, ["key"], ORDER, number=ordered.position())
+    scanned = ordered.scan(rows, ["key"], ORDER, number=steps.position())
     tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("number").alias("rows"), F.max("number")).collect()
     assert max(task.rows for task in tasks) < 60_000 / 4
     assert max(task[-1] for task in tasks) == 30_000
@@ -96,7 +96,7 @@ def test_a_hot_group_is_spread_even_if_all_its_times_are_equal(spark):
 
 def test_a_flood_of_copies_is_collapsed_before_the_window(spark):
     rows = session_with(spark, 500).range(30_000).selectExpr("id % 2 AS key", "0 AS time", "id % 2 * id AS id")
-    plan = physical_plan(ordered.scan_distinct(rows, ["key"], ORDER, next_id=ordered.following("id")))
+    plan = physical_plan(ordered.scan_distinct(rows, ["key"], ORDER, next_id=steps.following("id")))
     assert "HashAggregate" in plan and "lag(" not in plan
 
 
@@ -104,3 +104,12 @@ def test_without_hot_groups_one_shuffle_and_one_sort_suffice(spark):
     rows = spark.range(1000).selectExpr("id % 100 AS key", "id % 7 AS time", "id", "id AS value")
     plan = physical_plan(ordered.scan_distinct(rows, ["key"], ORDER, **all_steps()))
     assert plan.count("Exchange") == plan.count("Sort ") == 1
+
+
+def test_a_second_scan_keeps_the_slices_of_the_first(spark):
+    rows = skewed_rows()
+    table = frame(session_with(spark, 200), SCHEMA, rows + rows[::7])
+    groups = OrderedGroups(table, ["key"], ORDER)
+    thinned = groups.scan_distinct(table, number=steps.position()).where("number % 3 = 0")
+    scanned = groups.scan(thinned, **all_steps()).select(*table.columns, *all_steps())
+    assert_rows(scanned, brute_force([row[:4] for row in brute_force(rows) if row[6] % 3 == 0]))
