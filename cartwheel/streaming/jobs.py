@@ -60,7 +60,7 @@ def stream_parcel_report_upsert(spark: SparkSession, data_dir: str, *, batches:
     )
 
 
-def stream_parcel_lifecycle(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_parcel_lifecycle(spark: SparkSession, data_dir: str, *, batches: int = 2) -> DataFrame:
     """The full-width parcel report, in which each batch rebuilds only the parcels that it touches."""
     tables = Tables(spark, data_dir)
     feed = partial(lifecycle.lifecycle_feed, tables=tables, scope=Scope())
