@@ -15,6 +15,11 @@ from cartwheel.sources.tables import ShardRange
 
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, ShardRange: ShardRange.parse}
 
+# Left to its defaults, Spark would cut times to milliseconds and trim the text in a CSV file.
+_WHOLE_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_WHOLE_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+_WRITE_OPTIONS = {"parquet": {}, "json": _WHOLE_TIMES, "csv": {"header": True, **_WHOLE_TIMES, **_WHOLE_TEXT}}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job."""
@@ -23,7 +28,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=summary(job), description=inspect.getdoc(job))
         command.add_argument("data_dir", help="folder with the input tables")
-        command.add_argument("--output", help="new folder for the result as Parquet; without it, a preview is printed")
+        command.add_argument("--output", help="new folder for the result; without it, a preview is printed")
+        command.add_argument("--format", choices=_WRITE_OPTIONS, default="parquet", help="of the output")
         hints = get_type_hints(job)
         for option, default in (job.__kwdefaults__ or {}).items():
             flag = "--" + option.replace("_", "-")
@@ -34,10 +40,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job named in the arguments."""
     options = vars(build_parser().parse_args(arguments))
-    job, output = JOBS[options.pop("job")], options.pop("output")
+    job, output, file_format = JOBS[options.pop("job")], options.pop("output"), options.pop("format")
     result = job(build_session(), **options)
     if output:
-        result.write.parquet(output)
+        result.write.save(output, file_format, **_WRITE_OPTIONS[file_format])
     else:
         result.show()
 

@@ -51,7 +51,7 @@ def touched_parts(rows: DataFrame) -> list[int]:
 
 def read_parts(version: Version, name: str, parts: Sequence[int], like: DataFrame) -> DataFrame:
     """Some partitions of a table; no rows with the columns of ``like`` if it does not exist yet."""
-    return version.read_or(name, like.limit(0)).where(F.col(PART).isin(list(parts)))
+    return version.read(name, partitions=parts) if name in version.tables else like.limit(0)
 
 
 def rewrite_touched(draft: Draft, name: str, changes: DataFrame, part: Column, update: Update) -> list[int]:
@@ -63,7 +63,7 @@ def rewrite_touched(draft: Draft, name: str, changes: DataFrame, part: Column, u
         draft.replace(name, update(changes.limit(0)).withColumn(PART, part), partition_by=PART)
         return sorted(map(int, draft.partitions(name)))
     parts = touched_parts(changes.withColumn(PART, part))
-    stored = draft.read(name).where(F.col(PART).isin(parts)).drop(PART)
+    stored = draft.read(name, partitions=parts).drop(PART)
     draft.replace_partitions(name, update(stored).withColumn(PART, part), PART, parts)
     return parts
 
@@ -76,7 +76,7 @@ def rewrite_holding(draft: Draft, name: str, changes: DataFrame, key: str, updat
     """
     if name in draft.tables:
         parts = touched_parts(among(draft.read(name), changes, key))
-        stored = draft.read(name).where(F.col(PART).isin(parts))
+        stored = draft.read(name, partitions=parts)
     else:
         parts, stored = [], initial.withColumn(PART, F.lit(-1))
     draft.replace_partitions(name, update(stored).fillna({PART: draft.number // VERSIONS_PER_PART}), PART, parts)

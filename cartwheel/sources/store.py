@@ -33,6 +33,10 @@ class _Table(NamedTuple):
     partition_by: str | None
     folders: list[str]
 
+    def folders_of(self, values: Iterable) -> list[str]:
+        wanted = {f"{self.partition_by}={value}" for value in values}
+        return [folder for folder in self.folders if folder.rpartition("/")[2] in wanted]
+
 
 class Version:
     """The tables of a store at one moment, and the ``progress`` that was published with them."""
@@ -43,17 +47,18 @@ class Version:
         self.tables = tables
         self.progress = progress
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """A table's rows, with the columns it was written with or only those of ``schema``."""
+    def read(self, name: str, schema: StructType | None = None, partitions: Iterable | None = None) -> DataFrame:
+        """A table's rows; only the columns of ``schema`` and only some ``partitions`` if those are given."""
         if name not in self.tables:
             raise KeyError(f"no table {name!r} in version {self.number} of {self.store.root}")
         spark, table = self.store.spark, self.tables[name]
         schema = schema or StructType.fromJson(table.schema)
-        if not table.folders:
+        folders = table.folders if partitions is None else table.folders_of(partitions)
+        if not folders:
             return spark.createDataFrame([], schema).limit(0)
         base = join_path(self.store.root, name)
         reader = spark.read.schema(StructType([*schema]).add(_WRITE, "string")).option("basePath", base)
-        return reader.parquet(*(join_path(base, folder) for folder in table.folders)).select(schema.names)
+        return reader.parquet(*(join_path(base, folder) for folder in folders)).select(schema.names)
 
     def read_or(self, name: str, default: DataFrame) -> DataFrame:
         """A table's rows, or ``default`` if it has never been written."""
@@ -77,9 +82,8 @@ class Draft(Version):
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, values: Iterable) -> None:
         """Put ``rows`` in place of the partitions with these values. The others are not touched."""
-        replaced = tuple(f"/{partition_by}={value}" for value in values)
-        kept = [folder for folder in self._folders(name) if not folder.endswith(replaced)]
-        self._write(name, rows, partition_by, kept)
+        replaced = set(self.tables[name].folders_of(values)) if name in self.tables else set()
+        self._write(name, rows, partition_by, [folder for folder in self._folders(name) if folder not in replaced])
 
     def publish(self) -> Version:
         """Show all writes and the draft's ``progress`` to readers, in one step."""
@@ -109,15 +113,16 @@ class Store:
         self.root = str(root) if root else new_folder(spark, "store")
         self.files = Files(spark, self.root)
         self._records = join_path(self.root, "versions")
+        self._last_seen = 0
 
     def current(self) -> Version:
         """The latest published version; number 0, without tables, if there is none."""
-        records = self.files.names(self._records)
-        if not records:
+        number = self._latest_number()
+        if not number:
             return Version(self, 0, {}, {})
-        record = json.loads(self.files.read_text(join_path(self._records, records[-1])))
+        record = json.loads(self.files.read_text(self._record_path(number)))
         tables = {name: _Table(**table) for name, table in record["tables"].items()}
-        return Version(self, record["number"], tables, record["progress"])
+        return Version(self, number, tables, record["progress"])
 
     def read(self, name: str) -> DataFrame:
         """A table as last published. The DataFrame is unaffected by later runs."""
@@ -143,11 +148,23 @@ class Store:
     def commit(self, version: Version) -> Version:
         """Write the record of a version, unless its number has been taken in the meantime."""
         tables = {name: table._asdict() for name, table in version.tables.items()}
-        record = {"number": version.number, "tables": tables, "progress": version.progress}
         pending = join_path(self._records, f"_{uuid4().hex}")
-        self.files.write_text(pending, json.dumps(record))
+        self.files.write_text(pending, json.dumps({"tables": tables, "progress": version.progress}))
         try:
-            self.files.rename(pending, join_path(self._records, f"{version.number:012d}.json"))
+            self.files.rename(pending, self._record_path(version.number))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"version {version.number} of {self.root} exists") from error
         return version
+
+    def _latest_number(self) -> int:
+        """A stream adds a record per batch, so the folder is listed only once and then followed by number."""
+        number = self._last_seen
+        if not self.files.exists(self._record_path(number)):
+            number = max((int(name.removesuffix(".json")) for name in self.files.names(self._records)), default=0)
+        while self.files.exists(self._record_path(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
+    def _record_path(self, number: int) -> str:
+        return join_path(self._records, f"{number:012d}.json")

@@ -9,6 +9,7 @@ import pytest
 
 from cartwheel.catalog import JOBS
 from cartwheel.cli import build_parser, main
+from cartwheel.plans.parcels.jobs import lifecycle_pickup_milestones
 from cartwheel.plans.web.jobs import JUNE, web_monthly_totals
 from tests.support import assert_rows
 
@@ -21,6 +22,15 @@ def test_a_job_writes_its_result_and_overwrites_nothing(spark, messy_dir, tmp_pa
         main(arguments)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_text_formats_keep_blanks_and_microseconds(spark, messy_dir, tmp_path, file_format):
+    main(["lifecycle_pickup_milestones", messy_dir, "--output", str(tmp_path / "out"), "--format", file_format])
+    expected = lifecycle_pickup_milestones(spark, messy_dir)
+    written = spark.read.load(str(tmp_path / "out"), file_format, expected.schema, header=True)
+    # Spark's CSV reader takes empty text for null.
+    assert_rows(written, expected.replace("", None) if file_format == "csv" else expected)
+
+
 def test_options_get_the_types_of_the_jobs_arguments():
     options = build_parser().parse_args(["month_end_status_census", "data", "--cutoffs", "2022-02-01", "2022-03-01"])
     assert (options.cutoffs, options.lookback_days) == ([datetime(2022, 2, 1), datetime(2022, 3, 1)], 60)

@@ -105,6 +105,27 @@ def test_models_without_anything_to_learn_from_predict_zero(spark, tmp_path):
     assert_rows(jobs.product_recommendations(spark, data), [])
 
 
+def test_models_learn_from_as_little_as_two_alike_examples(spark, tmp_path):
+    january, june = datetime(2022, 1, 1), datetime(2022, 6, 1)
+    outcomes = [(1, "Completed", 2), (2, "SendUnsuccessful", 2), (2, "Completed", 4)]
+    visits = [("buyer", 5, None), ("other", 5, None), ("buyer", 6, 1)]
+    data = write_tables(
+        tmp_path,
+        shipment_requests=[{"request_id": n, "created_time": t} for n, t in ((1, january), (2, january), (3, june))],
+        tracking_events=[
+            {"event_id": n, "request_id": request, "status": status, "created_time": january.replace(day=day)}
+            for n, (request, status, day) in enumerate(outcomes)
+        ],
+        web_sessions=[
+            {"full_visitor_id": name, "visit_start_time": datetime(2017, month, 9), "totals": {"transactions": count}}
+            for name, month, count in visits
+        ],
+    )
+    assert jobs.delivery_failure_model(spark, data).first().failure_probability == pytest.approx(0.5, abs=0.01)
+    assert 24 < jobs.delivery_time_model(spark, data).first().predicted_hours < 72
+    assert list(pandas(jobs.purchase_propensity_model(spark, data)).score) == pytest.approx([0.5, 0.5], abs=0.01)
+
+
 def check_recommendations(spark, data_dir):
     """Assert that the lists are well formed; count the buyers for whom they, and the best sellers, came true."""
     purchases = "SELECT DISTINCT visitor, product_name, started < '2017-06-01' AS past FROM {purchases}"
