@@ -33,29 +33,20 @@ class Baskets:
         self._small = lookup(entries, large, "basket", "left_anti") if found["baskets"] else entries
         self._large = materialize(lookup(entries, large, "basket", "inner")) if found["baskets"] else None
 
-    def pair_counts(self, needed: Column, also: DataFrame | None = None) -> DataFrame:
+    def pair_counts(self, needed: Column) -> DataFrame:
         """``item``, a greater ``other`` and the exact number of ``shared`` baskets.
 
         ``needed`` says, from an entry's columns, how many baskets a pair with its item has to share
-        to be of interest. Every pair that reaches this for both items is listed, as are the pairs
-        in ``also``; others may be.
+        to be of interest. Every pair that reaches this for both items is listed; others may be.
         """
-        counts = _count_pairs(self._small, self._small, ["basket"])
         if self._large is None:
-            return counts
-
-        enough = self._large.groupBy("item").agg((F.count("*") >= F.max(needed)).alias("proposes"))
-        large = lookup(self._large, enough, "item", "inner")
-        proposals = [counts, _count_pairs_in_blocks(large.where("proposes"))]
-        if also is not None:
-            proposals.append(_ascending(also).withColumn("shared", F.lit(0)))
-        proposed = materialize(_add_up(proposals))
-
-        asked = both_ways(proposed).join(large.where("NOT proposes").select("item", "basket"), "item")
-        answers = self._large.select("basket", F.col("item").alias("other"))
-        confirmed = lookup(asked, answers, ["basket", "other"], "left_semi").select("item", "other", "basket")
-        further = _ascending(confirmed).distinct().groupBy("item", "other").agg(F.count("*").alias("shared"))
-        return _add_up([proposed, further])
+            return _count_pairs(self._small, self._small, ["basket"])
+        passive = self._passive_items(needed)
+        pairs = self._propose(passive)
+        for side in ("item", "other"):
+            pairs = lookup(pairs, passive.toDF(side, "shortfall"), side)
+            pairs = pairs.where(F.col("shared") >= F.zeroifnull("shortfall")).drop("shortfall")
+        return self._complete(pairs, passive)
 
     def top_partners(self, k: int) -> DataFrame:
         """Per ``item``, the ``k`` others with most ``shared`` baskets, by ``rank``; ties go by name.
@@ -63,13 +54,35 @@ class Baskets:
         A partner met in just one large basket can only win a place if it is among that basket's
         first names, so those are all that such a basket has to propose.
         """
-        first_names = None
-        if self._large is not None:
+        if self._large is None:
+            pairs = _count_pairs(self._small, self._small, ["basket"])
+        else:
             leading = top_k(self._large, ["basket"], ["item"], k + 1, "rank").selectExpr("basket", "item AS other")
-            met = lookup(self._large, leading, "basket", "inner")
-            first_names = met.where("item != other").select("item", "other")
-        pairs = both_ways(self.pair_counts(F.lit(2), also=first_names))
-        return top_k(pairs, ["item"], [F.desc("shared"), "other"], k, "rank")
+            met = lookup(self._large, leading, "basket", "inner").where("item != other")
+            first_names = _ascending(met.select("item", "other", F.lit(0).alias("shared")))
+            passive = self._passive_items(F.lit(2))
+            pairs = self._complete(_add_up([self._propose(passive), first_names]), passive)
+        return top_k(both_ways(pairs), ["item"], [F.desc("shared"), "other"], k, "rank")
+
+    def _passive_items(self, needed: Column) -> DataFrame:
+        """The items whose large baskets fall short of ``needed``, and by how many."""
+        items = self._large.groupBy("item").agg((F.max(needed) - F.count("*")).alias("shortfall"))
+        return items.where("shortfall > 0")
+
+    def _propose(self, passive: DataFrame) -> DataFrame:
+        """Pair counts that leave out the large baskets wherever a passive item is involved."""
+        in_large = _count_pairs_in_blocks(lookup(self._large, passive, "item", "left_anti"))
+        return _add_up([_count_pairs(self._small, self._small, ["basket"]), in_large])
+
+    def _complete(self, proposed: DataFrame, passive: DataFrame) -> DataFrame:
+        """Add what :meth:`_propose` left out, by asking a passive item's few large baskets for its partners."""
+        proposed = materialize(proposed)
+        consulted = lookup(self._large, passive, "item", "left_semi").select("item", "basket")
+        asked = both_ways(proposed).join(consulted, "item")
+        contents = self._large.select("basket", F.col("item").alias("other"))
+        confirmed = lookup(asked, contents, ["basket", "other"], "left_semi").select("item", "other", "basket")
+        further = _ascending(confirmed).distinct().groupBy("item", "other").agg(F.count("*").alias("shared"))
+        return _add_up([proposed, further])
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators.baskets import Baskets, frequent_sets
-from tests.support import assert_rows, frame, rows_of
+from cartwheel.catalog import check_sql
+from cartwheel.operators.baskets import BLOCK_ITEMS, Baskets, frequent_sets
+from cartwheel.plans.web.jobs import frequent_product_sets, web_co_purchase_top_pairs
+from tests.support import assert_rows, frame, rows_of, run_sql, write_tables
 
 
 def random_baskets(items, sizes):
@@ -52,6 +54,19 @@ def test_the_pairs_of_a_robots_basket_are_not_listed(spark):
     assert_rows(baskets.top_partners(2).where("item IN ('00000', '20000')"), expected)
 
 
+@pytest.mark.parametrize("job", [web_co_purchase_top_pairs, frequent_product_sets])
+def test_the_jobs_count_robots_in_full(spark, tmp_path, job):
+    def session(visitor, basket):
+        products = [{"product_name": name, "product_revenue": 1, "product_quantity": visitor} for name in basket]
+        return {"full_visitor_id": str(visitor), "hits": [{"product": products}]}
+
+    baskets = random_baskets(300, [1, 2, 3] * 10 + [2 * BLOCK_ITEMS, BLOCK_ITEMS + 1])
+    data = write_tables(tmp_path, web_sessions=[session(*numbered) for numbered in enumerate(baskets)])
+    expected = run_sql(data, check_sql(job))
+    assert expected.num_rows > 0
+    assert_rows(job(spark, data), expected)
+
+
 def test_frequent_sets_agree_with_brute_force(spark):
     baskets = random_baskets(12, [1, 3, 5, 6, 7] * 4 + [12])
     baskets += baskets[:4]
