@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartwheel.functions.times import as_column
+from cartwheel.functions.columns import as_column
 
 
 def total(value: Column | str, where: Column | None = None) -> Column:

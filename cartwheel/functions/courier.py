@@ -1,12 +1,26 @@
-"""The courier's vocabulary: soft deletes, service classes, outside carriers and hub kinds."""
+"""The courier's vocabulary: log statuses and orders, soft deletes, service classes, outside carriers and hub kinds."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartwheel.functions.columns import as_column
 from cartwheel.functions.decisions import first_match
-from cartwheel.functions.times import as_column
+
+# Statuses in the log: of the attempts, of leaving and reaching a hub, and those that end the wait for delivery.
+PICKED_UP, PICKUP_FAILED = "Pickuped", "PickupUnsuccessful"
+DELIVERED, DELIVERY_FAILED = "Completed", "SendUnsuccessful"
+DEPARTURE, ARRIVAL = "handing_over", "handed_over"
+RESOLVED = (DELIVERED, "Canceled", "Returning")
+
+# The orders of the log. The id settles ties, so every choice of an event is repeatable.
+AS_HAPPENED = ("created_time", "event_id")
+AS_STORED = ("modified_time", "event_id")
+AS_ARRIVED = ("event_id",)
+
+# Enough of an order where nothing but the time itself is wanted.
+EARLIEST = ("created_time",)
 
 # The data_status of a soft-deleted row.
 DELETED = 2

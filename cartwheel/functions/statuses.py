@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartwheel.functions.columns import as_column
 from cartwheel.functions.decisions import first_match, matches
-from cartwheel.functions.times import as_column
 
 FINAL_MARK = "(FINAL)"
 NO_CODE = "00"

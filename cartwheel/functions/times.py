@@ -11,12 +11,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_HOUR = 3600
+from cartwheel.functions.columns import as_column
 
+SECONDS_PER_HOUR = 3600
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
+# The smallest step between two times.
+TICK = timedelta(microseconds=1)
 
 
 def at(moment: datetime) -> Column:

@@ -16,13 +16,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.courier import not_deleted, service_class
+from cartwheel.functions.courier import AS_HAPPENED, DELIVERED, DELIVERY_FAILED, not_deleted, service_class
 from cartwheel.functions.times import at
 from cartwheel.operators.milestones import first, pivot
 from cartwheel.plans.models.training import LABEL, PREDICTION, train
-from cartwheel.plans.operations.events import DELIVERED, DELIVERY_FAILED
 from cartwheel.plans.operations.service_levels import with_lead_time
-from cartwheel.plans.parcels.log import AS_HAPPENED
 
 HASHED_FEATURES = 2**14
 

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.aggregates import total
-from cartwheel.functions.courier import not_deleted
+from cartwheel.functions.courier import AS_HAPPENED, RESOLVED, not_deleted
 from cartwheel.functions.times import at, day_of, hours_between
-from cartwheel.plans.operations.events import RESOLVED, status_events, with_first_times
-from cartwheel.plans.parcels.log import AS_HAPPENED
+from cartwheel.plans.operations.events import status_events, with_first_times
 
 
 def daily_backlog(requests: DataFrame, events: DataFrame, first_day: date, last_day: date) -> DataFrame:

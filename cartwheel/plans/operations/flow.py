@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.functions.courier import ARRIVAL, AS_HAPPENED, DELIVERED
 from cartwheel.functions.times import day_of, hour_start, hours_between, seconds_between
 from cartwheel.operators.ordered import OrderedGroups, scan_distinct
 from cartwheel.operators.steps import Step, following, group_max, group_sum, position, preceding, running_max
 from cartwheel.operators.walks import walk_outcomes
-from cartwheel.plans.operations.events import DELIVERED, status_events
-from cartwheel.plans.parcels.log import ARRIVAL, AS_HAPPENED
+from cartwheel.plans.operations.events import status_events
 from cartwheel.sources.workspace import materialize_measuring
 
 _DWELL_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}

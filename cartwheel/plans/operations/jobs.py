@@ -108,7 +108,7 @@ def rider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rider_work_shifts(spark: SparkSession, data_dir: str, *, max_gap_hours: int = 4) -> DataFrame:
-    """When each account was at work, judged from the pauses between its events."""
+    """When each account was at work, told from the pauses between its events."""
     return riders.work_shifts(Tables(spark, data_dir).events, timedelta(hours=max_gap_hours))
 
 

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.aggregates import total
-from cartwheel.functions.courier import not_deleted
+from cartwheel.functions.courier import DELIVERED, DELIVERY_FAILED, PICKUP_FAILED, not_deleted
 from cartwheel.functions.decisions import first_match
 from cartwheel.functions.times import at, month_key
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.ranking import top_k
-from cartwheel.plans.operations.events import DELIVERED, DELIVERY_FAILED
 from cartwheel.plans.parcels.parties import with_merchant
 from cartwheel.sources.workspace import materialize
 
@@ -25,7 +24,7 @@ def failure_reasons(events: DataFrame, requests: DataFrame, reasons: int) -> Dat
     """Each partner's commonest reasons for failed pickups and for failed deliveries, with their share."""
     reason = F.coalesce(F.nullif(F.lower(F.trim("reason")), F.lit("")), F.lit("unknown"))
     failures = (
-        events.where(not_deleted() & F.col("status").isin("PickupUnsuccessful", DELIVERY_FAILED))
+        events.where(not_deleted() & F.col("status").isin(PICKUP_FAILED, DELIVERY_FAILED))
         .select("event_id", "request_id", "status", reason.alias("reason"))
         .distinct()
     )

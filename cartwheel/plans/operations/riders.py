@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.aggregates import total
-from cartwheel.functions.courier import carrier_name, not_deleted
+from cartwheel.functions.courier import AS_HAPPENED, DELIVERED, DELIVERY_FAILED, PICKED_UP, carrier_name, not_deleted
 from cartwheel.functions.times import day_of, hours_between, month_key, time_slot
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.ranking import competition_rank
-from cartwheel.plans.operations.events import DELIVERED, DELIVERY_FAILED, PICKED_UP
-from cartwheel.plans.parcels.log import AS_HAPPENED
 from cartwheel.plans.parcels.parties import selected_riders, with_account_name
 
 

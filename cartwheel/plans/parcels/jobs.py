@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.courier import ARRIVAL, DELIVERY_FAILED
 from cartwheel.functions.statuses import LIFECYCLE_STATUSES, SNAPSHOT_STATUSES, is_final, status_code
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.merge import ACTION
@@ -100,8 +101,8 @@ def parcel_upsert_restart(spark: SparkSession, data_dir: str, *, store_dir: str
 def tracking_log_load(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Store the log by day without repeats, set unusable events aside, and account for every row."""
     tables = Tables(spark, data_dir)
-    judged = log.judge_events(tables.events, tables.shipments, tables.requests)
-    return log.describe_load(log.load_log(Store(spark, store_dir), judged), judged)
+    classified = log.classify_events(tables.events, tables.shipments, tables.requests)
+    return log.describe_load(log.load_log(Store(spark, store_dir), classified), classified)
 
 
 def tracking_log_enriched(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -184,7 +185,7 @@ def lifecycle_pickup_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifecycle_deadlines_after_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery and hub-transfer deadlines that start with a request's pickup."""
     tables, due = Tables(spark, data_dir), ("expected_rod_time", "expected_send_transfer_time")
-    rows = milestones.with_parcel_milestones(tables.requests, tables.events, tables.shipments, [milestones.PICKED_UP])
+    rows = milestones.with_parcel_milestones(tables.requests, tables.events, tables.shipments, [milestones.LAST_PICKUP])
     return lifecycle.with_deadlines(rows, *due).select("request_id", "picked_up_time", *due)
 
 
@@ -198,7 +199,7 @@ def lifecycle_return_transfer_deadlines(spark: SparkSession, data_dir: str) -> D
 def lifecycle_redelivery_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a parcel was back at a local hub after a failed delivery, and when it is due again."""
     tables, due = Tables(spark, data_dir), "expected_delivery_time"
-    events = tables.events.where(F.col("status").isin(log.ARRIVAL, "SendUnsuccessful"))
+    events = tables.events.where(F.col("status").isin(ARRIVAL, DELIVERY_FAILED))
     rows = _requests_with(tables.requests, events, milestones.BACK_AT_HUB)
     return lifecycle.with_deadlines(rows, due).select("request_id", "redelivery_inbound_time", due)
 

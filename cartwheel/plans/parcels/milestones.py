@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.courier import DELETED
+from cartwheel.functions.courier import AS_ARRIVED, AS_HAPPENED, AS_STORED, DELETED, EARLIEST
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.milestones import (
     Milestone,
@@ -26,19 +26,17 @@ from cartwheel.operators.milestones import (
     outputs,
     pivot,
 )
-from cartwheel.plans.parcels.log import AS_HAPPENED, AS_STORED, request_timeline
-
-EARLIEST = ("created_time",)
-AS_ARRIVED = ("event_id",)
+from cartwheel.plans.parcels.log import request_timeline
 
 # The note on the event that completes a return to the sender.
 RETURNED_NOTE = "Đơn hàng chuyển hoàn thành công"
 
 _ON_DELIVERY, _ON_RETURN = "shipment_type = 'Delivery'", "shipment_type = 'Return'"
 
-PICKED_UP = last("status = 'Pickuped'", AS_STORED, picked_up_time="created_time", picked_up_by="shipper_id")
+# Parcel milestones, by phase of the journey.
+LAST_PICKUP = last("status = 'Pickuped'", AS_STORED, picked_up_time="created_time", picked_up_by="shipper_id")
 PICKUP = (
-    PICKED_UP,
+    LAST_PICKUP,
     last(
         "status = 'PickupUnsuccessful'",
         AS_STORED,
@@ -49,16 +47,16 @@ PICKUP = (
     first("state = 'StorageToDelivery'", AS_HAPPENED, pickup_inbound_time="created_time", pickup_inbound_note="note"),
 )
 
-DELIVERY_FAILED = last(
+LAST_FAILURE = last(
     "status = 'SendUnsuccessful'", AS_STORED, delivery_fail_time="created_time", delivery_fail_reason="reason"
 )
-DELIVERED = first("status = 'Completed' AND state IS NULL", AS_STORED, delivered_time="created_time")
+FIRST_COMPLETION = first("status = 'Completed' AND state IS NULL", AS_STORED, delivered_time="created_time")
 LATEST_STATUS = last("true", AS_STORED, updated_status="status")
 DELIVERY = (
     last("status = 'New' AND state IS NULL", AS_STORED, trip_created_time="created_time").provided_that(_ON_DELIVERY),
     first("status IN ('Onway', 'Active')", AS_STORED, start_delivery_time="modified_time").provided_that(_ON_DELIVERY),
-    DELIVERY_FAILED,
-    DELIVERED,
+    LAST_FAILURE,
+    FIRST_COMPLETION,
     LATEST_STATUS,
 )
 
@@ -167,7 +165,7 @@ def of_requests(events: DataFrame, milestones: Sequence[Milestone]) -> DataFrame
 
 def first_failures(events: DataFrame, shipments: DataFrame) -> DataFrame:
     """Per order code, its first two failed deliveries as the list ``FIRST_FAILURES``."""
-    failures = events.where(DELIVERY_FAILED.where).select("shipment_id", *AS_STORED)
+    failures = events.where(LAST_FAILURE.where).select("shipment_id", *AS_STORED)
     failures = lookup(failures, _coded(shipments), "shipment_id", "inner")
     return first_few(failures, ["order_code"], AS_STORED, 2, FIRST_FAILURES)
 

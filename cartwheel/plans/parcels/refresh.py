@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.courier import not_deleted
-from cartwheel.functions.times import at
+from cartwheel.functions.courier import AS_HAPPENED, DELIVERY_FAILED, EARLIEST, not_deleted
+from cartwheel.functions.times import TICK, at
 from cartwheel.operators.incremental import id_stripes, merge_into, sums
 from cartwheel.operators.milestones import first, last, marks, merged_marks, outputs
-from cartwheel.plans.parcels.log import AS_HAPPENED
-from cartwheel.plans.parcels.milestones import EARLIEST
 from cartwheel.sources.store import Store, Version
 from cartwheel.sources.workspace import materialize_measuring
 
@@ -23,7 +21,6 @@ _MILESTONES = (
     first("status = 'Completed'", EARLIEST, delivered_time="created_time"),
     last("true", AS_HAPPENED, latest_status="status"),
 )
-_TICK = timedelta(microseconds=1)
 
 
 def refresh_milestones(store: Store, events: DataFrame, until: datetime | None = None) -> Version:
@@ -36,7 +33,7 @@ def refresh_milestones(store: Store, events: DataFrame, until: datetime | None =
     draft = store.draft()
     progress = draft.progress
     read_through = datetime.fromisoformat(progress["read_through"]) if "read_through" in progress else None
-    if until and read_through and until - _TICK <= read_through:
+    if until and read_through and until - TICK <= read_through:
         return store.current()
 
     run = progress.get("run", 0) + 1
@@ -48,7 +45,7 @@ def refresh_milestones(store: Store, events: DataFrame, until: datetime | None =
     )
     reached = {name: value for name, value in reached.items() if value is not None}
     if until:
-        reached["read_through"] = (until - _TICK).isoformat()
+        reached["read_through"] = (until - TICK).isoformat()
     elif not reached and TABLE in draft.tables:
         return store.current()
 
@@ -80,7 +77,7 @@ def _summarize(events: DataFrame, run: int) -> DataFrame:
         .groupBy("request_id")
         .agg(
             F.count("*").alias("event_count"),
-            F.count_if(F.col("status") == "SendUnsuccessful").alias("failed_attempts"),
+            F.count_if(F.col("status") == DELIVERY_FAILED).alias("failed_attempts"),
             *marks(_MILESTONES),
             F.lit(run).alias("last_run"),
             F.max("modified_time").alias("stored_time"),

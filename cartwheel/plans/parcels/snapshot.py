@@ -7,15 +7,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.courier import marked_live, not_deleted
+from cartwheel.functions.courier import AS_ARRIVED, DEPARTURE, PICKED_UP, marked_live, not_deleted
 from cartwheel.functions.statuses import SNAPSHOT_STATUSES, StatusTable
 from cartwheel.functions.times import at
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.milestones import first, pivot
 from cartwheel.operators.ranking import keep_latest
 from cartwheel.plans.parcels import milestones, parties
-from cartwheel.plans.parcels.log import DEPARTURE
-from cartwheel.plans.parcels.milestones import AS_ARRIVED
 from cartwheel.sources.tables import Tables
 
 COLUMNS = """
@@ -78,7 +76,7 @@ def with_event_times(rows: DataFrame, events: DataFrame, shipments: DataFrame) -
     """
     by_rider = pivot(events, ["shipment_id", "shipper_id"], _BY_RIDER).withColumnRenamed("shipper_id", "rider_id")
     first_pickups = (
-        shipments.where((F.col("shipment_type") == "Pickup") & (F.col("status") == "Pickuped") & marked_live())
+        shipments.where((F.col("shipment_type") == "Pickup") & (F.col("status") == PICKED_UP) & marked_live())
         .join(pivot(events, ["shipment_id"], [_PICKUP_SCAN]), "shipment_id")
         .groupBy("request_id")
         .agg(F.min_by("scan_time", "scan_id").alias("first_picked_up_time"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.aggregates import total
-from cartwheel.functions.courier import not_deleted
+from cartwheel.functions.courier import ARRIVAL, AS_ARRIVED, DEPARTURE, not_deleted
 from cartwheel.functions.decisions import first_match
 from cartwheel.functions.times import day_of, hours_between
 from cartwheel.operators.joins import lookup, without_match
@@ -17,8 +17,6 @@ from cartwheel.operators.milestones import last, pivot
 from cartwheel.operators.ordered import scan_distinct
 from cartwheel.operators.ranking import keep_latest
 from cartwheel.operators.steps import running_max
-from cartwheel.plans.parcels.log import ARRIVAL, DEPARTURE
-from cartwheel.plans.parcels.milestones import AS_ARRIVED
 from cartwheel.plans.parcels.parties import request_side
 from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.tables import Tables
@@ -48,7 +46,7 @@ REPORTED_COLUMNS = ("cod", "partner_id", "receiver_city", "request_id", "request
 
 
 def integrity_audit(tables: Tables) -> DataFrame:
-    """Check the schemas, then count the null and dangling references of every link."""
+    """Check the schemas, then count the null and dangling values of every link."""
     tables.check_schemas(dict.fromkeys(name for link in LINKS for name in (link.table, link.parent)))
     return reduce(DataFrame.union, (_audit_link(tables, link) for link in LINKS))
 

@@ -39,7 +39,7 @@ def rule_coverage(pairs: DataFrame, table: StatusTable) -> DataFrame:
     A rule that fits many and decides none is shadowed. The last row is the fallback.
     """
     rules = [*table.rules, Rule(FALLBACK_STAGE, {})]
-    judged = pairs.select(F.array(*(matches(rule.when) for rule in rules)).alias("fits"))
+    tried = pairs.select(F.array(*(matches(rule.when) for rule in rules)).alias("fits"))
     tallies = [
         F.struct(
             F.lit(number).alias("rule_number"),
@@ -50,7 +50,7 @@ def rule_coverage(pairs: DataFrame, table: StatusTable) -> DataFrame:
         )
         for number, rule in enumerate(rules, start=1)
     ]
-    decided = judged.withColumn("decider", F.array_position("fits", True))
+    decided = tried.withColumn("decider", F.array_position("fits", True))
     return decided.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 

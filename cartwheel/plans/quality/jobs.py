@@ -14,7 +14,7 @@ from cartwheel.sources.tables import Tables
 
 
 def replica_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the tables' schemas and count the broken references that the parcel jobs would meet."""
+    """Check the tables' schemas and count the broken links that the parcel jobs would meet."""
     return audits.integrity_audit(Tables(spark, data_dir))
 
 

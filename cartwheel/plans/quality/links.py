@@ -1,4 +1,4 @@
-"""Chains of references, followed to any length: who owns an account, and which requests are one order."""
+"""Chains of links, followed to any length: who owns an account, and which requests are one order."""
 
 from __future__ import annotations
 

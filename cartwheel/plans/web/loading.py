@@ -50,6 +50,6 @@ def describe_load(version: Version) -> DataFrame:
 
 def _sort_out(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     outcome = first_match([(~is_day("shard_day"), "bad_shard"), (~is_day("visit_date"), "bad_date")], LOADED)
-    judged = export.withColumn("outcome", outcome)
+    classified = export.withColumn("outcome", outcome)
     accepted = F.col("outcome") == LOADED
-    return judged.where(accepted).drop("outcome"), judged.where(~accepted)
+    return classified.where(accepted).drop("outcome"), classified.where(~accepted)

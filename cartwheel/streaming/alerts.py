@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import deadlines
-from cartwheel.functions.courier import not_deleted, service_class
+from cartwheel.functions.courier import PICKED_UP, not_deleted, service_class
 from cartwheel.functions.times import at
 from cartwheel.operators.incremental import PART, id_stripes, merge_into, touched_parts
-from cartwheel.plans.operations.events import PICKED_UP
 from cartwheel.sources.store import Draft, Version
 from cartwheel.streaming.feed import Feed
 

@@ -7,11 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions.courier import ARRIVAL, DEPARTURE
 from cartwheel.functions.times import seconds_between, time_slot
 from cartwheel.operators.incremental import PART, id_stripes, read_parts, touched_parts
 from cartwheel.operators.joins import lookup, without_match
 from cartwheel.plans.operations.events import status_events
-from cartwheel.plans.parcels.log import ARRIVAL, DEPARTURE
 from cartwheel.sources.store import Draft, Version
 from cartwheel.sources.workspace import materialize
 from cartwheel.streaming.feed import Feed

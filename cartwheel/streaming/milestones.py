@@ -14,7 +14,7 @@ from cartwheel.streaming.feed import Feed
 
 MILESTONES = "parcel_milestones"
 
-_KEPT = (milestones.PICKED_UP, milestones.DELIVERY_FAILED, milestones.DELIVERED, milestones.LATEST_STATUS)
+_KEPT = (milestones.LAST_PICKUP, milestones.LAST_FAILURE, milestones.FIRST_COMPLETION, milestones.LATEST_STATUS)
 
 
 def milestones_feed(events: DataFrame, shipments: DataFrame) -> Feed:

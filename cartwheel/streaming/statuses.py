@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.courier import not_deleted
+from cartwheel.functions.courier import AS_HAPPENED, EARLIEST, not_deleted
 from cartwheel.functions.times import hour_start
 from cartwheel.operators.incremental import admit_new, id_stripes, merge_into, months, sums
 from cartwheel.operators.milestones import first, last, marks, merged_marks, outputs
 from cartwheel.plans.operations.events import status_events
-from cartwheel.plans.parcels.log import AS_HAPPENED
-from cartwheel.plans.parcels.milestones import EARLIEST
 from cartwheel.sources.store import Draft, Version
 from cartwheel.streaming.feed import Feed
 

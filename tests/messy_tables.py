@@ -1,6 +1,6 @@
 """Small random input tables that keep only the promised keys. All content is made up for the tests.
 
-Values come from tiny pools, so ties, shared codes, nulls, dangling references and times exactly on a
+Values come from tiny pools, so ties, shared codes, nulls, dangling ids and times exactly on a
 cut-off are common. One request, shipment, account and visitor each hold about a third of the rows.
 """
 
@@ -46,7 +46,7 @@ class _Dice(random.Random):
     def one_of(self, values: list, nulls: float = 0.08) -> object:
         return self.maybe(self.choice(values), nulls)
 
-    def reference(self, count: int) -> int | None:
+    def foreign_key(self, count: int) -> int | None:
         """An id that is hot, ordinary, dangling or null."""
         return self.maybe(1 if self.random() < 1 / 3 else self.randint(1, count + count // 20 + 1), 0.05)
 
@@ -77,7 +77,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "tracking_events": _with_copies(dice, [_event(dice, number) for number in range(1, EVENTS + 1)]),
         "request_groups": [_group(dice, number) for number in range(1, GROUPS + 1)],
         "trip_riders": [
-            {"trip_id": dice.reference(TRIPS), "user_id": dice.reference(ACCOUNTS), "is_selected": dice.flag()}
+            {"trip_id": dice.foreign_key(TRIPS), "user_id": dice.foreign_key(ACCOUNTS), "is_selected": dice.flag()}
             for _ in range(4 * TRIPS)
         ],
         "accounts": [
@@ -112,7 +112,7 @@ def _request(dice: _Dice, number: int) -> dict:
     times = ["created_time", "modified_time", "last_pickup_attempt_time", "shipped_time"]
     return {
         "request_id": number,
-        "group_id": dice.reference(GROUPS),
+        "group_id": dice.foreign_key(GROUPS),
         "order_code": dice.code("A", 500),
         "customer_order_code": dice.code("A", 700),
         "partner_id": dice.one_of([1004, 1004, 1004, 1011, 1011, 1037]),
@@ -132,13 +132,13 @@ def _request(dice: _Dice, number: int) -> dict:
 
 
 def _shipment(dice: _Dice, number: int, requests: list[dict]) -> dict:
-    request_id = dice.reference(REQUESTS)
+    request_id = dice.foreign_key(REQUESTS)
     inherits = request_id is not None and request_id <= REQUESTS and dice.random() < 0.85
     codes = requests[request_id - 1] if inherits else dice.choice(requests)
     return {
         "shipment_id": number,
         "request_id": request_id,
-        "trip_id": dice.reference(TRIPS),
+        "trip_id": dice.foreign_key(TRIPS),
         "order_code": codes["order_code"],
         "customer_order_code": codes["customer_order_code"],
         "tracking_number": dice.maybe(f"T{number}"),
@@ -156,10 +156,10 @@ def _shipment(dice: _Dice, number: int, requests: list[dict]) -> dict:
 def _event(dice: _Dice, number: int) -> dict:
     return {
         "event_id": number,
-        "shipment_id": dice.reference(SHIPMENTS),
-        "request_id": dice.reference(REQUESTS * 3 // 4),
-        "trip_id": dice.reference(TRIPS),
-        "shipper_id": dice.reference(ACCOUNTS),
+        "shipment_id": dice.foreign_key(SHIPMENTS),
+        "request_id": dice.foreign_key(REQUESTS * 3 // 4),
+        "trip_id": dice.foreign_key(TRIPS),
+        "shipper_id": dice.foreign_key(ACCOUNTS),
         "status": dice.one_of([*STATUSES, ""], 0.04),
         "state": dice.one_of(STATES, 0.5),
         "note": dice.one_of(NOTES),
@@ -174,7 +174,7 @@ def _event(dice: _Dice, number: int) -> dict:
 def _group(dice: _Dice, number: int) -> dict:
     return {
         "group_id": number,
-        "sender_id": dice.reference(ACCOUNTS),
+        "sender_id": dice.foreign_key(ACCOUNTS),
         "data_status": 0 if number == 1 else dice.data_status(),
         **{name: dice.maybe(f"{name} {number}") for name in ("partner_name", "sender_name", "sender_phone")},
     }
@@ -186,7 +186,7 @@ def _report_row(dice: _Dice, request: dict) -> dict:
     return {
         **{name: dice.maybe(value) for name, value in copied.items()},
         "order_code": request["order_code"] if dice.random() < 0.8 else dice.code("GONE", 20),
-        "sender_id": dice.reference(ACCOUNTS),
+        "sender_id": dice.foreign_key(ACCOUNTS),
         "shipment_status": dice.one_of(STATUSES),
         "last_updated_time": dice.maybe(dice.moment()),
     }

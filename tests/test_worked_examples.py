@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from cartwheel.functions.times import TICK
 from cartwheel.plans.operations import jobs as operations
 from cartwheel.plans.parcels import jobs as parcels
 from cartwheel.plans.parcels.lifecycle import Scope, choose_parcels
@@ -14,8 +15,6 @@ from cartwheel.plans.web import jobs as web
 from cartwheel.sources.tables import Tables
 from tests.support import assert_rows, write_tables
 
-TICK = timedelta(microseconds=1)
-
 
 def march(day, hour, minute=0):
     return datetime(2022, 3, day, hour, minute)
