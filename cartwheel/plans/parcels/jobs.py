@@ -37,7 +37,11 @@ def latest_status_snapshot(
     lookback_days: int = LOOKBACK_DAYS,
     rules: str = "snapshot",
 ) -> DataFrame:
-    """Where each recently booked parcel stands: status, rider, merchant, key times and carrier."""
+    """Where each recently booked parcel stands: status, rider, merchant, key times and carrier.
+
+    The as-of time only fixes where the look-back begins. The tables are read as they stand; for
+    statuses at a past moment, see ``month_end_status_census``.
+    """
     statuses = load_status_table(spark, rules)
     return snapshot.latest_status(Tables(spark, data_dir), as_of, timedelta(days=lookback_days), statuses)
 

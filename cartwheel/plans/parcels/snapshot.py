@@ -66,7 +66,7 @@ def latest_status(
         "redelivery": F.when(F.col("need_redelivery") == 1, "YES").otherwise("NO"),
         "is_on_transit": F.when(F.col("has_left_hub"), 1).otherwise(0),
     }
-    return parties.with_status(rows, statuses).withColumns(derived).select(COLUMNS)
+    return parties.with_status(rows, statuses).withColumns(derived).selectExpr(COLUMNS)
 
 
 def with_event_times(rows: DataFrame, events: DataFrame, shipments: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from cartwheel.operators.steps import running_max
 from cartwheel.plans.parcels.parties import request_side
 from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.tables import Tables
+from cartwheel.sources.workspace import materialize
 
 
 class Link(NamedTuple):
@@ -80,20 +81,22 @@ def reconcile(requests: DataFrame, shipments: DataFrame) -> DataFrame:
 def customer_code_collisions(shipments: DataFrame) -> DataFrame:
     """The parcels that vanish when only the newest shipment per customer code is kept."""
     code = "customer_order_code"
-    newest = F.max(F.struct("created_time", "shipment_id", "order_code")).alias("newest")
-    coded = shipments.where(not_deleted() & F.col(code).isNotNull() & F.col("order_code").isNotNull())
-    shared = coded.groupBy(code).agg(newest, F.count_distinct("order_code").alias("parcels_sharing"))
+    newest = F.max(F.struct("created_time", "shipment_id", "order_code"))
+    parcels = materialize(
+        shipments.where(not_deleted() & F.col(code).isNotNull() & F.col("order_code").isNotNull())
+        .groupBy(code, "order_code")
+        .agg(F.count("*").alias("hidden_shipments"), newest.alias("newest"))
+    )
+    shared = parcels.groupBy(code).agg(F.max("newest").alias("winner"), F.count("*").alias("parcels_sharing"))
     return (
-        lookup(coded, shared.where("parcels_sharing > 1"), code, "inner")
-        .where(F.col("order_code") != F.col("newest.order_code"))
-        .groupBy(code, "order_code", "newest", "parcels_sharing")
-        .count()
+        lookup(parcels, shared.where("parcels_sharing > 1"), code, "inner")
+        .where(F.col("order_code") != F.col("winner.order_code"))
         .selectExpr(
             code,
             "order_code AS hidden_order_code",
-            "newest.order_code AS winning_order_code",
-            "newest.shipment_id AS winning_shipment_id",
-            "count AS hidden_shipments",
+            "winner.order_code AS winning_order_code",
+            "winner.shipment_id AS winning_shipment_id",
+            "hidden_shipments",
             "parcels_sharing",
         )
     )

@@ -15,8 +15,10 @@ from cartwheel.sources.workspace import materialize
 
 def request_outcomes(tables: Tables, scope: lifecycle.Scope) -> DataFrame:
     """Each request with the outcome 'included', or the first rule that keeps it out of the lifecycle table."""
-    eligible = lifecycle.eligible_pairs(tables, scope)
-    newest = materialize(lifecycle.newest_per_customer_code(eligible))
+    ids, times = ("request_id", "shipment_id"), ("request_time", "shipment_time")
+    codes = ("request_code", "shipment_code", "shipment_customer_code")
+    eligible = materialize(lifecycle.eligible_pairs(tables, scope).select(*ids, *codes, *times))
+    newest = lifecycle.newest_per_customer_code(eligible)
     survivors = {
         "shipments_deleted": eligible,
         "hidden_by_customer_code": newest,

@@ -65,6 +65,7 @@ def rolling_active_visitors(sessions: DataFrame) -> DataFrame:
     days = sessions.groupBy(VISITOR, day_of("visit_start_time").alias("day")).agg(
         F.max(is_purchasing()).alias("bought")
     )
+    # Even a robot has only one row per day in this window.
     later_days = Window.partitionBy(VISITOR).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
 
     def span(counts: Column) -> Column:

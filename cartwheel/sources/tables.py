@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,8 +45,8 @@ class Tables:
     """Reads ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema.
 
     The folder may also be a store, such as the one that the session load fills. A table is opened
-    only when it is asked for. A DataFrame passed under a table's name stands in for the stored one,
-    so the jobs can as well be fed from a catalog or a database.
+    when it is first asked for, so all parts of a job see the same files. A DataFrame passed under a
+    table's name stands in for the stored one, so the jobs can as well be fed from a database.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **stand_ins: DataFrame) -> None:
@@ -92,47 +93,47 @@ class Tables:
         if problems:
             raise SchemaMismatchError(f"schema mismatch in {self.folder}: {'; '.join(problems)}")
 
-    @property
+    @cached_property
     def events(self) -> DataFrame:
         """The status log. Rows with the same event_id are copies of each other."""
         return self.read("tracking_events")
 
-    @property
+    @cached_property
     def requests(self) -> DataFrame:
         """Booked parcels, one row per request_id."""
         return self.read("shipment_requests")
 
-    @property
+    @cached_property
     def shipments(self) -> DataFrame:
         """The pickup, delivery and return legs of requests, one row per shipment_id."""
         return self.read("shipments")
 
-    @property
+    @cached_property
     def groups(self) -> DataFrame:
         """Bookings of one or more requests by one sender, one row per group_id."""
         return self.read("request_groups")
 
-    @property
+    @cached_property
     def trip_riders(self) -> DataFrame:
         """The riders who were offered each trip, and whether they took it."""
         return self.read("trip_riders")
 
-    @property
+    @cached_property
     def accounts(self) -> DataFrame:
         """Carriers, riders, staff and senders, one row per user_id."""
         return self.read("accounts")
 
-    @property
+    @cached_property
     def stores(self) -> DataFrame:
         """Depots and shops, one row per store_id."""
         return self.read("partner_stores")
 
-    @property
+    @cached_property
     def carrier_statuses(self) -> DataFrame:
         """Names for the statuses that outside carriers report."""
         return self.read("carrier_status_map")
 
-    @property
+    @cached_property
     def report(self) -> DataFrame:
         """The parcel report as it stood before the first merge."""
         return self.read("parcel_report")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import ordered, steps
 from cartwheel.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups
-from tests.support import assert_rows, frame, physical_plan
+from tests.support import assert_rows, frame, in_order, physical_plan
 
 SCHEMA = "key string, time long, id long, value long"
 ORDER = ["time", "id"]
@@ -94,6 +95,16 @@ def test_a_hot_group_is_spread_even_if_all_its_times_are_equal(spark):
     assert max(task[-1] for task in tasks) == 30_000
 
 
+def test_slices_fall_the_same_way_after_shuffle_output_is_lost(spark):
+    rows = skewed_rows()
+    table = frame(session_with(spark, 200), SCHEMA, rows).repartition(5)
+    results = ordered.scan(table, ["key"], ORDER, **all_steps()).toLocalIterator()
+    before_the_loss = list(islice(results, len(rows) // 3))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert in_order(map(tuple, [*before_the_loss, *results])) == in_order(brute_force(rows))
+
+
 def test_a_flood_of_copies_is_collapsed_before_the_window(spark):
     rows = session_with(spark, 500).range(30_000).selectExpr("id % 2 AS key", "0 AS time", "id % 2 * id AS id")
     plan = physical_plan(ordered.scan_distinct(rows, ["key"], ORDER, next_id=steps.following("id")))
