@@ -41,8 +41,12 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file; fails if it exists."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file; fails if it exists."""
         with closing(self._system.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not yet taken."""
