@@ -2,75 +2,49 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.aggregates import total
 from cartwheel.operators.joins import lookup
 from cartwheel.sources.workspace import materialize, materialize_measuring
 
-# Up to this many kinds of move, the equations are solved directly as a matrix of at most 128 MB.
-MAX_DIRECT_MOVES = 4000
-_NEGLIGIBLE = 1e-12
-_STEPS_PER_PASS = 4
+_NEGLIGIBLE = 1e-13
 
 
-def walk_outcomes(moves: DataFrame, goal: str, max_direct_moves: int = MAX_DIRECT_MOVES) -> DataFrame:
+def walk_outcomes(moves: DataFrame, goal: str) -> DataFrame:
     """Per ``origin``: its ``moves``, the ``probability`` of ending at ``goal`` and the mean ``steps``.
 
     ``moves`` has one row per ``origin`` and ``target`` with its ``count``. A walk ends at a target
     that is no origin, null included, and must be able to end from everywhere.
-    """
-    moves, found = materialize_measuring(moves.select("origin", "target", "count"), kinds=F.count("*"))
-    if found["kinds"] <= max_direct_moves:
-        return _solve(moves.sparkSession, moves.collect(), goal)
-    return _iterate(moves, goal)
-
-
-def _solve(spark: SparkSession, moves: list[Row], goal: str) -> DataFrame:
-    origins = sorted({move.origin for move in moves})
-    index = {origin: number for number, origin in enumerate(origins)}
-    onward = np.zeros((len(origins), len(origins)))
-    arriving, leaving = np.zeros(len(origins)), np.zeros(len(origins), dtype=np.int64)
-    for origin, target, count in moves:
-        leaving[index[origin]] += count
-        if target in index:
-            onward[index[origin], index[target]] = count
-        elif target == goal:
-            arriving[index[origin]] = count
-    probability, steps = np.linalg.solve(np.diag(leaving) - onward, np.column_stack([arriving, leaving])).T
-
-    # Rounding must not leave a trace of a chance where no path leads to the goal.
-    can_arrive = arriving > 0
-    while (newly := (onward @ can_arrive > 0) & ~can_arrive).any():
-        can_arrive |= newly
-    probability = np.where(can_arrive, probability.clip(0, 1), 0.0)
-    columns = {"origin": pa.array(origins, pa.string()), "moves": leaving, "probability": probability, "steps": steps}
-    return spark.createDataFrame(pa.table(columns))
 
-
-def _iterate(moves: DataFrame, goal: str) -> DataFrame:
-    """Look one move further ahead, by a join, until hardly any walk is still under way."""
-    elsewhere = ~F.col("target").eqNullSafe(F.col("origin"))
-    origins = moves.groupBy("origin").agg(F.sum("count").alias("moves"), total("count", elsewhere).alias("exits"))
-    # Moves that stay in place only stretch the time until the next exit.
-    exits = materialize(
-        lookup(moves.where(elsewhere), origins, "origin").selectExpr(
-            "origin", "target", "moves", "count / exits AS chance", "moves / exits AS stay"
-        )
+    A table says where a walk is after n moves, and what it has gathered until then. Joining it to
+    itself doubles n, so even walks of a million moves take some twenty-five passes. Only chances
+    are ever added up, so the probability is exactly 0 where no path leads to the goal.
+    """
+    moves = materialize(moves.select("origin", "target", "count"))
+    origins = moves.groupBy("origin").agg(F.sum("count").alias("moves"))
+    chance = F.col("count") / F.col("moves")
+    arrives = F.when(F.col("target") == goal, chance).otherwise(0.0)
+    outlook = lookup(moves, origins, "origin", "inner").select(
+        "origin", "target", chance.alias("chance"), arrives.alias("probability"), chance.alias("steps")
     )
-    outlook = origins.selectExpr("origin", "moves", "0D AS probability", "0D AS steps", "1D AS under_way")
-    chance, arrived = F.col("chance"), F.col("target").eqNullSafe(goal).cast("double")
     while True:
-        for _ in range(_STEPS_PER_PASS):
-            ahead = lookup(exits, outlook.drop("moves").withColumnRenamed("origin", "target"), "target")
-            outlook = ahead.groupBy("origin", "moves").agg(
-                F.sum(chance * F.coalesce("probability", arrived)).alias("probability"),
-                (F.max("stay") + total(chance * F.col("steps"))).alias("steps"),
-                total(chance * F.col("under_way")).alias("under_way"),
-            )
-        outlook, found = materialize_measuring(outlook, under_way=F.max("under_way"))
-        if found["under_way"] < _NEGLIGIBLE:
-            return outlook.drop("under_way")
+        outlook, found = materialize_measuring(_doubled(outlook), under_way=F.sum("chance"))
+        if (found["under_way"] or 0) < _NEGLIGIBLE:
+            gathered = origins.join(outlook.where(F.col("target").isNull()), "origin")
+            return gathered.select("origin", "moves", F.least("probability", F.lit(1.0)).alias("probability"), "steps")
+
+
+def _doubled(outlook: DataFrame) -> DataFrame:
+    """What a walk gathers is added up in its origin's row without a target."""
+    second_half = outlook.select(F.col("origin").alias("target"), F.struct("*").alias("next"))
+    onward = lookup(outlook, second_half, "target", "inner")
+    gathered = "0D AS chance", "chance * next.probability AS probability", "chance * next.steps AS steps"
+    under_way = "chance * next.chance AS chance", "0D AS probability", "0D AS steps"
+    return (
+        outlook.selectExpr("origin", "NULL AS target", "0D AS chance", "probability", "steps")
+        .union(onward.selectExpr("origin", "NULL", *gathered))
+        .union(onward.where("next.target IS NOT NULL").selectExpr("origin", "next.target", *under_way))
+        .groupBy("origin", "target")
+        .agg(*(F.sum(column).alias(column) for column in ("chance", "probability", "steps")))
+    )

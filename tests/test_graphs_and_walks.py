@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-import pytest
-
 from cartwheel.operators.graphs import connected_components, find_roots
 from cartwheel.operators.walks import walk_outcomes
 from cartwheel.plans.operations.jobs import status_outcome_probabilities
@@ -51,14 +49,21 @@ def walk_by_brute_force(moves, goal):
     return [(origin, count, chance[origin], steps[origin]) for origin, count in leaving.items()]
 
 
-@pytest.mark.parametrize("max_direct_moves", [100, 0], ids=["solved", "iterated"])
-def test_walk_outcomes(spark, max_direct_moves):
+def test_walk_outcomes(spark):
     moves = [("a", "a", 500), ("a", "b", 3), ("a", "trap", 1), ("b", "goal", 999), ("b", "a", 1), ("trap", None, 2)]
-    outcomes = walk_outcomes(frame(spark, "origin string, target string, count long", moves), "goal", max_direct_moves)
+    outcomes = walk_outcomes(frame(spark, "origin string, target string, count long", moves), "goal")
     assert_rows(outcomes, walk_by_brute_force(moves, "goal"))
     assert outcomes.where("origin = 'trap'").first().probability == 0
 
 
+def test_a_cycle_that_is_left_once_in_a_thousand_times(spark):
+    moves = [("a", "b", 1000), ("b", "a", 1000), ("b", "goal", 1), ("c", "d", 1000), ("d", "c", 1000), ("d", None, 1)]
+    outcomes = walk_outcomes(frame(spark, "origin string, target string, count long", moves), "goal")
+    expected = [("a", 1000, 1.0, 2002.0), ("b", 1001, 1.0, 2001.0), ("c", 1000, 0.0, 2002.0), ("d", 1001, 0.0, 2001.0)]
+    assert_rows(outcomes, expected)
+    assert_rows(outcomes.where("probability = 0").select("origin"), [("c",), ("d",)])
+
+
 def test_status_outcomes_follow_the_moves_before_the_first_delivery(strained_spark, messy_dir, empty_dir):
     moves = """
         SELECT status, next_status, count(*) FROM {request_steps} s
