@@ -103,13 +103,20 @@ def carrier_scorecard(events: DataFrame, accounts: DataFrame) -> DataFrame:
         )
         .select("start.*", delivered, "came_back")
     )
+    counts = {
+        "shipment_count": F.count("*"),
+        "delivered": F.count(delivered),
+        "returned": F.count_if(F.col("came_back") & delivered.isNull()),
+    }
+    by_account = shipments.groupBy("shipper_id", month_key("created_time").alias("month")).agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.sum(hours_between("created_time", delivered)).alias("hours"),
+    )
     return (
-        with_account_name(shipments, accounts, "shipper_id", "account_name")
-        .groupBy(carrier_name("account_name").alias("carrier"), month_key("created_time").alias("month"))
+        with_account_name(by_account, accounts, "shipper_id", "account_name")
+        .groupBy(carrier_name("account_name").alias("carrier"), "month")
         .agg(
-            F.count("*").alias("shipment_count"),
-            F.count(delivered).alias("delivered"),
-            F.count_if(F.col("came_back") & delivered.isNull()).alias("returned"),
-            F.avg(hours_between("created_time", delivered)).alias("avg_delivery_hours"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.try_divide(F.sum("hours"), F.sum("delivered")).alias("avg_delivery_hours"),
         )
     )

@@ -1,53 +1,53 @@
--- Every pair is matched against all rules and the lowest number wins. In a pattern, * is any value and
--- an empty field is null. The labels are the business's own. The fields are: shipment status, state and type,
--- request status and state, service type, returnable, shipped, pickup created, early first-mile store.
-WITH rules (number, only_in, pattern, status_label) AS (VALUES
-    (1,  'snapshot',  '*|*|*|Canceled|*|*|*|*|*|*',                        '01. Huỷ bởi đối tác'),
-    (2,  'snapshot',  '*|*|*|*|compensation|*|*|*|*|*',                    '15. Chốt đền bù'),
-    (3,  NULL,        'Active|*|Pickup|*|*|*|*|*|*|*',                     '04. Đang thu gom'),
-    (4,  NULL,        'Active|*|*|*|*|*|*|*|*|*',                          '09. Đang giao'),
-    (5,  NULL,        'Onway|*|*|*|*|*|*|*|*|*',                           '09. Đang giao'),
-    (6,  NULL,        'Completed|*|*|*|*|*|*|*|*|*',                       '10. Giao TC (FINAL)'),
-    (7,  NULL,        'SendUnsuccessful|*|*|*|*|*|*|*|*|*',                '11. Giao KTC'),
-    (8,  NULL,        'Returned|ToReturn|*|*|*|*|1|*|*|*',                 '13b. Xác nhận có thể hoàn'),
-    (9,  NULL,        'Returned|ToReturn|*|*|NeedToReDeliver|*|*|*|*|*',   '12. Yêu cầu phát lại'),
-    (10, NULL,        'Returned|ToReturn|*|*|*|*|*|*|*|*',                 '12. Nhập kho chờ phát lại'),
-    (11, NULL,        'StorageToReturn|Returning|*|*|*|*|*|*|*|*',         '13. Nhập kho chờ hoàn lại'),
-    (12, NULL,        'Returned|ConfirmReturned|*|*|*|*|*|*|*|*',          '13. Đã hoàn shop (FINAL)'),
-    (13, NULL,        'Returned|*|Return|*|*|*|*|*|*|*',                   '14. Đã hoàn shop (FINAL)'),
-    (14, NULL,        'Returning|*|Return|*|*|*|*|*|*|*',                  '14. Đang hoàn'),
-    (15, NULL,        'ReturnUnsuccessful|*|Return|*|*|*|*|*|*|*',         '14. Hoàn KTC'),
-    (16, NULL,        'Returned|Returning|*|*|*|*|*|*|*|*',                '14. Đang hoàn'),
-    (17, NULL,        'Returned|*|*|*|*|*|*|*|*|*',                        '14b. Đơn giao đang hoàn'),
-    (18, NULL,        '*|*|*|*|confirm_handed_over|FM|*|*|*|*',            '08c. Xác nhận đã bàn giao SC (FINAL)'),
-    (19, NULL,        'Pickuped|*|*|*|handed_over|FM|*|*|*|*',             '08b. Đã bàn giao SC'),
-    (20, NULL,        'Pickuped|StorageToDelivery|*|*|*|FM|*|*|*|true',    '08b. Đã bàn giao SC (FINAL)'),
-    (21, NULL,        'Pickuped|StorageToDelivery|*|*|*|*|*|*|*|*',        '08. Nhập kho chờ giao - shop'),
-    (22, NULL,        'Pickuped|handed_over|*|*|*|*|*|*|*|*',              '08. Nhập kho chờ giao - shop'),
-    (23, 'lifecycle', '|*|*|New|*|*|*|1|*|*',                              '08. Nhập kho chờ giao - hub'),
-    (24, 'lifecycle', '*|*|*|AddressUpdated|*|*|*|1|0|*',                  '08. Nhập kho chờ giao - hub'),
-    (25, NULL,        'Pickuped|*|*|*|*|*|*|*|*|*',                        '05. Thu gom TC'),
-    (26, NULL,        'CanceledPickup|*|*|*|*|*|*|*|*|*',                  '04. Đang thu gom - lại'),
-    (27, NULL,        'PickupUnsuccessful|PickupFailed|*|*|*|*|*|*|1|*',   '07. Thu gom KTC - huỷ (FINAL)'),
-    (28, NULL,        'PickupUnsuccessful|*|Pickup|*|*|*|*|*|*|*',         '06. Thu gom KTC'),
-    (29, NULL,        'PickupUnsuccessful|*||*|*|*|*|*|*|*',               '06. Thu gom KTC'),
-    (30, NULL,        '|*|*|New|*|*|*|0|*|*',                              '03. Chưa thu gom'),
-    (31, NULL,        '*|*|*|AddressUpdated|*|*|*|*|0|*',                  '03. Chưa thu gom'),
-    (32, NULL,        '*|*|*|AddressUpdated|*|FMRT|*|0|*|*',               '14. Yêu cầu chuyển hoàn mới'),
-    (33, NULL,        '*|*|*|AddressUpdated|*|FMRT|*|1|*|*',               '14. Nhập kho chờ hoàn'),
-    (34, NULL,        '*|*|*|AddressUpdated|*|*|*|*|*|*',                  '08. Nhập kho chờ giao - hub'),
-    (35, NULL,        'Canceled|*|*|*|*|*|*|*|*|*',                        '02. Huỷ bởi '),
-    (36, NULL,        '*',                                                 'CHƯA THÔNG BÁO RIDER')
-), pairs AS (
-    SELECT r.request_id, s.shipment_id, unnest(['snapshot', 'lifecycle']) AS rule_table,
-           concat(if(s.status = '', '?', s.status), '|', s.state, '|', if(s.shipment_type = '', '?', s.shipment_type),
-                  '|', r.status, '|', r.state, '|', r.service_type,
-                  '|', r.is_returnable, '|', r.is_shipped, '|', r.pickup_created,
-                  '|', r.store_id IN (5326, 5327) AND r.created_time < DATE '2020-09-28') AS signature
-    FROM shipment_requests r LEFT JOIN shipments s USING (request_id)
+-- The first rule that fits gives the label. The labels are the business's own.
+WITH labelled AS (
+    SELECT r.request_id, s.shipment_id, rule_table,
+        CASE
+            WHEN rule_table = 'snapshot' AND r.status = 'Canceled' THEN '01. Huỷ bởi đối tác'
+            WHEN rule_table = 'snapshot' AND r.state = 'compensation' THEN '15. Chốt đền bù'
+            WHEN s.status IN ('Active', 'Onway')
+                THEN if(s.status = 'Active' AND shipment_type = 'Pickup', '04. Đang thu gom', '09. Đang giao')
+            WHEN s.status = 'Completed' THEN '10. Giao TC (FINAL)'
+            WHEN s.status = 'SendUnsuccessful' THEN '11. Giao KTC'
+            WHEN s.status = 'Returned' THEN
+                CASE
+                    WHEN s.state = 'ToReturn' AND is_returnable = 1 THEN '13b. Xác nhận có thể hoàn'
+                    WHEN s.state = 'ToReturn' AND r.state = 'NeedToReDeliver' THEN '12. Yêu cầu phát lại'
+                    WHEN s.state = 'ToReturn' THEN '12. Nhập kho chờ phát lại'
+                    WHEN s.state = 'ConfirmReturned' THEN '13. Đã hoàn shop (FINAL)'
+                    WHEN shipment_type = 'Return' THEN '14. Đã hoàn shop (FINAL)'
+                    WHEN s.state = 'Returning' THEN '14. Đang hoàn'
+                    ELSE '14b. Đơn giao đang hoàn'
+                END
+            WHEN s.status = 'StorageToReturn' AND s.state = 'Returning' THEN '13. Nhập kho chờ hoàn lại'
+            WHEN s.status = 'Returning' AND shipment_type = 'Return' THEN '14. Đang hoàn'
+            WHEN s.status = 'ReturnUnsuccessful' AND shipment_type = 'Return' THEN '14. Hoàn KTC'
+            WHEN service_type = 'FM' AND r.state = 'confirm_handed_over' THEN '08c. Xác nhận đã bàn giao SC (FINAL)'
+            WHEN s.status = 'Pickuped' AND service_type = 'FM' AND r.state = 'handed_over' THEN '08b. Đã bàn giao SC'
+            WHEN s.status = 'Pickuped' AND s.state IN ('StorageToDelivery', 'handed_over') THEN
+                if(s.state = 'StorageToDelivery' AND service_type = 'FM' AND store_id IN (5326, 5327)
+                       AND r.created_time < DATE '2020-09-28',
+                   '08b. Đã bàn giao SC (FINAL)', '08. Nhập kho chờ giao - shop')
+            WHEN rule_table = 'lifecycle' AND is_shipped = 1
+                 AND (r.status = 'New' AND s.status IS NULL OR r.status = 'AddressUpdated' AND pickup_created = 0)
+                THEN '08. Nhập kho chờ giao - hub'
+            WHEN s.status = 'Pickuped' THEN '05. Thu gom TC'
+            WHEN s.status = 'CanceledPickup' THEN '04. Đang thu gom - lại'
+            WHEN s.status = 'PickupUnsuccessful' AND s.state = 'PickupFailed' AND pickup_created = 1
+                THEN '07. Thu gom KTC - huỷ (FINAL)'
+            WHEN s.status = 'PickupUnsuccessful' AND coalesce(shipment_type, 'Pickup') = 'Pickup' THEN '06. Thu gom KTC'
+            WHEN r.status = 'New' AND s.status IS NULL AND is_shipped = 0 THEN '03. Chưa thu gom'
+            WHEN r.status = 'AddressUpdated' THEN
+                CASE
+                    WHEN pickup_created = 0 THEN '03. Chưa thu gom'
+                    WHEN service_type = 'FMRT' AND is_shipped = 0 THEN '14. Yêu cầu chuyển hoàn mới'
+                    WHEN service_type = 'FMRT' AND is_shipped = 1 THEN '14. Nhập kho chờ hoàn'
+                    ELSE '08. Nhập kho chờ giao - hub'
+                END
+            WHEN s.status = 'Canceled' THEN '02. Huỷ bởi '
+            ELSE 'CHƯA THÔNG BÁO RIDER'
+        END AS status_label
+    FROM shipment_requests r LEFT JOIN shipments s USING (request_id), unnest(['snapshot', 'lifecycle']) t(rule_table)
 )
-SELECT request_id, shipment_id, rule_table, status_label,
-       coalesce(nullif(regexp_extract(status_label, '^\d+[a-z]?'), ''), '00') AS status_code,
+SELECT *, coalesce(nullif(regexp_extract(status_label, '^\d+[a-z]?'), ''), '00') AS status_code,
        status_label LIKE '%(FINAL)' AS is_final
-FROM pairs JOIN rules ON signature GLOB pattern AND coalesce(only_in, rule_table) = rule_table
-QUALIFY number = min(number) OVER (PARTITION BY request_id, shipment_id, rule_table)
+FROM labelled

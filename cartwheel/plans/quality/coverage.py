@@ -63,7 +63,9 @@ def carrier_status_coverage(events: DataFrame, carrier_statuses: DataFrame) -> D
         .groupBy(F.col("status").alias("raw_status"))
         .agg(F.count_distinct("event_id").alias("event_count"), F.max("created_time").alias("last_seen_time"))
     )
-    named = carrier_statuses.groupBy("raw_status").agg(F.count_distinct("carrier_status").alias("names"))
-    findings = [(F.col("names") == 0, "unnamed"), (F.col("names") > 1, "ambiguous")]
+    # A null beside a name is a second entry, and gives the status a second row wherever it is looked up.
+    entries = carrier_statuses.distinct().groupBy("raw_status")
+    named = entries.agg(F.count("carrier_status").alias("names"), F.count("*").alias("entries"))
+    findings = [(F.col("names") == 0, "unnamed"), (F.col("entries") > 1, "ambiguous")]
     rows = used.join(named, "raw_status", "left").fillna({"names": 0})
-    return rows.withColumn("finding", first_match(findings, "named"))
+    return rows.withColumn("finding", first_match(findings, "named")).drop("entries")
