@@ -1,110 +1,97 @@
-"""Updating a stored table by rewriting only the partitions that a change touches.
+"""Stored tables that take a change at a cost that follows the change, not the table.
 
-Changes mostly concern recent rows, so tables are partitioned by age, in the column ``PART``. Where a
-row's age follows from its key, an id or a time, the touched partitions are computed from the changes
-alone. Where it does not, as with a code, they are found by a look at the table's key column.
+A change is appended, never written over old rows. Reading combines what has been appended for a
+key, and so does the store's compaction. The files are sorted by key, so looking up some keys
+pushes their ranges down to Parquet, which skips all other row groups and pages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.times import month_key
 from cartwheel.operators.joins import among
+from cartwheel.operators.merge import repeated
+from cartwheel.operators.pruning import key_ranges
 from cartwheel.sources.store import Draft, Version
 from cartwheel.sources.workspace import materialize
 
-PART = "part"
+_COPIES = "copies"
 
-STRIPE_BITS_SETTING = "spark.cartwheel.idStripeBits"
-DEFAULT_STRIPE_BITS = 22
-STRIPES = 256
 
-# Rows added within this many consecutive versions share a partition.
-VERSIONS_PER_PART = 32
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table whose appended rows are combined by ``fold``, which must be associative and keep the columns."""
 
-Update = Callable[[DataFrame], DataFrame]
+    name: str
+    key: str
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
+    def add(self, draft: Draft, rows: DataFrame) -> None:
+        """Append rows without reading the table."""
+        draft.append(self.name, rows.orderBy(self.key), lambda stored: self.fold(stored).orderBy(self.key))
 
-def id_stripes(draft: Draft, key: str) -> Column:
-    """Long runs of consecutive ids, dealt out over ``STRIPES`` partitions.
+    def read(self, version: Version) -> DataFrame:
+        """The whole table."""
+        return self.fold(version.read(self.name))
 
-    Their length is taken from the session when a store is first written, and then stays with it.
-    """
-    wanted = int(draft.store.spark.conf.get(STRIPE_BITS_SETTING, str(DEFAULT_STRIPE_BITS)))
-    bits = draft.progress.setdefault("stripe_bits", wanted)
-    return F.pmod(F.shiftright(key, bits), F.lit(STRIPES)).cast("int")
+    def rows_for(self, version: Version, keys: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """The rows with one of the ``keys``, null included. A table not yet written is ``like`` without rows."""
+        if like is not None and self.name not in version.tables:
+            return like.limit(0)
+        return self.fold(among(version.read(self.name).where(key_ranges(keys, self.key)), keys, self.key))
 
 
-def months(time: str) -> Column:
-    """One partition per calendar month."""
-    return month_key(time).cast("int")
+class RowTable:
+    """A table whose rows can also be taken out again: each is stored with the copies gained or lost."""
 
+    def __init__(self, name: str, key: str) -> None:
+        self._counted = KeyedTable(name, key, _net)
 
-def touched_parts(rows: DataFrame) -> list[int]:
-    """The numbers of the partitions that ``rows`` lie in."""
-    return [row[PART] for row in rows.select(PART).distinct().collect()]
+    def replace(self, draft: Draft, old: DataFrame, new: DataFrame) -> None:
+        """Take the ``old`` rows out and put the ``new`` ones in. What they have in common is not written."""
+        self._counted.add(draft, materialize(_difference(old, new)))
 
+    def read(self, version: Version) -> DataFrame:
+        """The whole table."""
+        return repeated(self._counted.read(version), _COPIES)
 
-def read_parts(version: Version, name: str, parts: Sequence[int], like: DataFrame) -> DataFrame:
-    """Some partitions of a table; no rows with the columns of ``like`` if it does not exist yet."""
-    return version.read(name, partitions=parts) if name in version.tables else like.limit(0)
+    def rows_for(self, version: Version, keys: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """As :meth:`KeyedTable.rows_for`."""
+        counted = None if like is None else like.withColumn(_COPIES, F.lit(1))
+        return repeated(self._counted.rows_for(version, keys, counted), _COPIES)
 
 
-def rewrite_touched(draft: Draft, name: str, changes: DataFrame, part: Column, update: Update) -> list[int]:
-    """Pass the partitions that ``part`` gives for ``changes`` through ``update``; returns their numbers.
+def changes_between(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of two tables without repeated rows: the rows that are gone, and those that have come."""
+    difference = materialize(_difference(old, new))
+    return difference.where(F.col(_COPIES) < 0).drop(_COPIES), difference.where(F.col(_COPIES) > 0).drop(_COPIES)
 
-    A table that does not exist yet starts empty, with the columns of the changes.
-    """
-    if name not in draft.tables:
-        draft.replace(name, update(changes.limit(0)).withColumn(PART, part), partition_by=PART)
-        return sorted(map(int, draft.partitions(name)))
-    parts = touched_parts(changes.withColumn(PART, part))
-    stored = draft.read(name, partitions=parts).drop(PART)
-    draft.replace_partitions(name, update(stored).withColumn(PART, part), PART, parts)
-    return parts
 
-
-def rewrite_holding(draft: Draft, name: str, changes: DataFrame, key: str, update: Update, initial: DataFrame) -> None:
-    """Pass the partitions that hold a ``key`` of the ``changes`` through ``update``.
-
-    Rows that come back with their ``PART`` stay in it; those with null join the newest partition.
-    A table that does not exist yet starts as the rows of ``initial``, in a partition of their own.
-    """
-    if name in draft.tables:
-        parts = touched_parts(among(draft.read(name), changes, key))
-        stored = draft.read(name, partitions=parts)
-    else:
-        parts, stored = [], initial.withColumn(PART, F.lit(-1))
-    draft.replace_partitions(name, update(stored).fillna({PART: draft.number // VERSIONS_PER_PART}), PART, parts)
-
-
-def merge_into(
-    draft: Draft, name: str, changes: DataFrame, keys: Sequence[str], merged: Sequence[Column], part: Column
-) -> list[int]:
-    """Fold ``changes`` into the table with the aggregates ``merged``; returns the touched partitions.
-
-    The aggregates must give columns of the names and types that they read, as a sum of sums does.
-    """
-
-    def fold(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(changes).groupBy(*keys).agg(*merged)
-
-    return rewrite_touched(draft, name, changes, part, fold)
+def summed_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """The fold of a table of counters."""
+    return lambda rows: rows.groupBy(*keys).agg(*sums(*(column for column in rows.columns if column not in keys)))
 
 
 def sums(*columns: str) -> list[Column]:
-    """The aggregates with which :func:`merge_into` adds up counters."""
+    """Aggregates that add up counters under their own names."""
     return [F.sum(column).alias(column) for column in columns]
 
 
 def admit_new(draft: Draft, ledger: str, rows: DataFrame, key: str) -> DataFrame:
     """One copy of each row whose id in ``key`` the ``ledger`` has not seen; those ids are entered in it."""
-    rows = rows.withColumn(PART, id_stripes(draft, key))
-    seen = read_parts(draft, ledger, touched_parts(rows), like=rows)
-    fresh = materialize(rows.distinct().join(seen.select(key), key, "left_anti"))
-    draft.append(ledger, fresh.select(key, PART), partition_by=PART)
-    return fresh.drop(PART)
+    ids, seen = rows.select(key), KeyedTable(ledger, key)
+    fresh = materialize(rows.dropDuplicates([key]).join(seen.rows_for(draft, ids, like=ids), key, "left_anti"))
+    seen.add(draft, fresh.select(key))
+    return fresh
+
+
+def _difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    return _net(new.withColumn(_COPIES, F.lit(1)).unionByName(old.withColumn(_COPIES, F.lit(-1))))
+
+
+def _net(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(rows.drop(_COPIES).columns).agg(*sums(_COPIES)).where(F.col(_COPIES) != 0)

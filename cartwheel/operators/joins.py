@@ -21,11 +21,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     the same key quietly breaks that. Adding the key's hash to the condition gives the join shuffles
     of its own, so that it can always be split. Where the key is unique on both sides, use a plain
     join and let it share their partitioning.
+
+    Rows with a null key match nothing, so each task routes its own apart instead of all to one.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*keys)
-    joined = rows.withColumn(_ROUTE, route).join(table.withColumn(_ROUTE, route), [*keys, _ROUTE], how)
-    return joined.drop(_ROUTE)
+    route = own_route = f"hash({', '.join(keys)})"
+    if how in ("left", "left_anti"):
+        own_route = f"IF({' OR '.join(f'{key} IS NULL' for key in keys)}, spark_partition_id(), {route})"
+    routed = rows.withColumn(_ROUTE, F.expr(own_route))
+    return routed.join(table.withColumn(_ROUTE, F.expr(route)), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
 def without_match(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -49,12 +53,3 @@ def among(rows: DataFrame, others: DataFrame, key: str, *, negate: bool = False)
     wrapped = F.struct(key).alias("_key")
     how = "left_anti" if negate else "left_semi"
     return lookup(rows.select("*", wrapped), others.select(key).distinct().select(wrapped), "_key", how).drop("_key")
-
-
-def matching_any(rows: DataFrame, **wanted: DataFrame) -> DataFrame:
-    """The rows whose value in at least one of the named columns is among the single column given for it."""
-    flagged = rows.withColumn("_wanted", F.lit(False))
-    for column, values in wanted.items():
-        flagged = lookup(flagged, values.toDF(column).distinct().withColumn("_hit", F.lit(True)), column)
-        flagged = flagged.withColumn("_wanted", F.coalesce("_hit", "_wanted")).drop("_hit")
-    return flagged.where("_wanted").select(rows.columns)

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import lookup, without_match
+from cartwheel.sources.store import Draft
 
 ACTION = "merge_action"
 UPDATED, INSERTED, KEPT = "updated", "inserted", "kept"
 
+_COPIES = "_copies"
+_COPIES_PER_BLOCK = 65_536
+
 
 class DuplicateKeyError(ValueError):
     """The source of a merge has several rows for a key, so the outcome would be arbitrary."""
 
 
-def require_unique(rows: DataFrame, key: str) -> None:
-    """Raise if a non-null key occurs twice, naming a few such keys."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+def require_unique(rows: DataFrame, key: str, within: Sequence[str] = ()) -> None:
+    """Raise if a non-null key occurs twice among rows that agree ``within`` some columns, naming a few such keys."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key, *within).count()
     if examples := counts.where(F.col("count") > 1).take(5):
         raise DuplicateKeyError(f"{key} is not unique, for example: {[row[key] for row in examples]}")
 
@@ -47,3 +51,42 @@ def upsert(
     existing = matched.withColumn("_takes", takes).selectExpr(*values, action)
     added = without_match(source, target, key).withColumn(ACTION, F.lit(INSERTED))
     return existing.unionByName(added, allowMissingColumns=True)
+
+
+def merge_into(
+    draft: Draft,
+    name: str,
+    target: DataFrame,
+    source: DataFrame,
+    key: str,
+    on_insert: Mapping[str, Column] | None = None,
+) -> None:
+    """Make the table what :func:`upsert` gives, computing a costly source once and writing each row once.
+
+    The source is written first and checked for repeated keys. Then follow the target's unmatched
+    rows and the further copies of rows that it repeats. ``on_insert`` gives inserted rows their
+    values in columns that the source lacks.
+    """
+    target, given = target.drop(ACTION), source.columns
+    carried = [column for column in target.columns if column not in given]
+    columns = list(dict.fromkeys([*target.columns, *given]))
+    matches = target.where(F.col(key).isNotNull()).groupBy(key, *carried).agg(F.count("*").alias(_COPIES))
+    is_new = F.col(_COPIES).isNull()
+    filled = {column: F.when(is_new, value).otherwise(F.col(column)) for column, value in (on_insert or {}).items()}
+    action = F.when(is_new, INSERTED).otherwise(UPDATED)
+    merged = source.join(matches, key, "left").withColumns(filled | {ACTION: action})
+    draft.replace(name, merged.selectExpr(*columns, ACTION, _COPIES))
+
+    written = draft.read(name)
+    require_unique(written, key, within=carried)
+    repeats = written.where(F.col(_COPIES) > 1).withColumn(_COPIES, F.col(_COPIES) - 1)
+    kept = lookup(target, written.select(key), key, "left_anti").withColumn(ACTION, F.lit(KEPT))
+    draft.append(name, repeated(repeats, _COPIES, spread=True).unionByName(kept, allowMissingColumns=True))
+
+
+def repeated(rows: DataFrame, count: str, *, spread: bool = False) -> DataFrame:
+    """Each row as often as its positive ``count`` says, block by block; if ``spread``, in many tasks."""
+    blocks = rows.withColumn("_made", F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(_COPIES_PER_BLOCK))))
+    blocks = blocks.hint("rebalance") if spread else blocks
+    size = F.least(F.col(count) - F.col("_made"), F.lit(_COPIES_PER_BLOCK))
+    return blocks.withColumn("_made", F.explode(F.sequence(F.lit(1), size))).drop("_made", count)

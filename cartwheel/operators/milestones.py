@@ -40,6 +40,10 @@ class Milestone:
         """The same milestone with a condition for merging."""
         return replace(self, provided=condition)
 
+    def among(self, condition: str) -> Milestone:
+        """The same milestone for events that meet a condition and already have all joined columns."""
+        return replace(self, where=f"({self.where}) AND ({self.provided}) AND ({condition})", provided="true")
+
 
 def first(where: str, order: Sequence[str], /, **outputs: str) -> Milestone:
     """The matching event that is least in ``order``; nulls come first."""

@@ -24,6 +24,6 @@ def train(examples: DataFrame, stages: Sequence[Estimator | Transformer], model_
     if labels["least"] == labels["greatest"]:
         constant = f"SELECT *, CAST({labels['least'] or 0} AS DOUBLE) AS {PREDICTION} FROM __THIS__"
         stages = [SQLTransformer(statement=constant)]
-    folder = model_dir or new_folder(examples.sparkSession, "model")
+    folder = model_dir or new_folder(examples.sparkSession, "model", announce=True)
     Pipeline(stages=list(stages)).fit(examples).save(folder)
     return PipelineModel.load(folder)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.aggregates import total
 from cartwheel.functions.courier import AS_HAPPENED, RESOLVED, not_deleted
 from cartwheel.functions.times import at, day_of, hours_between
+from cartwheel.operators.pruning import id_bounds
 from cartwheel.plans.operations.events import status_events, with_first_times
 
 
@@ -47,7 +48,7 @@ def stuck_parcels(
     wanted = status.isNull() | ~status.isin("Canceled", "WrongRequest")
     recent = requests.where(not_deleted() & wanted & (F.col("created_time") >= at(as_of - lookback)))
     activity = (
-        events.where(not_deleted() & (F.col("created_time") < at(as_of)))
+        events.where(id_bounds(recent, "request_id") & not_deleted() & (F.col("created_time") < at(as_of)))
         .groupBy("request_id")
         .agg(F.max(F.struct(*AS_HAPPENED, status)).alias("last"), F.max(status.isin(*RESOLVED)).alias("resolved"))
     )
@@ -75,8 +76,9 @@ def status_census(
     """
     time, event = F.col("created_time"), F.struct(*AS_HAPPENED, "status")
     statuses = [F.max(F.when(time < at(cutoff), event))["status"] for cutoff in cutoffs]
-    history = status_events(events).groupBy("request_id").agg(F.array(*statuses).alias("statuses"))
     booked = requests.where(not_deleted() & (time >= at(min(cutoffs) - lookback)) & (time < at(max(cutoffs))))
+    events = status_events(events).where(id_bounds(booked, "request_id"))
+    history = events.groupBy("request_id").agg(F.array(*statuses).alias("statuses"))
     return (
         booked.join(history, "request_id", "left")
         .select("*", F.posexplode(F.array(*map(at, cutoffs))).alias("index", "cutoff"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.courier import ARRIVAL, AS_HAPPENED, DELIVERED
+from cartwheel.functions.courier import ARRIVAL, AS_HAPPENED, DELIVERED, DEPARTURE
 from cartwheel.functions.times import day_of, hour_start, hours_between, seconds_between
-from cartwheel.operators.ordered import OrderedGroups, scan_distinct
+from cartwheel.operators.ordered import OrderedGroups, scan, scan_distinct
 from cartwheel.operators.steps import Step, following, group_max, group_sum, position, preceding, running_max
 from cartwheel.operators.walks import walk_outcomes
 from cartwheel.plans.operations.events import status_events
@@ -141,6 +141,27 @@ def hub_load(events: DataFrame) -> DataFrame:
     )
 
 
+def route_transits(legs: DataFrame) -> DataFrame:
+    """Per segment and pair of hubs: the departures, those without an arrival, and the hours under way.
+
+    A departure leaves the hub of the arrival right before it and reaches that of the one right after.
+    """
+    legs = legs.select("request_id", "status", "segment", "note", *AS_HAPPENED)
+    arrival = F.when(F.col("status") == ARRIVAL, F.struct("note", "created_time"))
+    hours = hours_between("created_time", "after.created_time")
+    return (
+        scan(legs, ["request_id"], AS_HAPPENED, before=preceding(arrival), after=following(arrival))
+        .where(F.col("status") == DEPARTURE)
+        .groupBy("segment", F.col("before.note").alias("from_hub"), F.col("after.note").alias("to_hub"))
+        .agg(
+            F.count("*").alias("departures"),
+            F.count_if(F.col("after").isNull()).alias("not_arrived"),
+            F.avg(hours).alias("avg_transit_hours"),
+            F.max(hours).alias("max_transit_hours"),
+        )
+    )
+
+
 def _along_requests(events: DataFrame, *keep: str, **steps: Step) -> DataFrame:
     rows = status_events(events).select("request_id", "status", *AS_HAPPENED, *keep)
     return scan_distinct(rows, ["request_id"], AS_HAPPENED, **steps)

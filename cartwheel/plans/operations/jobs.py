@@ -7,8 +7,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.plans.operations import backlog, flow, partners, riders, service_levels
+from cartwheel.plans.parcels import log
 from cartwheel.plans.parcels.jobs import AS_OF, LOOKBACK_DAYS, parcel_lifecycle_table
-from cartwheel.sources.store import Store
+from cartwheel.sources.outputs import Outputs
 from cartwheel.sources.tables import Tables
 
 FIRST_DAY, LAST_DAY = date(2022, 1, 1), date(2022, 6, 30)
@@ -55,8 +56,8 @@ def stuck_parcels(
     max_idle_hours: int = 72,
 ) -> DataFrame:
     """The work list of recent parcels that have stopped moving."""
-    tables, lookback = Tables(spark, data_dir), timedelta(days=lookback_days)
-    return backlog.stuck_parcels(tables.requests, tables.events, as_of, lookback, timedelta(hours=max_idle_hours))
+    tables, lookback, patience = Tables(spark, data_dir), timedelta(days=lookback_days), timedelta(hours=max_idle_hours)
+    return backlog.stuck_parcels(tables.requests, tables.events_before(as_of), as_of, lookback, patience)
 
 
 def month_end_status_census(
@@ -67,8 +68,8 @@ def month_end_status_census(
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """What the status snapshot would have counted at past month ends, rebuilt from the log."""
-    tables = Tables(spark, data_dir)
-    return backlog.status_census(tables.requests, tables.events, cutoffs, timedelta(days=lookback_days))
+    tables, lookback = Tables(spark, data_dir), timedelta(days=lookback_days)
+    return backlog.status_census(tables.requests, tables.events_before(max(cutoffs)), cutoffs, lookback)
 
 
 def status_transition_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def status_outcome_probabilities(spark: SparkSession, data_dir: str) -> DataFram
 
 def shipment_status_history(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Store from when to when each shipment had each status, for questions about the past."""
-    return Store(spark, store_dir).save("status_history", flow.status_history(Tables(spark, data_dir).events))
+    return Outputs(spark, store_dir).save("status_history", flow.status_history(Tables(spark, data_dir).events))
 
 
 def parcel_path_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +102,17 @@ def hub_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.hub_load(Tables(spark, data_dir).events)
 
 
+def hub_route_transit_times(spark: SparkSession, data_dir: str, *, legs_dir: str | None = None) -> DataFrame:
+    """Volume, transit time and missing arrivals on each route between hubs, outward and after a failed delivery.
+
+    It reads the legs that ``handover_legs`` stored in ``legs_dir``, and stores them first if there are none.
+    """
+    outputs = Outputs(spark, legs_dir)
+    if not outputs.has(log.LEGS):
+        outputs.save(log.LEGS, log.handover_legs(Tables(spark, data_dir).events))
+    return flow.route_transits(outputs.read(log.LEGS))
+
+
 def rider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rider's monthly pickups, deliveries, failures and rank."""
     tables = Tables(spark, data_dir)

@@ -7,6 +7,7 @@ run alone. The parts use the same rules and milestones but cover all rows, delet
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +16,20 @@ from cartwheel.functions.courier import ARRIVAL, DELIVERY_FAILED
 from cartwheel.functions.statuses import LIFECYCLE_STATUSES, SNAPSHOT_STATUSES, is_final, status_code
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.merge import ACTION
-from cartwheel.operators.milestones import Milestone, output_names, pivot
+from cartwheel.operators.milestones import Milestone, matches_any, output_names, pivot
 from cartwheel.plans.parcels import lifecycle, log, milestones, parties, refresh, report, snapshot
 from cartwheel.plans.parcels.lifecycle import EXCLUDED_PARTNERS, START, Scope
+from cartwheel.plans.parcels.replica import REPLICAS
+from cartwheel.sources.outputs import Outputs
 from cartwheel.sources.rules import load_status_table
 from cartwheel.sources.store import Store
 from cartwheel.sources.tables import Tables
+from cartwheel.sources.workspace import materialize, temporary_steps
 
 AS_OF = datetime(2022, 7, 1)
 LOOKBACK_DAYS = 60
 REFRESH_CUTOFFS = (datetime(2022, 4, 1), datetime(2022, 6, 1))
+CHANGE_CUTOFFS = (datetime(2022, 7, 4),)
 
 _PAIR = ("request_id", "shipment_id")
 
@@ -54,15 +59,15 @@ def parcel_lifecycle_table(
     excluded_partners: tuple[int, ...] = EXCLUDED_PARTNERS,
     rules: str = "lifecycle",
     enriched_dir: str | None = None,
+    legs_dir: str | None = None,
 ) -> DataFrame:
     """One wide row per parcel with its status, all its milestones and its five deadlines.
 
-    Given the store that ``tracking_log_enriched`` filled, it reads the events from there.
+    Given the folders that ``tracking_log_enriched`` and ``handover_legs`` filled, it reads from those.
     """
-    tables = Tables(spark, data_dir)
-    if enriched_dir:
-        tables = tables.replacing(tracking_events=Store(spark, enriched_dir).read(log.ENRICHED))
-    return lifecycle.lifecycle_table(tables, Scope(start, excluded_partners, load_status_table(spark, rules)))
+    scope = Scope(start, excluded_partners, load_status_table(spark, rules))
+    legs = Outputs(spark, legs_dir).read(log.LEGS) if legs_dir else None
+    return lifecycle.lifecycle_table(_tables(spark, data_dir, enriched_dir), scope, legs)
 
 
 def parcel_lifecycle_upsert(
@@ -73,26 +78,84 @@ def parcel_lifecycle_upsert(
     excluded_partners: tuple[int, ...] = EXCLUDED_PARTNERS,
     rules: str = "lifecycle",
     enriched_dir: str | None = None,
+    legs_dir: str | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Build the lifecycle table and merge all its columns into the stored report, all or nothing.
 
     Returns the core columns of the published report and what the merge did to each row.
     """
-    rows = parcel_lifecycle_table(
-        spark, data_dir, start=start, excluded_partners=excluded_partners, rules=rules, enriched_dir=enriched_dir
-    )
-    draft = report.stage_merge(Store(spark, store_dir), Tables(spark, data_dir), report.checked_source(rows))
+    scope = {"start": start, "excluded_partners": excluded_partners, "rules": rules}
+    with temporary_steps(spark):
+        rows = parcel_lifecycle_table(spark, data_dir, enriched_dir=enriched_dir, legs_dir=legs_dir, **scope)
+        draft = report.stage_merge(Store(spark, store_dir), Tables(spark, data_dir), rows)
     return draft.publish().read(report.REPORT).select(*lifecycle.CORE_COLUMNS, ACTION)
 
 
+def parcel_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    changes_before: datetime | None = None,
+    start: datetime = START,
+    excluded_partners: tuple[int, ...] = EXCLUDED_PARTNERS,
+    rules: str = "lifecycle",
+    store_dir: str | None = None,
+) -> DataFrame:
+    """One scheduled run: apply the change logs, renew the enriched log and the legs, and merge into the report.
+
+    Each call continues from what is stored and publishes all of its tables or none. Returns the whole report.
+    """
+    scope = Scope(start, excluded_partners, load_status_table(spark, rules))
+    version = report.run_on_replica(Store(spark, store_dir), Tables(spark, data_dir), scope, changes_before)
+    return version.read(report.REPORT)
+
+
+def parcel_report_scheduled_runs(
+    spark: SparkSession, data_dir: str, *, cutoffs: tuple[datetime, ...] = CHANGE_CUTOFFS, store_dir: str | None = None
+) -> DataFrame:
+    """Catch up on ``parcel_report_run``: once before any change, once per cut-off, and once with all changes.
+
+    Runs that the store has behind it already are not made again.
+    """
+    store = Store(spark, store_dir)
+    for cutoff in (datetime.min, *cutoffs, None)[store.current().progress.get("report_run", 0) :]:
+        parcel_report_run(spark, data_dir, changes_before=cutoff, store_dir=store.root)
+    return store.read(report.REPORT).select(
+        *lifecycle.CORE_COLUMNS,
+        *("shipment_id", "status_code", "picked_up_time", "delivered_time"),
+        *("redelivery_inbound_time", "expected_delivery_time", "centre_return_in_time", "centre_return_out_time"),
+        *("first_run", "last_run"),
+    )
+
+
+def replica_change_apply(
+    spark: SparkSession, data_dir: str, *, changes_before: datetime | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Bring the stored copies of requests and shipments up to date from their change logs.
+
+    All columns are stored; the result has those that the two tables share. Applying a log again changes nothing.
+    """
+    draft, tables = Store(spark, store_dir).draft(), Tables(spark, data_dir)
+    with temporary_steps(spark):
+        for replica in REPLICAS:
+            replica.apply(draft, tables, changes_before)
+    version = draft.publish()
+    shared = "last_change_id changes order_code customer_order_code status state data_status created_time modified_time"
+    parts = [
+        each.read(version).selectExpr(f"'{each.name}' AS table_name", f"{each.key} AS row_id", *shared.split())
+        for each in REPLICAS
+    ]
+    return reduce(DataFrame.union, parts)
+
+
 def parcel_upsert_restart(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """A recovery drill for the report: merge, abandon a second merge after writing, then merge again.
 
     Fails if the file system let readers see anything of the abandoned run.
     """
     tables, store = Tables(spark, data_dir), Store(spark, store_dir)
-    source = report.checked_source(lifecycle.core_table(tables, Scope()))
+    source = materialize(lifecycle.core_table(tables, Scope()))
     published = report.stage_merge(store, tables, source).publish().read(report.REPORT).inputFiles()
 
     report.stage_merge(store, tables, source)
@@ -104,9 +167,9 @@ def parcel_upsert_restart(spark: SparkSession, data_dir: str, *, store_dir: str
 
 def tracking_log_load(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Store the log by day without repeats, set unusable events aside, and account for every row."""
-    tables = Tables(spark, data_dir)
-    classified = log.classify_events(tables.events, tables.shipments, tables.requests)
-    return log.describe_load(log.load_log(Store(spark, store_dir), classified), classified)
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, store_dir)
+    log.load_log(outputs, log.classify_events(tables.events, tables.shipments, tables.requests))
+    return log.describe_load(outputs)
 
 
 def tracking_log_enriched(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -118,13 +181,14 @@ def tracking_log_enriched(spark: SparkSession, data_dir: str, *, store_dir: str
     enriched = log.enrich_log(tables.events, tables.shipments, tables.requests)
     of_event = ("event_id", "request_id", "status", "state", "created_time", "modified_time")
     of_parcel = ("order_code", "shipment_type", "service_type", "first_rank", "last_rank")
-    stored = Store(spark, store_dir).save(log.ENRICHED, enriched)
+    stored = Outputs(spark, store_dir).save(log.ENRICHED, enriched)
     return stored.select(*of_event, *of_parcel, "next_created_time", "return_confirmed_time", "hub_kind")
 
 
 def handover_legs(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Store each parcel's hub departures and arrivals, before and after its first failed delivery."""
-    return Store(spark, store_dir).save("handover_legs", log.handover_legs(Tables(spark, data_dir).events))
+    stored = Outputs(spark, store_dir).save(log.LEGS, log.handover_legs(Tables(spark, data_dir).events))
+    return stored.drop("note", "return_confirmed_time")
 
 
 def milestones_incremental_refresh(
@@ -136,9 +200,10 @@ def milestones_incremental_refresh(
 ) -> DataFrame:
     """Bring the per-request milestone table up to date: one run per cut-off, then one for the rest."""
     store, events = Store(spark, store_dir), Tables(spark, data_dir).events
-    for cutoff in cutoffs:
-        refresh.refresh_milestones(store, events, cutoff)
-    return refresh.read_milestones(refresh.refresh_milestones(store, events))
+    for cutoff in (*cutoffs, None):
+        with temporary_steps(spark):
+            refresh.refresh_milestones(store, events, cutoff)
+    return refresh.read_milestones(store.current())
 
 
 def snapshot_status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +235,8 @@ def snapshot_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shipment, when its rider completed or returned it and when its request was first picked up."""
     tables = Tables(spark, data_dir)
     ridden = lookup(tables.shipments, parties.selected_riders(tables.trip_riders), "trip_id")
-    timed = snapshot.with_event_times(ridden, tables.events, tables.shipments)
+    marked = materialize(snapshot.rider_marks(tables.events.where(matches_any(snapshot.EVENT_TIMES))))
+    timed = snapshot.with_event_times(ridden, marked, tables.shipments)
     return timed.select("shipment_id", "rider_id", "complete_time", "return_time", "first_picked_up_time")
 
 
@@ -193,16 +259,18 @@ def lifecycle_deadlines_after_pickup(spark: SparkSession, data_dir: str) -> Data
     return lifecycle.with_deadlines(rows, *due).select("request_id", "picked_up_time", *due)
 
 
-def lifecycle_return_transfer_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifecycle_return_transfer_deadlines(
+    spark: SparkSession, data_dir: str, *, enriched_dir: str | None = None
+) -> DataFrame:
     """Start, end and deadline of a request's last hub transfer after its return was confirmed."""
-    tables, due = Tables(spark, data_dir), "expected_return_transfer_time"
+    tables, due = _tables(spark, data_dir, enriched_dir), "expected_return_transfer_time"
     rows = _requests_with(tables.requests, tables.events, milestones.RETURN_TRANSFER)
     return lifecycle.with_deadlines(rows, due).select("request_id", *milestones.RETURN_TRANSFER.outputs, due)
 
 
-def lifecycle_redelivery_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifecycle_redelivery_deadlines(spark: SparkSession, data_dir: str, *, enriched_dir: str | None = None) -> DataFrame:
     """When a parcel was back at a local hub after a failed delivery, and when it is due again."""
-    tables, due = Tables(spark, data_dir), "expected_delivery_time"
+    tables, due = _tables(spark, data_dir, enriched_dir), "expected_delivery_time"
     events = tables.events.where(F.col("status").isin(ARRIVAL, DELIVERY_FAILED))
     rows = _requests_with(tables.requests, events, milestones.BACK_AT_HUB)
     return lifecycle.with_deadlines(rows, due).select("request_id", "redelivery_inbound_time", due)
@@ -238,17 +306,21 @@ def lifecycle_return_milestones(spark: SparkSession, data_dir: str) -> DataFrame
     return milestones.of_parcels(tables.events, tables.shipments, milestones.RETURN)
 
 
-def lifecycle_hub_send_milestones(spark: SparkSession, data_dir: str, *, start: datetime = START) -> DataFrame:
+def lifecycle_hub_send_milestones(
+    spark: SparkSession, data_dir: str, *, start: datetime = START, enriched_dir: str | None = None
+) -> DataFrame:
     """Each request's first and last hub hand-overs and its first stay in a sorting centre."""
-    tables, stay = Tables(spark, data_dir), milestones.centre_stay(start)
+    tables, stay = _tables(spark, data_dir, enriched_dir), milestones.centre_stay(start)
     rows = _requests_with(tables.requests, tables.events, *stay)
     rows = milestones.with_parcel_milestones(rows, tables.events, tables.shipments, milestones.HAND_OVERS)
     return rows.select("request_id", *output_names([*milestones.HAND_OVERS, *stay]))
 
 
-def lifecycle_hub_return_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifecycle_hub_return_milestones(
+    spark: SparkSession, data_dir: str, *, enriched_dir: str | None = None
+) -> DataFrame:
     """Each returning request's last stay in a local hub and in a sorting centre."""
-    tables = Tables(spark, data_dir)
+    tables = _tables(spark, data_dir, enriched_dir)
     return _requests_with(tables.requests.select("request_id"), tables.events, *milestones.RETURN_STAYS)
 
 
@@ -280,6 +352,11 @@ def lifecycle_carrier_status(spark: SparkSession, data_dir: str, *, start: datet
     return named.select("order_code", "carrier_status", F.col("carrier_event_id").alias("event_id"), "raw_status")
 
 
+def _tables(spark: SparkSession, data_dir: str, enriched_dir: str | None) -> Tables:
+    stand_ins = {"tracking_events": Outputs(spark, enriched_dir).read(log.ENRICHED)} if enriched_dir else {}
+    return Tables(spark, data_dir, **stand_ins)
+
+
 def _pairs(tables: Tables) -> DataFrame:
     return parties.pair_up(tables.requests, tables.shipments)
 

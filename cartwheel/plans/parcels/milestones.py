@@ -22,6 +22,7 @@ from cartwheel.operators.milestones import (
     last,
     marks,
     matches_any,
+    merged_first_few,
     merged_marks,
     outputs,
     pivot,
@@ -86,20 +87,19 @@ RETURN_TRANSFER = last(
     return_transfer_start_time="created_time",
     return_transfer_end_time="next_created_time",
 )
-RETURN_STAYS = (
-    last(
-        f"hub_kind = 'local' AND {_RETURNING}",
-        AS_HAPPENED,
-        hub_return_in_time="created_time",
-        hub_return_out_time="next_created_time",
-    ),
-    last(
-        f"hub_kind = 'centre' AND after_failure AND {_RETURNING}",
-        AS_HAPPENED,
-        centre_return_in_time="created_time",
-        centre_return_out_time="next_created_time",
-    ),
+HUB_RETURN = last(
+    f"hub_kind = 'local' AND {_RETURNING}",
+    AS_HAPPENED,
+    hub_return_in_time="created_time",
+    hub_return_out_time="next_created_time",
 )
+CENTRE_RETURN = last(
+    f"hub_kind = 'centre' AND after_failure AND {_RETURNING}",
+    AS_HAPPENED,
+    centre_return_in_time="created_time",
+    centre_return_out_time="next_created_time",
+)
+RETURN_STAYS = (HUB_RETURN, CENTRE_RETURN)
 BACK_AT_HUB = first("hub_kind = 'local' AND after_failure", EARLIEST, redelivery_inbound_time="created_time")
 
 # The one milestone of a single shipment.
@@ -107,6 +107,9 @@ CLOSED = first(f"status = 'Completed' AND data_status != {DELETED}", ["modified_
 
 FIRST_FAILURES = "first_failures"
 
+# Failed attempts are gathered per run of 2^20 event ids, which bounds a list however hot its parcel is.
+_FAILURE_BLOCK_BITS = 20
+
 
 def centre_stay(after: datetime) -> tuple[Milestone, ...]:
     """A request's first entry to a sorting centre, and its earliest exit; null while a stay is open."""
@@ -142,8 +145,41 @@ def parcel_marks(events: DataFrame, shipments: DataFrame, milestones: Sequence[M
     The log is reduced to one row per shipment before it meets the shipments, so it is never
     shuffled whole and a burst of events cannot skew the join.
     """
-    per_shipment = events.groupBy("shipment_id").agg(*marks(milestones))
-    return per_shipment.join(_coded(shipments), "shipment_id").groupBy("order_code").agg(*merged_marks(milestones))
+    return merged_by_parcel(events.groupBy("shipment_id").agg(*marks(milestones)), shipments, milestones)
+
+
+def merged_by_parcel(marked: DataFrame, shipments: DataFrame, milestones: Sequence[Milestone]) -> DataFrame:
+    """The marks of shipments, merged for every order code."""
+    return marked.join(_coded(shipments), "shipment_id").groupBy("order_code").agg(*merged_marks(milestones))
+
+
+def with_histories(
+    parcels: DataFrame, events: DataFrame, shipments: DataFrame, milestones: Sequence[Milestone]
+) -> DataFrame:
+    """Add all that depends on shipments to stored rows that are unique by ``order_code``, in one pass over the log.
+
+    That is the milestones and ``second_attempt_time`` of the ``request_code``, and the
+    ``closed_time`` of the row's own shipment. Each event is routed to the parcels that it bears on.
+    """
+    parcel = F.struct("order_code").alias("parcel")
+    own = parcels.select("shipment_id", parcel, F.lit(True).alias("is_own"))
+    coded = _coded(shipments).select("shipment_id", parcel, F.lit(False).alias("is_own"), "shipment_type")
+    routed = events.drop("shipment_type").join(coded.unionByName(own, allowMissingColumns=True), "shipment_id")
+    wanted = [*(milestone.among("NOT is_own") for milestone in milestones), CLOSED.among("is_own")]
+
+    failed = F.expr(LAST_FAILURE.where)
+    failures = F.slice(F.sort_array(F.collect_set(F.when(failed, F.struct(*AS_STORED)))), 1, 2)
+    histories = (
+        routed.where(f"NOT is_own OR {CLOSED.where}")
+        .groupBy("parcel", F.when(failed, F.shiftright("event_id", _FAILURE_BLOCK_BITS)))
+        .agg(*marks(wanted), failures.alias(FIRST_FAILURES))
+        .groupBy("parcel")
+        .agg(*merged_marks(wanted), merged_first_few(FIRST_FAILURES, 2))
+        .select("parcel", *outputs([CLOSED]), F.struct(*outputs(milestones), second_attempt_time()).alias("history"))
+    )
+    rows = parcels.select("*", parcel).join(histories, "parcel", "left")
+    rows = rows.withColumn("history", F.when(F.col("request_code").isNotNull(), F.col("history")))
+    return rows.select("*", "history.*").drop("parcel", "history")
 
 
 def of_parcels(events: DataFrame, shipments: DataFrame, milestones: Sequence[Milestone]) -> DataFrame:

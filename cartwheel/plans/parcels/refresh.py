@@ -8,79 +8,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.courier import AS_HAPPENED, DELIVERY_FAILED, EARLIEST, not_deleted
-from cartwheel.functions.times import TICK, at
-from cartwheel.operators.incremental import id_stripes, merge_into, sums
+from cartwheel.functions.times import at
+from cartwheel.operators.incremental import KeyedTable, admit_new, sums
 from cartwheel.operators.milestones import first, last, marks, merged_marks, outputs
 from cartwheel.sources.store import Store, Version
-from cartwheel.sources.workspace import materialize_measuring
-
-TABLE = "request_milestones"
 
+_MERGED_EVENTS = "merged_events"
 _MILESTONES = (
     first("status = 'Pickuped'", EARLIEST, picked_up_time="created_time"),
     first("status = 'Completed'", EARLIEST, delivered_time="created_time"),
     last("true", AS_HAPPENED, latest_status="status"),
 )
+_TABLE = KeyedTable(
+    "request_milestones",
+    "request_id",
+    lambda rows: rows.groupBy("request_id").agg(
+        *sums("event_count", "failed_attempts"), *merged_marks(_MILESTONES), F.max("last_run").alias("last_run")
+    ),
+)
 
 
 def refresh_milestones(store: Store, events: DataFrame, until: datetime | None = None) -> Version:
-    """Merge the events that were stored since the last run and before ``until``.
+    """Merge the events that no run has merged yet; with ``until``, only those stored before it.
 
-    Without ``until`` the run takes all that is unread, also the events that lack a modified_time,
-    which are told apart by their rising ids. How far the log has been read is published together
-    with the rows, so a run that is repeated, or restarted after a failure, counts nothing twice.
+    Only such a cut-off moves the position in the log. The times in the log cannot, as they may be
+    tied, missing or in the future. A run reads on from the position, and also whatever has arrived
+    since the last run with an older time; a ledger of ids drops what was merged before. All of this
+    is published with the rows, so a run that is repeated or restarted counts nothing twice.
     """
     draft = store.draft()
     progress = draft.progress
-    read_through = datetime.fromisoformat(progress["read_through"]) if "read_through" in progress else None
-    if until and read_through and until - TICK <= read_through:
+    if until and "read_until" in progress and until <= datetime.fromisoformat(progress["read_until"]):
         return store.current()
 
-    run = progress.get("run", 0) + 1
-    unread = _unread(read_through, until, progress.get("last_undated_id"))
-    news, reached = materialize_measuring(
-        _summarize(events.where(unread & not_deleted() & F.col("request_id").isNotNull()), run),
-        read_through=F.max("stored_time").cast("string"),
-        last_undated_id=F.max("undated_id"),
-    )
-    reached = {name: value for name, value in reached.items() if value is not None}
+    wanted = events.where(_maybe_unread(progress) & not_deleted() & F.col("request_id").isNotNull())
     if until:
-        reached["read_through"] = (until - TICK).isoformat()
-    elif not reached and TABLE in draft.tables:
+        wanted = wanted.where(F.col("modified_time") < at(until))
+        progress["read_until"] = until.isoformat()
+    fresh = admit_new(draft, _MERGED_EVENTS, wanted.select("request_id", "status", *AS_HAPPENED), "event_id")
+    last_id = fresh.agg(F.max("event_id")).first()[0]
+    if last_id is not None:
+        progress["last_id"] = max(last_id, progress.get("last_id", last_id))
+    elif not until and "run" in progress:
         return store.current()
 
-    merged = [*sums("event_count", "failed_attempts"), *merged_marks(_MILESTONES), F.max("last_run").alias("last_run")]
-    changes = news.drop("stored_time", "undated_id")
-    merge_into(draft, TABLE, changes, ["request_id"], merged, id_stripes(draft, "request_id"))
-    progress.update(reached, run=run)
+    progress["run"] = progress.get("run", 0) + 1
+    _TABLE.add(draft, _summarize(fresh, progress["run"]))
     return draft.publish()
 
 
 def read_milestones(version: Version) -> DataFrame:
     """The table as its readers want it, without the marks that merging needs."""
-    return version.read(TABLE).select("request_id", "event_count", "failed_attempts", *outputs(_MILESTONES), "last_run")
+    counts = ("event_count", "failed_attempts")
+    return _TABLE.read(version).select("request_id", *counts, *outputs(_MILESTONES), "last_run")
 
 
-def _unread(read_through: datetime | None, until: datetime | None, last_undated_id: int | None) -> Column:
-    stored = F.col("modified_time")
-    dated = stored.isNotNull() if read_through is None else stored > at(read_through)
-    if until:
-        return dated & (stored < at(until))
-    undated = stored.isNull() if last_undated_id is None else stored.isNull() & (F.col("event_id") > last_undated_id)
-    return dated | undated
+def _maybe_unread(progress: dict) -> Column:
+    if "read_until" not in progress or "last_id" not in progress:
+        return F.lit(True)
+    stored, position = F.col("modified_time"), datetime.fromisoformat(progress["read_until"])
+    return (stored >= at(position)) | stored.isNull() | (F.col("event_id") > progress["last_id"])
 
 
 def _summarize(events: DataFrame, run: int) -> DataFrame:
-    return (
-        events.select("request_id", "status", "modified_time", *AS_HAPPENED)
-        .distinct()
-        .groupBy("request_id")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(F.col("status") == DELIVERY_FAILED).alias("failed_attempts"),
-            *marks(_MILESTONES),
-            F.lit(run).alias("last_run"),
-            F.max("modified_time").alias("stored_time"),
-            F.max(F.when(F.col("modified_time").isNull(), F.col("event_id"))).alias("undated_id"),
-        )
+    return events.groupBy("request_id").agg(
+        F.count("*").alias("event_count"),
+        F.count_if(F.col("status") == DELIVERY_FAILED).alias("failed_attempts"),
+        *marks(_MILESTONES),
+        F.lit(run).alias("last_run"),
     )

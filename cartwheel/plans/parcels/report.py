@@ -2,30 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
 
-from cartwheel.operators.merge import require_unique, upsert
-from cartwheel.sources.store import Draft, Store
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartwheel.operators.merge import merge_into
+from cartwheel.plans.parcels import log
+from cartwheel.plans.parcels.lifecycle import Scope, lifecycle_table
+from cartwheel.plans.parcels.replica import REPLICAS
+from cartwheel.sources.schemas import SCHEMAS
+from cartwheel.sources.store import Draft, Store, Version
 from cartwheel.sources.tables import Tables
-from cartwheel.sources.workspace import materialize
+from cartwheel.sources.workspace import materialize, temporary_steps
 
 REPORT = "parcel_report"
 KEY = "order_code"
 
 
-def checked_source(rows: DataFrame) -> DataFrame:
-    """Compute the rows to be merged once, and make sure that no order code occurs twice."""
-    source = materialize(rows)
-    require_unique(source, KEY)
-    return source
-
-
 def stage_merge(store: Store, tables: Tables, source: DataFrame) -> Draft:
     """Write the report with ``source`` merged in. Readers see it once the draft is published.
 
     The first merge starts from the report among the input tables, or from nothing if there is none.
     """
     draft = store.draft()
-    initial = tables.report if tables.has(REPORT) else source.limit(0)
-    draft.replace(REPORT, upsert(draft.read_or(REPORT, initial), source, KEY))
+    merge_into(draft, REPORT, _target(draft, tables, source), source, KEY)
     return draft
+
+
+def run_on_replica(store: Store, tables: Tables, scope: Scope, changes_before: datetime | None) -> Version:
+    """One scheduled run: update the replica, then the enriched log and the legs, then the report.
+
+    All of them are published together, with the number of the run. The report's ``first_run`` added
+    a row and its ``last_run`` last wrote it; 0 stands for the report as it was found.
+    """
+    draft = store.draft()
+    run = draft.progress["report_run"] = draft.progress.get("report_run", 0) + 1
+    with temporary_steps(store.spark):
+        for replica in REPLICAS:
+            replica.apply(draft, tables, changes_before)
+        current = {each.name: materialize(each.read(draft).select(SCHEMAS[each.name].names)) for each in REPLICAS}
+        tables = tables.replacing(**current)
+        draft.replace(log.ENRICHED, log.enrich_log(tables.events, tables.shipments, tables.requests))
+        tables = tables.replacing(tracking_events=draft.read(log.ENRICHED))
+        draft.replace(log.LEGS, log.handover_legs(tables.events))
+
+        source = lifecycle_table(tables, scope, legs=draft.read(log.LEGS)).withColumn("last_run", F.lit(run))
+        target = _target(draft, tables, source)
+        target = target.withColumns({c: F.lit(0) for c in ("first_run", "last_run") if c not in target.columns})
+        merge_into(draft, REPORT, target, source, KEY, on_insert={"first_run": F.lit(run)})
+    return draft.publish()
+
+
+def _target(draft: Draft, tables: Tables, source: DataFrame) -> DataFrame:
+    return draft.read_or(REPORT, tables.report if tables.has(REPORT) else source.limit(0))

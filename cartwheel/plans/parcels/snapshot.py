@@ -11,10 +11,12 @@ from cartwheel.functions.courier import AS_ARRIVED, DEPARTURE, PICKED_UP, marked
 from cartwheel.functions.statuses import SNAPSHOT_STATUSES, StatusTable
 from cartwheel.functions.times import at
 from cartwheel.operators.joins import lookup
-from cartwheel.operators.milestones import first, pivot
+from cartwheel.operators.milestones import Milestone, first, marks, matches_any, outputs
+from cartwheel.operators.pruning import id_bounds
 from cartwheel.operators.ranking import keep_latest
 from cartwheel.plans.parcels import milestones, parties
 from cartwheel.sources.tables import Tables
+from cartwheel.sources.workspace import materialize_measuring
 
 COLUMNS = """
     request_id shipment_id order_code customer_order_code created_time shipped_time service_type cod weight
@@ -32,6 +34,7 @@ _BY_RIDER = (
     first("status = 'Returned' AND state IS NULL", AS_ARRIVED, return_time="created_time"),
 )
 _PICKUP_SCAN = first("status = 'Pickuped'", AS_ARRIVED, scan_id="event_id", scan_time="created_time")
+EVENT_TIMES = (*_BY_RIDER, _PICKUP_SCAN)
 
 
 def latest_status(
@@ -40,21 +43,28 @@ def latest_status(
     """The newest shipment of every parcel booked within ``lookback`` of ``as_of``, fully described.
 
     Shipments without an order code all stay, as do requests without shipments. The shipments are
-    chosen on ids alone; the wide request columns join last and are shuffled once.
+    chosen on ids alone; the wide request columns join last and are shuffled once. The log is read
+    twice, by shipment and by request, and each time only as far back as the window reaches.
     """
     since = as_of - lookback
     events, accounts = tables.events, tables.accounts
     requests = tables.requests.where(not_deleted() & (F.col("created_time") >= at(since)))
     groups = parties.with_merchant(tables.groups.where(not_deleted()).drop("data_status"), accounts)
-    is_recent_request, is_recent_shipment = _id_bounds(requests, tables.shipments)
+    is_recent_request = id_bounds(requests, "request_id")
     shipments = tables.shipments.where(is_recent_request & marked_live())
 
+    by_carrier = milestones.carrier_times(since)
+    telling = events.where((id_bounds(shipments, "shipment_id") & matches_any(EVENT_TIMES)) | matches_any(by_carrier))
+    marked, found = materialize_measuring(rider_marks(telling, *by_carrier), oldest=F.min("shipment_id"))
+    marked_shipments = tables.shipments.where(F.col("shipment_id") >= found["oldest"])
+    carried = milestones.merged_by_parcel(marked, marked_shipments, by_carrier)
+    carried = carried.select("order_code", *outputs(by_carrier))
+
     pairs = parties.pair_up(requests.select("request_id", "group_id", "order_code"), shipments)
     rows = lookup(pairs, groups, "group_id", "inner")
     rows = keep_latest(rows, "shipment_code", ["shipment_id", "request_id"], keep_null_keys=True)
     rows = parties.with_rider(rows, tables.trip_riders, accounts)
-    rows = with_event_times(rows, events.where(is_recent_shipment), shipments)
-    rows = milestones.with_parcel_milestones(rows, events, tables.shipments, milestones.carrier_times(since))
+    rows = lookup(with_event_times(rows, marked, shipments), carried, "order_code")
 
     details = parties.request_side(requests.drop("group_id", "order_code"))
     details = details.join(_last_statuses(events.where(is_recent_request)), "request_id", "left")
@@ -69,31 +79,27 @@ def latest_status(
     return parties.with_status(rows, statuses).withColumns(derived).selectExpr(COLUMNS)
 
 
-def with_event_times(rows: DataFrame, events: DataFrame, shipments: DataFrame) -> DataFrame:
+def rider_marks(events: DataFrame, *further: Milestone) -> DataFrame:
+    """The marks of the ``EVENT_TIMES`` and of further milestones, per shipment and reporting account."""
+    return events.groupBy("shipment_id", F.col("shipper_id").alias("rider_id")).agg(*marks([*EVENT_TIMES, *further]))
+
+
+def with_event_times(rows: DataFrame, marked: DataFrame, shipments: DataFrame) -> DataFrame:
     """Add when the row's own rider completed or returned it, and when its request was first picked up.
 
-    The event that reached the log first counts, whatever time it states.
+    ``marked`` comes from :func:`rider_marks`. The event that reached the log first counts, whatever
+    time it states.
     """
-    by_rider = pivot(events, ["shipment_id", "shipper_id"], _BY_RIDER).withColumnRenamed("shipper_id", "rider_id")
+    scans = marked.select("shipment_id", *outputs([_PICKUP_SCAN])).where(F.col("scan_id").isNotNull())
     first_pickups = (
         shipments.where((F.col("shipment_type") == "Pickup") & (F.col("status") == PICKED_UP) & marked_live())
-        .join(pivot(events, ["shipment_id"], [_PICKUP_SCAN]), "shipment_id")
+        .join(scans, "shipment_id")
         .groupBy("request_id")
         .agg(F.min_by("scan_time", "scan_id").alias("first_picked_up_time"))
     )
+    by_rider = marked.select("shipment_id", "rider_id", *outputs(_BY_RIDER))
     return lookup(lookup(rows, by_rider, ["shipment_id", "rider_id"]), first_pickups, "request_id")
 
 
-def _id_bounds(requests: DataFrame, shipments: DataFrame) -> tuple[Column, Column]:
-    """Conditions on request_id and on shipment_id that all of ``requests`` and their shipments meet.
-
-    They change no result. But ids rise with time, so Parquet can skip the years before the window.
-    """
-    first_request = requests.agg(F.min("request_id")).first()[0]
-    is_recent_request = F.col("request_id") >= first_request
-    first_shipment = shipments.where(is_recent_request).agg(F.min("shipment_id")).first()[0]
-    return is_recent_request, F.col("shipment_id") >= first_shipment
-
-
 def _last_statuses(events: DataFrame) -> DataFrame:
     return events.groupBy("request_id").agg(F.max_by(F.col("status") == DEPARTURE, "event_id").alias("has_left_hub"))

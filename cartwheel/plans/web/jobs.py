@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from datetime import timedelta
 from functools import reduce
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.plans.web import loading, products, reports, sketches, visitors
-from cartwheel.sources.store import Store
+from cartwheel.sources.outputs import Outputs
 from cartwheel.sources.tables import ShardRange, Tables
 
 FIRST_QUARTER = ShardRange("20170101", "20170331")
@@ -80,42 +81,40 @@ _STANDING_REPORTS = (
 def web_report_run(
     spark: SparkSession, data_dir: str, *, shards: ShardRange | None = None, store_dir: str | None = None
 ) -> DataFrame:
-    """Publish the eight standing reports together and list what was written.
+    """Write each of the eight standing reports to its own folder, and list what was written.
 
-    Each covers its usual range, unless ``shards`` gives one for all.
+    Each covers its usual range, unless ``shards`` gives one for all. Earlier output is replaced
+    only when all eight have been computed.
     """
-    draft = Store(spark, store_dir).draft()
-    ranges, written = [], []
-    for report, usual_shards in _STANDING_REPORTS:
-        name, covered = report.__name__, shards or usual_shards
-        draft.replace(name, report(spark, data_dir, shards=covered))
-        written.append(draft.read(name).agg(F.lit(name).alias("report"), F.count("*").alias("rows_written")))
-        ranges.append(
-            F.struct(
-                F.lit(name).alias("report"),
-                F.lit(covered.first).alias("first_shard"),
-                F.lit(covered.last).alias("last_shard"),
-                F.count_if(covered.condition()).alias("sessions_in_range"),
-            )
-        )
-    coverage = Tables(spark, data_dir).sessions().agg(F.array(*ranges).alias("ranges")).select(F.inline("ranges"))
-    draft.replace("manifest", coverage.join(reduce(DataFrame.union, written), "report"))
-    return draft.publish().read("manifest")
+    outputs = Outputs(spark, store_dir)
+    ranges = {report: shards or usual_shards for report, usual_shards in _STANDING_REPORTS}
+    outputs.install({job.__name__: outputs.stage(job(spark, data_dir, shards=ranges[job])) for job in ranges})
+
+    entries, written = [], []
+    for report, covered in ranges.items():
+        name = F.lit(report.__name__).alias("report")
+        written.append(outputs.read(report.__name__).agg(name, F.count("*").alias("rows_written")))
+        bounds = F.lit(covered.first).alias("first_shard"), F.lit(covered.last).alias("last_shard")
+        entries.append(F.struct(name, *bounds, F.count_if(covered.condition()).alias("sessions_in_range")))
+    in_any_range = reduce(operator.or_, (covered.condition() for covered in sorted(set(ranges.values()))))
+    sessions = Tables(spark, data_dir).sessions().where(in_any_range)
+    coverage = sessions.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return outputs.save("manifest", coverage.join(reduce(DataFrame.union, written), "report"))
 
 
 def web_daily_shard_load(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Load the export into one folder per day, then reload the newest day, which may have grown."""
-    store, tables = Store(spark, store_dir), Tables(spark, data_dir)
-    version = loading.load_sessions(store, tables.sessions())
-    if shards := version.partitions(loading.SESSIONS):
-        version = loading.reload_shard(store, tables.sessions(), max(shards))
-    return loading.describe_load(version)
+    outputs, export = Outputs(spark, store_dir), Tables(spark, data_dir).sessions()
+    loading.load_sessions(outputs, export)
+    if shards := outputs.partitions(loading.SESSIONS):
+        loading.reload_shard(outputs, export, max(shards))
+    return loading.describe_load(outputs)
 
 
 def web_product_lines(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Store every product action as a plain row, for analysts who do not want nested lists."""
     lines = products.product_lines(Tables(spark, data_dir).sessions())
-    return Store(spark, store_dir).save("product_lines", lines)
+    return Outputs(spark, store_dir).save("product_lines", lines)
 
 
 def web_product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,10 +166,15 @@ def web_rolling_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_visitors_by_source(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Store a visitor sketch per source and day, and estimate months and the whole span from those."""
     daily = sketches.daily_visitor_sketches(Tables(spark, data_dir).sessions())
-    return sketches.visitors_by_period(Store(spark, store_dir).save("daily_visitor_sketches", daily))
+    return sketches.visitors_by_period(Outputs(spark, store_dir).save("daily_visitor_sketches", daily))
 
 
-def approx_product_audience_overlap(spark: SparkSession, data_dir: str, *, min_overlap: float = 0.1) -> DataFrame:
-    """Pairs of products that draw largely the same viewers."""
+def approx_product_audience_overlap(
+    spark: SparkSession, data_dir: str, *, min_overlap: float = 0.07, sketch_size: int = sketches.SKETCH_SIZE
+) -> DataFrame:
+    """Pairs of products that draw largely the same viewers.
+
+    The default bar lies far enough below 0.10 that no pair with that true overlap is missed.
+    """
     sessions = Tables(spark, data_dir).sessions(product_fields=["product_name"])
-    return sketches.audience_overlap(sessions, min_overlap)
+    return sketches.audience_overlap(sessions, min_overlap, sketch_size)

@@ -8,37 +8,39 @@ from pyspark.sql import functions as F
 from cartwheel.functions.aggregates import total
 from cartwheel.functions.decisions import first_match
 from cartwheel.functions.times import is_day
-from cartwheel.sources.store import Store, Version
+from cartwheel.sources.outputs import Outputs
+from cartwheel.sources.schemas import SCHEMAS
 
 SESSIONS, QUARANTINE = "web_sessions", "rejected_sessions"
 LOADED = "loaded"
 
 
-def load_sessions(store: Store, export: DataFrame) -> Version:
+def load_sessions(outputs: Outputs, export: DataFrame) -> None:
     """Store the whole export. Sessions with a malformed date go to the quarantine, with the reason."""
     accepted, rejected = _sort_out(export)
-    draft = store.draft()
-    draft.replace(SESSIONS, accepted, partition_by="shard_day")
-    draft.replace(QUARANTINE, rejected)
-    return draft.publish()
+    # Rebalancing merges small shards into few files and spreads a huge one over many tasks.
+    shards = outputs.stage(accepted.hint("rebalance", "shard_day"), ["shard_day"])
+    outputs.install({SESSIONS: shards, QUARANTINE: outputs.stage(rejected)})
 
 
-def reload_shard(store: Store, export: DataFrame, shard_day: str) -> Version:
+def reload_shard(outputs: Outputs, export: DataFrame, shard_day: str) -> None:
     """Replace what is stored for one shard by the export's rows for it. Other shards are not rewritten."""
+    if not (shard_day.isascii() and shard_day.isdigit()):
+        raise ValueError(f"not a shard such as 20170101: {shard_day!r}")
     in_shard = F.col("shard_day").eqNullSafe(shard_day)
     accepted, rejected = _sort_out(export.where(in_shard))
-    draft = store.draft()
-    draft.replace_partitions(SESSIONS, accepted, "shard_day", [shard_day])
-    draft.replace(QUARANTINE, draft.read_or(QUARANTINE, rejected).where(~in_shard).unionByName(rejected))
-    return draft.publish()
+    if outputs.has(QUARANTINE):
+        rejected = rejected.unionByName(outputs.read(QUARANTINE).where(~in_shard))
+    shard = outputs.stage(accepted.drop("shard_day").hint("rebalance"))
+    outputs.install({f"{SESSIONS}/shard_day={shard_day}": shard, QUARANTINE: outputs.stage(rejected)})
 
 
-def describe_load(version: Version) -> DataFrame:
+def describe_load(outputs: Outputs) -> DataFrame:
     """Per shard and outcome: the stored sessions, their hits, and the loaded ones that came late."""
-    loaded = version.read(SESSIONS).withColumn("outcome", F.lit(LOADED))
+    loaded = outputs.read(SESSIONS, SCHEMAS[SESSIONS]).withColumn("outcome", F.lit(LOADED))
     is_late = (F.col("outcome") == LOADED) & (F.col("visit_date") < F.col("shard_day"))
     return (
-        loaded.unionByName(version.read(QUARANTINE))
+        loaded.unionByName(outputs.read(QUARANTINE))
         .groupBy("shard_day", "outcome")
         .agg(
             F.count("*").alias("sessions"),

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.times import day_of, month_key
 from cartwheel.operators.baskets import Baskets
 from cartwheel.operators.joins import lookup
+from cartwheel.operators.ranking import top_k
 from cartwheel.plans.web.sessions import SOURCE, VIEW, VISITOR, as_baskets, product_entries
 from cartwheel.sources.workspace import materialize
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch and a standard error of 0.8%.
 REGISTER_BITS = 14
 
-# Visitors that stand for a large audience; an overlap then has a standard error of at most 0.0045.
-SIGNATURE_SIZE = 32_768
+# Visitors in the sketch of an audience; an overlap then has a standard error of at most 0.0062.
+SKETCH_SIZE = 8192
 
 
 def daily_visitor_sketches(sessions: DataFrame) -> DataFrame:
@@ -40,36 +39,31 @@ def visitors_by_period(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def audience_overlap(sessions: DataFrame, min_overlap: float, signature_size: int = SIGNATURE_SIZE) -> DataFrame:
-    """Pairs of products whose viewers overlap by ``min_overlap`` or more, as intersection over union.
+def audience_overlap(sessions: DataFrame, min_overlap: float, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Pairs of products whose viewers overlap by an estimated ``min_overlap`` or more, as intersection over union.
 
-    A product's signature is the part of its audience with the lowest hashes, about
-    ``signature_size`` visitors. Whoever is in the signature of a larger audience is in that of a
-    smaller one too if they viewed it, so shared signature entries measure how much of the larger
-    audience is shared. Audiences that fit into a signature give exact overlaps.
+    Every product has a bottom-k sketch: the ``sketch_size`` viewers with the lowest hashes. Of two
+    sketches, the coarser one ends at the lower hash. The other holds all of its own viewers up to
+    there, so the entries that they share tell what share of the coarser one's audience is common.
     """
     views = product_entries(sessions, VISITOR, actions=[VIEW]).where(F.col("product_name").isNotNull())
     views = materialize(as_baskets(views).select("basket", "item").distinct())
     audiences = views.groupBy("item").agg(F.count("*").alias("audience"))
-    share_of_hashes = F.shiftrightunsigned(F.xxhash64("basket"), 11) / float(2**53)
-    in_signature = share_of_hashes * F.col("audience") < signature_size
-
-    # Estimated overlaps are held to a bar that is lower by far more than their error at that level.
-    margin = F.when(F.col("audience") > signature_size, 3 / math.sqrt(signature_size)).otherwise(0.0)
-    signatures = materialize(
-        lookup(views, audiences, "item", "inner").where(in_signature).withColumn("bar", min_overlap - margin)
-    )
-    needed = F.floor(F.col("bar") * F.least("audience", F.lit(signature_size)))
-    pairs = Baskets(signatures).pair_counts(needed)
+    views = views.withColumn("hash", F.shiftrightunsigned(F.xxhash64("basket"), 11) / float(2**53))
+    # No sketch reaches beyond these hashes, so a popular product's viewers never meet in one task.
+    low = lookup(views, audiences, "item", "inner").where(F.col("hash") * F.col("audience") < 2 * sketch_size + 64)
+    sketched = materialize(top_k(low, ["item"], ["hash", "basket"], sketch_size, "rank"))
+    pairs = Baskets(sketched).pair_counts(F.floor(min_overlap * F.least("audience", F.lit(sketch_size))))
 
-    products = signatures.groupBy("item", "audience", "bar").agg(F.count("*").alias("signature"))
-    products = products.select("item", F.struct("audience", "signature", "bar"))
+    end = F.when(F.count("*") < F.col("audience"), F.max("hash")).otherwise(1.0)
+    summary = F.struct(end.alias("end"), "audience", F.count("*").alias("entries"))
+    products = sketched.groupBy("item", "audience").agg(summary).drop("audience")
     pairs = lookup(lookup(pairs, products.toDF("item", "a"), "item"), products.toDF("other", "b"), "other")
-    larger, smaller = F.greatest("a", "b"), F.least("a", "b")
-    both = F.least(F.col("shared") * (larger["audience"] / larger["signature"]), smaller["audience"])
+    coarser = F.least("a", "b")
+    both = F.least(F.col("shared") * (coarser["audience"] / coarser["entries"]), "a.audience", "b.audience")
     return (
         pairs.withColumn("approx_overlap", both / (F.col("a.audience") + F.col("b.audience") - both))
-        .where(F.col("approx_overlap") >= larger["bar"])
+        .where(F.col("approx_overlap") >= min_overlap)
         .selectExpr(
             "item AS product_a",
             "other AS product_b",

@@ -13,7 +13,7 @@ def join_path(folder: str, *names: str) -> str:
 
 
 class Files:
-    """The file system that holds ``root``. It offers no way to delete or overwrite."""
+    """The file system that holds ``root``. It never overwrites."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -30,6 +30,14 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
+    def delete(self, folder: str) -> None:
+        """Delete a folder. Only for one that the same run has named and written itself."""
+        self._system.delete(self._path(folder), True)
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
         self._system.mkdirs(self._path(folder))
@@ -52,5 +60,6 @@ class Files:
         """Give a file or folder a name that is not yet taken."""
         if self.exists(target):
             raise FileExistsError(target)
+        self._system.mkdirs(self._path(target).getParent())
         if not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(target) if self.exists(target) else OSError(f"cannot rename {source}")

@@ -150,3 +150,8 @@ SCHEMAS = {
         last_updated_time=TIME,
     ),
 }
+
+# A change log has the whole row after each change; a delete holds only the id.
+_CHANGE = _struct(change_id=LONG, operation=TEXT, change_time=TIME)
+SCHEMAS["request_changes"] = StructType([*_CHANGE, *SCHEMAS["shipment_requests"]])
+SCHEMAS["shipment_changes"] = StructType([*_CHANGE, *SCHEMAS["shipments"]])

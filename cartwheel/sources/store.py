@@ -1,17 +1,17 @@
-"""Parquet output that readers see completely or not at all.
+"""Tables that are updated run after run, and that readers see change completely or not at all.
 
 Every write goes to a new folder. A small numbered record says which folders make up each table;
 renaming the next record into place publishes all writes of a run at once. A run that stops early
 leaves only folders that no record names, so there is nothing to clean up before trying again.
 
-    <root>/<table>/write=<id>/[<column>=<value>/]*.parquet
-    <root>/versions/<number>.json
+    <root>/<table>/<write id>/*.parquet
+    <root>/versions/<number>/record.json
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -21,7 +21,12 @@ from pyspark.sql.types import StructType
 from cartwheel.sources.files import Files, join_path
 from cartwheel.sources.workspace import new_folder
 
-_WRITE = "write"
+KEEP_VERSIONS_SETTING = "spark.cartwheel.keepVersions"
+
+# Appended folders are rewritten as one when there are this many of about the same size.
+COMPACTION_FAN_IN = 8
+
+_RECORD = "record.json"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -30,12 +35,7 @@ class ConcurrentWriteError(RuntimeError):
 
 class _Table(NamedTuple):
     schema: dict
-    partition_by: str | None
-    folders: list[str]
-
-    def folders_of(self, values: Iterable) -> list[str]:
-        wanted = {f"{self.partition_by}={value}" for value in values}
-        return [folder for folder in self.folders if folder.rpartition("/")[2] in wanted]
+    folder_bytes: dict[str, int]
 
 
 class Version:
@@ -47,62 +47,58 @@ class Version:
         self.tables = tables
         self.progress = progress
 
-    def read(self, name: str, schema: StructType | None = None, partitions: Iterable | None = None) -> DataFrame:
-        """A table's rows; only the columns of ``schema`` and only some ``partitions`` if those are given."""
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A table's rows; only the columns of ``schema`` if that is given."""
         if name not in self.tables:
             raise KeyError(f"no table {name!r} in version {self.number} of {self.store.root}")
-        spark, table = self.store.spark, self.tables[name]
-        schema = schema or StructType.fromJson(table.schema)
-        folders = table.folders if partitions is None else table.folders_of(partitions)
-        if not folders:
-            return spark.createDataFrame([], schema).limit(0)
-        base = join_path(self.store.root, name)
-        reader = spark.read.schema(StructType([*schema]).add(_WRITE, "string")).option("basePath", base)
-        return reader.parquet(*(join_path(base, folder) for folder in folders)).select(schema.names)
+        return self._read_folders(name, list(self.tables[name].folder_bytes), schema)
 
     def read_or(self, name: str, default: DataFrame) -> DataFrame:
         """A table's rows, or ``default`` if it has never been written."""
         return self.read(name) if name in self.tables else default
 
-    def partitions(self, name: str) -> set[str]:
-        """The values by which a table is partitioned, as they stand in its folder names."""
-        return {folder.rpartition("=")[2] for folder in self.tables[name].folders if "/" in folder}
+    def _read_folders(self, name: str, folders: list[str], schema: StructType | None = None) -> DataFrame:
+        reader = self.store.spark.read.schema(schema or StructType.fromJson(self.tables[name].schema))
+        return reader.parquet(*(join_path(self.store.root, folder) for folder in folders))
 
 
 class Draft(Version):
     """The next version in the making. It reads its own writes; nobody else does until it is published."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(name, rows, partition_by, kept=[])
-
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self._write(name, rows, partition_by, kept=self._folders(name))
+    def __init__(self, base: Version) -> None:
+        super().__init__(base.store, base.number + 1, base.tables, base.progress)
+        self._written: list[str] = []
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, values: Iterable) -> None:
-        """Put ``rows`` in place of the partitions with these values. The others are not touched."""
-        replaced = set(self.tables[name].folders_of(values)) if name in self.tables else set()
-        self._write(name, rows, partition_by, [folder for folder in self._folders(name) if folder not in replaced])
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(name, rows, kept={})
+
+    def append(self, name: str, rows: DataFrame, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Add ``rows`` to the table, and compact its newest folders, through ``tidy``, if they have piled up.
+
+        A folder is rewritten only together with several times its size in newer ones. So a row is
+        rewritten logarithmically often, and a table has logarithmically many folders.
+        """
+        self._write(name, rows, kept=self.tables[name].folder_bytes if name in self.tables else {})
+        folders, sizes = zip(*self.tables[name].folder_bytes.items(), strict=True)
+        for first in range(len(folders) - COMPACTION_FAN_IN + 1):
+            if COMPACTION_FAN_IN * sizes[first] <= sum(sizes[first:]):
+                older = dict(zip(folders[:first], sizes[:first], strict=True))
+                self._write(name, tidy(self._read_folders(name, folders[first:])), older)
+                return
 
     def publish(self) -> Version:
         """Show all writes and the draft's ``progress`` to readers, in one step."""
-        return self.store.commit(Version(self.store, self.number, dict(self.tables), dict(self.progress)))
-
-    def _folders(self, name: str) -> list[str]:
-        return self.tables[name].folders if name in self.tables else []
+        version = self.store.commit(Version(self.store, self.number, dict(self.tables), dict(self.progress)))
+        self.store.expire(version, self._written)
+        return version
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> None:
-        folder = f"{_WRITE}={uuid4().hex}"
-        path = join_path(self.store.root, name, folder)
-        if partition_by is None:
-            rows.write.parquet(path)
-            written = [folder]
-        else:
-            # Rebalancing merges small partitions into few files and spreads a huge one over many tasks.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-            written = [join_path(folder, partition) for partition in self.store.files.names(path)]
-        self.tables[name] = _Table(rows.schema.jsonValue(), partition_by, kept + written)
+    def _write(self, name: str, rows: DataFrame, kept: dict[str, int]) -> None:
+        folder = join_path(name, uuid4().hex)
+        path = join_path(self.store.root, folder)
+        rows.write.parquet(path)
+        self._written.append(folder)
+        self.tables[name] = _Table(rows.schema.jsonValue(), kept | {folder: self.store.files.size(path)})
 
 
 class Store:
@@ -110,17 +106,18 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root) if root else new_folder(spark, "store")
+        self.root = str(root) if root else new_folder(spark, "store", announce=True)
         self.files = Files(spark, self.root)
         self._records = join_path(self.root, "versions")
         self._last_seen = 0
+        self._last_needed: dict[str, int] = {}
 
     def current(self) -> Version:
         """The latest published version; number 0, without tables, if there is none."""
         number = self._latest_number()
         if not number:
             return Version(self, 0, {}, {})
-        record = json.loads(self.files.read_text(self._record_path(number)))
+        record = self._read_record(number)
         tables = {name: _Table(**table) for name, table in record["tables"].items()}
         return Version(self, number, tables, record["progress"])
 
@@ -130,41 +127,63 @@ class Store:
 
     def draft(self) -> Draft:
         """Begin the next version, starting from the current one."""
-        base = self.current()
-        return Draft(self, base.number + 1, base.tables, base.progress)
+        return Draft(self.current())
 
-    def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table, publish it and read it back."""
         draft = self.draft()
-        draft.replace(name, rows, partition_by)
+        draft.replace(name, rows)
         return draft.publish().read(name)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have scattered into as few folders as its layout allows."""
-        draft = self.draft()
-        draft.replace(name, draft.read(name), draft.tables[name].partition_by)
-        draft.publish()
-
     def commit(self, version: Version) -> Version:
-        """Write the record of a version, unless its number has been taken in the meantime."""
-        tables = {name: table._asdict() for name, table in version.tables.items()}
-        pending = join_path(self._records, f"_{uuid4().hex}")
-        self.files.write_text(pending, json.dumps({"tables": tables, "progress": version.progress}))
+        """Write the record of a version, unless its number has been taken in the meantime.
+
+        The record travels in a folder because a rename may overwrite a file but not a filled folder.
+        Reading it back tells which of two writers has won.
+        """
+        writer, tables = uuid4().hex, {name: table._asdict() for name, table in version.tables.items()}
+        pending = join_path(self._records, f"_{writer}")
+        record = {"writer": writer, "tables": tables, "progress": version.progress}
+        self.files.write_text(join_path(pending, _RECORD), json.dumps(record))
+        refusal = ConcurrentWriteError(f"version {version.number} of {self.root} exists")
         try:
-            self.files.rename(pending, self._record_path(version.number))
+            self.files.rename(pending, self._record_folder(version.number))
         except FileExistsError as error:
-            raise ConcurrentWriteError(f"version {version.number} of {self.root} exists") from error
+            raise refusal from error
+        if self._read_record(version.number)["writer"] != writer:
+            raise refusal
         return version
 
+    def expire(self, version: Version, written: list[str]) -> None:
+        """If the session keeps only some versions, delete the folders that none of those needs.
+
+        This concerns only folders that were ``written`` through this very object, as by a running
+        stream. Whatever an earlier run has left is never deleted.
+        """
+        keep = self.spark.conf.get(KEEP_VERSIONS_SETTING, None)
+        if keep is None:
+            return
+        self._last_needed |= dict.fromkeys(written, version.number)
+        in_use = {folder for table in version.tables.values() for folder in table.folder_bytes}
+        for folder, last_needed in list(self._last_needed.items()):
+            if folder in in_use:
+                self._last_needed[folder] = version.number
+            elif version.number - last_needed >= int(keep):
+                self.files.delete(join_path(self.root, folder))
+                del self._last_needed[folder]
+
     def _latest_number(self) -> int:
         """A stream adds a record per batch, so the folder is listed only once and then followed by number."""
         number = self._last_seen
-        if not self.files.exists(self._record_path(number)):
-            number = max((int(name.removesuffix(".json")) for name in self.files.names(self._records)), default=0)
-        while self.files.exists(self._record_path(number + 1)):
+        if not self.files.exists(self._record_folder(number)):
+            number = max(map(int, self.files.names(self._records)), default=0)
+        while self.files.exists(self._record_folder(number + 1)):
             number += 1
         self._last_seen = number
         return number
 
-    def _record_path(self, number: int) -> str:
-        return join_path(self._records, f"{number:012d}.json")
+    def _read_record(self, number: int) -> dict:
+        return json.loads(self.files.read_text(join_path(self._record_folder(number), _RECORD)))
+
+    def _record_folder(self, number: int) -> str:
+        return join_path(self._records, f"{number:012d}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartwheel.functions.times import at
 from cartwheel.sources.files import join_path
 from cartwheel.sources.schemas import PRODUCT_FIELDS, SCHEMAS, session_schema
 from cartwheel.sources.store import Store
@@ -44,7 +46,7 @@ class ShardRange(NamedTuple):
 class Tables:
     """Reads ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema.
 
-    The folder may also be a store, such as the one that the session load fills. A table is opened
+    The folder may also be one that a load or a merge has filled. A table is opened
     when it is first asked for, so all parts of a job see the same files. A DataFrame passed under a
     table's name stands in for the stored one, so the jobs can as well be fed from a database.
     """
@@ -63,7 +65,7 @@ class Tables:
 
     def has(self, name: str) -> bool:
         """Whether there is a table of that name."""
-        return name in self._frames or self._store.files.exists(self._path(name)) or self._is_in_store(name)
+        return name in self._frames or self._store.files.exists(self._path(name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table of that name; a narrower ``schema`` than the declared one reads less."""
@@ -78,6 +80,11 @@ class Tables:
         sessions = self.read("web_sessions", session_schema(product_fields))
         return sessions if shards is None else sessions.where(shards.condition())
 
+    def events_before(self, moment: datetime) -> DataFrame:
+        """The events that happened before a moment. Of a loaded log, the later days are not even opened."""
+        events = self.events.where(F.col("created_time") < at(moment))
+        return events.where(F.col("event_day") <= moment.date()) if "event_day" in events.columns else events
+
     def check_schemas(self, names: Iterable[str]) -> None:
         """Raise one error that lists every declared column that is missing or of another type."""
         problems = []
@@ -139,7 +146,8 @@ class Tables:
         return self.read("parcel_report")
 
     def _is_in_store(self, name: str) -> bool:
-        return not self._store.files.exists(self._path(name)) and name in self._store.current().tables
+        return not self._path(name).endswith(".parquet") and name in self._store.current().tables
 
     def _path(self, name: str) -> str:
-        return join_path(self.folder, f"{name}.parquet")
+        written = join_path(self.folder, name)
+        return written if self._store.files.exists(written) else f"{written}.parquet"

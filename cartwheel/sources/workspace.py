@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cartwheel.sources.files import join_path
+from cartwheel.sources.files import Files, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_LOCAL_FOLDER_SETTING = "spark.cartwheel.localFolder"
+_LOG = logging.getLogger("cartwheel")
+_STEPS: ContextVar[list[str]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -22,13 +30,30 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartwheel-"))
-    return context.getCheckpointDir()
+    if not spark.conf.get(_LOCAL_FOLDER_SETTING, None):
+        spark.conf.set(_LOCAL_FOLDER_SETTING, tempfile.mkdtemp(prefix="cartwheel-"))
+    return spark.conf.get(_LOCAL_FOLDER_SETTING)
+
+
+def new_folder(spark: SparkSession, purpose: str, *, announce: bool = False) -> str:
+    """An unused path in the shared folder. One that will hold results is announced in the log."""
+    folder = join_path(shared_folder(spark), "cartwheel", f"{purpose}-{uuid4().hex}")
+    if announce:
+        _LOG.warning("no folder was given for the %s; using %s", purpose, folder)
+    return folder
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return join_path(shared_folder(spark), "cartwheel", f"{purpose}-{uuid4().hex}")
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[list[str]]:
+    """Delete, on leaving, the folders that :func:`materialize` has made inside. Yields the list of them."""
+    folders: list[str] = []
+    token = _STEPS.set(folders)
+    try:
+        yield folders
+    finally:
+        _STEPS.reset(token)
+        for folder in folders:
+            Files(spark, folder).delete(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,6 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
+    _STEPS.get([]).append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

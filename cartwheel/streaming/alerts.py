@@ -14,11 +14,19 @@ from pyspark.sql import functions as F
 from cartwheel.functions import deadlines
 from cartwheel.functions.courier import PICKED_UP, not_deleted, service_class
 from cartwheel.functions.times import at
-from cartwheel.operators.incremental import PART, id_stripes, merge_into, touched_parts
+from cartwheel.operators.incremental import KeyedTable, RowTable
 from cartwheel.sources.store import Draft, Version
+from cartwheel.sources.workspace import materialize
 from cartwheel.streaming.feed import Feed
 
-WATCHED, ALERTS = "pickup_watch", "pickup_alerts"
+_WATCHED = KeyedTable(
+    "pickup_watch",
+    "request_id",
+    lambda rows: rows.groupBy("request_id").agg(
+        F.max("deadline").alias("deadline"), F.min("picked_up_time").alias("picked_up_time")
+    ),
+)
+_ALERTS = RowTable("pickup_alerts", "request_id")
 
 
 def pickup_alerts_feed(requests: DataFrame, events: DataFrame) -> Feed:
@@ -36,14 +44,13 @@ def pickup_alerts_feed(requests: DataFrame, events: DataFrame) -> Feed:
 
 def read_alerts(version: Version) -> DataFrame:
     """One row per request whose pickup is 'missing' or was 'late'."""
-    return version.read(ALERTS).drop(PART)
+    return _ALERTS.read(version)
 
 
 def _apply(draft: Draft, batch: DataFrame) -> None:
     deadline, picked_up = F.col("deadline"), F.col("picked_up_time")
     news = batch.where(F.col("request_id").isNotNull() & (deadline.isNotNull() | picked_up.isNotNull()))
-    merged = [F.max(deadline).alias("deadline"), F.min(picked_up).alias("picked_up_time")]
-    changed = merge_into(draft, WATCHED, news.drop("clock"), ["request_id"], merged, id_stripes(draft, "request_id"))
+    _WATCHED.add(draft, _WATCHED.fold(news))
 
     before = datetime.fromisoformat(draft.progress.get("clock", datetime.min.isoformat()))
     latest = batch.agg(F.max("clock").cast("string")).first()[0]
@@ -51,9 +58,9 @@ def _apply(draft: Draft, batch: DataFrame) -> None:
     draft.progress["clock"] = now.isoformat()
 
     # Alerts change where there is news of a request, and where a deadline has just gone by.
-    watched = draft.read(WATCHED)
-    parts = sorted({*changed, *touched_parts(watched.where((deadline >= at(before)) & (deadline < at(now))))})
+    just_due = draft.read(_WATCHED.name).where((deadline >= at(before)) & (deadline < at(now)))
+    touched = materialize(news.select("request_id").union(just_due.select("request_id")).distinct())
     is_breach = (deadline < at(now)) & (picked_up.isNull() | (picked_up > deadline))
-    breached = watched.where(F.col(PART).isin(parts) & is_breach)
+    breached = _WATCHED.rows_for(draft, touched).where(is_breach)
     alerts = breached.withColumn("alert", F.when(picked_up.isNull(), "missing").otherwise("late"))
-    draft.replace_partitions(ALERTS, alerts, PART, parts)
+    _ALERTS.replace(draft, _ALERTS.rows_for(draft, touched, like=alerts), alerts)

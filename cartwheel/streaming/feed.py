@@ -2,7 +2,7 @@
 
 These tables must take in events however late they come, so there is no watermark by which Spark
 could expire state. The state therefore lives in the stored tables themselves: a micro-batch is
-reduced, merged into the partitions it touches, and published together with its batch number.
+reduced, appended to them, and published together with its batch number.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartwheel.sources.files import join_path
 from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.store import Draft, Store
+from cartwheel.sources.workspace import temporary_steps
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,8 @@ class Feed:
             return
         if number != published + 1:
             raise RuntimeError(f"got batch {number}, but {store.root} is at {published}: not this store's checkpoint")
-        self.apply(draft, batch)
+        with temporary_steps(store.spark):
+            self.apply(draft, batch)
         draft.progress["batch"] = number
         draft.publish()
 

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.courier import ARRIVAL, DEPARTURE
 from cartwheel.functions.times import seconds_between, time_slot
-from cartwheel.operators.incremental import PART, id_stripes, read_parts, touched_parts
+from cartwheel.operators.incremental import KeyedTable, RowTable
 from cartwheel.operators.joins import lookup, without_match
 from cartwheel.plans.operations.events import status_events
 from cartwheel.sources.store import Draft, Version
 from cartwheel.sources.workspace import materialize
 from cartwheel.streaming.feed import Feed
 
-HAND_OVERS, MATCHED, UNMATCHED = "hand_overs", "matched_departures", "unmatched_departures"
+_HAND_OVERS = KeyedTable("hand_overs", "request_id")
+_UNMATCHED = RowTable("unmatched_departures", "request_id")
+_MATCHED = "matched_departures"
 
 
 def handover_feed(events: DataFrame, max_transit: timedelta) -> Feed:
@@ -27,19 +29,17 @@ def handover_feed(events: DataFrame, max_transit: timedelta) -> Feed:
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        batch = batch.withColumn(PART, id_stripes(draft, "request_id"))
-        parts = touched_parts(batch)
-        earlier = read_parts(draft, HAND_OVERS, parts, like=batch)
+        earlier = materialize(_HAND_OVERS.rows_for(draft, batch, like=batch))
         fresh = materialize(batch.distinct().join(earlier.select("event_id"), "event_id", "left_anti"))
         pairs = materialize(
             _match(fresh, earlier.unionByName(fresh), max_transit).union(_match(earlier, fresh, max_transit))
         )
         departed = fresh.where(F.col("status") == DEPARTURE)
-        departed = departed.select(F.col("event_id").alias("departure_event_id"), "request_id", PART)
-        waiting = read_parts(draft, UNMATCHED, parts, like=departed).unionByName(departed)
-        draft.append(HAND_OVERS, fresh, partition_by=PART)
-        draft.append(MATCHED, pairs)
-        draft.replace_partitions(UNMATCHED, without_match(waiting, pairs, "departure_event_id"), PART, parts)
+        departed = departed.select(F.col("event_id").alias("departure_event_id"), "request_id")
+        waiting = _UNMATCHED.rows_for(draft, fresh, like=departed)
+        _UNMATCHED.replace(draft, waiting, without_match(waiting.unionByName(departed), pairs, "departure_event_id"))
+        _HAND_OVERS.add(draft, fresh)
+        draft.append(_MATCHED, pairs)
 
     hand_overs = status_events(events).where(F.col("status").isin(DEPARTURE, ARRIVAL))
     return Feed(hand_overs.select("event_id", "request_id", "status", "note", "created_time"), apply)
@@ -47,7 +47,7 @@ def handover_feed(events: DataFrame, max_transit: timedelta) -> Feed:
 
 def read_handovers(version: Version) -> DataFrame:
     """Every pair, and one row with nulls for each departure that has no arrival."""
-    return version.read(MATCHED).unionByName(version.read(UNMATCHED).drop(PART), allowMissingColumns=True)
+    return version.read(_MATCHED).unionByName(_UNMATCHED.read(version), allowMissingColumns=True)
 
 
 def _match(with_departures: DataFrame, with_arrivals: DataFrame, max_transit: timedelta) -> DataFrame:

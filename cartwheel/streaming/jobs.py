@@ -1,6 +1,8 @@
 """Backfills of the streaming tables: each replays the tables in ``data_dir`` in several batches.
 
-To run a feed on live data, give it streams of your own and call ``Feed.start``.
+Given a ``store_dir``, a job goes on from where its last run stopped, and also takes the files that
+have since been put into ``<store_dir>/inbox/<table>/``. To run a feed on other live data, give it
+streams of your own and call ``Feed.start``.
 """
 
 from __future__ import annotations
@@ -18,55 +20,75 @@ from cartwheel.streaming.replay import replay
 BATCHES = 3
 
 
-def stream_latest_shipment_status(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_latest_shipment_status(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None
+) -> DataFrame:
     """Each shipment's current status, unharmed by late or repeated events."""
-    version = replay(Tables(spark, data_dir), ["tracking_events"], statuses.current_status_feed, batches)
+    version = replay(Tables(spark, data_dir), ["tracking_events"], statuses.current_status_feed, batches, store_dir)
     return statuses.read_current_status(version)
 
 
-def stream_hourly_status_counts(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_hourly_status_counts(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None
+) -> DataFrame:
     """Events per hour and status, with redelivered ones counted once."""
-    version = replay(Tables(spark, data_dir), ["tracking_events"], statuses.hourly_counts_feed, batches)
+    version = replay(Tables(spark, data_dir), ["tracking_events"], statuses.hourly_counts_feed, batches, store_dir)
     return statuses.read_hourly_counts(version)
 
 
-def stream_parcel_milestones(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_parcel_milestones(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None
+) -> DataFrame:
     """Each parcel's pickup, failure and delivery milestones."""
     tables = Tables(spark, data_dir)
     feed = partial(milestones.milestones_feed, shipments=tables.shipments)
-    return milestones.read_milestones(replay(tables, ["tracking_events"], feed, batches))
+    return milestones.read_milestones(replay(tables, ["tracking_events"], feed, batches, store_dir))
 
 
-def stream_pickup_breach_alerts(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_pickup_breach_alerts(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None
+) -> DataFrame:
     """An alert for every pickup deadline that went by; withdrawn if a timely pickup is reported late."""
     streamed = ["shipment_requests", "tracking_events"]
-    return alerts.read_alerts(replay(Tables(spark, data_dir), streamed, alerts.pickup_alerts_feed, batches))
+    return alerts.read_alerts(replay(Tables(spark, data_dir), streamed, alerts.pickup_alerts_feed, batches, store_dir))
 
 
 def stream_handover_matching(
-    spark: SparkSession, data_dir: str, *, max_transit_hours: int = 24, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_transit_hours: int = 24,
+    batches: int = BATCHES,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Each hub departure with the arrivals that followed it in time, or with none."""
     feed = partial(handovers.handover_feed, max_transit=timedelta(hours=max_transit_hours))
-    return handovers.read_handovers(replay(Tables(spark, data_dir), ["tracking_events"], feed, batches))
+    return handovers.read_handovers(replay(Tables(spark, data_dir), ["tracking_events"], feed, batches, store_dir))
 
 
-def stream_parcel_report_upsert(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_parcel_report_upsert(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None
+) -> DataFrame:
     """The parcel report with the newest shipment of each order code merged in."""
     tables = Tables(spark, data_dir)
-    version = replay(tables, ["shipments"], partial(report.report_feed, initial_report=tables.report), batches)
-    return report.read_report(version).select(
+    feed = partial(report.report_feed, initial_report=tables.report)
+    return report.read_report(replay(tables, ["shipments"], feed, batches, store_dir)).select(
         "order_code", "shipment_id", "request_id", "shipment_status", "last_updated_time", "cod", "weight"
     )
 
 
-def stream_parcel_lifecycle(spark: SparkSession, data_dir: str, *, batches: int = 2) -> DataFrame:
+def stream_parcel_lifecycle(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None
+) -> DataFrame:
     """The full-width parcel report, in which each batch rebuilds only the parcels that it touches."""
-    tables = Tables(spark, data_dir)
+    tables, streamed = Tables(spark, data_dir), ["shipment_requests", "shipments", "tracking_events"]
     feed = partial(lifecycle.lifecycle_feed, tables=tables, scope=Scope())
-    return report.read_report(replay(tables, ["shipment_requests", "shipments", "tracking_events"], feed, batches))
+    return lifecycle.read_report(replay(tables, streamed, feed, batches, store_dir))
 
 
-def stream_web_daily_metrics(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_web_daily_metrics(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, store_dir: str | None = None
+) -> DataFrame:
     """Daily sessions, funnel and revenue per traffic source."""
-    return web.read_daily_metrics(replay(Tables(spark, data_dir), ["web_sessions"], web.daily_metrics_feed, batches))
+    version = replay(Tables(spark, data_dir), ["web_sessions"], web.daily_metrics_feed, batches, store_dir)
+    return web.read_daily_metrics(version)

@@ -2,6 +2,10 @@
 
 After every batch the report is what one run of the lifecycle merge would make of the initial report
 and everything received so far. A changed request or shipment arrives as a whole new row.
+
+A batch never reads a stored table in full. Its changes are passed through the steps that choose a
+parcel, and each step looks up only the keys that changed. For that, what has been received is
+stored once for each key that it is looked up by.
 """
 
 from __future__ import annotations
@@ -11,101 +15,128 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.incremental import PART, id_stripes, rewrite_holding, rewrite_touched
-from cartwheel.operators.joins import among, matching_any
-from cartwheel.operators.merge import ACTION, KEPT, upsert
+from cartwheel.operators.incremental import KeyedTable, RowTable, changes_between
+from cartwheel.operators.joins import among
+from cartwheel.operators.merge import upsert
 from cartwheel.operators.ranking import keep_latest
-from cartwheel.plans.parcels.lifecycle import Scope, choose_parcels, describe_parcels
-from cartwheel.plans.parcels.report import KEY, REPORT
-from cartwheel.sources.store import Draft
+from cartwheel.plans.parcels.lifecycle import (
+    CHOICE_COLUMNS,
+    Scope,
+    choose_parcels,
+    describe_parcels,
+    eligible_pairs,
+    latest_per_order_code,
+    newest_per_customer_code,
+    with_order_code,
+)
+from cartwheel.plans.parcels.report import KEY
+from cartwheel.sources.store import Draft, Version
 from cartwheel.sources.tables import Tables
 from cartwheel.sources.workspace import materialize
 from cartwheel.streaming.feed import Feed
 
 REQUESTS, SHIPMENTS, EVENTS = "shipment_requests", "shipments", "tracking_events"
-CHOSEN = "chosen_parcels"
 
 _IDS = {REQUESTS: "request_id", SHIPMENTS: "shipment_id", EVENTS: "event_id"}
+_BATCH, _EXISTS = "batch", "exists"
+_INITIAL_REPORT = "initial_report"
+
+
+def _newest_by(name: str, key: str, *order: str) -> KeyedTable:
+    return KeyedTable(name, key, partial(keep_latest, key=key, order=order))
+
+
+# Of two rows with one id, the one modified later stays; if that is a tie, the one received later.
+_REQUESTS = _newest_by("requests_by_id", "request_id", "modified_time", _BATCH)
+_SHIPMENTS = _newest_by("shipments_by_id", "shipment_id", "modified_time", _BATCH)
+_SHIPMENTS_OF_REQUEST = RowTable("shipments_by_request", "request_id")
+_SHIPMENTS_OF_CODE = RowTable("shipments_by_order_code", KEY)
+_EVENTS_OF_REQUEST = KeyedTable("events_by_request", "request_id")
+_EVENTS_OF_SHIPMENT = KeyedTable("events_by_shipment", "shipment_id")
+_RIVALS = RowTable("pairs_by_customer_code", "shipment_customer_code")
+_FINALISTS = RowTable("pairs_by_order_code", KEY)
+_PARCELS = _newest_by("parcels", KEY, _BATCH)
 
 
 def lifecycle_feed(
     requests: DataFrame, shipments: DataFrame, events: DataFrame, tables: Tables, scope: Scope
 ) -> Feed:
-    """Keep a copy of the three streams and rebuild only the parcels that a batch touches.
-
-    ``tables`` supplies the initial report and the tables that are not streamed. A shared customer
-    code lets one parcel hide another, so the narrow choice of parcels is made anew over all of them;
-    the pass over the log and the wide rows are limited to those whose choice or history changed.
-    """
+    """Rebuild the parcels that a batch touches. ``tables`` supplies the initial report and what is not streamed."""
     streams = {REQUESTS: requests, SHIPMENTS: shipments, EVENTS: events}
     tagged = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
     changes = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
     return Feed(changes, partial(_apply, tables=tables, scope=scope))
 
 
+def read_report(version: Version) -> DataFrame:
+    """The initial report with the current row of every parcel merged in."""
+    return upsert(version.read(_INITIAL_REPORT), _PARCELS.read(version).where(_EXISTS).drop(_BATCH, _EXISTS), KEY)
+
+
 def _apply(draft: Draft, batch: DataFrame, tables: Tables, scope: Scope) -> None:
+    if _INITIAL_REPORT not in draft.tables:
+        draft.replace(_INITIAL_REPORT, tables.report)
     batch = materialize(batch)
-    news = {name: batch.select(f"{name}.*").where(F.col(key).isNotNull()) for name, key in _IDS.items()}
-    old_shipments = draft.read_or(SHIPMENTS, news[SHIPMENTS].limit(0))
-    received = tables.replacing(**_receive(draft, news))
-
-    choice = choose_parcels(received, scope)
-    chosen_before = draft.read_or(CHOSEN, choice.limit(0))
-    draft.replace(CHOSEN, choice)
-    chosen = draft.read(CHOSEN)
-    all_shipments = received.shipments.unionByName(old_shipments, allowMissingColumns=True)
-    codes = materialize(_touched_codes(chosen, chosen_before, all_shipments, news))
-
-    parcels = materialize(among(chosen, codes, KEY))
-    rebuilt = materialize(describe_parcels(parcels, _narrowed_to(parcels, received), scope))
-
-    def merge(stored: DataFrame) -> DataFrame:
-        touched = upsert(among(tables.report, codes, KEY), rebuilt, KEY)
-        return touched.unionByName(among(stored, codes, KEY, negate=True), allowMissingColumns=True)
-
-    rewrite_holding(draft, REPORT, codes, KEY, merge, initial=tables.report.withColumn(ACTION, F.lit(KEPT)))
-
-
-def _receive(draft: Draft, news: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Add a batch to the stored copies and return them."""
-    for name in (REQUESTS, SHIPMENTS):
-        _keep_newest_rows(draft, name, news[name], _IDS[name])
-    draft.append(EVENTS, news[EVENTS])
-    return {name: draft.read(name).drop(PART) for name in news}
-
-
-def _keep_newest_rows(draft: Draft, name: str, rows: DataFrame, key: str) -> None:
-    """Of two rows with one id, the one modified later stays; if that is a tie, the one received later."""
-
-    def update(stored: DataFrame) -> DataFrame:
-        both = stored.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
-        return keep_latest(both, key, ["modified_time", "is_new"]).drop("is_new")
-
-    rewrite_touched(draft, name, rows, id_stripes(draft, key), update)
-
-
-def _touched_codes(
-    chosen: DataFrame, chosen_before: DataFrame, all_shipments: DataFrame, news: dict[str, DataFrame]
-) -> DataFrame:
-    """The order codes whose row may have changed. ``all_shipments`` has old and new versions."""
-    shipment_ids = news[SHIPMENTS].select("shipment_id").union(news[EVENTS].select("shipment_id"))
-    with_news = matching_any(
-        chosen,
-        request_id=news[REQUESTS].select("request_id").union(news[EVENTS].select("request_id")),
-        shipment_id=shipment_ids,
-        request_code=matching_any(all_shipments, shipment_id=shipment_ids).select("order_code"),
-    )
-    choices = chosen.unionByName(chosen_before).groupBy(KEY, "request_id", "shipment_id")
-    rechosen = choices.count().where("count = 1")
-    return with_news.select(KEY).union(rechosen.select(KEY)).distinct()
-
-
-def _narrowed_to(parcels: DataFrame, received: Tables) -> Tables:
-    """The tables with only the events that bear on the given parcels."""
-    shipments = matching_any(
-        received.shipments, order_code=parcels.select("request_code"), shipment_id=parcels.select("shipment_id")
-    )
-    events = matching_any(
-        received.events, shipment_id=shipments.select("shipment_id"), request_id=parcels.select("request_id")
-    )
-    return received.replacing(tracking_events=materialize(events))
+    requests, shipments, events = (batch.select(f"{name}.*").dropna(subset=key) for name, key in _IDS.items())
+    _EVENTS_OF_REQUEST.add(draft, events.dropna(subset="request_id"))
+    _EVENTS_OF_SHIPMENT.add(draft, events.dropna(subset="shipment_id"))
+
+    old_shipments, new_shipments = _receive(draft, _SHIPMENTS, shipments, _keys("shipment_id", shipments, events))
+    request_ids = _keys("request_id", requests, events, old_shipments, new_shipments).dropna()
+    old_requests, new_requests = _receive(draft, _REQUESTS, requests, request_ids)
+    legs = _SHIPMENTS_OF_REQUEST.rows_for(draft, request_ids, like=shipments)
+    other_legs = materialize(legs.join(new_shipments, "shipment_id", "left_anti"))
+    _SHIPMENTS_OF_REQUEST.replace(draft, old_shipments, new_shipments)
+    _SHIPMENTS_OF_CODE.replace(draft, _coded(old_shipments), _coded(new_shipments))
+
+    def pairs(requests: DataFrame, shipments: DataFrame) -> DataFrame:
+        touched = tables.replacing(shipment_requests=requests, shipments=shipments.unionByName(other_legs))
+        return materialize(with_order_code(eligible_pairs(touched, scope)).select(CHOICE_COLUMNS))
+
+    new_pairs = pairs(new_requests, new_shipments)
+    rechosen = _choose_again(draft, *changes_between(pairs(old_requests, old_shipments), new_pairs))
+    codes = _keys(KEY, rechosen, new_pairs, _coded(old_shipments), _coded(new_shipments))
+    _rebuild(draft, materialize(codes.distinct()), tables, scope)
+
+
+def _receive(draft: Draft, table: KeyedTable, rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store new versions of rows. Returns the rows with the given ``ids`` as they were, and as they are."""
+    rows = materialize(table.fold(rows.withColumn(_BATCH, F.lit(draft.number))))
+    before = materialize(table.rows_for(draft, ids, like=rows))
+    table.add(draft, rows)
+    return before.drop(_BATCH), materialize(table.fold(before.unionByName(rows)).drop(_BATCH))
+
+
+def _choose_again(draft: Draft, gone: DataFrame, come: DataFrame) -> DataFrame:
+    """Find the newest pair of each customer code that lost or gained one. Returns the pairs that fell or rose."""
+    code = "shipment_customer_code"
+    rivals = _RIVALS.rows_for(draft, _keys(code, gone, come).dropna(), like=come)
+    staying = materialize(rivals.select(CHOICE_COLUMNS).subtract(gone))
+    _RIVALS.replace(draft, gone.dropna(subset=code), come.dropna(subset=code))
+    fallen, risen = changes_between(*(newest_per_customer_code(staying.unionByName(rows)) for rows in (gone, come)))
+    _FINALISTS.replace(draft, fallen, risen)
+    return fallen.unionByName(risen)
+
+
+def _rebuild(draft: Draft, codes: DataFrame, tables: Tables, scope: Scope) -> None:
+    """Store the new row of each order code, or that it no longer has one."""
+    chosen = materialize(latest_per_order_code(_FINALISTS.rows_for(draft, codes)))
+    requests = materialize(_REQUESTS.rows_for(draft, chosen).drop(_BATCH))
+    shipments = materialize(_SHIPMENTS.rows_for(draft, chosen).drop(_BATCH))
+    parcels = materialize(choose_parcels(tables.replacing(shipment_requests=requests, shipments=shipments), scope))
+
+    legs = materialize(_SHIPMENTS_OF_CODE.rows_for(draft, chosen))
+    of_shipments = _EVENTS_OF_SHIPMENT.rows_for(draft, _keys("shipment_id", legs, chosen))
+    events = materialize(of_shipments.unionByName(_EVENTS_OF_REQUEST.rows_for(draft, chosen)))
+    narrowed = tables.replacing(shipment_requests=requests, shipments=legs, tracking_events=events)
+    rows = describe_parcels(parcels, narrowed, scope).withColumn(_EXISTS, F.lit(True))
+    rows = rows.unionByName(among(codes, chosen, KEY, negate=True), allowMissingColumns=True)
+    _PARCELS.add(draft, materialize(rows).withColumn(_BATCH, F.lit(draft.number)))
+
+
+def _coded(shipments: DataFrame) -> DataFrame:
+    return shipments.select(KEY, "shipment_id", "shipment_type").dropna(subset=KEY)
+
+
+def _keys(key: str, *tables: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, (rows.select(key) for rows in tables))

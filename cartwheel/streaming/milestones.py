@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cartwheel.operators.incremental import PART, rewrite_holding
+from cartwheel.operators.incremental import KeyedTable
 from cartwheel.operators.milestones import merged_first_few, merged_marks, outputs
+from cartwheel.operators.pruning import key_ranges
 from cartwheel.plans.parcels import milestones
 from cartwheel.sources.store import Draft, Version
 from cartwheel.sources.workspace import materialize
 from cartwheel.streaming.feed import Feed
 
-MILESTONES = "parcel_milestones"
-
 _KEPT = (milestones.LAST_PICKUP, milestones.LAST_FAILURE, milestones.FIRST_COMPLETION, milestones.LATEST_STATUS)
+_MILESTONES = KeyedTable(
+    "parcel_milestones",
+    "order_code",
+    lambda rows: rows.groupBy("order_code").agg(*merged_marks(_KEPT), merged_first_few(milestones.FIRST_FAILURES, 2)),
+)
 
 
 def milestones_feed(events: DataFrame, shipments: DataFrame) -> Feed:
@@ -24,14 +27,10 @@ def milestones_feed(events: DataFrame, shipments: DataFrame) -> Feed:
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        failures = milestones.first_failures(batch, shipments)
-        news = materialize(milestones.parcel_marks(batch, shipments, _KEPT).join(failures, "order_code", "left"))
-        merged = [*merged_marks(_KEPT), merged_first_few(milestones.FIRST_FAILURES, 2), F.min(PART).alias(PART)]
-
-        def merge(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(news, allowMissingColumns=True).groupBy("order_code").agg(*merged)
-
-        rewrite_holding(draft, MILESTONES, news, "order_code", merge, initial=news.limit(0))
+        named = shipments.where(key_ranges(batch, "shipment_id"))
+        failures = milestones.first_failures(batch, named)
+        news = milestones.parcel_marks(batch, named, _KEPT).join(failures, "order_code", "left")
+        _MILESTONES.add(draft, materialize(news))
 
     return Feed(events.drop("request_id", "trip_id", "note", "is_3pl", "data_status"), apply)
 
@@ -39,7 +38,7 @@ def milestones_feed(events: DataFrame, shipments: DataFrame) -> Feed:
 def read_milestones(version: Version) -> DataFrame:
     """One row per order code with its pickup, failures, delivery and latest status."""
     return (
-        version.read(MILESTONES)
+        _MILESTONES.read(version)
         .select("order_code", *outputs(_KEPT), milestones.second_attempt_time())
         .select(
             "order_code",

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.decisions import first_match
-from cartwheel.sources.files import Files, join_path
+from cartwheel.sources.files import join_path
 from cartwheel.sources.store import Store, Version
 from cartwheel.sources.tables import Tables
-from cartwheel.sources.workspace import new_folder
 from cartwheel.streaming.feed import Feed, read_stream
 
 # For each table that can be replayed, a number that rises as its rows arrive.
@@ -23,25 +23,33 @@ ARRIVAL_ORDER = {
 }
 
 
-def replay(tables: Tables, names: Sequence[str], make_feed: Callable[..., Feed], batches: int) -> Version:
-    """Deliver the named tables in about equal parts to a feed on a new store, and return the outcome.
+def replay(
+    tables: Tables, names: Sequence[str], make_feed: Callable[..., Feed], batches: int, store_dir: str | None = None
+) -> Version:
+    """Deliver the named tables in about equal parts to a feed on a store, and return the outcome.
 
     ``make_feed`` gets one stream per name. The query stops after each delivery and resumes from its
-    checkpoint for the next, just as it does when a scheduler starts it.
+    checkpoint for the next, just as it does when a scheduler starts it. The parts wait in the store,
+    so a later call, from any process, delivers only those that are left.
     """
     spark = tables.spark
-    folder, store = new_folder(spark, "replay"), Store(spark)
-    files = Files(spark, folder)
+    store = Store(spark, store_dir)
+    files, waiting, inbox = store.files, join_path(store.root, "waiting"), join_path(store.root, "inbox")
     for name in names:
-        _split(tables.read(name), ARRIVAL_ORDER[name], batches, join_path(folder, "waiting", name))
-        files.make_folder(join_path(folder, "inbox", name))
-    feed = make_feed(*(read_stream(spark, name, join_path(folder, "inbox", name)) for name in names))
-
-    for batch in range(batches):
-        parts = [join_path(name, f"delivery={batch}") for name in names]
-        for part in parts:
-            if files.exists(waiting := join_path(folder, "waiting", part)):
-                files.rename(waiting, join_path(folder, "inbox", part))
+        if not files.exists(join_path(waiting, name)):
+            staged = join_path(waiting, f"_{uuid4().hex}")
+            _split(tables.read(name), ARRIVAL_ORDER[name], batches, staged)
+            files.rename(staged, join_path(waiting, name))
+        files.make_folder(join_path(inbox, name))
+    feed = make_feed(*(read_stream(spark, name, join_path(inbox, name)) for name in names))
+
+    if any(files.names(join_path(inbox, name)) for name in names):
+        feed.start(store).awaitTermination()
+    left = {part for name in names for part in files.names(join_path(waiting, name))}
+    for part in sorted(left, key=lambda part: int(part.partition("=")[2])):
+        for name in names:
+            if files.exists(join_path(waiting, name, part)):
+                files.rename(join_path(waiting, name, part), join_path(inbox, name, part))
         feed.start(store).awaitTermination()
     if not store.current().number:
         feed.apply_once(store, spark.createDataFrame([], feed.changes.schema), 0)

@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.courier import not_deleted
-from cartwheel.operators.incremental import PART, rewrite_holding
+from cartwheel.operators.incremental import RowTable
 from cartwheel.operators.merge import ACTION, upsert
 from cartwheel.operators.ranking import keep_latest
-from cartwheel.plans.parcels.report import KEY, REPORT
+from cartwheel.plans.parcels.report import KEY
 from cartwheel.sources.store import Draft, Version
+from cartwheel.sources.workspace import materialize
 from cartwheel.streaming.feed import Feed
 
 QUARANTINE = "shipments_without_code"
 
+_REPORT = RowTable("report_rows", KEY)
 _PRECEDENCE = ("last_updated_time", "shipment_id")
 
 
@@ -30,18 +32,18 @@ def report_feed(shipments: DataFrame, initial_report: DataFrame) -> Feed:
             KEY, "shipment_id", "request_id", "status AS shipment_status", "created_time AS last_updated_time"
         )
         newest = keep_latest(changes, KEY, _PRECEDENCE)
-
-        def merge(stored: DataFrame) -> DataFrame:
-            return upsert(stored, newest, KEY, update_if=_is_newer).drop(ACTION)
-
-        rewrite_holding(draft, REPORT, changes, KEY, merge, initial_report)
+        if "batch" not in draft.progress:
+            initial = initial_report.unionByName(changes.limit(0), allowMissingColumns=True)
+            _REPORT.replace(draft, initial.limit(0), initial)
+        stored = materialize(_REPORT.rows_for(draft, changes))
+        _REPORT.replace(draft, stored, upsert(stored, newest, KEY, update_if=_is_newer).drop(ACTION))
 
     return Feed(shipments.where(not_deleted()), apply)
 
 
 def read_report(version: Version) -> DataFrame:
     """The report with all its columns."""
-    return version.read(REPORT).drop(PART)
+    return _REPORT.read(version)
 
 
 def _is_newer(incoming: Column) -> Column:

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.courier import AS_HAPPENED, EARLIEST, not_deleted
 from cartwheel.functions.times import hour_start
-from cartwheel.operators.incremental import admit_new, id_stripes, merge_into, months, sums
+from cartwheel.operators.incremental import KeyedTable, admit_new, summed_by
 from cartwheel.operators.milestones import first, last, marks, merged_marks, outputs
 from cartwheel.plans.operations.events import status_events
 from cartwheel.sources.store import Draft, Version
 from cartwheel.streaming.feed import Feed
 
-CURRENT_STATUS, HOURLY_COUNTS, COUNTED_EVENTS = "shipment_status", "hourly_counts", "counted_events"
-
 _STATUS = (
     last(
         "true",
@@ -27,15 +25,18 @@ _STATUS = (
     ),
     first("true", EARLIEST, first_seen_time="created_time"),
 )
+_CURRENT_STATUS = KeyedTable(
+    "shipment_status", "shipment_id", lambda rows: rows.groupBy("shipment_id").agg(*merged_marks(_STATUS))
+)
+_HOURLY_COUNTS = KeyedTable("hourly_counts", "hour_start", summed_by(["hour_start", "status"]))
+_COUNTED_EVENTS = "counted_events"
 
 
 def current_status_feed(events: DataFrame) -> Feed:
     """Keep each shipment's newest event. Taking a maximum is unharmed by lateness and by repeats."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        newest = batch.groupBy("shipment_id").agg(*marks(_STATUS))
-        part = id_stripes(draft, "shipment_id")
-        merge_into(draft, CURRENT_STATUS, newest, ["shipment_id"], merged_marks(_STATUS), part)
+        _CURRENT_STATUS.add(draft, batch.groupBy("shipment_id").agg(*marks(_STATUS)))
 
     usable = status_events(events, "shipment_id")
     return Feed(usable.select("shipment_id", "status", "state", "shipper_id", *AS_HAPPENED), apply)
@@ -43,7 +44,7 @@ def current_status_feed(events: DataFrame) -> Feed:
 
 def read_current_status(version: Version) -> DataFrame:
     """One row per shipment with its current event and the time it was first seen."""
-    return version.read(CURRENT_STATUS).select("shipment_id", *outputs(_STATUS))
+    return _CURRENT_STATUS.read(version).select("shipment_id", *outputs(_STATUS))
 
 
 def hourly_counts_feed(events: DataFrame) -> Feed:
@@ -51,16 +52,15 @@ def hourly_counts_feed(events: DataFrame) -> Feed:
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         counts = (
-            admit_new(draft, COUNTED_EVENTS, batch, "event_id")
+            admit_new(draft, _COUNTED_EVENTS, batch, "event_id")
             .groupBy(hour_start("created_time").alias("hour_start"), "status")
             .agg(F.count("*").alias("event_count"), F.count_if(F.col("is_3pl") == 1).alias("carrier_events"))
         )
-        merged = sums("event_count", "carrier_events")
-        merge_into(draft, HOURLY_COUNTS, counts, ["hour_start", "status"], merged, months("hour_start"))
+        _HOURLY_COUNTS.add(draft, counts)
 
     return Feed(events.where(not_deleted()).select("event_id", "status", "is_3pl", "created_time"), apply)
 
 
 def read_hourly_counts(version: Version) -> DataFrame:
     """One row per hour and status with all its events and those from outside carriers."""
-    return version.read(HOURLY_COUNTS).select("hour_start", "status", "event_count", "carrier_events")
+    return _HOURLY_COUNTS.read(version)

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.times import is_day, parse_day
-from cartwheel.operators.incremental import PART, merge_into, months, sums
+from cartwheel.operators.incremental import KeyedTable, summed_by
 from cartwheel.plans.web.sessions import CART, PURCHASE, REVENUE, SOURCE, TRANSACTIONS, VIEW
 from cartwheel.sources.store import Draft, Version
 from cartwheel.streaming.feed import Feed
 
-METRICS, QUARANTINE = "daily_metrics", "rejected_sessions"
+QUARANTINE = "rejected_sessions"
+
+_METRICS = KeyedTable("daily_metrics", "visit_day", summed_by(["visit_day", "source"]))
 
 
 def daily_metrics_feed(sessions: DataFrame) -> Feed:
@@ -21,7 +23,7 @@ def daily_metrics_feed(sessions: DataFrame) -> Feed:
 
 def read_daily_metrics(version: Version) -> DataFrame:
     """One row per day and traffic source."""
-    return version.read(METRICS).drop(PART)
+    return _METRICS.read(version)
 
 
 def _apply(draft: Draft, batch: DataFrame) -> None:
@@ -40,7 +42,7 @@ def _apply(draft: Draft, batch: DataFrame) -> None:
         SOURCE,
         *(F.zeroifnull(figure).cast("long").alias(name) for name, figure in figures.items()),
     )
-    merge_into(draft, METRICS, sessions, ["visit_day", "source"], sums(*figures), months("visit_day"))
+    _METRICS.add(draft, _METRICS.fold(sessions))
 
 
 def _entries(action: str) -> Column:

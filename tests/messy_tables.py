@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 import unicodedata
+from collections.abc import Callable
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
@@ -94,9 +95,21 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "parcel_report": _with_copies(dice, [_report_row(dice, dice.choice(requests)) for _ in range(150)]),
         "web_sessions": _with_copies(dice, [_session(dice) for _ in range(SESSIONS)]),
+        "request_changes": _change_log(dice, "request_id", REQUESTS, lambda number: _request(dice, number)),
+        "shipment_changes": _change_log(dice, "shipment_id", SHIPMENTS, lambda n: _shipment(dice, n, requests)),
     }
 
 
+def _change_log(dice: _Dice, key: str, rows: int, make_row: Callable[[int], dict]) -> list[dict]:
+    changes = []
+    for number in range(rows // 2):
+        operation, row_id = dice.one_of(["insert", "update", "update", "delete", "Delete"]), dice.foreign_key(rows) or 2
+        moment = datetime.combine(date(2022, 7, dice.randint(3, 4)), time.fromisoformat(dice.choice(CLOCKS[:2])))
+        row = {key: row_id} if operation == "delete" else make_row(row_id)
+        changes.append({"change_id": number, "operation": operation, "change_time": moment} | row)
+    return _with_copies(dice, changes)
+
+
 def _with_copies(dice: _Dice, rows: list[dict]) -> list[dict]:
     rows = rows + dice.choices(rows, k=len(rows) // 10)
     dice.shuffle(rows)

@@ -42,7 +42,7 @@ def test_dwell_quantiles(spark, data_dir):
             assert bisect_right(waits[status], round(seconds * 1e6)) / count >= fraction - 0.005
 
 
-def test_audiences_that_fit_their_signature_give_exact_overlaps(spark, data_dir):
+def test_audiences_that_fit_their_sketch_give_exact_overlaps(spark, data_dir):
     exact = """
         WITH views AS (
             SELECT visitor, product_name, count(*) OVER (PARTITION BY product_name) AS audience
@@ -51,17 +51,19 @@ def test_audiences_that_fit_their_signature_give_exact_overlaps(spark, data_dir)
         SELECT a.product_name, b.product_name, a.audience, b.audience,
                count(*) / (a.audience + b.audience - count(*)) AS overlap
         FROM views a JOIN views b ON a.visitor = b.visitor AND a.product_name < b.product_name
-        GROUP BY 1, 2, 3, 4 HAVING overlap >= 0.1
+        GROUP BY 1, 2, 3, 4 HAVING overlap >= 0.07
     """
     assert_rows(approx_product_audience_overlap(spark, data_dir), run_sql(data_dir, exact))
 
 
 def test_larger_audiences_give_close_overlaps(spark):
     audiences = {"a": range(0, 110_000), "b": range(90_000, 200_000), "c": range(11_000), "d": range(20_000, 93_000)}
+    audiences |= {"e": range(9000, 13_000), "f": range(9000, 9400)}
     viewed = [F.when(F.col("id").between(seen[0], seen[-1]), name) for name, seen in audiences.items()]
     products = F.array(*(F.struct(name.alias("product_name")) for name in viewed))
     hit = F.struct(F.struct(F.lit("2").alias("action_type")).alias("ecommerce_action"), products.alias("product"))
     sessions = spark.range(200_000).withColumns({"full_visitor_id": F.col("id").cast("string"), "hits": F.array(hit)})
-    found = {row[:4]: row[4] for row in rows_of(sketches.audience_overlap(sessions, 0.1))}
+    found = {row[:4]: row[4] for row in rows_of(sketches.audience_overlap(sessions, 0.07))}
     truth = {("a", "b", 110_000, 110_000): 0.1, ("a", "c", 110_000, 11_000): 0.1, ("a", "d", 110_000, 73_000): 73 / 110}
+    truth |= {("c", "e", 11_000, 4000): 2 / 13, ("e", "f", 4000, 400): 0.1}
     assert found == pytest.approx(truth, abs=0.02)

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import milestones
-from cartwheel.operators.joins import lookup, matching_any, with_children
-from cartwheel.operators.merge import DuplicateKeyError, require_unique, upsert
+from cartwheel.operators.joins import among, lookup, with_children
+from cartwheel.operators.merge import DuplicateKeyError, merge_into, repeated, require_unique, upsert
 from cartwheel.operators.ranking import competition_rank, exact_percentiles, keep_latest
+from cartwheel.sources.store import Store
 from tests.support import assert_rows, frame, physical_plan
 
 
@@ -48,10 +49,17 @@ def test_with_children_is_a_left_join(spark):
     assert_rows(with_children(parents, children, "key"), expected)
 
 
-def test_matching_any_neither_doubles_rows_nor_matches_null(spark):
-    rows = frame(spark, "a long, b long", [(1, 1), (1, 9), (9, 1), (9, 9), (None, None)])
-    wanted = frame(spark, "value long", [(1,), (1,), (None,)])
-    assert_rows(matching_any(rows, a=wanted, b=wanted), [(1, 1), (1, 9), (9, 1)])
+def test_among_doubles_no_row_and_takes_null_as_a_value(spark):
+    rows = frame(spark, "key long, n long", [(1, 1), (9, 2), (None, 3)])
+    assert_rows(among(rows, frame(spark, "key long", [(1,), (1,), (None,)]), "key"), [(1, 1), (None, 3)])
+
+
+def test_null_keys_do_not_meet_in_one_task(splitting_spark):
+    splitting_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = splitting_spark.range(0, 6400, 1, 64).selectExpr("IF(id = 1, id, NULL) AS key")
+    joined = lookup(rows, splitting_spark.range(5).selectExpr("id AS key", "id"), "key")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6400 and max(sizes) <= 1600
 
 
 def test_keep_latest_ranks_null_lowest_and_limits_before_the_shuffle(spark):
@@ -91,16 +99,24 @@ def test_a_milestone_takes_all_its_values_from_one_event(spark):
     assert_rows(merged, [("a", "undated", None, None, 3), ("b", None, None, None, None)])
 
 
-def test_upsert_overwrites_with_nulls_and_never_matches_a_null_key(spark):
-    target = [("a", 1, "own"), ("a", 2, "own too"), ("b", 3, "stays"), (None, 4, "no key")]
+def merged_into_a_store(target, source, key):
+    draft = Store(source.sparkSession).draft()
+    merge_into(draft, "merged", target, source, key)
+    return draft.read("merged")
+
+
+@pytest.mark.parametrize("merge", [upsert, merged_into_a_store])
+def test_upsert_overwrites_with_nulls_and_never_matches_a_null_key(spark, merge):
+    target = [("a", 1, "own"), ("a", 7, "own"), ("a", 2, "own too"), ("b", 3, "stays"), (None, 4, "no key")]
     source = [("a", None, True), ("c", 5, True), (None, 6, True)]
-    merged = upsert(
+    merged = merge(
         frame(spark, "key string, value long, own string", target),
         frame(spark, "key string, value long, added boolean", source),
         "key",
     )
     assert merged.columns == ["key", "value", "own", "added", "merge_action"]
     expected = [
+        ("a", None, "own", True, "updated"),
         ("a", None, "own", True, "updated"),
         ("a", None, "own too", True, "updated"),
         ("b", 3, "stays", None, "kept"),
@@ -115,3 +131,10 @@ def test_a_repeated_source_key_is_refused(spark):
     require_unique(frame(spark, "key string", [("a",), (None,), (None,)]), "key")
     with pytest.raises(DuplicateKeyError, match="twice"):
         require_unique(frame(spark, "key string", [("once",), ("twice",), ("twice",)]), "key")
+    with pytest.raises(DuplicateKeyError, match="twice"):
+        merged_into_a_store(frame(spark, "key string", []), frame(spark, "key string", [("twice",)] * 2), "key")
+
+
+def test_a_row_can_be_repeated_more_often_than_a_block_holds(spark):
+    counts = [("once", 1), ("block", 65_536), ("flood", 200_000)]
+    assert_rows(repeated(frame(spark, "key string, n long", counts), "n").groupBy("key").count(), counts)

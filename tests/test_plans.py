@@ -6,8 +6,10 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartwheel.catalog import check_sql
+from cartwheel.plans.operations import jobs as operations
 from cartwheel.plans.parcels import jobs as parcels
 from cartwheel.plans.web import jobs as web
 from cartwheel.sources.tables import ShardRange
@@ -23,6 +25,20 @@ def verbose_spark(spark):
     return session
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written during the test, each planned while its inputs still exist."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        physical_plan(writer._df)
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return frames
+
+
 def scans(rows, table):
     return [line for line in physical_plan(rows).splitlines() if "FileScan" in line and f"{table}.parquet" in line]
 
@@ -86,9 +102,30 @@ def test_the_log_is_reduced_before_its_only_shuffle(verbose_spark, messy_dir):
     assert re.search(r"Exchange hashpartitioning\(shipment_id.*\n.*Aggregate.*partial_", physical_plan(rows))
 
 
-@pytest.mark.parametrize("job", [parcels.parcel_lifecycle_table, parcels.latest_status_snapshot])
-def test_the_wide_tables_force_no_broadcast_and_read_long_texts_once(verbose_spark, messy_dir, job):
-    rows = job(verbose_spark, messy_dir)
-    assert "Broadcast" not in physical_plan(rows)
-    assert len(scans(rows, "tracking_events")) <= 4
-    assert sum("package_description" in scan for scan in scans(rows, "shipment_requests")) == 1
+@pytest.mark.parametrize(
+    ("job", "shuffles"), [(parcels.parcel_lifecycle_table, 36), (parcels.latest_status_snapshot, 34)]
+)
+def test_the_wide_tables_read_the_log_twice_and_long_texts_once(verbose_spark, messy_dir, written, job, shuffles):
+    steps = [job(verbose_spark, messy_dir), *written]
+    plans = "".join(map(physical_plan, steps))
+    assert "Broadcast" not in plans and plans.count("- Exchange ") == shuffles
+    assert sum(len(scans(rows, "tracking_events")) for rows in steps) == 2
+    assert sum("package_description" in scan for rows in steps for scan in scans(rows, "shipment_requests")) == 1
+
+
+def test_a_merge_computes_the_wide_rows_once(verbose_spark, messy_dir, written):
+    parcels.parcel_lifecycle_upsert(verbose_spark, messy_dir)
+    assert [len(scans(rows, "tracking_events")) for rows in written] == [0, 2, 0]
+
+
+@pytest.mark.parametrize("job", [operations.stuck_parcels, operations.month_end_status_census])
+def test_the_bounds_of_the_recent_ids_reach_the_scan_of_the_log(verbose_spark, data_root, job):
+    [scan] = scans(job(verbose_spark, str(data_root / "sf0.01")), "tracking_events")
+    assert "GreaterThanOrEqual(request_id," in scan and "LessThanOrEqual(request_id," in scan
+
+
+def test_the_load_reads_and_shuffles_full_events_once(spark, data_root, written):
+    parcels.tracking_log_load(spark, str(data_root / "sf0.001"))
+    ids, full_rows = written
+    assert physical_plan(ids).count("FileScan") == 3 and physical_plan(full_rows).count("FileScan") == 2
+    assert physical_plan(full_rows).count("- Exchange ") == 1 and "note" not in physical_plan(ids)

@@ -7,20 +7,26 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.plans.operations import jobs as operations
 from cartwheel.plans.parcels import jobs as parcels
 from cartwheel.plans.parcels import lifecycle, log, refresh, report
+from cartwheel.plans.parcels.replica import REPLICAS
 from cartwheel.plans.web import jobs as web
 from cartwheel.plans.web import loading, reports
+from cartwheel.sources.outputs import Outputs
+from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.store import Store
 from cartwheel.sources.tables import ShardRange, Tables
-from tests.support import assert_rows, input_frame, physical_plan, rows_of, run_sql
+from tests.support import assert_rows, input_frame, physical_plan, rows_of, run_sql, write_tables
 
 
 def test_loaded_sessions_are_unchanged_and_feed_the_reports(spark, messy_dir, tmp_path):
-    web.web_daily_shard_load(spark, messy_dir, store_dir=str(tmp_path))
-    store = Store(spark, tmp_path)
-    everything = store.read(loading.SESSIONS).union(store.read(loading.QUARANTINE).drop("outcome"))
-    assert_rows(everything, Tables(spark, messy_dir).sessions())
+    for _ in range(2):
+        web.web_daily_shard_load(spark, messy_dir, store_dir=str(tmp_path))
+    export = Tables(spark, messy_dir).sessions()
+    folders = (str(tmp_path / name) for name in (loading.SESSIONS, loading.QUARANTINE))
+    loaded, rejected = map(spark.read.schema(export.schema).parquet, folders)
+    assert_rows(rejected.unionByName(loaded), export)
 
     from_store = web.web_funnel_rates(spark, str(tmp_path))
     assert "PartitionFilters: [isnotnull(shard_day" in physical_plan(from_store)
@@ -33,13 +39,16 @@ def test_reloading_a_shard_leaves_the_other_files_alone(spark, tmp_path):
     def export(*days):
         return input_frame(spark, "web_sessions", [{"shard_day": shard, "visit_date": day} for shard, day in days])
 
-    store, one, two = Store(spark, tmp_path), "20170101", "20170102"
-    before = loading.load_sessions(store, export((one, one), (one, "?"), (two, two), (two, "?")))
-    after = loading.reload_shard(store, export((two, one), (two, two)), two)
-    shared = set(before.read(loading.SESSIONS).inputFiles()) & set(after.read(loading.SESSIONS).inputFiles())
-    assert [f"shard_day={one}" in path for path in shared] == [True]
+    def files():
+        return set(spark.read.parquet(str(tmp_path / loading.SESSIONS)).inputFiles())
+
+    outputs, one, two = Outputs(spark, tmp_path), "20170101", "20170102"
+    loading.load_sessions(outputs, export((one, one), (one, "?"), (two, two), (two, "?")))
+    before = files()
+    loading.reload_shard(outputs, export((two, one), (two, two)), two)
+    assert [f"shard_day={one}" in path for path in before & files()] == [True]
     expected = [(one, "loaded", 1, 0, 0), (one, "bad_date", 1, 0, 0), (two, "loaded", 2, 0, 1)]
-    assert_rows(loading.describe_load(after), expected)
+    assert_rows(loading.describe_load(outputs), expected)
 
 
 def test_a_second_report_run_replaces_the_first(spark, messy_dir, tmp_path):
@@ -47,15 +56,22 @@ def test_a_second_report_run_replaces_the_first(spark, messy_dir, tmp_path):
     assert rows_of(nothing.select("sessions_in_range", "rows_written")) == [(0, 0)] * 8
     manifest = web.web_report_run(spark, messy_dir, store_dir=str(tmp_path))
     for (name,) in rows_of(manifest.select("report")):
-        assert_rows(Store(spark, tmp_path).read(name), run_sql(messy_dir, f"FROM {{{name}}}"))
+        assert_rows(spark.read.parquet(str(tmp_path / name)), run_sql(messy_dir, f"FROM {{{name}}}"))
 
 
 def test_loading_the_log_twice_stores_every_event_once(spark, messy_dir, tmp_path):
     for _ in range(2):
         parcels.tracking_log_load(spark, messy_dir, store_dir=str(tmp_path))
-    store, events = Store(spark, tmp_path), Tables(spark, messy_dir).events
-    stored = store.read(log.EVENTS).select(events.columns).union(store.read(log.QUARANTINE).select(events.columns))
-    assert_rows(stored, events.distinct())
+    events = Tables(spark, messy_dir).events
+    stored = spark.read.parquet(str(tmp_path / log.EVENTS)).union(spark.read.parquet(str(tmp_path / log.QUARANTINE)))
+    assert_rows(stored.select(events.columns), events.distinct())
+    earlier = Tables(spark, str(tmp_path)).events_before(datetime(2022, 4, 1))
+    assert "PartitionFilters: [isnotnull(event_day" in physical_plan(earlier)
+
+
+def test_a_flood_of_copies_is_counted_before_it_is_shuffled(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(log, "_FILE_ID_BITS", 6)
+    assert_rows(parcels.tracking_log_load(spark, messy_dir), run_sql(messy_dir, "FROM {tracking_log_load}"))
 
 
 def test_a_refresh_reads_each_event_once_however_often_it_runs(spark, tmp_path):
@@ -79,6 +95,56 @@ def test_a_refresh_reads_each_event_once_however_often_it_runs(spark, tmp_path):
     assert run(events(1, 2, None, None, 3)) == (3, 5, "s0", 3)
 
 
+def test_a_refresh_loses_no_tied_future_dated_or_late_event(spark, tmp_path):
+    store, arrived = Store(spark, tmp_path), []
+
+    def count_after(*stored, until=None):
+        for number, time in stored:
+            arrived.append({"event_id": number, "request_id": 1, "created_time": time, "modified_time": time})
+        version = refresh.refresh_milestones(store, input_frame(spark, "tracking_events", arrived), until)
+        return refresh.read_milestones(version).first().event_count
+
+    january, march, far_ahead = datetime(2022, 1, 1), datetime(2022, 3, 1), datetime(2099, 1, 1)
+    assert count_after((1, january), (2, march), until=datetime(2022, 2, 1)) == 1
+    assert count_after() == 2
+    assert count_after((3, march)) == 3
+    assert count_after((4, far_ahead)) == 4
+    assert count_after((5, march), (2, march), (1, january)) == 5
+    assert count_after((6, january), until=datetime(2022, 4, 1)) == 6
+
+
+def test_older_changes_in_later_runs_neither_overwrite_nor_revive(spark, tmp_path):
+    def after(run, *changes):
+        rows = [
+            {"change_id": number, "operation": operation, "request_id": request, "status": status}
+            for number, operation, request, status in changes
+        ]
+        base = [{"request_id": number, "status": "as copied", "receiver_city": "Vệ Lom"} for number in (1, 2, 3)]
+        data = write_tables(tmp_path / run, shipment_requests=base, request_changes=rows)
+        applied = parcels.replica_change_apply(spark, data, store_dir=str(tmp_path / "store"))
+        return applied.select("row_id", "last_change_id", "changes", "status")
+
+    first = [(20, "update", 1, None), (21, "delete", 2, None), (22, "delete", 9, None)]
+    assert_rows(after("first", *first), [(1, 20, 1, None), (3, None, 0, "as copied")])
+    late = [(10, "update", 1, "old"), (11, "update", 2, "old"), (12, "insert", 9, "old"), (30, None, 4, "new")]
+    assert_rows(after("second", *first, *late), [(1, 20, 2, None), (3, None, 0, "as copied"), (4, 30, 1, "new")])
+    assert_rows(after("third", (31, "insert", 2, "back")).where("row_id = 2"), [(2, 31, 3, "back")])
+    stored = REPLICAS[0].read(Store(spark, tmp_path / "store").current()).select(SCHEMAS["shipment_requests"].names)
+    assert_rows(stored.select("request_id", "receiver_city").dropna(), [(3, "Vệ Lom")])
+
+
+def test_scheduled_runs_continue_after_one_that_died(spark, messy_dir, tmp_path, monkeypatch):
+    first = parcels.parcel_report_run(spark, messy_dir, changes_before=datetime.min, store_dir=str(tmp_path))
+    assert_rows(first.select(*lifecycle.COLUMNS, "merge_action"), run_sql(messy_dir, "FROM {stream_parcel_lifecycle}"))
+    before = Store(spark, tmp_path).current().tables
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(report, "lifecycle_table", lambda *arguments, legs: 1 / 0)
+        parcels.parcel_report_run(spark, messy_dir, store_dir=str(tmp_path))
+    assert Store(spark, tmp_path).current().tables == before and {log.ENRICHED, log.LEGS} < set(before)
+    caught_up = parcels.parcel_report_scheduled_runs(spark, messy_dir, store_dir=str(tmp_path))
+    assert_rows(caught_up, run_sql(messy_dir, "FROM {parcel_report_scheduled_runs}"))
+
+
 def test_the_merge_stores_every_lifecycle_column(spark, messy_dir, tmp_path):
     parcels.parcel_lifecycle_upsert(spark, messy_dir, store_dir=str(tmp_path))
     stored = Store(spark, tmp_path).read(report.REPORT)
@@ -86,14 +152,19 @@ def test_the_merge_stores_every_lifecycle_column(spark, messy_dir, tmp_path):
     assert_rows(stored, run_sql(messy_dir, "FROM {stream_parcel_lifecycle}"))
 
 
-def test_the_lifecycle_table_can_read_the_enriched_log(spark, messy_dir, tmp_path):
+def test_later_jobs_read_the_enriched_log_and_the_legs(spark, messy_dir, empty_dir, tmp_path):
     parcels.tracking_log_enriched(spark, messy_dir, store_dir=str(tmp_path))
+    parcels.handover_legs(spark, messy_dir, store_dir=str(tmp_path))
     events = Tables(spark, messy_dir).events
-    assert_rows(Store(spark, tmp_path).read(log.ENRICHED).select(events.columns), events.distinct())
+    assert_rows(spark.read.parquet(str(tmp_path / log.ENRICHED)).select(events.columns), events.distinct())
 
-    table = parcels.parcel_lifecycle_table(spark, messy_dir, enriched_dir=str(tmp_path))
-    assert "lead(" not in physical_plan(table)
+    table = parcels.parcel_lifecycle_table(spark, messy_dir, enriched_dir=str(tmp_path), legs_dir=str(tmp_path))
+    assert "lead(" not in physical_plan(table) and any(log.LEGS in path for path in table.inputFiles())
     assert_rows(table, run_sql(messy_dir, "FROM {parcel_lifecycle_table}"))
+    part = parcels.lifecycle_redelivery_deadlines(spark, messy_dir, enriched_dir=str(tmp_path))
+    assert_rows(part, run_sql(messy_dir, "FROM {lifecycle_redelivery_deadlines}"))
+    routes = operations.hub_route_transit_times(spark, empty_dir, legs_dir=str(tmp_path))
+    assert_rows(routes, run_sql(messy_dir, "FROM {hub_route_transit_times}"))
 
 
 def test_a_merge_that_dies_while_writing_changes_nothing(spark, empty_dir, tmp_path):

@@ -8,12 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import incremental
-from cartwheel.operators.merge import upsert
 from cartwheel.plans.quality.audits import integrity_audit
-from cartwheel.sources.store import ConcurrentWriteError, Store
+from cartwheel.sources.files import Files
+from cartwheel.sources.outputs import Outputs
+from cartwheel.sources.store import COMPACTION_FAN_IN, KEEP_VERSIONS_SETTING, ConcurrentWriteError, Store
 from cartwheel.sources.tables import SchemaMismatchError, ShardRange, Tables
-from cartwheel.sources.workspace import materialize, shared_folder
+from cartwheel.sources.workspace import materialize, shared_folder, temporary_steps
 from tests.support import assert_rows, frame, physical_plan
 
 
@@ -32,6 +32,8 @@ def test_a_draft_is_invisible_until_all_its_tables_are_published(spark, tmp_path
     assert Store(spark, tmp_path).current().progress == {"read": 7}
     assert_rows(store.read("numbers"), [(0,), (5,)])
     assert_rows(before, [(0,)])
+    with pytest.raises(KeyError, match="letters"):
+        store.read("letters")
 
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
@@ -44,49 +46,47 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert_rows(store.read("numbers"), [(0,)])
 
 
-def test_partitions_are_replaced_emptied_and_compacted_one_by_one(spark, tmp_path):
-    store, ddl = Store(spark, tmp_path), "day string, n long"
-    store.save("days", frame(spark, ddl, [("01", 1), ("1", 2), ("21", 3)]), partition_by="day")
-    draft = store.draft()
-    draft.replace_partitions("days", frame(spark, ddl, [("1", 20)]), "day", ["1", "21"])
-    draft.append("days", frame(spark, ddl, [("1", 21)]), "day")
-    assert draft.publish().partitions("days") == {"01", "1"}
-    store.compact("days")
-    assert len(store.read("days").inputFiles()) == 2
-    assert_rows(store.read("days"), [("01", 1), ("1", 20), ("1", 21)])
-    with pytest.raises(KeyError, match="nights"):
-        store.read("nights")
-
-
-def test_a_merge_rewrites_only_touched_partitions_and_keeps_its_first_layout(spark, tmp_path):
-    session = spark.newSession()
-    store = Store(session, tmp_path)
+def test_a_writer_that_misses_the_other_until_it_renames_is_refused_too(spark, tmp_path, monkeypatch):
+    store = Store(spark, tmp_path)
+    slow = store.draft()
+    slow.replace("numbers", spark.range(9))
+    store.save("numbers", spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(ConcurrentWriteError):
+        patch.setattr(Files, "exists", lambda files, path: False)
+        slow.publish()
+    assert_rows(store.read("numbers"), [(0,)])
 
-    def add(stripe_bits, rows):
-        session.conf.set(incremental.STRIPE_BITS_SETTING, stripe_bits)
-        draft, changes = store.draft(), frame(session, "id long, n long", rows)
-        part = incremental.id_stripes(draft, "id")
-        incremental.merge_into(draft, "counts", changes, ["id"], incremental.sums("n"), part)
-        return set(draft.publish().read("counts").inputFiles())
 
-    first, second = add(2, [(-1, 1), (1, 1), (5, 1)]), add(10, [(5, 2), (6, 1)])
-    assert len(first & second) == 2
-    assert_rows(store.read("counts").drop(incremental.PART), [(-1, 1), (1, 1), (5, 3), (6, 1)])
+def test_appended_folders_are_compacted_without_rewriting_the_large_one(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    large = set(store.save("numbers", spark.range(100, 100_000)).inputFiles())
+    for number in range(2 * COMPACTION_FAN_IN + 2):
+        draft = store.draft()
+        draft.append("numbers", spark.range(number, number + 1, 1, 1))
+        assert len(draft.publish().tables["numbers"].folder_bytes) <= COMPACTION_FAN_IN + 2
+    assert large < set(store.read("numbers").inputFiles())
+    assert_rows(store.read("numbers").where("id < 101"), [(n,) for n in [*range(2 * COMPACTION_FAN_IN + 2), 100]])
 
 
-def test_rows_keyed_by_a_code_are_rewritten_only_where_the_code_lies(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "VERSIONS_PER_PART", 1)
-    store, ddl = Store(spark, tmp_path), "code string, n long"
+def test_retention_deletes_only_superseded_folders_of_the_same_run(spark, tmp_path):
+    session = spark.newSession()
+    earlier_run = Store(session, tmp_path).save("numbers", session.range(1))
+    session.conf.set(KEEP_VERSIONS_SETTING, "2")
+    store = Store(session, tmp_path)
+    *_, previous, newest = [store.save("numbers", session.range(size)) for size in range(2, 6)]
+    assert [rows.count() for rows in (earlier_run, previous, newest)] == [1, 4, 5]
+    assert len(list((tmp_path / "numbers").iterdir())) == 3
 
-    def merge(*rows):
-        draft, changes, initial = store.draft(), frame(spark, ddl, rows), frame(spark, ddl, [("oldest", 0)])
-        incremental.rewrite_holding(draft, "codes", changes, "code", lambda old: upsert(old, changes, "code"), initial)
-        return set(draft.publish().read("codes").inputFiles())
 
-    first, second, third = merge(("old", 1)), merge(("recent", 2)), merge(("recent", 3), ("new", 3))
-    assert len(first) == 2 and first < second and first == second & third
-    expected = [("oldest", 0, -1), ("old", 1, 1), ("recent", 3, 2), ("new", 3, 3)]
-    assert_rows(store.read("codes").select("code", "n", incremental.PART), expected)
+def test_outputs_are_replaced_and_emptied_partition_by_partition_and_nothing_is_deleted(spark, tmp_path):
+    outputs, rows = Outputs(spark, tmp_path), frame(spark, "n long, day string", [(1, "01"), (2, "1"), (3, "21")])
+    outputs.install({"days": outputs.stage(rows, ["day"])})
+    outputs.save("days/day=1", frame(spark, "n long", [(20,), (21,)]))
+    outputs.save("days/day=21", frame(spark, "n long", []))
+    with pytest.raises(Exception, match="executor lost"):
+        outputs.save("days", rows.selectExpr("CAST(raise_error('executor lost') AS long) AS n"))
+    assert_rows(outputs.read("days", rows.schema), [(1, "01"), (20, "1"), (21, "1")])
+    assert_rows(spark.read.parquet(*map(str, tmp_path.glob("_previous/*/days/*"))), [(2,), (3,)])
 
 
 def test_a_sharded_export_is_pruned_by_folder(spark, data_root, tmp_path):
@@ -113,10 +113,17 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_temporary_steps_take_only_their_own_folders_along(spark):
+    outside = materialize(spark.range(3))
+    with temporary_steps(spark) as folders:
+        assert materialize(outside).count() == 3 and Path(folders[0]).exists()
+    assert not Path(folders[0]).exists() and outside.count() == 3
+
+
 def session_without_shared_folder(master):
-    folders = [None]
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
-    return SimpleNamespace(conf={}, sparkContext=context)
+    settings = {}
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=SimpleNamespace(get=settings.get, set=settings.__setitem__), sparkContext=context)
 
 
 def test_only_a_single_machine_may_use_a_temporary_folder(tmp_path, monkeypatch):

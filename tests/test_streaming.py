@@ -14,12 +14,13 @@ from pyspark.errors import StreamingQueryException
 from cartwheel.plans.parcels.lifecycle import Scope
 from cartwheel.sources.store import Store
 from cartwheel.sources.tables import Tables
-from cartwheel.streaming import alerts, handovers, lifecycle, milestones, report, statuses, web
+from cartwheel.streaming import alerts, handovers, jobs, lifecycle, milestones, report, statuses, web
 from cartwheel.streaming.feed import Feed, read_stream
 from tests.messy_tables import messy_tables
-from tests.support import arrow_table, assert_rows, run_sql, write_tables
+from tests.support import arrow_table, assert_rows, rows_of, run_sql, write_tables
 
 EVENTS, REQUESTS, SHIPMENTS = "tracking_events", "shipment_requests", "shipments"
+IDS = {REQUESTS: "request_id", SHIPMENTS: "shipment_id"}
 
 
 class Inbox:
@@ -158,10 +159,43 @@ def test_the_lifecycle_report_follows_changed_rows_and_rebuilds_no_others(spark,
     inbox.drop(shipment_requests=requests, shipments=shipments, tracking_events=events[:2])
     inbox.run()
     inbox.drop(shipments=[*changed, outdated], tracking_events=events[2:])
-    assert_rows(report.read_report(inbox.run()), run_sql(final, "FROM {stream_parcel_lifecycle}"))
+    assert_rows(lifecycle.read_report(inbox.run()), run_sql(final, "FROM {stream_parcel_lifecycle}"))
     assert rebuilt == [set(codes.values()), {"HIDES", "LOSES EVENTS", "GETS EVENT"}]
 
 
+def test_the_lifecycle_report_follows_random_changes(spark, tmp_path):
+    old, new = messy_tables(seed=2), messy_tables(seed=1)
+    second = {EVENTS: new[EVENTS][:40]}
+    for name in (REQUESTS, SHIPMENTS):
+        second[name] = [row | {"modified_time": datetime(2023, 1, 1)} for row in old[name][5::12]]
+    final = {name: list({row[key]: row for row in new[name] + second[name]}.values()) for name, key in IDS.items()}
+    data = write_tables(tmp_path / "final", **(new | final))
+
+    feed = partial(lifecycle.lifecycle_feed, tables=Tables(spark, data), scope=Scope())
+    inbox = Inbox(spark, tmp_path, [REQUESTS, SHIPMENTS, EVENTS], feed)
+    for delivery in ({REQUESTS: new[REQUESTS], SHIPMENTS: new[SHIPMENTS], EVENTS: new[EVENTS][40:]}, second):
+        inbox.drop(**delivery)
+        version = inbox.run()
+    assert_rows(lifecycle.read_report(version), run_sql(data, "FROM {stream_parcel_lifecycle}"))
+
+
+def test_a_job_resumes_from_its_store_and_takes_new_files(spark, messy_dir, tmp_path, monkeypatch):
+    def run():
+        return jobs.stream_hourly_status_counts(spark, messy_dir, store_dir=str(tmp_path))
+
+    def commit_only_the_first(store, version, commit=Store.commit):
+        return commit(store, version) if version.number == 1 else 1 / 0
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Store, "commit", commit_only_the_first)
+        run()
+    expected = rows_of(run_sql(messy_dir, "FROM {stream_hourly_status_counts}"))
+    assert_rows(run(), expected)
+    event = {"event_id": -1, "status": "New", "created_time": datetime(2030, 1, 1)}
+    pq.write_table(arrow_table(EVENTS, [event]), tmp_path / "inbox" / EVENTS / "later.parquet")
+    assert_rows(run(), [*expected, (datetime(2030, 1, 1), "New", 1, 0)])
+
+
 def test_a_checkpoint_of_another_store_is_refused(spark):
     feed = Feed(spark.range(1), lambda draft, batch: draft.append("rows", batch))
     with pytest.raises(RuntimeError, match="not this store's checkpoint"):

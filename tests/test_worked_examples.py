@@ -122,6 +122,58 @@ def test_a_pickup_on_the_deadline_is_on_time(spark, tmp_path):
     assert_rows(operations.pickup_sla_compliance(spark, data), [(1, "202203", "Sameday", 3, 1, 1, 1, 30.0)])
 
 
+def test_no_step_is_overdue_once_it_no_longer_applies(spark, tmp_path):
+    picked_up = ("Pickuped", march(1, 10))
+    stories = {
+        "delivered without a hub": [picked_up, ("Completed", march(1, 15))],
+        "cancelled": [("Canceled", march(1, 9, 30))],
+        "returned": [picked_up, ("handing_over", march(1, 13)), ("Returning", march(3, 9))],
+        "left the hub before its pickup": [("handing_over", march(1, 9, 30)), picked_up, ("Completed", march(2, 3))],
+        "stalled": [picked_up],
+        "forgotten": [],
+    }
+    data = write_tables(
+        tmp_path,
+        shipment_requests=[request(n, order_code=code) for n, code in enumerate(stories)],
+        shipments=[
+            {"shipment_id": n, "request_id": n, "order_code": code, "shipment_type": "Return"}
+            for n, code in enumerate(stories)
+        ],
+        tracking_events=numbered(
+            *(event(n, *step, shipment_id=n) for n, story in enumerate(stories.values()) for step in story)
+        ),
+        request_groups=[{"group_id": 1}],
+    )
+    summary = operations.lifecycle_deadline_summary(spark, data).drop("month", "service_class")
+    rows = summary.toArrow().to_pylist()
+    found = {row["step"]: {name: n for name, n in row.items() if n and name != "step"} for row in rows}
+    assert found == {
+        "pickup": {"parcels": 6, "on_time": 4, "closed_otherwise": 1, "overdue": 1},
+        "send_transfer": {"parcels": 4, "closed_otherwise": 1, "late": 1, "out_of_order": 1, "overdue": 1}
+        | {"avg_late_hours": 2.0},
+        "delivery": {"parcels": 4, "on_time": 1, "closed_otherwise": 1, "late": 1, "overdue": 1, "avg_late_hours": 3.0},
+    }
+
+
+def test_a_route_runs_from_the_arrival_before_to_the_arrival_after(spark, tmp_path):
+    way = [
+        ("handing_over", march(1, 8), "not a hub"),
+        ("handed_over", march(1, 9, 30), "A"),
+        ("Onway", march(1, 10), None),
+        ("handing_over", march(1, 11), None),
+        ("SendUnsuccessful", march(1, 12), None),
+        ("handing_over", march(1, 12), None),
+        ("handed_over", march(1, 16), "B"),
+    ]
+    data = write_tables(tmp_path, tracking_events=numbered(*(event(1, s, time, note=note) for s, time, note in way)))
+    expected = [
+        ("Handing over", None, "A", 1, 0, 1.5, 1.5),
+        ("Handing over", "A", None, 1, 1, None, None),
+        ("Fail Delivery/Return", None, "B", 1, 0, 4.0, 4.0),
+    ]
+    assert_rows(operations.hub_route_transit_times(spark, data), expected)
+
+
 def test_cash_is_overdue_only_after_seven_full_days(spark, tmp_path):
     week_ago = datetime(2022, 6, 24)
     data = write_tables(
