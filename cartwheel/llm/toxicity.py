@@ -54,8 +54,11 @@ IDENTITY_TERMS = (
 _STEM_LENGTHS = range(3, 10)
 _PUNCTUATION = punctuation + "“”‘’«»¿¡…"
 _SWAPS = 3
-_SPARSITY = 0.3
-_SHRINKAGE = 0.05
+# Toxic texts are rare and missing one costs more, so each weighs as much as several clean ones.
+_TOXIC_WEIGHT = 4.0
+_LENGTH_DAMPING = 0.2
+_SPARSITY = 0.03
+_SHRINKAGE = 0.003
 _SWEEPS = 60
 
 
@@ -108,7 +111,7 @@ def fit_toxicity(
     """
     ship_library(docs.sparkSession)
     sample = checkpoint(labelled_sample(docs, labels, "toxic", max_rows))
-    terms, swapper = _telling_terms(sample), IdentitySwapper(identity_terms)
+    (terms, evidence), swapper = _telling_terms(sample), IdentitySwapper(identity_terms)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
@@ -117,7 +120,7 @@ def fit_toxicity(
             yield _counterfactual_rows(naming, swapper, terms)
 
     matrix = sample.mapInArrow(examples, "doc_id long, label int, columns array<int>, values array<float>").toArrow()
-    weights, bias = _descend(matrix.sort_by("doc_id"), len(terms), pairing)
+    weights, bias = _descend(matrix.sort_by("doc_id"), evidence / evidence.max(initial=0), pairing)
     return ToxicityModel(terms.filter(weights != 0), weights[weights != 0], bias)
 
 
@@ -150,18 +153,21 @@ def _occurrences(words: Words, columns: np.ndarray, sources: np.ndarray) -> tupl
     """Text, column and damped count of every term that occurs."""
     per_word = np.bincount(sources, minlength=len(words.vocabulary))
     found = columns[np.argsort(sources, kind="stable")][spread(bounds_of(per_word)[words.codes], per_word[words.codes])]
-    cells, counts = np.unique(np.repeat(owners_of(words.bounds), per_word[words.codes]) << 32 | found, return_counts=True)
+    rows = np.repeat(owners_of(words.bounds), per_word[words.codes])
+    cells, counts = np.unique(rows << 32 | found, return_counts=True)
     return cells >> 32, cells & 0xFFFFFFFF, np.log2(1 + counts)
 
 
 def _features(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The occurrences of ``terms``. They count for less in a long text, which meets more of them by chance."""
     words, own_terms, sources = _terms_of_words(texts)
     columns = pc.index_in(own_terms, value_set=terms).fill_null(-1).to_numpy()
-    return _occurrences(words, columns[columns >= 0], sources[columns >= 0])
+    rows, columns, values = _occurrences(words, columns[columns >= 0], sources[columns >= 0])
+    return rows, columns, values / (1 + words.counts[rows] / 100) ** _LENGTH_DAMPING
 
 
-def _telling_terms(sample: DataFrame) -> pa.Array:
-    """The terms whose use differs most between the classes, by likelihood ratio, the strongest first."""
+def _telling_terms(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The terms whose use differs most between the classes, the strongest first, and their log-likelihood ratios."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
@@ -170,7 +176,8 @@ def _telling_terms(sample: DataFrame) -> pa.Array:
             rows, columns, values = _occurrences(words, terms.indices.to_numpy(), sources)
             toxic = np.bincount(columns, values * part["label"].to_numpy()[rows], len(terms.dictionary))
             total = np.bincount(columns, values, len(terms.dictionary))
-            yield pa.record_batch({"term": terms.dictionary, "toxic": toxic.astype(float), "total": total.astype(float)})
+            sums = {"toxic": pa.array(toxic, pa.float64()), "total": pa.array(total, pa.float64())}
+            yield pa.record_batch({"term": terms.dictionary, **sums})
 
     share = sample.agg((F.coalesce(F.sum("label"), F.lit(0)) + 1) / (F.count("*") + 2)).first()[0]
     toxic, total = F.round(F.sum("toxic"), 6), F.round(F.sum("total"), 6)
@@ -181,17 +188,19 @@ def _telling_terms(sample: DataFrame) -> pa.Array:
         sample.mapInArrow(count, "term string, toxic double, total double")
         .groupBy("term")
         .agg(evidence.alias("evidence"), ((total > 1) & ~odds_ratio.between(1 / 3, 3)).alias("tells"))
-        .where("tells")
+        .where("tells AND evidence > 0")
         .orderBy(F.desc("evidence"), F.desc(F.length("term")), "term")
-        .limit(MAX_TERMS)
+        .take(MAX_TERMS)
     )
-    return pa.array([row.term for row in best.collect()], pa.string())
+    return pa.array([row.term for row in best], pa.string()), np.array([row.evidence for row in best])
 
 
-def _sparse_rows(ids: pa.Array, labels: pa.Array, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+def _sparse_rows(
+    ids: pa.Array, labels: pa.Array, rows: np.ndarray, columns: np.ndarray, values: np.ndarray
+) -> pa.RecordBatch:
     bounds = bounds_of(np.bincount(rows, minlength=len(ids)))
-    cells = {"columns": as_lists(columns.astype(np.int32), bounds), "values": as_lists(values.astype(np.float32), bounds)}
-    return pa.record_batch({"doc_id": ids, "label": labels, **cells})
+    columns, values = as_lists(columns.astype(np.int32), bounds), as_lists(values.astype(np.float32), bounds)
+    return pa.record_batch({"doc_id": ids, "label": labels, "columns": columns, "values": values})
 
 
 def _counterfactual_rows(docs: pa.RecordBatch, swapper: IdentitySwapper, terms: pa.Array) -> pa.RecordBatch:
@@ -199,34 +208,40 @@ def _counterfactual_rows(docs: pa.RecordBatch, swapper: IdentitySwapper, terms:
     originals = docs.take(np.repeat(np.arange(len(docs)), _SWAPS + 1))
     variants = pa.array([each for text in docs["text"].to_pylist() for each in swapper.variants(text)], pa.string())
     before, after = _features(originals["text"], terms), _features(variants, terms)
-    cells, places = np.unique(np.concatenate([rows << 32 | columns for rows, columns, _ in (before, after)]), return_inverse=True)
+    both = np.concatenate([rows << 32 | columns for rows, columns, _ in (before, after)])
+    cells, places = np.unique(both, return_inverse=True)
     change = np.bincount(places, np.concatenate([before[2], -after[2]]), len(cells))
     cells, change = cells[change != 0], change[change != 0]
-    return _sparse_rows(originals["doc_id"], pa.nulls(len(originals), pa.int32()), cells >> 32, cells & 0xFFFFFFFF, change)
+    no_labels = pa.nulls(len(originals), pa.int32())
+    return _sparse_rows(originals["doc_id"], no_labels, cells >> 32, cells & 0xFFFFFFFF, change)
 
 
-def _descend(matrix: pa.Table, width: int, pairing: float) -> tuple[np.ndarray, float]:
-    """Coordinate descent on log loss for labelled rows, squared loss for pairs, and an elastic net."""
-    is_pair = matrix["label"].is_null().to_numpy()
+def _descend(matrix: pa.Table, trust: np.ndarray, pairing: float) -> tuple[np.ndarray, float]:
+    """Coordinate descent on log loss for labelled rows and squared loss for pairs.
+
+    An adaptive elastic net holds each term back the more, the less ``trust`` its evidence has earned.
+    """
+    width, is_pair = len(trust), matrix["label"].is_null().to_numpy()
     labels = matrix["label"].fill_null(0).to_numpy()
     columns, bounds = from_lists(matrix["columns"])
     order, ends = np.argsort(columns, kind="stable"), np.cumsum(np.bincount(columns, minlength=width))
     rows_of = np.split(owners_of(bounds)[order], ends)
     values_of = np.split(from_lists(matrix["values"])[0][order], ends)
+    costs, ties = np.where(labels == 1, _TOXIC_WEIGHT, 1.0) * ~is_pair, pairing * is_pair
 
     weights, bias, margins = np.zeros(width), 0.0, np.zeros(len(matrix))
     for sweep in range(_SWEEPS):
         for _ in range(3):
-            chances = logistic(margins[~is_pair] + bias)
-            slope, curve = np.sum(chances - labels[~is_pair]) + _SHRINKAGE * bias, chances @ (1 - chances) + _SHRINKAGE
-            bias -= float(np.clip(slope / curve, -1, 1))
+            chances = logistic(margins + bias)
+            slope, curve = costs @ (chances - labels), costs @ (chances * (1 - chances))
+            bias -= float(np.clip((slope + _SHRINKAGE * bias) / (curve + _SHRINKAGE), -1, 1))
         for term in range(width) if sweep % 10 == 0 else np.flatnonzero(weights):
             rows, values = rows_of[term], values_of[term]
             chances = logistic(margins[rows] + bias)
-            slope = values @ np.where(is_pair[rows], pairing * margins[rows], chances - labels[rows])
-            curve = values**2 @ np.where(is_pair[rows], pairing, chances * (1 - chances))
+            slope = values @ (costs[rows] * (chances - labels[rows]) + ties[rows] * margins[rows])
+            curve = values**2 @ (costs[rows] * chances * (1 - chances) + ties[rows])
             pull = curve * weights[term] - slope
-            best = np.sign(pull) * max(abs(pull) - _SPARSITY, 0) / (curve + _SHRINKAGE)
+            best = np.sign(pull) * max(abs(pull) - _SPARSITY / trust[term], 0) / (curve + _SHRINKAGE / trust[term] ** 2)
             step = min(max(best - weights[term], -1), 1)
             weights[term] += step
             margins[rows] += step * values
