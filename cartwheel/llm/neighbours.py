@@ -156,10 +156,12 @@ class VectorIndex:
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
             return _best_in_shard(shard, block, pick, coder, k)
 
+        # Spark prunes the wrong columns when both sides of a cogroup stem from one table, unless they are named anew.
+        queries = queries.select(F.inline(F.array(F.struct("*"))))
         best = (
             dealt(self.vectors, "shard", shards, "block", blocks)
             .groupBy("shard", "block")
-            .cogroup(dealt(queries.alias("query"), "block", blocks, "shard", shards).groupBy("shard", "block"))
+            .cogroup(dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block"))
             .applyInArrow(search_shard, "query_id long, vec_id long, score double, distance long")
         )
         ranked = top_k(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
