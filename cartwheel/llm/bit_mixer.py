@@ -60,7 +60,7 @@ def context_slots(history: Numbers, depth: Numbers) -> list[Numbers]:
     """
     contexts = [history % 256**order for order in range(1, HISTORY_BYTES + 1)]
     contexts.append(history % 256**2 * (MAX_DEPTH + 1) + depth)
-    return [(context * 8 + number) % CONTEXT_SLOTS * 5_184_443 % CONTEXT_SLOTS for number, context in enumerate(contexts)]
+    return [(context * 8 + n) % CONTEXT_SLOTS * 5_184_443 % CONTEXT_SLOTS for n, context in enumerate(contexts)]
 
 
 def subtree_counts(contexts: np.ndarray, byte: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -38,7 +38,8 @@ def url_key(url: Column) -> Column:
     It is in lower case, without scheme, user, ``www.``, default port and fragment, and has the
     query arguments sorted. A null URL counts as empty.
     """
-    parts = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#]*?)(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?\z"
+    ignored = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?"
+    parts = ignored + r"([^/?#]*?)(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?\z"
     host, port, path, query = (F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), parts, n) for n in range(1, 5))
     arguments = F.array_join(F.sort_array(F.split(query, "&")), "&")
     return F.concat(
@@ -98,7 +99,8 @@ def build_index(records: DataFrame, *, range_rows: int = RANGE_ROWS) -> DataFram
             run = batch.take(pa.array(order, pa.int64())).to_struct_array()
             yield pa.record_batch({"range": ranges.astype(np.int32), "segment": as_lists(run, bounds_of(sizes))})
 
-    segments = captures.mapInArrow(cut_runs, StructType().add("range", "integer").add("segment", ArrayType(captures.schema)))
+    segment_schema = StructType().add("range", "integer").add("segment", ArrayType(captures.schema))
+    segments = captures.mapInArrow(cut_runs, segment_schema)
     merged_schema = f"{captures.schema.toDDL()}, range int, position long, capture_number long, at_edge boolean"
     return _join_ranges(checkpoint(segments.groupBy("range").applyInArrow(_merge_range, merged_schema)))
 

@@ -54,7 +54,9 @@ class InvertedIndex:
             if count >= required[row]:
                 yield row, int(count)
 
-    def _merge_skip(self, starts: list[int], stops: list[int], least: int, wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+    def _merge_skip(
+        self, starts: list[int], stops: list[int], least: int, wanted: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
         """The wanted sets that stand in at least ``least`` of the lists, and in how many."""
         holders = self._holders
         heap = [(holders[start], start, stop) for start, stop in zip(starts, stops, strict=True)]

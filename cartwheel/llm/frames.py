@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 import cartwheel
 from cartwheel.llm.arrays import text_slices
 from cartwheel.sources.files import Files, join_path
-from cartwheel.sources.workspace import materialize, new_folder
+from cartwheel.sources.workspace import materialize, new_folder, temporary_steps
 
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -40,6 +40,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def checkpoint_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Checkpoint what ``compute`` returns, and delete the checkpoints that it made on the way."""
+    with temporary_steps(spark) as folders:
+        result = checkpoint(compute())
+        folders.pop()
+    return result
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in the executors' Python workers, where it need not be installed."""
     if spark.sparkContext in _SUPPLIED:

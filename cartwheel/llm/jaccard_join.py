@@ -34,7 +34,7 @@ from cartwheel.llm.arrays import (
     window_hashes,
 )
 from cartwheel.llm.divide_skip import InvertedIndex
-from cartwheel.llm.frames import checkpoint, having_ids, ship_library, shuffle_partitions
+from cartwheel.llm.frames import checkpoint, checkpoint_result, having_ids, ship_library, shuffle_partitions
 from cartwheel.operators.graphs import connected_components
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.ranking import top_k
@@ -92,7 +92,7 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach."""
         residents = self._homes.select("set_id", "shard", F.lit(False).alias("is_shared"))
-        rows = residents.unionByName(self._shared_members()).withColumns({"label": F.col("set_id"), "visits": F.lit(False)})
+        rows = residents.unionByName(self._shared_members()).selectExpr("*", "set_id AS label", "false AS visits")
         merges = checkpoint(self._search(rows, _connect, "a long, b long"))
         labels = merges.groupBy(F.col("a").alias("set_id")).agg(F.min("b").alias("label"))
         homes = checkpoint(self._homes.join(labels, "set_id"))
@@ -115,7 +115,7 @@ class JaccardJoin:
         Unlike components, these grow with the square of a family of near copies.
         """
         homes = self._homes.withColumn("label", F.col("set_id"))
-        at_home = homes.select("set_id", "shard", "label", F.lit(False).alias("is_shared"), F.lit(False).alias("visits"))
+        at_home = homes.selectExpr("set_id", "shard", "label", "false AS is_shared", "false AS visits")
         within, across = (
             self._search(rows, _all_links, "a long, b long, overlap long") for rows in (at_home, self._meetings(homes))
         )
@@ -166,7 +166,7 @@ class JaccardJoin:
         Two linked sets both have their rarest common shingle in their prefixes, with enough shingles
         after it. If their labels differ, one is in a minority among its holders and goes to the other.
         """
-        entries = homes.select("set_id", "size", "shared", "shard", "label", F.posexplode("prefix").alias("place", "shingle"))
+        entries = homes.select("*", F.posexplode("prefix").alias("place", "shingle")).drop("prefix")
         majorities = (
             entries.groupBy("shingle", "label")
             .count()
@@ -210,8 +210,11 @@ def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
 
     Documents without words all stay. Rows are told apart by id, so those that share one share a fate.
     """
-    components = JaccardJoin(docs, **settings).components()
-    return having_ids(docs, checkpoint(components.where("doc_id <=> component_id").select("doc_id")))
+
+    def first_ids() -> DataFrame:
+        return JaccardJoin(docs, **settings).components().where("doc_id <=> component_id").select("doc_id")
+
+    return having_ids(docs, checkpoint_result(docs.sparkSession, first_ids))
 
 
 def _shingle(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -105,7 +105,7 @@ TEMPLATES = (
     Template("MPL-2.0", _MOZILLA_HEADER, "Mozilla"),
     Template("Unlicense", _UNLICENSE, "unencumbered"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "All rights reserved"),
-    *(Template(spdx, _GNU_HEADER.format(name=name, version=version), f"{name} {version}") for spdx, name, version in _GNU),
+    *(Template(spdx, _GNU_HEADER.format(name=name, version=number), f"{name} {number}") for spdx, name, number in _GNU),
     *(name._replace(text=f"{lead_in} {name.text}") for name in _NAMES for lead_in in _LEAD_INS),
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}", spdx) for spdx in sorted({name.license for name in _NAMES})),
 )

@@ -31,7 +31,8 @@ _MIN_FINGERPRINT_SHARE = 0.2
 _MATCH_SCORE, _EDIT_SCORE = 2, -1
 _WORD = re.compile("[A-Za-z0-9]+")
 _IGNORED_BYTES = bytes(byte for byte in range(256) if not bytes([byte]).isalnum())
-_MATCHES = pa.list_(pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}))
+_MATCHES = "array<struct<license: string, coverage: double, start: long, end: long>>"
+_MATCH = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 
 
 class Match(NamedTuple):
@@ -66,7 +67,10 @@ def align(pattern: Sequence[str], words: Sequence[str], diagonal: int, band: int
         cells = {}
         for place in range(max(diagonal + row - band, 0), min(diagonal + row + band + 1, len(words))):
             score, trail = above.get(place - 1, nothing)
-            score, trail = (score + _MATCH_SCORE, (place, trail)) if words[place] == wanted else (score + _EDIT_SCORE, trail)
+            if words[place] == wanted:
+                score, trail = score + _MATCH_SCORE, (place, trail)
+            else:
+                score += _EDIT_SCORE
             for gap_score, gap_trail in (above.get(place, nothing), cells.get(place - 1, nothing)):
                 if gap_score + _EDIT_SCORE > score:
                     score, trail = gap_score + _EDIT_SCORE, gap_trail
@@ -102,7 +106,8 @@ class LicenseIndex:
     def scan(self, text: str | None) -> list[Match]:
         """All statements in a text, in order. Of overlapping ones the best aligned, then the fullest, stays."""
         prints, letters = winnow(text or "")
-        hits = [hit for hit in np.flatnonzero(self._sieve[prints % len(self._sieve)]) if int(prints[hit]) in self._postings]
+        sieved = np.flatnonzero(self._sieve[prints % len(self._sieve)])
+        hits = [hit for hit in sieved if int(prints[hit]) in self._postings]
         if not hits:
             return []
         words, diagonals = _words(text), defaultdict(list)
@@ -134,7 +139,8 @@ class LicenseIndex:
                 start += 1
                 continue
             score, places = align(pattern, words, diagonals[(start + stop) // 2], band)
-            if len(places) >= self._min_coverage * len(pattern) and self._key_words[number] <= {words[n] for n in places}:
+            has_key_words = self._key_words[number] <= {words[place] for place in places}
+            if has_key_words and len(places) >= self._min_coverage * len(pattern):
                 yield score, places
             start = stop
 
@@ -148,9 +154,9 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFra
     index = index or LicenseIndex()
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([index.scan(text) for text in texts.to_pylist()], _MATCHES)
+        return pa.array([index.scan(text) for text in texts.to_pylist()], pa.list_(_MATCH))
 
-    matches = per_text(docs.sparkSession, scan, "array<struct<license: string, coverage: double, start: long, end: long>>")
+    matches = per_text(docs.sparkSession, scan, _MATCHES)
     found = docs.select("doc_id", matches("text").alias("matches"))
     return found.select("doc_id", F.sort_array(F.array_distinct("matches.license")).alias("licenses"), "matches")
 

@@ -117,7 +117,8 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFr
     rows = stored.select(F.struct("*").alias("row"), length, F.xxhash64("doc_id", "piece").alias("draw"))
     plan = PackingPlan(dict(rows.where("length > 0").groupBy("length").count().collect()), capacity)
     placements = pieces.sparkSession.createDataFrame(
-        pd.DataFrame(plan.placements, columns=Placement._fields), ", ".join(f"{name} long" for name in Placement._fields)
+        pd.DataFrame(plan.placements, columns=Placement._fields),
+        ", ".join(f"{name} long" for name in Placement._fields),
     ).withColumnRenamed("length", "planned_length")
 
     index = F.col("rank") - F.col("first_rank")
@@ -138,11 +139,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
     A group is no larger than the capacity.
     """
-    pieces = F.col("pieces")
+    pieces, in_order = F.col("pieces"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.where(F.col("sequence_id").isNotNull())
         .groupBy("sequence_id")
-        .agg(F.sum("length").alias("length"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"))
+        .agg(F.sum("length").alias("length"), in_order.alias("pieces"))
         .select(
             "sequence_id",
             "length",
