@@ -7,11 +7,13 @@ a lost executor costs part of one stage.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.corpus import default_tokenizer, read_table, training_labels
-from cartwheel.llm.frames import checkpoint
+from cartwheel.llm.frames import checkpoint_result
 from cartwheel.llm.jaccard_join import drop_near_duplicates
 from cartwheel.llm.mixing import even_weights, take_mix
 from cartwheel.llm.packing import pack_pieces
@@ -58,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+        docs = checkpoint_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
