@@ -74,24 +74,26 @@ def score_texts(docs: DataFrame, is_training: Column, *, common_words: int = COM
     ship_library(spark)
     texts = docs.select(F.col("doc_id").cast("long"), is_training.eqNullSafe(True).alias("is_training"), "text")
     tallies = texts.mapInArrow(_tally, "word string, head long, count long")
-    tallies = checkpoint(tallies.groupBy("word", "head").agg(F.sum("count").alias("count")))
-    vocabulary = tallies.where(F.col("word").isNotNull()).select("word", "count")
+    tallies = tallies.groupBy("word", "head").agg(F.sum("count").alias("count"))
+    # In sorted order, the words that begin alike have consecutive numbers and share their first events.
+    tallies = checkpoint(tallies.orderBy("word", "head").withColumn("number", F.monotonically_increasing_id()))
+    vocabulary = tallies.where(F.col("word").isNotNull()).drop("head")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
 
-    # In sorted order, words that begin alike are in one batch and their common events are added up there.
-    tails = checkpoint(vocabulary.orderBy("word").mapInArrow(_spell_tails, f"{_EVENT}, words array<long>"))
+    tails = vocabulary.mapInArrow(_spell_tails, f"{_EVENT}, first_word long, words long")
     heads = tallies.where(F.col("head").isNotNull()).mapInArrow(_spell_heads, _EVENT)
-    events = tails.drop("words").union(heads).groupBy("context", "history", "depth", "byte")
-    events = checkpoint(events.agg(F.sum("count").alias("count")))
+    heads = heads.groupBy("context", "history", "depth", "byte").agg(F.sum("count").alias("count"))
+    events = checkpoint(tails.unionByName(heads, allowMissingColumns=True))
     counters = spark.sparkContext.broadcast(_count_bits(events))
-    parameters = _train(_buckets(events), counters)
-    lexicon = checkpoint(_price_words(vocabulary, tails, events, counters, parameters))
+    parameters = _train(_buckets(events.drop("first_word", "words")), counters)
+    lexicon = checkpoint(_price_words(vocabulary, events.where(F.col("depth") >= HEAD_BYTES), counters, parameters))
 
+    log_total = math.log10(tokens + _BASE_PRIOR * (distinct + 1))
     totals = _add_up(texts, lexicon, counters, parameters, common_words)
     return totals.select(
         *("doc_id", "is_training", "n_tokens", "n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * math.log10(tokens + _BASE_PRIOR * (distinct + 1))).alias("base_score"),
+        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
         (-F.col("bits") * math.log10(2)).alias("score"),
         "n_bytes",
         (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
@@ -111,51 +113,58 @@ def _count_bits(events: DataFrame) -> np.ndarray:
         .select(slots.alias("slot"), "count")
         .groupBy(F.col("slot").cast("int").alias("slot"))
         .agg(total.cast("float").alias("count"))
-        .toArrow()
     )
-    counters = np.zeros(TABLE_SIZE, np.float32)
+    counters, counted = np.zeros(TABLE_SIZE, np.float32), checkpoint(counted).toArrow()
     counters[counted["slot"].to_numpy()] = counted["count"].to_numpy()
     return counters
 
 
 def _buckets(events: DataFrame) -> GroupedData:
-    """Whole contexts in groups of about ``BUCKET_EVENTS``. A context has at most 256 events, however hot."""
+    """Whole contexts in groups of about ``BUCKET_EVENTS``. Thousands of words with a common event are one row."""
     return events.groupBy(F.pmod(F.xxhash64("context"), F.lit(events.count() // BUCKET_EVENTS + 1)))
 
 
-def _unpack(bucket: pa.Table) -> tuple[pa.Table, Events]:
-    bucket = bucket.sort_by([("context", "ascending"), ("byte", "ascending")])
-    contexts, history, depth, byte, counts = (column.to_numpy() for column in bucket.columns)
-    return bucket, Events(history, depth, byte, subtree_counts(contexts, byte, counts * (depth >= HEAD_BYTES)))
+def _unpack(bucket: pa.Table) -> tuple[Events, np.ndarray, np.ndarray]:
+    """A bucket's distinct events, their counts, and which of them each row is."""
+    contexts, history, depth, byte, counts = (column.to_numpy() for column in bucket.columns[:5])
+    keys = np.unique(contexts, return_inverse=True)[1] << 8 | byte
+    keys, firsts, numbers = np.unique(keys, return_index=True, return_inverse=True)
+    counts, depth = np.bincount(numbers, counts), depth[firsts]
+    word_counts = subtree_counts(keys >> 8, keys & 255, counts * (depth >= HEAD_BYTES))
+    return Events(history[firsts], depth, keys & 255, word_counts), counts, numbers
 
 
 def _train(buckets: GroupedData, counters: Broadcast) -> np.ndarray:
     def learn(bucket: pa.Table) -> pa.Table:
-        (bucket, events), mixer = _unpack(bucket), Mixer(counters.value)
-        seen = np.repeat(mixer.learn(events, bucket["count"].to_numpy()), PARAMETERS)
+        (events, counts, _), mixer = _unpack(bucket), Mixer(counters.value)
+        seen = np.repeat(mixer.learn(events, counts), PARAMETERS)
         return pa.table({"place": np.arange(GATES * PARAMETERS), "value": mixer.parameters.ravel(), "seen": seen})
 
     learned = buckets.applyInArrow(learn, "place long, value float, seen double").where("seen > 0")
+    average = F.sum(F.col("value") * F.col("seen")) / F.sum("seen")
     parameters = Mixer(counters.value).parameters
-    for place, value in learned.groupBy("place").agg(F.sum(F.col("value") * F.col("seen")) / F.sum("seen")).collect():
+    for place, value in checkpoint(learned.groupBy("place").agg(average.alias("value"))).collect():
         parameters.flat[place] = value
     return parameters
 
 
-def _price_words(
-    vocabulary: DataFrame, tails: DataFrame, events: DataFrame, counters: Broadcast, parameters: np.ndarray
-) -> DataFrame:
+def _price_words(vocabulary: DataFrame, tails: DataFrame, counters: Broadcast, parameters: np.ndarray) -> DataFrame:
     """Each ``word``, as its hash, with its training ``count`` and the ``bits`` of its tail."""
 
     def price(bucket: pa.Table) -> pa.Table:
-        bucket, events = _unpack(bucket)
-        return bucket.select(["context", "byte"]).append_column("bits", [Mixer(counters.value, parameters).bits(events)])
-
-    prices = _buckets(events.where(F.col("depth") >= HEAD_BYTES)).applyInArrow(price, "context long, byte long, bits double")
-    spelled = lookup(tails, prices, ["context", "byte"], "inner").select(F.explode("words").alias("word"), "bits")
-    counted = vocabulary.select(F.xxhash64("word").alias("word"), "count", F.lit(0.0).alias("bits"))
-    both = counted.unionByName(spelled, allowMissingColumns=True)
-    return both.groupBy("word").agg(F.sum("count").alias("count"), F.sum("bits").alias("bits"))
+        events, _, numbers = _unpack(bucket)
+        bits = Mixer(counters.value, parameters).bits(events)
+        return bucket.select(["first_word", "words"]).append_column("bits", [bits[numbers]])
+
+    prices = (
+        _buckets(tails)
+        .applyInArrow(price, "first_word long, words long, bits double")
+        .selectExpr("explode(sequence(first_word, first_word + words - 1)) AS number", "bits")
+        .groupBy("number")
+        .agg(F.sum("bits").alias("bits"))
+    )
+    priced = vocabulary.withColumn("word", F.xxhash64("word")).join(prices, "number", "left")
+    return priced.select("word", "count", F.zeroifnull("bits").alias("bits"))
 
 
 def _add_up(
@@ -221,7 +230,8 @@ def _sum_tokens(tokens: Words, mixer: Mixer, words: np.ndarray, counts: np.ndarr
 def _tokens(texts: pa.Array) -> Words:
     words = split_words(pc.ascii_lower(texts))
     vocabulary = pa.concat_arrays([words.vocabulary.cast(pa.string()), pa.array([_END])])
-    return Words(vocabulary, np.insert(words.codes, words.bounds[1:], len(words.vocabulary)), bounds_of(words.counts + 1))
+    codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
+    return Words(vocabulary, codes, bounds_of(words.counts + 1))
 
 
 def _spellings(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -239,7 +249,8 @@ def _heads(tokens: Words) -> np.ndarray:
     Every text ends with the end mark, so that is also what each text's first token follows.
     """
     data, bounds = _spellings(tokens.vocabulary)
-    endings, openings = _packed(data, bounds[1:] - HISTORY_BYTES, HISTORY_BYTES), _packed(data, bounds[:-1] + HEAD_BYTES, HEAD_BYTES)
+    endings = _packed(data, bounds[1:] - HISTORY_BYTES, HISTORY_BYTES)
+    openings = _packed(data, bounds[:-1] + HEAD_BYTES, HEAD_BYTES)
     return endings[np.roll(tokens.codes, 1)] << 8 * HEAD_BYTES | openings[tokens.codes]
 
 
@@ -274,7 +285,7 @@ def _spell_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spell_tails(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The events after the heads of words, each with the words that it is part of."""
+    """The events after the heads of words, each with a run of consecutive words that it is part of."""
     for part in (batch[rows] for batch in batches for rows in text_slices(batch["word"], _SLICE_BYTES // 16)):
         data, bounds = _spellings(part["word"])
         owners = owners_of(bounds)
@@ -284,15 +295,18 @@ def _spell_tails(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = bounds_of(marks)
         contexts = sums[:-1] - sums[bounds[owners]]
         places = np.flatnonzero(depths >= HEAD_BYTES)
-        places = places[np.argsort((contexts + marks)[places])]
-        _, firsts, sizes = np.unique((contexts + marks)[places], return_index=True, return_counts=True)
-        events, members = places[firsts], bounds_of(sizes)
+        places = places[np.argsort((contexts + marks)[places], kind="stable")]
+        numbers = part["number"].to_numpy()[owners[places]]
+        goes_on = (np.diff((contexts + marks)[places], prepend=0) == 0) & (np.diff(numbers, prepend=-2) == 1)
+        members = np.append(np.flatnonzero(~goes_on), len(places))
+        events = places[members[:-1]]
         columns = {
             "context": contexts[events],
             "history": _packed(data, events - HISTORY_BYTES, HISTORY_BYTES),
             "depth": np.minimum(depths[events], MAX_DEPTH),
             "byte": data[events].astype(np.int64),
             "count": run_sums(part["count"].to_numpy()[owners[places]], members),
-            "words": as_lists(hash_strings(part["word"]).view(np.int64)[owners[places]], members),
+            "first_word": numbers[members[:-1]],
+            "words": np.diff(members),
         }
         yield pa.record_batch(columns)
