@@ -236,7 +236,8 @@ def snapshot_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     ridden = lookup(tables.shipments, parties.selected_riders(tables.trip_riders), "trip_id")
     marked = materialize(snapshot.rider_marks(tables.events.where(matches_any(snapshot.EVENT_TIMES))))
-    timed = snapshot.with_event_times(ridden, marked, tables.shipments)
+    pickups = snapshot.first_pickups(marked, tables.shipments)
+    timed = lookup(snapshot.with_rider_times(ridden, marked), pickups, "request_id")
     return timed.select("shipment_id", "rider_id", "complete_time", "return_time", "first_picked_up_time")
 
 

@@ -145,12 +145,12 @@ def parcel_marks(events: DataFrame, shipments: DataFrame, milestones: Sequence[M
     The log is reduced to one row per shipment before it meets the shipments, so it is never
     shuffled whole and a burst of events cannot skew the join.
     """
-    return merged_by_parcel(events.groupBy("shipment_id").agg(*marks(milestones)), shipments, milestones)
+    return merged_by_parcel(events.groupBy("shipment_id").agg(*marks(milestones)), _coded(shipments), milestones)
 
 
-def merged_by_parcel(marked: DataFrame, shipments: DataFrame, milestones: Sequence[Milestone]) -> DataFrame:
-    """The marks of shipments, merged for every order code."""
-    return marked.join(_coded(shipments), "shipment_id").groupBy("order_code").agg(*merged_marks(milestones))
+def merged_by_parcel(marked: DataFrame, coded: DataFrame, milestones: Sequence[Milestone]) -> DataFrame:
+    """The marks of shipments, merged for every order code that ``coded`` gives them."""
+    return marked.join(coded, "shipment_id").groupBy("order_code").agg(*merged_marks(milestones))
 
 
 def with_histories(

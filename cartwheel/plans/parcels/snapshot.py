@@ -16,7 +16,7 @@ from cartwheel.operators.pruning import id_bounds
 from cartwheel.operators.ranking import keep_latest
 from cartwheel.plans.parcels import milestones, parties
 from cartwheel.sources.tables import Tables
-from cartwheel.sources.workspace import materialize_measuring
+from cartwheel.sources.workspace import materialize, materialize_measuring
 
 COLUMNS = """
     request_id shipment_id order_code customer_order_code created_time shipped_time service_type cod weight
@@ -53,21 +53,28 @@ def latest_status(
     is_recent_request = id_bounds(requests, "request_id")
     shipments = tables.shipments.where(is_recent_request & marked_live())
 
+    # A parcel's carrier times also come from the older shipments that bear its code.
+    of_codes = lookup(tables.shipments, requests.select("order_code").distinct(), "order_code", "left_semi")
+    related = of_codes.select("shipment_id", "order_code").union(shipments.select("shipment_id", F.lit(None)))
+    related, ids = materialize_measuring(related, least=F.min("shipment_id"), greatest=F.max("shipment_id"))
     by_carrier = milestones.carrier_times(since)
-    telling = events.where((id_bounds(shipments, "shipment_id") & matches_any(EVENT_TIMES)) | matches_any(by_carrier))
-    marked, found = materialize_measuring(rider_marks(telling, *by_carrier), oldest=F.min("shipment_id"))
-    marked_shipments = tables.shipments.where(F.col("shipment_id") >= found["oldest"])
-    carried = milestones.merged_by_parcel(marked, marked_shipments, by_carrier)
-    carried = carried.select("order_code", *outputs(by_carrier))
+    telling = F.col("shipment_id").between(ids["least"], ids["greatest"]) & matches_any([*EVENT_TIMES, *by_carrier])
+    marked = materialize(rider_marks(events.where(telling), *by_carrier))
+    carried = milestones.merged_by_parcel(marked, related.dropna(), by_carrier)
+    carried = carried.select(F.col("order_code").alias("carried_code"), *outputs(by_carrier))
 
     pairs = parties.pair_up(requests.select("request_id", "group_id", "order_code"), shipments)
     rows = lookup(pairs, groups, "group_id", "inner")
     rows = keep_latest(rows, "shipment_code", ["shipment_id", "request_id"], keep_null_keys=True)
     rows = parties.with_rider(rows, tables.trip_riders, accounts)
-    rows = lookup(with_event_times(rows, marked, shipments), carried, "order_code")
+    # Order codes are now all but unique. A row without one is dealt by its request instead, and matches nothing.
+    code = F.coalesce("order_code", F.col("request_id").cast("string"))
+    is_carried = (code == F.col("carried_code")) & F.col("order_code").isNotNull()
+    rows = with_rider_times(rows, marked).join(carried, is_carried, "left")
 
     details = parties.request_side(requests.drop("group_id", "order_code"))
     details = details.join(_last_statuses(events.where(is_recent_request)), "request_id", "left")
+    details = details.join(first_pickups(marked, shipments), "request_id", "left")
     rows = parties.with_carrier(parties.with_store(lookup(rows, details, "request_id", "inner"), tables.stores))
     derived = {
         "created_time": F.col("request_time"),
@@ -84,21 +91,23 @@ def rider_marks(events: DataFrame, *further: Milestone) -> DataFrame:
     return events.groupBy("shipment_id", F.col("shipper_id").alias("rider_id")).agg(*marks([*EVENT_TIMES, *further]))
 
 
-def with_event_times(rows: DataFrame, marked: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Add when the row's own rider completed or returned it, and when its request was first picked up.
+def with_rider_times(rows: DataFrame, marked: DataFrame) -> DataFrame:
+    """Add when the row's own rider completed or returned it, from :func:`rider_marks`.
 
-    ``marked`` comes from :func:`rider_marks`. The event that reached the log first counts, whatever
-    time it states.
+    The event that reached the log first counts, whatever time it states.
     """
+    return lookup(rows, marked.select("shipment_id", "rider_id", *outputs(_BY_RIDER)), ["shipment_id", "rider_id"])
+
+
+def first_pickups(marked: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per request, the time of the pickup scan that reached the log first, from :func:`rider_marks`."""
     scans = marked.select("shipment_id", *outputs([_PICKUP_SCAN])).where(F.col("scan_id").isNotNull())
-    first_pickups = (
+    return (
         shipments.where((F.col("shipment_type") == "Pickup") & (F.col("status") == PICKED_UP) & marked_live())
         .join(scans, "shipment_id")
         .groupBy("request_id")
         .agg(F.min_by("scan_time", "scan_id").alias("first_picked_up_time"))
     )
-    by_rider = marked.select("shipment_id", "rider_id", *outputs(_BY_RIDER))
-    return lookup(lookup(rows, by_rider, ["shipment_id", "rider_id"]), first_pickups, "request_id")
 
 
 def _last_statuses(events: DataFrame) -> DataFrame:

@@ -6,25 +6,27 @@ backfill raise the same alerts as the live stream.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import deadlines
 from cartwheel.functions.courier import PICKED_UP, not_deleted, service_class
-from cartwheel.functions.times import at
+from cartwheel.functions.times import at, time_slot
 from cartwheel.operators.incremental import KeyedTable, RowTable
 from cartwheel.sources.store import Draft, Version
 from cartwheel.sources.workspace import materialize
 from cartwheel.streaming.feed import Feed
 
+# Spark does not push conditions on clock times down to Parquet, so each deadline is also stored as a number.
+_SLOT = timedelta(hours=1)
 _WATCHED = KeyedTable(
     "pickup_watch",
     "request_id",
-    lambda rows: rows.groupBy("request_id").agg(
-        F.max("deadline").alias("deadline"), F.min("picked_up_time").alias("picked_up_time")
-    ),
+    lambda rows: rows.groupBy("request_id")
+    .agg(F.max("deadline").alias("deadline"), F.min("picked_up_time").alias("picked_up_time"))
+    .withColumn("slot", time_slot("deadline", _SLOT)),
 )
 _ALERTS = RowTable("pickup_alerts", "request_id")
 
@@ -58,9 +60,10 @@ def _apply(draft: Draft, batch: DataFrame) -> None:
     draft.progress["clock"] = now.isoformat()
 
     # Alerts change where there is news of a request, and where a deadline has just gone by.
-    just_due = draft.read(_WATCHED.name).where((deadline >= at(before)) & (deadline < at(now)))
+    in_reach = F.col("slot").between(time_slot(at(before), _SLOT), time_slot(at(now), _SLOT))
+    just_due = draft.read(_WATCHED.name).where(in_reach & (deadline >= at(before)) & (deadline < at(now)))
     touched = materialize(news.select("request_id").union(just_due.select("request_id")).distinct())
     is_breach = (deadline < at(now)) & (picked_up.isNull() | (picked_up > deadline))
-    breached = _WATCHED.rows_for(draft, touched).where(is_breach)
+    breached = _WATCHED.rows_for(draft, touched).where(is_breach).drop("slot")
     alerts = breached.withColumn("alert", F.when(picked_up.isNull(), "missing").otherwise("late"))
     _ALERTS.replace(draft, _ALERTS.rows_for(draft, touched, like=alerts), alerts)

@@ -1,4 +1,4 @@
-"""A batch of one row reads and writes no more when the stored tables are several times as large."""
+"""A batch of one row reads and writes no more rows when the stored tables are ten times as large."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from cartwheel.plans.parcels.lifecycle import Scope
 from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.store import Store
 from cartwheel.sources.tables import Tables
+from cartwheel.sources.workspace import materialize
 from cartwheel.streaming import alerts, handovers, lifecycle, milestones, report, statuses
 from tests.support import frame, write_tables
 
@@ -37,11 +38,9 @@ FEEDS = {
 
 @pytest.fixture(scope="module")
 def counting_spark(spark):
-    """A session with small pages, whose reads all pass through the file system's counters."""
+    """A session with small Parquet pages, so that small tables have many."""
     session = spark.newSession()
-    session.conf.set("parquet.page.row.count.limit", "2000")
-    session.conf.set("parquet.enable.dictionary", "false")
-    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    session.conf.set("parquet.page.row.count.limit", "500")
     session.conf.set("spark.sql.shuffle.partitions", "2")
     return session
 
@@ -55,21 +54,23 @@ def parcels(spark, folder, start, stop):
     return Tables(spark, folder, **{name: table(name) for name in names})
 
 
-def bytes_moved(spark):
-    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
-    return statistics.getLong("bytesRead"), statistics.getLong("bytesWritten")
+def rows_moved(spark):
+    """The rows that all tasks so far have read from files and written to them."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    return [metrics.metricRegistry().counter(name).getCount() for name in ("recordsRead", "recordsWritten")]
 
 
 @pytest.mark.parametrize("name", FEEDS)
 def test_the_cost_of_a_batch_does_not_follow_the_table(counting_spark, tmp_path, name):
     folder, costs = write_tables(tmp_path / "tables", request_groups=[{"group_id": 1}]), []
-    for size in (10_000, 50_000):
+    for size in (3000, 30_000):
         store, history = Store(counting_spark, tmp_path / str(size)), parcels(counting_spark, folder, 0, size)
+        history = history.replacing(shipments=materialize(history.shipments))
         for number, news in enumerate([history, parcels(counting_spark, folder, 77, 78)]):
-            feed, before = FEEDS[name](news, history), bytes_moved(counting_spark)
+            feed, before = FEEDS[name](news, history), rows_moved(counting_spark)
             feed.apply_once(store, feed.changes, number)
-        costs.append([after - earlier for after, earlier in zip(bytes_moved(counting_spark), before, strict=True)])
-    assert all(0 < large < 1.3 * small for small, large in zip(*costs, strict=True)), costs
+        costs.append([after - earlier for after, earlier in zip(rows_moved(counting_spark), before, strict=True)])
+    assert costs[0][0] > 0 and all(large <= small for small, large in zip(*costs, strict=True)), costs
 
 
 @pytest.mark.parametrize("key", ["id", "code"])

@@ -140,7 +140,11 @@ def test_no_step_is_overdue_once_it_no_longer_applies(spark, tmp_path):
             for n, code in enumerate(stories)
         ],
         tracking_events=numbered(
-            *(event(n, *step, shipment_id=n) for n, story in enumerate(stories.values()) for step in story)
+            *(
+                event(n, status, time, shipment_id=n, modified_time=time)
+                for n, story in enumerate(stories.values())
+                for status, time in story
+            )
         ),
         request_groups=[{"group_id": 1}],
     )
