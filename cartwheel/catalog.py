@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +20,18 @@ from cartwheel.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Job] = {
-    name: function
-    for module in (web, parcels, operations, quality, models, streaming)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(web, parcels, operations, quality, models, streaming)
 
 
 def summary(job: Job) -> str:

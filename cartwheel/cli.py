@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
 
-from cartwheel.catalog import JOBS, summary
+from cartwheel.catalog import JOBS, Job, summary
 from cartwheel.session import build_session
 from cartwheel.sources.tables import ShardRange
 
@@ -21,11 +21,11 @@ _WHOLE_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fal
 _WRITE_OPTIONS = {"parquet": {}, "json": _WHOLE_TIMES, "csv": {"header": True, **_WHOLE_TIMES, **_WHOLE_TEXT}}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser(prog="cartwheel", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=summary(job), description=inspect.getdoc(job))
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--output", help="new folder for the result; without it, a preview is printed")
@@ -37,10 +37,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job named in the arguments."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output, file_format = JOBS[options.pop("job")], options.pop("output"), options.pop("format")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, output, file_format = jobs[options.pop("job")], options.pop("output"), options.pop("format")
     result = job(build_session(), **options)
     if output:
         result.write.save(output, file_format, **_WRITE_OPTIONS[file_format])
