@@ -140,17 +140,18 @@ def _merge_range(segments: pa.Table) -> pa.Table:
 
 
 def _join_ranges(merged: DataFrame) -> DataFrame:
-    """Carry the numbering from range to range. Only a range's first and last URL can go on in another."""
+    """Carry the numbering from range to range.
 
-    def earlier(counts: DataFrame, within: Column, name: str) -> DataFrame:
-        total = F.sum("count").over(Window.partitionBy(within).orderBy("range")) - F.col("count")
-        return F.broadcast(counts.withColumn(name, total).drop("count"))
+    Only a range's first and last URL can go on in another, so this takes at most two rows per range.
+    """
+
+    def earlier(rows: DataFrame, name: str, *within: str) -> DataFrame:
+        total = F.sum("count").over(Window.partitionBy(*within).orderBy("range")) - F.col("count")
+        return F.broadcast(rows.groupBy("range", *within).count().select("range", *within, total.alias(name)))
 
-    rows = earlier(merged.groupBy("range").count(), F.col("range").isNull(), "earlier_rows")
-    edges = earlier(merged.where("at_edge").groupBy("range", "url_key").count(), F.col("url_key"), "earlier_captures")
     return (
-        merged.join(rows, "range")
-        .join(edges, ["range", "url_key"], "left")
+        merged.join(earlier(merged, "earlier_rows"), "range")
+        .join(earlier(merged.where("at_edge"), "earlier_captures", "url_key"), ["range", "url_key"], "left")
         .withColumn("position", F.col("position") + F.col("earlier_rows"))
         .withColumn("capture_number", F.col("capture_number") + F.coalesce("earlier_captures", F.lit(0)))
         .drop("range", "at_edge", "earlier_rows", "earlier_captures")

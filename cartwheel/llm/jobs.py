@@ -94,7 +94,7 @@ def packed_pieces(
 
 def warc_capture_index(spark: SparkSession, data_dir: str, *, archive_dir: str | None = None) -> DataFrame:
     """Archive the pages as WARC, read the archives back, and merge their captures into one ordered index."""
-    folder = archive_dir or new_folder(spark, "archives")
+    folder = archive_dir or new_folder(spark, "archives", announce=True)
     write_archives(read_table(spark, data_dir, "pages"), folder)
     return build_index(read_archives(spark, folder)).select(
         *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),

@@ -46,6 +46,7 @@ RULES = (
     Rule(7, "cut_off_lines", "100 * n_ellipsis_lines > 30 * n_lines AND n_lines > 2"),
     Rule(8, "tiny_vocabulary", "n_distinct_words * n_distinct_words < 2 * n_words"),
     Rule(9, "short_document", "n_words < 50"),
+    Rule(10, "shouting", "100 * n_capital_runs > 60 * n_words"),
 )
 
 
@@ -70,9 +71,10 @@ class Policy(NamedTuple):
 
 
 BASE = Policy("base", 1, ("too_few_words", "repeated_passages"))
-STANDARD = Policy("standard", 1, tuple(rule.name for rule in RULES if rule.bit <= 8))
+_FIRST_STANDARD = Policy("standard", 1, tuple(rule.name for rule in RULES if rule.bit <= 8))
+STANDARD = Policy("standard", 2, (*_FIRST_STANDARD.rules, "shouting"))
 STRICT = Policy("strict", 1, (*STANDARD.rules, "short_document"))
-POLICIES = (BASE, STANDARD, STRICT)
+POLICIES = (BASE, _FIRST_STANDARD, STANDARD, STRICT)
 
 
 def build_ledger(docs: DataFrame) -> DataFrame:
@@ -93,7 +95,9 @@ def keep_passing(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFrame:
     """Per policy and rule: who fails the rule, and what the policy keeps with and without it.
 
-    The ledger is first reduced to its distinct bit patterns. An empty ledger gives no rows.
+    ``implied_by_failing`` has the bits that all who fail the rule have in common; another bit than
+    the rule's own marks a rule that makes it redundant. The ledger is first reduced to its distinct
+    bit patterns. An empty ledger gives no rows.
     """
     patterns = ledger.groupBy("failures").agg(F.count("*").alias("documents"), F.sum("n_words").alias("words"))
     trials = [
@@ -122,6 +126,7 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
             total("documents", passes_others & ~fails_rule).alias("kept_with_rule"),
             total("documents", passes_others).alias("kept_without_rule"),
             total("words", passes_others & fails_rule).alias("words_at_stake"),
+            F.bit_and(F.when(fails_rule, F.col("failures"))).alias("implied_by_failing"),
         )
     )
 
@@ -148,6 +153,7 @@ def _judge(rows: DataFrame) -> DataFrame:
         "n_letterless_words": F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}"))),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET))),
         "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(_ELLIPSIS))),
+        "n_capital_runs": F.regexp_count(text, F.lit(r"\p{Lu}\p{Lu}+")),
     }
     rows = evaluated_once(rows, **{name: value.cast("long") for name, value in measures.items()})
     bits = [F.shiftleft(F.expr(rule.fails).cast("long"), rule.bit) for rule in RULES]

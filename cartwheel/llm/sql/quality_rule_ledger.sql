@@ -25,7 +25,8 @@ WITH split AS (
         len(list_distinct(words)) AS n_distinct_words,
         len(list_filter(words, lambda w: NOT regexp_matches(w, '\pL'))) AS n_letterless_words,
         len(list_filter(lines, lambda l: regexp_matches(l, '^[[:space:]]*[-*•‣◦][[:space:]]'))) AS n_bullet_lines,
-        len(list_filter(lines, lambda l: regexp_matches(l, '(\.\.\.|…)[[:space:]]*$'))) AS n_ellipsis_lines
+        len(list_filter(lines, lambda l: regexp_matches(l, '(\.\.\.|…)[[:space:]]*$'))) AS n_ellipsis_lines,
+        len(regexp_extract_all(text, '\p{Lu}\p{Lu}+')) AS n_capital_runs
     FROM split LEFT JOIN repeated USING (doc_id)
 ), judged AS (
     SELECT *,
@@ -38,10 +39,11 @@ WITH split AS (
         + 64 * (100 * n_bullet_lines > 90 * n_lines AND n_lines > 2)::BIGINT
         + 128 * (100 * n_ellipsis_lines > 30 * n_lines AND n_lines > 2)::BIGINT
         + 256 * (n_distinct_words * n_distinct_words < 2 * n_words)::BIGINT
-        + 512 * (n_words < 50)::BIGINT AS failures
+        + 512 * (n_words < 50)::BIGINT
+        + 1024 * (100 * n_capital_runs > 60 * n_words)::BIGINT AS failures
     FROM measured
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    failures % 4 > 0 AS base_failed, failures % 512 = 0 AS kept,
-    n_lines, n_distinct_words, n_letterless_words, n_bullet_lines, n_ellipsis_lines, failures
+    failures % 4 > 0 AS base_failed, failures IN (0, 512) AS kept,
+    n_lines, n_distinct_words, n_letterless_words, n_bullet_lines, n_ellipsis_lines, n_capital_runs, failures
 FROM judged

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import reduce
+from operator import and_
 
 import duckdb
 import pytest
@@ -25,6 +27,7 @@ BREAKING = {
     "cut_off_lines": "\n".join(f"{prose(n, 20)}..." for n in range(3)),
     "tiny_vocabulary": " ".join(random.Random(6).choices(prose(6, 12).split(), k=150)),
     "short_document": prose(7, 49),
+    "shouting": prose(8, 60).upper(),
 }
 
 
@@ -60,8 +63,9 @@ def test_ablations_equal_applying_each_changed_policy(spark):
             without = policy._replace(rules=tuple(set(policy.rules) - {rule.name})).mask
             passing = [(bits >> rule.bit & 1, words) for bits, words in entries if not bits & without]
             at_stake = [words for fails, words in passing if fails]
-            figures = sum(bits >> rule.bit & 1 for bits, _ in entries), len(passing) - len(at_stake), len(passing)
-            expected.append((*policy[:2], rule.name, rule.name in policy.rules, *figures, sum(at_stake)))
+            failing = [bits for bits, _ in entries if bits >> rule.bit & 1]
+            figures = len(failing), len(passing) - len(at_stake), len(passing), sum(at_stake), reduce(and_, failing)
+            expected.append((*policy[:2], rule.name, rule.name in policy.rules, *figures))
     assert_rows(ablations(ledger), expected)
 
 
