@@ -32,7 +32,7 @@ class KeyedTable:
 
     def add(self, draft: Draft, rows: DataFrame) -> None:
         """Append rows without reading the table."""
-        draft.append(self.name, rows.orderBy(self.key), lambda stored: self.fold(stored).orderBy(self.key))
+        draft.append(self.name, self._sorted(rows), lambda stored: self._sorted(self.fold(stored)))
 
     def read(self, version: Version) -> DataFrame:
         """The whole table."""
@@ -44,6 +44,10 @@ class KeyedTable:
             return like.limit(0)
         return self.fold(among(version.read(self.name).where(key_ranges(keys, self.key)), keys, self.key))
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        """The hash lets the sort split a hot key over several tasks."""
+        return rows.orderBy(self.key, F.xxhash64(*rows.columns))
+
 
 class RowTable:
     """A table whose rows can also be taken out again: each is stored with the copies gained or lost."""

@@ -46,9 +46,9 @@ class ShardRange(NamedTuple):
 class Tables:
     """Reads ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema.
 
-    The folder may also be one that a load or a merge has filled. A table is opened
-    when it is first asked for, so all parts of a job see the same files. A DataFrame passed under a
-    table's name stands in for the stored one, so the jobs can as well be fed from a database.
+    The folder may also be one that a load or a merge has filled. A table is opened when it is first
+    asked for, so all parts of a job see the same files. A DataFrame passed under a table's name
+    stands in for the stored one, so the jobs can as well be fed from a database.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **stand_ins: DataFrame) -> None:
@@ -149,5 +149,5 @@ class Tables:
         return not self._path(name).endswith(".parquet") and name in self._store.current().tables
 
     def _path(self, name: str) -> str:
-        written = join_path(self.folder, name)
-        return written if self._store.files.exists(written) else f"{written}.parquet"
+        written, exists = join_path(self.folder, name), self._store.files.exists
+        return written if not exists(f"{written}.parquet") and exists(written) else f"{written}.parquet"
