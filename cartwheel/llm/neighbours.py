@@ -32,7 +32,7 @@ QUERY_BLOCK_ROWS = 32_768
 TRAINING_ROWS = 8192
 CALIBRATION_QUERIES = 128
 
-_ROTATION_ROUNDS = 30
+_ROTATION_STEPS = 30
 _WIDENING_BITS = 8
 
 _Picker = Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]
@@ -53,7 +53,7 @@ class BinaryCoder(NamedTuple):
         axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -CODE_BITS:]
         projected = centred @ axes
         target = np.random.default_rng(seed).normal(size=(axes.shape[1], CODE_BITS))
-        for _ in range(_ROTATION_ROUNDS):
+        for _ in range(_ROTATION_STEPS):
             left, _, right = np.linalg.svd(target, full_matrices=False)
             rotation = left @ right
             target = projected.T @ np.where(projected @ rotation > 0, 1.0, -1.0)

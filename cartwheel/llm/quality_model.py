@@ -55,7 +55,7 @@ class AdditiveModel(NamedTuple):
 
 
 def fit_additive(
-    values: np.ndarray, labels: np.ndarray, *, rounds: int = 60, pairs: int = 8, rate: float = 0.1
+    values: np.ndarray, labels: np.ndarray, *, cycles: int = 60, pairs: int = 8, rate: float = 0.1
 ) -> AdditiveModel:
     """Boost a table per feature, then one for each of the ``pairs`` that best explain what is left."""
     intercept = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
@@ -75,7 +75,7 @@ def fit_additive(
 
     def boost(terms: list[Term], grow: Callable[[np.ndarray], np.ndarray]) -> list[Term]:
         placed = [(term, term.cells(values)) for term in terms]
-        for term, cells in placed * rounds:
+        for term, cells in placed * cycles:
             step = rate * grow(histograms(term, cells))
             term.table[:] += step
             margins[:] += step.ravel()[cells]

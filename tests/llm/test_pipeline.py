@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 from cartwheel.llm.frames import checkpoint
-from tests.llm.corpora import prose, with_clashing_columns
+from tests.llm.corpora import odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows, frame
 
 DDL = "doc_id long, text string, source string"
@@ -18,7 +18,7 @@ COPIES = [(500 + n, CLEAN[n][1] + " postscript" * (n % 2), "hot") for n in range
 
 def write_corpus(spark, folder, rows):
     with_clashing_columns(frame(spark, DDL, rows)).write.parquet(str(folder / "documents.parquet"))
-    labels = [(row[0], int(row in TOXIC)) for row in rows if row[0] % 4]
+    labels = [(row[0], int(row in TOXIC)) for row in rows if row[0] and row[0] % 4]
     frame(spark, LABELS, labels).write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
@@ -45,5 +45,10 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert docs.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").isEmpty()
 
 
+def test_odd_rows_through_the_whole_pipeline(spark, tmp_path):
+    packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [(*row, None) for row in odd_rows()]))
+    assert_rows(packed.where("piece = 0").select("doc_id"), [(999,), (999,), (999,), (1009,), (None,)])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])), [])
