@@ -28,8 +28,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     route = own_route = f"hash({', '.join(keys)})"
     if how in ("left", "left_anti"):
         own_route = f"IF({' OR '.join(f'{key} IS NULL' for key in keys)}, spark_partition_id(), {route})"
-    routed = rows.withColumn(_ROUTE, F.expr(own_route))
-    return routed.join(table.withColumn(_ROUTE, F.expr(route)), [*keys, _ROUTE], how).drop(_ROUTE)
+    routed = rows.selectExpr("*", f"{own_route} AS {_ROUTE}")
+    return routed.join(table.selectExpr("*", f"{route} AS {_ROUTE}"), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
 def without_match(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:

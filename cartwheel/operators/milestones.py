@@ -65,9 +65,9 @@ def marks(milestones: Sequence[Milestone]) -> list[Column]:
 
     def mark(milestone: Milestone) -> Column:
         fields = ", ".join(dict.fromkeys([*milestone.order, *milestone.outputs.values()]))
-        return F.expr(f"{milestone.aggregate}(struct({fields})) FILTER (WHERE {milestone.where})")
+        return F.expr(f"{milestone.aggregate}(struct({fields})) FILTER (WHERE {milestone.where}) AS {milestone.mark}")
 
-    return [mark(milestone).alias(milestone.mark) for milestone in milestones]
+    return [mark(milestone) for milestone in milestones]
 
 
 def merged_marks(milestones: Sequence[Milestone]) -> list[Column]:

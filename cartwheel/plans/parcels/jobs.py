@@ -16,7 +16,7 @@ from cartwheel.functions.courier import ARRIVAL, DELIVERY_FAILED
 from cartwheel.functions.statuses import LIFECYCLE_STATUSES, SNAPSHOT_STATUSES, is_final, status_code
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.merge import ACTION
-from cartwheel.operators.milestones import Milestone, matches_any, output_names, pivot
+from cartwheel.operators.milestones import Milestone, output_names, pivot
 from cartwheel.plans.parcels import lifecycle, log, milestones, parties, refresh, report, snapshot
 from cartwheel.plans.parcels.lifecycle import EXCLUDED_PARTNERS, START, Scope
 from cartwheel.plans.parcels.replica import REPLICAS
@@ -235,9 +235,8 @@ def snapshot_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shipment, when its rider completed or returned it and when its request was first picked up."""
     tables = Tables(spark, data_dir)
     ridden = lookup(tables.shipments, parties.selected_riders(tables.trip_riders), "trip_id")
-    marked = materialize(snapshot.rider_marks(tables.events.where(matches_any(snapshot.EVENT_TIMES))))
-    pickups = snapshot.first_pickups(marked, tables.shipments)
-    timed = lookup(snapshot.with_rider_times(ridden, marked), pickups, "request_id")
+    marked = snapshot.shipment_marks(tables.events, tables.shipments)
+    timed = lookup(snapshot.with_rider_times(ridden, marked), snapshot.first_pickups(marked), "request_id")
     return timed.select("shipment_id", "rider_id", "complete_time", "return_time", "first_picked_up_time")
 
 

@@ -145,12 +145,8 @@ def parcel_marks(events: DataFrame, shipments: DataFrame, milestones: Sequence[M
     The log is reduced to one row per shipment before it meets the shipments, so it is never
     shuffled whole and a burst of events cannot skew the join.
     """
-    return merged_by_parcel(events.groupBy("shipment_id").agg(*marks(milestones)), _coded(shipments), milestones)
-
-
-def merged_by_parcel(marked: DataFrame, coded: DataFrame, milestones: Sequence[Milestone]) -> DataFrame:
-    """The marks of shipments, merged for every order code that ``coded`` gives them."""
-    return marked.join(coded, "shipment_id").groupBy("order_code").agg(*merged_marks(milestones))
+    per_shipment = events.groupBy("shipment_id").agg(*marks(milestones))
+    return per_shipment.join(_coded(shipments), "shipment_id").groupBy("order_code").agg(*merged_marks(milestones))
 
 
 def with_histories(
@@ -164,7 +160,9 @@ def with_histories(
     parcel = F.struct("order_code").alias("parcel")
     own = parcels.select("shipment_id", parcel, F.lit(True).alias("is_own"))
     coded = _coded(shipments).select("shipment_id", parcel, F.lit(False).alias("is_own"), "shipment_type")
-    routed = events.drop("shipment_type").join(coded.unionByName(own, allowMissingColumns=True), "shipment_id")
+    # Joined by sorting, a shipment's events lie side by side and are reduced before they move on.
+    routes = coded.unionByName(own, allowMissingColumns=True).hint("merge")
+    routed = events.drop("shipment_type").join(routes, "shipment_id")
     wanted = [*(milestone.among("NOT is_own") for milestone in milestones), CLOSED.among("is_own")]
 
     failed = F.expr(LAST_FAILURE.where)

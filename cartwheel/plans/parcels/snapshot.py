@@ -11,12 +11,12 @@ from cartwheel.functions.courier import AS_ARRIVED, DEPARTURE, PICKED_UP, marked
 from cartwheel.functions.statuses import SNAPSHOT_STATUSES, StatusTable
 from cartwheel.functions.times import at
 from cartwheel.operators.joins import lookup
-from cartwheel.operators.milestones import Milestone, first, marks, matches_any, outputs
+from cartwheel.operators.milestones import Milestone, first, marks, matches_any, merged_marks, outputs
 from cartwheel.operators.pruning import id_bounds
 from cartwheel.operators.ranking import keep_latest
 from cartwheel.plans.parcels import milestones, parties
 from cartwheel.sources.tables import Tables
-from cartwheel.sources.workspace import materialize, materialize_measuring
+from cartwheel.sources.workspace import materialize
 
 COLUMNS = """
     request_id shipment_id order_code customer_order_code created_time shipped_time service_type cod weight
@@ -33,8 +33,7 @@ _BY_RIDER = (
     first("status = 'Completed' AND state IS NULL", AS_ARRIVED, complete_time="created_time"),
     first("status = 'Returned' AND state IS NULL", AS_ARRIVED, return_time="created_time"),
 )
-_PICKUP_SCAN = first("status = 'Pickuped'", AS_ARRIVED, scan_id="event_id", scan_time="created_time")
-EVENT_TIMES = (*_BY_RIDER, _PICKUP_SCAN)
+_PICKUP_SCAN = first("status = 'Pickuped'", AS_ARRIVED, scan_time="created_time")
 
 
 def latest_status(
@@ -55,12 +54,10 @@ def latest_status(
 
     # A parcel's carrier times also come from the older shipments that bear its code.
     of_codes = lookup(tables.shipments, requests.select("order_code").distinct(), "order_code", "left_semi")
-    related = of_codes.select("shipment_id", "order_code").union(shipments.select("shipment_id", F.lit(None)))
-    related, ids = materialize_measuring(related, least=F.min("shipment_id"), greatest=F.max("shipment_id"))
+    is_related = id_bounds(of_codes.unionByName(shipments), "shipment_id")
     by_carrier = milestones.carrier_times(since)
-    telling = F.col("shipment_id").between(ids["least"], ids["greatest"]) & matches_any([*EVENT_TIMES, *by_carrier])
-    marked = materialize(rider_marks(events.where(telling), *by_carrier))
-    carried = milestones.merged_by_parcel(marked, related.dropna(), by_carrier)
+    marked = shipment_marks(events.where(is_related), tables.shipments.where(is_related), *by_carrier)
+    carried = marked.groupBy("order_code").agg(*merged_marks(by_carrier))
     carried = carried.select(F.col("order_code").alias("carried_code"), *outputs(by_carrier))
 
     pairs = parties.pair_up(requests.select("request_id", "group_id", "order_code"), shipments)
@@ -74,7 +71,7 @@ def latest_status(
 
     details = parties.request_side(requests.drop("group_id", "order_code"))
     details = details.join(_last_statuses(events.where(is_recent_request)), "request_id", "left")
-    details = details.join(first_pickups(marked, shipments), "request_id", "left")
+    details = details.join(first_pickups(marked), "request_id", "left")
     rows = parties.with_carrier(parties.with_store(lookup(rows, details, "request_id", "inner"), tables.stores))
     derived = {
         "created_time": F.col("request_time"),
@@ -86,28 +83,27 @@ def latest_status(
     return parties.with_status(rows, statuses).withColumns(derived).selectExpr(COLUMNS)
 
 
-def rider_marks(events: DataFrame, *further: Milestone) -> DataFrame:
-    """The marks of the ``EVENT_TIMES`` and of further milestones, per shipment and reporting account."""
-    return events.groupBy("shipment_id", F.col("shipper_id").alias("rider_id")).agg(*marks([*EVENT_TIMES, *further]))
+def shipment_marks(events: DataFrame, shipments: DataFrame, *further: Milestone) -> DataFrame:
+    """The stored marks of the event times and of further milestones, per shipment and reporting account."""
+    wanted = [*_BY_RIDER, _PICKUP_SCAN, *further]
+    is_pickup = (F.col("shipment_type") == "Pickup") & (F.col("status") == PICKED_UP) & marked_live()
+    legs = shipments.select("shipment_id", "order_code", F.when(is_pickup, F.col("request_id")).alias("pickup_of"))
+    telling = events.where(matches_any(wanted)).join(legs, "shipment_id")
+    return materialize(telling.groupBy(*legs.columns, F.col("shipper_id").alias("rider_id")).agg(*marks(wanted)))
 
 
 def with_rider_times(rows: DataFrame, marked: DataFrame) -> DataFrame:
-    """Add when the row's own rider completed or returned it, from :func:`rider_marks`.
+    """Add when the row's own rider completed or returned it, from :func:`shipment_marks`.
 
     The event that reached the log first counts, whatever time it states.
     """
     return lookup(rows, marked.select("shipment_id", "rider_id", *outputs(_BY_RIDER)), ["shipment_id", "rider_id"])
 
 
-def first_pickups(marked: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Per request, the time of the pickup scan that reached the log first, from :func:`rider_marks`."""
-    scans = marked.select("shipment_id", *outputs([_PICKUP_SCAN])).where(F.col("scan_id").isNotNull())
-    return (
-        shipments.where((F.col("shipment_type") == "Pickup") & (F.col("status") == PICKED_UP) & marked_live())
-        .join(scans, "shipment_id")
-        .groupBy("request_id")
-        .agg(F.min_by("scan_time", "scan_id").alias("first_picked_up_time"))
-    )
+def first_pickups(marked: DataFrame) -> DataFrame:
+    """Per request, the time of the pickup scan that reached the log first, from :func:`shipment_marks`."""
+    first_scan = F.min(_PICKUP_SCAN.mark)["created_time"].alias("first_picked_up_time")
+    return marked.groupBy(F.col("pickup_of").alias("request_id")).agg(first_scan)
 
 
 def _last_statuses(events: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows are narrow in the last shuffle and get wide after it, so even small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Spark describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The wide plans generate more classes than Spark keeps by default, and streams need them every batch.

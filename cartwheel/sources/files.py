@@ -16,7 +16,7 @@ class Files:
     """The file system that holds ``root``. It never overwrites."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:

@@ -71,9 +71,10 @@ class Tables:
         """The table of that name; a narrower ``schema`` than the declared one reads less."""
         if name in self._frames:
             return self._frames[name]
-        if self._is_in_store(name):
-            return self._store.current().read(name, schema or SCHEMAS[name])
-        return self.spark.read.schema(schema or SCHEMAS[name]).parquet(self._path(name))
+        path = self._path(name)
+        if not path.endswith(".parquet") and name in (version := self._store.current()).tables:
+            return version.read(name, schema or SCHEMAS[name])
+        return self.spark.read.schema(schema or SCHEMAS[name]).parquet(path)
 
     def sessions(self, shards: ShardRange | None = None, product_fields: Iterable[str] = PRODUCT_FIELDS) -> DataFrame:
         """The web sessions of a shard range, reading only the named fields of their products."""
@@ -145,9 +146,6 @@ class Tables:
         """The parcel report as it stood before the first merge."""
         return self.read("parcel_report")
 
-    def _is_in_store(self, name: str) -> bool:
-        return not self._path(name).endswith(".parquet") and name in self._store.current().tables
-
     def _path(self, name: str) -> str:
         written, exists = join_path(self.folder, name), self._store.files.exists
         return written if not exists(f"{written}.parquet") and exists(written) else f"{written}.parquet"

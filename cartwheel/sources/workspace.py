@@ -52,8 +52,9 @@ def temporary_steps(spark: SparkSession) -> Iterator[list[str]]:
         yield folders
     finally:
         _STEPS.reset(token)
+        files = Files(spark, shared_folder(spark))
         for folder in folders:
-            Files(spark, folder).delete(folder)
+            files.delete(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def test_the_log_is_reduced_before_its_only_shuffle(verbose_spark, messy_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "shuffles"), [(parcels.parcel_lifecycle_table, 32), (parcels.latest_status_snapshot, 36)]
+    ("job", "shuffles"), [(parcels.parcel_lifecycle_table, 32), (parcels.latest_status_snapshot, 29)]
 )
 def test_the_wide_tables_read_the_log_twice_and_long_texts_once(verbose_spark, messy_dir, written, job, shuffles):
     steps = [job(verbose_spark, messy_dir), *written]
