@@ -32,6 +32,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return routed.join(table.selectExpr("*", f"{route} AS {_ROUTE}"), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left :func:`lookup` that splits hot keys itself, by the column ``spread_by``. It reads ``rows`` twice.
+
+    Adaptive execution goes by compressed size, and so can overlook a hot key among very narrow rows.
+    """
+    salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn(_ROUTE, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    per_salt = salted.select(key, _ROUTE).distinct().join(table, key)
+    return salted.join(per_salt, [key, _ROUTE], "left").drop(_ROUTE)
+
+
 def without_match(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The rows of ``table``, unique by ``key``, that no row of ``rows`` refers to."""
     return table.join(rows.select(key).distinct(), key, "left_anti")

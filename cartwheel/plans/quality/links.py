@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.courier import not_deleted
 from cartwheel.operators.graphs import connected_components, find_roots
-from cartwheel.operators.joins import lookup
+from cartwheel.operators.joins import salted_lookup
 from cartwheel.plans.parcels.parties import with_account_name
 from cartwheel.sources.workspace import materialize
 
@@ -29,20 +29,24 @@ def linked_requests(requests: DataFrame) -> DataFrame:
     Each code is stood for by its lowest request, so a code with very many requests makes no pairs.
     A request is then a single edge between its two codes, and most edges are loops that drop out.
     """
-    edges = live = requests.where(not_deleted()).select("request_id", "order_code", "customer_order_code")
-    for code, end in (("order_code", "a"), ("customer_order_code", "b")):
+    live = requests.where(not_deleted())
+
+    def lowest_with_same(code: str, end: str) -> DataFrame:
         shared = (
             live.where(~F.col(code).isin(*PLACEHOLDER_CODES))
             .groupBy(code)
             .agg(F.min("request_id").alias(end), F.count("*").alias("uses"))
             .where("uses > 1")
         )
-        edges = lookup(edges, shared.drop("uses"), code).withColumn(end, F.coalesce(end, "request_id"))
-    edges = materialize(edges.select("request_id", "a", "b"))
+        found = salted_lookup(live, shared, code, "request_id")
+        return found.select("request_id", F.coalesce(end, "request_id").alias(end))
+
+    ends = lowest_with_same("order_code", "a").join(lowest_with_same("customer_order_code", "b"), "request_id")
+    edges = materialize(ends)
 
     labels = connected_components(edges.select("a", "b")).toDF("a", "component")
     cluster_id = F.coalesce("component", "a").alias("cluster_id")
-    members = materialize(lookup(edges, labels, "a").select("request_id", cluster_id))
+    members = materialize(salted_lookup(edges, labels, "a", "request_id").select("request_id", cluster_id))
     sizes = members.groupBy("cluster_id").count().where("count > 1")
-    sized = lookup(members, sizes, "cluster_id")
+    sized = salted_lookup(members, sizes, "cluster_id", "request_id")
     return sized.select("request_id", "cluster_id", F.coalesce("count", F.lit(1)).alias("cluster_size"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import milestones
-from cartwheel.operators.joins import among, lookup, with_children
+from cartwheel.operators.joins import among, lookup, salted_lookup, with_children
 from cartwheel.operators.merge import DuplicateKeyError, merge_into, repeated, require_unique, upsert
 from cartwheel.operators.ranking import competition_rank, exact_percentiles, keep_latest
 from cartwheel.sources.store import Store
@@ -62,6 +62,14 @@ def test_null_keys_do_not_meet_in_one_task(splitting_spark):
     assert sum(sizes) == 6400 and max(sizes) <= 1600
 
 
+def test_a_salted_lookup_splits_a_hot_key_without_adaptive_execution(splitting_spark):
+    splitting_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = splitting_spark.range(0, 6400, 1, 1).selectExpr("IF(id < 3, NULLIF(id, 0), 7) AS key", "id")
+    joined = salted_lookup(rows, frame(splitting_spark, "key long, name string", [(1, "one"), (7, "hot")]), "key", "id")
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("name")).collect()) <= 1600
+    assert_rows(joined.groupBy("name").count(), [("hot", 6397), ("one", 1), (None, 2)])
+
+
 def test_keep_latest_ranks_null_lowest_and_limits_before_the_shuffle(spark):
     rows = [("a", None, 9), ("a", 1, 1), ("a", 1, 2), (None, 1, 3), (None, 2, 4)]
     table = frame(spark, "key string, time long, id long", rows)
