@@ -39,9 +39,9 @@ RULES = (
     Rule(0, "too_few_words", "n_words < 10"),
     Rule(1, "repeated_passages", "100 * n_repeat_words > 20 * n_words"),
     Rule(2, "symbol_heavy", "100 * n_symbols > 10 * n_words"),
-    Rule(3, "repeated_lines", "100 * n_dup_lines > 30 * n_lines AND n_dup_lines > 1"),
+    Rule(3, "repeated_lines", "100 * n_dup_lines > 30 * n_lines AND n_dup_lines > 2"),
     Rule(4, "odd_word_length", "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
-    Rule(5, "few_letters", "100 * n_letterless_words > 30 * n_words"),
+    Rule(5, "few_letters", "100 * n_letterless_words > 30 * n_words AND n_letterless_words > 10"),
     Rule(6, "bullet_list", "100 * n_bullet_lines > 90 * n_lines AND n_lines > 2"),
     Rule(7, "cut_off_lines", "100 * n_ellipsis_lines > 30 * n_lines AND n_lines > 2"),
     Rule(8, "tiny_vocabulary", "n_distinct_words * n_distinct_words < 2 * n_words"),

@@ -33,9 +33,9 @@ WITH split AS (
         (n_words < 10)::BIGINT
         + 2 * (100 * n_repeat_words > 20 * n_words)::BIGINT
         + 4 * (100 * n_symbols > 10 * n_words)::BIGINT
-        + 8 * (100 * n_dup_lines > 30 * n_lines AND n_dup_lines > 1)::BIGINT
+        + 8 * (100 * n_dup_lines > 30 * n_lines AND n_dup_lines > 2)::BIGINT
         + 16 * (word_chars NOT BETWEEN 2 * n_words AND 15 * n_words)::BIGINT
-        + 32 * (100 * n_letterless_words > 30 * n_words)::BIGINT
+        + 32 * (100 * n_letterless_words > 30 * n_words AND n_letterless_words > 10)::BIGINT
         + 64 * (100 * n_bullet_lines > 90 * n_lines AND n_lines > 2)::BIGINT
         + 128 * (100 * n_ellipsis_lines > 30 * n_lines AND n_lines > 2)::BIGINT
         + 256 * (n_distinct_words * n_distinct_words < 2 * n_words)::BIGINT
