@@ -32,6 +32,8 @@ QUERY_BLOCK_ROWS = 32_768
 TRAINING_ROWS = 8192
 CALIBRATION_QUERIES = 128
 
+# Long vectors make shards, blocks and the training sample smaller, so that none holds more numbers than this.
+_MAX_NUMBERS = 1 << 23
 _ROTATION_STEPS = 30
 _WIDENING_BITS = 8
 
@@ -107,10 +109,11 @@ class VectorIndex:
         self, embeddings: DataFrame, *, k: int = 5, target_recall: float = 0.98, shard_rows: int = SHARD_ROWS
     ) -> None:
         ship_library(embeddings.sparkSession)
-        self.k, self._shard_rows = k, shard_rows
-        self.vectors = _usable(embeddings)
-        self._rows = self.vectors.count()
-        sample = _drawn(self.vectors, TRAINING_ROWS, seed=0).toArrow()
+        self.vectors, dimension = _usable(embeddings)
+        self.k, self._rows = k, self.vectors.count()
+        most = max(_MAX_NUMBERS // dimension, 1)
+        self._shard_rows, self._block_rows = min(shard_rows, most), min(QUERY_BLOCK_ROWS, most)
+        sample = _drawn(self.vectors, min(TRAINING_ROWS, most), seed=0).toArrow()
         self.coder = BinaryCoder.fit(_unpack(sample)[1] if len(sample) else np.ones((1, 1)))
         self.radius = self._calibrate(target_recall)
 
@@ -147,7 +150,7 @@ class VectorIndex:
 
     def _nearest(self, queries: DataFrame, pick: _Picker) -> DataFrame:
         coder, k = self.coder, self.k
-        shards, blocks = self._rows // self._shard_rows + 1, queries.count() // QUERY_BLOCK_ROWS + 1
+        shards, blocks = self._rows // self._shard_rows + 1, queries.count() // self._block_rows + 1
 
         def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
             part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
@@ -174,12 +177,14 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))).first()[0]
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
+def _usable(embeddings: DataFrame) -> tuple[DataFrame, int]:
+    """The vectors that take part, and their length."""
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     valid = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0))
     stored = materialize(valid.withColumn("digest", F.xxhash64("embedding")))
-    return stored.where(F.size("embedding") == stored.agg(F.mode(F.size("embedding"), True)).first()[0])
+    dimension = stored.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
+    return stored.where(F.size("embedding") == dimension), dimension
 
 
 def _drawn(vectors: DataFrame, rows: int, seed: int) -> DataFrame:
