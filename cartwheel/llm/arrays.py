@@ -37,6 +37,13 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1)
         yield slice(start, stop)
         start = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Python workers outlive their tasks, and allocators would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
