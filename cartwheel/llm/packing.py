@@ -15,7 +15,7 @@ from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,10 +116,9 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFr
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).alias("length")
     rows = stored.select(F.struct("*").alias("row"), length, F.xxhash64("doc_id", "piece").alias("draw"))
     plan = PackingPlan(dict(rows.where("length > 0").groupBy("length").count().collect()), capacity)
-    placements = pieces.sparkSession.createDataFrame(
-        pd.DataFrame(plan.placements, columns=Placement._fields),
-        ", ".join(f"{name} long" for name in Placement._fields),
-    ).withColumnRenamed("length", "planned_length")
+    schema = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
+    table = pa.Table.from_pylist([placement._asdict() for placement in plan.placements], schema)
+    placements = pieces.sparkSession.createDataFrame(table).withColumnRenamed("length", "planned_length")
 
     index = F.col("rank") - F.col("first_rank")
     planned = (F.col("length") == F.col("planned_length")) & (index >= 0) & (index < F.col("sequences") * F.col("each"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartwheel.llm.arrays import bounds_of, owners_of, split_words, spread, text_slices
+from cartwheel.llm.arrays import bounds_of, owners_of, release_memory, split_words, spread, text_slices
 from cartwheel.llm.frames import ship_library
 
 SEQUENCE_TOKENS = 2048
@@ -23,7 +25,9 @@ ID_TYPE = np.dtype("<u4")
 # A Python worker forgets the words that it has encoded when they take more memory than this.
 MEMO_BYTES = 64 << 20
 
-_TEXTS_PER_CALL = 4096
+_WORDS_PER_CALL = 128
+_MARK = "\x7f"
+_IDLE_SECONDS = 2.0
 _SPACING_PROBE = " It's  a\ttest,\n\nof 12 spaced\x0bwords .\x0c\r\n Añadido é ́ 'll ΟΔΟΣ "
 
 
@@ -50,13 +54,20 @@ class Encoder:
         self._words, self._ids, self._bounds = pa.array([], pa.string()), np.empty(0, ID_TYPE), bounds_of([])
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts, lengths = [np.empty(0, ID_TYPE)], []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            strings = texts.slice(start, _TEXTS_PER_CALL).fill_null("").to_pylist()
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            parts.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
-            lengths.extend(map(len, encoded))
-        return np.concatenate(parts), bounds_of(lengths)
+        encoded = [self._ids_of(text) for text in texts.fill_null("").to_pylist()]
+        return np.fromiter(chain.from_iterable(encoded), ID_TYPE), bounds_of([len(ids) for ids in encoded])
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words, and how many each has. One text with a mark between them is cheaper than many texts."""
+        ids, mark = np.array(self._ids_of(f" {_MARK} ".join(words)), ID_TYPE), self._ids_of(_MARK)
+        marks = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) == 1 and len(marks) == len(words) - 1:
+            return np.delete(ids, marks), np.diff(marks, prepend=-1, append=len(ids)) - 1
+        ids, bounds = self._encode_whole(pa.array(words))
+        return ids, np.diff(bounds)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
@@ -74,16 +85,38 @@ class Encoder:
         entries[wanted[known]] = known
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._words) + np.arange(len(new))
-        ids, bounds = self._encode_whole(vocabulary.take(new))
+        words = vocabulary.take(new).to_pylist()
+        parts = [self._encode_words(words[n : n + _WORDS_PER_CALL]) for n in range(0, len(words), _WORDS_PER_CALL)]
+        lengths = np.concatenate([np.empty(0, np.int64), *(lengths for _, lengths in parts)])
         self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
-        self._bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, ids])
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + np.cumsum(lengths)])
+        self._ids = np.concatenate([self._ids, *(ids for ids, _ in parts)])
         return entries
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+class _WorkerEncoder:
+    """A Python worker's encoder. It lasts from task to task, and is let go when no task follows."""
+
+    _cached = staticmethod(lru_cache(maxsize=1)(Encoder))
+    _timer: Timer | None = None
+
+    @classmethod
+    @contextmanager
+    def of(cls, definition: str) -> Iterator[Encoder]:
+        """The encoder for the length of one task."""
+        if cls._timer:
+            cls._timer.cancel()
+        try:
+            yield cls._cached(definition)
+        finally:
+            cls._timer = Timer(_IDLE_SECONDS, cls._let_go)
+            cls._timer.daemon = True
+            cls._timer.start()
+
+    @classmethod
+    def _let_go(cls) -> None:
+        cls._cached.cache_clear()
+        release_memory()
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
@@ -97,11 +130,10 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = SEQUENCE
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                ids, bounds = _worker_encoder(definition.value).encode(batch["text"][part])
-                ended = np.insert(ids, bounds[1:], end_id)
-                yield _pieces(batch["doc_id"][part], ended, np.diff(bounds) + 1, capacity)
+        with _WorkerEncoder.of(definition.value) as encoder:
+            for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+                ids, bounds = encoder.encode(part["text"])
+                yield _pieces(part["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

@@ -76,7 +76,7 @@ def test_remembering_words_changes_no_id(name, by_word):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     encoder, tokenizer = Encoder(definition, memo_bytes=2000), Tokenizer.from_str(definition)
     assert encoder.by_word == by_word
-    parts = st.sampled_from([" ", "\n", "\x0b", " ", "́", "'s", "İ", "Σ", "a", "1", "<|endoftext|>"]) | st.text()
+    parts = st.sampled_from([" ", "\n", "\x0b", " ", "́", "'s", "İ", "Σ", "1", "\x7f", "<|endoftext|>"]) | st.text()
 
     @settings(max_examples=200, deadline=None, database=None)
     @given(st.lists(st.lists(parts, max_size=12).map("".join), min_size=1, max_size=4))
