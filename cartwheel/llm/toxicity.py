@@ -1,9 +1,12 @@
 """A toxicity classifier that is trained not to react to the mere mention of a group.
 
 It is a sparse logistic regression on words and their stems. Labelled data mentions some groups
-mostly in insults, which teaches a plain model that the group's name is one. So every labelled text
-that names a group is paired with copies that name other groups, or none, and the loss grows with
-the square of the difference between their scores (counterfactual logit pairing).
+mostly in insults, which teaches a plain model that the group's name is one. So every labelled
+sentence that names a group is paired with copies that name other groups, or none, and the loss grows
+with the square of the difference between their scores (counterfactual logit pairing).
+
+That penalty is a quadratic form in the weights. Spark sums it over all pairs, so what is collected
+for fitting depends on the number of terms and not on the number of sentences.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from cartwheel.llm.frames import checkpoint, labelled_sample, per_text, ship_lib
 
 THRESHOLD = 0.7
 
-# Together these bound the matrix that is collected for fitting.
+# Together these bound the examples and the penalty that are collected for fitting.
 MAX_TRAINING_ROWS = 20_000
 MAX_TERMS = 4096
 
@@ -54,6 +57,8 @@ IDENTITY_TERMS = (
 _STEM_LENGTHS = range(3, 10)
 _PUNCTUATION = punctuation + "“”‘’«»¿¡…"
 _SWAPS = 3
+_SENTENCE_END = r"[.!?]\s+|\n"
+_SENTENCE_SLICE_BYTES = 128 << 10
 # Toxic texts are rare and missing one costs more, so each weighs as much as several clean ones.
 _TOXIC_WEIGHT = 4.0
 _LENGTH_DAMPING = 0.2
@@ -111,19 +116,40 @@ def fit_toxicity(
     """
     ship_library(docs.sparkSession)
     sample = checkpoint(labelled_sample(docs, labels, "toxic", max_rows))
-    (terms, evidence), swapper = _telling_terms(sample), IdentitySwapper(identity_terms)
+    terms, evidence = _telling_terms(sample)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
             yield _sparse_rows(part["doc_id"], part["label"], *_features(part["text"], terms))
-            naming = part.filter(pc.match_substring_regex(part["text"], swapper.pattern))
-            yield _counterfactual_rows(naming, swapper, terms)
 
     matrix = sample.mapInArrow(examples, "doc_id long, label int, columns array<int>, values array<float>").toArrow()
-    weights, bias = _descend(matrix.sort_by("doc_id"), evidence / evidence.max(initial=0), pairing)
+    penalty = swap_penalty(sample, terms, IdentitySwapper(identity_terms)).toArrow().sort_by("other")
+    weights, bias = _descend(matrix.sort_by("doc_id"), evidence / evidence.max(initial=0), penalty, pairing)
     return ToxicityModel(terms.filter(weights != 0), weights[weights != 0], bias)
 
 
+def swap_penalty(docs: DataFrame, terms: pa.Array, swapper: IdentitySwapper) -> DataFrame:
+    """The squared score changes from all sentences that name a group to their variants, as a quadratic form.
+
+    For weights ``w`` of ``terms`` they add up to the sum of ``product * w[term] * w[other]``. Each
+    sentence is scored on its own and without damping, so a mention in a long text counts in full.
+    Null texts and those that name no group add nothing.
+    """
+    ship_library(docs.sparkSession)
+
+    def naming(texts: pa.Array) -> pa.Array:
+        return texts.filter(pc.match_substring_regex(texts, swapper.pattern))
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"])):
+            sentences = naming(pc.split_pattern_regex(naming(texts), _SENTENCE_END).flatten())
+            for rows in text_slices(sentences, _SENTENCE_SLICE_BYTES):
+                yield _outer_products(*_swap_changes(sentences[rows], swapper, terms))
+
+    parts = docs.select("text").mapInArrow(products, "term long, other long, product double")
+    return parts.groupBy("term", "other").agg(F.round(F.sum("product"), 6).alias("product"))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` of every row, from its text alone. Other columns are ignored."""
     return docs.select("doc_id", _score(docs, model).alias("score"))
@@ -158,11 +184,16 @@ def _occurrences(words: Words, columns: np.ndarray, sources: np.ndarray) -> tupl
     return cells >> 32, cells & 0xFFFFFFFF, np.log2(1 + counts)
 
 
-def _features(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The occurrences of ``terms``. They count for less in a long text, which meets more of them by chance."""
+def _occurrences_of(terms: pa.Array, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of the texts, and the occurrences of ``terms`` among them."""
     words, own_terms, sources = _terms_of_words(texts)
     columns = pc.index_in(own_terms, value_set=terms).fill_null(-1).to_numpy()
-    rows, columns, values = _occurrences(words, columns[columns >= 0], sources[columns >= 0])
+    return words, *_occurrences(words, columns[columns >= 0], sources[columns >= 0])
+
+
+def _features(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The occurrences of ``terms``. They count for less in a long text, which meets more of them by chance."""
+    words, rows, columns, values = _occurrences_of(terms, texts)
     return rows, columns, values / (1 + words.counts[rows] / 100) ** _LENGTH_DAMPING
 
 
@@ -203,31 +234,49 @@ def _sparse_rows(
     return pa.record_batch({"doc_id": ids, "label": labels, "columns": columns, "values": values})
 
 
-def _counterfactual_rows(docs: pa.RecordBatch, swapper: IdentitySwapper, terms: pa.Array) -> pa.RecordBatch:
-    """One row without a label per variant: the features of the text less those of the variant."""
-    originals = docs.take(np.repeat(np.arange(len(docs)), _SWAPS + 1))
-    variants = pa.array([each for text in docs["text"].to_pylist() for each in swapper.variants(text)], pa.string())
-    before, after = _features(originals["text"], terms), _features(variants, terms)
-    both = np.concatenate([rows << 32 | columns for rows, columns, _ in (before, after)])
-    cells, places = np.unique(both, return_inverse=True)
-    change = np.bincount(places, np.concatenate([before[2], -after[2]]), len(cells))
-    cells, change = cells[change != 0], change[change != 0]
-    no_labels = pa.nulls(len(originals), pa.int32())
-    return _sparse_rows(originals["doc_id"], no_labels, cells >> 32, cells & 0xFFFFFFFF, change)
+def _add_cells(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sum of the values in each cell of a sparse matrix, in order of rows and without zeros."""
+    cells, places = np.unique(rows << 32 | columns, return_inverse=True)
+    sums = np.bincount(places, values, len(cells)).astype(np.float64)
+    return cells[sums != 0] >> 32, cells[sums != 0] & 0xFFFFFFFF, sums[sums != 0]
+
+
+def _swap_changes(
+    sentences: pa.Array, swapper: IdentitySwapper, terms: pa.Array
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A sparse matrix with one row per variant: the occurrences in its sentence less its own."""
+    originals = sentences.take(np.repeat(np.arange(len(sentences)), _SWAPS + 1))
+    variants = pa.array([each for text in sentences.to_pylist() for each in swapper.variants(text)], pa.string())
+    _, rows, columns, values = _occurrences_of(terms, pa.concat_arrays([originals.cast(pa.string()), variants]))
+    return _add_cells(rows % len(variants), columns, np.where(rows < len(variants), values, -values))
+
+
+def _outer_products(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """The transpose of a sparse matrix times itself."""
+    sizes = np.bincount(rows)
+    left, right = np.repeat(np.arange(len(rows)), sizes[rows]), spread(bounds_of(sizes)[rows], sizes[rows])
+    cells = _add_cells(columns[left], columns[right], values[left] * values[right])
+    return pa.record_batch(list(cells), ["term", "other", "product"])
+
+
+def _per_term(terms: np.ndarray, width: int, *values: np.ndarray) -> list[list[np.ndarray]]:
+    """Each of ``values``, split by the term that its entries belong to."""
+    order, ends = np.argsort(terms, kind="stable"), np.cumsum(np.bincount(terms, minlength=width))
+    return [np.split(each[order], ends) for each in values]
 
 
-def _descend(matrix: pa.Table, trust: np.ndarray, pairing: float) -> tuple[np.ndarray, float]:
-    """Coordinate descent on log loss for labelled rows and squared loss for pairs.
+def _descend(matrix: pa.Table, trust: np.ndarray, penalty: pa.Table, pairing: float) -> tuple[np.ndarray, float]:
+    """Coordinate descent on the log loss of the labelled rows plus ``pairing`` times half the ``penalty``.
 
     An adaptive elastic net holds each term back the more, the less ``trust`` its evidence has earned.
     """
-    width, is_pair = len(trust), matrix["label"].is_null().to_numpy()
-    labels = matrix["label"].fill_null(0).to_numpy()
+    width, labels = len(trust), matrix["label"].to_numpy()
     columns, bounds = from_lists(matrix["columns"])
-    order, ends = np.argsort(columns, kind="stable"), np.cumsum(np.bincount(columns, minlength=width))
-    rows_of = np.split(owners_of(bounds)[order], ends)
-    values_of = np.split(from_lists(matrix["values"])[0][order], ends)
-    costs, ties = np.where(labels == 1, _TOXIC_WEIGHT, 1.0) * ~is_pair, pairing * is_pair
+    rows_of, values_of = _per_term(columns, width, owners_of(bounds), from_lists(matrix["values"])[0])
+    costs = np.where(labels == 1, _TOXIC_WEIGHT, 1.0)
+    tied, others, products = (column.to_numpy() for column in penalty.columns)
+    others_of, ties_of = _per_term(tied, width, others, pairing * products)
+    own_ties = np.bincount(tied, pairing * products * (tied == others), width)
 
     weights, bias, margins = np.zeros(width), 0.0, np.zeros(len(matrix))
     for sweep in range(_SWEEPS):
@@ -238,8 +287,8 @@ def _descend(matrix: pa.Table, trust: np.ndarray, pairing: float) -> tuple[np.nd
         for term in range(width) if sweep % 10 == 0 else np.flatnonzero(weights):
             rows, values = rows_of[term], values_of[term]
             chances = logistic(margins[rows] + bias)
-            slope = values @ (costs[rows] * (chances - labels[rows]) + ties[rows] * margins[rows])
-            curve = values**2 @ (costs[rows] * chances * (1 - chances) + ties[rows])
+            slope = values @ (costs[rows] * (chances - labels[rows])) + ties_of[term] @ weights[others_of[term]]
+            curve = values**2 @ (costs[rows] * chances * (1 - chances)) + own_ties[term]
             pull = curve * weights[term] - slope
             best = np.sign(pull) * max(abs(pull) - _SPARSITY / trust[term], 0) / (curve + _SHRINKAGE / trust[term] ** 2)
             step = min(max(best - weights[term], -1), 1)

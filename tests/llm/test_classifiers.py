@@ -13,7 +13,14 @@ from cartwheel.llm.frames import labelled_sample
 from cartwheel.llm.jobs import quality_scores, toxicity_scores
 from cartwheel.llm.quality_model import fit_additive, fit_quality, score_quality
 from cartwheel.llm.text_features import measure_texts
-from cartwheel.llm.toxicity import IDENTITY_TERMS, IdentitySwapper, drop_toxic, fit_toxicity, score_toxicity
+from cartwheel.llm.toxicity import (
+    IDENTITY_TERMS,
+    IdentitySwapper,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+    swap_penalty,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows, frame, rows_of
 
@@ -44,6 +51,18 @@ def test_pairing_clears_neutral_mentions_and_still_catches_insults(spark, slante
     assert_rows(drop_toxic(docs, paired), docs.where("doc_id > 1"))
 
 
+def test_the_penalty_counts_every_sentence_that_names_a_group(spark):
+    terms, swapper = pa.array(["cats ", "dogs ", "rude "]), IdentitySwapper([("cats", "dogs")])
+    # A sentence is compared once with no group and three times with the other. In a whole text the swaps would cancel.
+    texts = ["Rude cats. Nothing here! dogs", f"{prose(1, 5000)}\nRude cats.", *ODD_TEXTS]
+    docs = with_clashing_columns(documents(spark, enumerate(texts)))
+    assert_rows(swap_penalty(docs, terms, swapper), [(0, 0, 11.0), (0, 1, -9.0), (1, 0, -9.0), (1, 1, 10.0)])
+    assert_rows(swap_penalty(docs, pa.array(["rude "]), swapper), [])
+
+    flood = swap_penalty(documents(spark, [(1, "so rude, cats! " * 20_000)]), terms, swapper)
+    assert_rows(flood, [(0, 0, 80_000.0), (0, 1, -60_000.0), (1, 0, -60_000.0), (1, 1, 60_000.0)])
+
+
 def test_variants_swap_whole_words_within_their_row():
     without, *swapped = IdentitySwapper([("cats", "dogs"), ("red", "green", "blue")]).variants("Red CATS, bobcats")
     assert without == " , bobcats" and set(swapped) == {"green dogs, bobcats", "blue dogs, bobcats"}
