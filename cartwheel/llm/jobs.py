@@ -49,8 +49,13 @@ def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each quality policy would keep with and without each rule."""
+def quality_rule_ablations(spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None) -> DataFrame:
+    """What each quality policy would keep with and without each rule.
+
+    Given the Parquet folder that ``quality_rule_ledger`` was written to, it reads no text.
+    """
+    if ledger_dir:
+        return rule_ledger.ablations(rule_ledger.with_failures(spark.read.parquet(ledger_dir)))
     return rule_ledger.ablations(rule_ledger.build_ledger(read_table(spark, data_dir, "documents")))
 
 

@@ -87,6 +87,12 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     return _judge(docs.select(F.col("doc_id").alias("carried"), "text")).withColumnRenamed("carried", "doc_id")
 
 
+def with_failures(measurements: DataFrame) -> DataFrame:
+    """Set ``failures`` from the measurements, so that a stored ledger learns of newer rules without its texts."""
+    bits = [F.shiftleft(F.expr(rule.fails).cast("long"), rule.bit) for rule in RULES]
+    return measurements.withColumn("failures", reduce(operator.add, bits))
+
+
 def keep_passing(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The rows that ``policy`` keeps, with all their columns and without a shuffle."""
     return _judge(docs.select(F.struct("*").alias("carried"), "text")).where(policy.keeps()).select("carried.*")
@@ -156,8 +162,7 @@ def _judge(rows: DataFrame) -> DataFrame:
         "n_capital_runs": F.regexp_count(text, F.lit(r"\p{Lu}\p{Lu}+")),
     }
     rows = evaluated_once(rows, **{name: value.cast("long") for name, value in measures.items()})
-    bits = [F.shiftleft(F.expr(rule.fails).cast("long"), rule.bit) for rule in RULES]
-    return rows.select("carried", *measures, reduce(operator.add, bits).alias("failures"))
+    return with_failures(rows.select("carried", *measures))
 
 
 def _window_hashes(words: Column) -> Column:

@@ -9,9 +9,10 @@ from operator import and_
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.catalog import check_sql
-from cartwheel.llm.jobs import quality_rule_ledger
+from cartwheel.llm.jobs import quality_rule_ablations, quality_rule_ledger
 from cartwheel.llm.rule_ledger import POLICIES, RULES, STANDARD, Policy, ablations, build_ledger, keep_passing
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, physical_plan, rows_of
@@ -69,6 +70,13 @@ def test_ablations_equal_applying_each_changed_policy(spark):
     assert_rows(ablations(ledger), expected)
 
 
+def test_a_stored_ledger_serves_newer_rules_without_its_texts(spark, tmp_path):
+    ledger = build_ledger(documents(spark, enumerate(BREAKING.values())))
+    ledger.withColumn("failures", F.col("failures").bitwiseAND(0b11)).write.parquet(str(tmp_path / "older"))
+    found = quality_rule_ablations(spark, str(tmp_path / "absent"), ledger_dir=str(tmp_path / "older"))
+    assert_rows(found, ablations(ledger))
+
+
 def test_filtering_keeps_all_columns_and_splits_each_text_once(spark, tmp_path):
     documents(spark, [(1, prose(1, 20)), (1, prose(1, 20)), (2, None), (3, "short")]).write.parquet(str(tmp_path / "d"))
     docs = with_clashing_columns(spark.read.parquet(str(tmp_path / "d")))
