@@ -91,7 +91,7 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, item, other, other, item) AS (item, other)", *rest)
 
 
-def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_sets(entries: DataFrame, min_baskets: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """All sorted lists of two or more ``items`` that lie together in at least ``min_baskets`` ``baskets``.
 
     Sets grow by one item per pass. A row stands for the equal baskets that contain a frequent set
@@ -106,16 +106,17 @@ def frequent_sets(entries: DataFrame, min_baskets: int) -> DataFrame:
         .groupBy("rest")
         .agg(F.count("*").alias("weight"))
     )
-    growing = _take_each(distinct_baskets.withColumn("items", F.slice("rest", 1, 0)))
+    growing = _take_each(distinct_baskets.withColumn("items", F.slice("rest", 1, 0)), block_items)
     can_grow, levels = F.size("rest") > 0, []
     while True:
-        growing, found = materialize_measuring(_grow(growing.where(can_grow), min_baskets), open=F.count_if(can_grow))
+        grown = _grow(growing.where(can_grow), min_baskets, block_items)
+        growing, found = materialize_measuring(grown, open=F.count_if(can_grow))
         levels.append(growing.select("items", "baskets"))
         if not found["open"]:
             return reduce(DataFrame.union, levels).distinct()
 
 
-def _grow(growing: DataFrame, min_baskets: int) -> DataFrame:
+def _grow(growing: DataFrame, min_baskets: int, block_items: int) -> DataFrame:
     extensions = (
         growing.select("items", F.explode("rest").alias("item"), "weight")
         .groupBy("items", "item")
@@ -125,17 +126,34 @@ def _grow(growing: DataFrame, min_baskets: int) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("item", "baskets"))).alias("counts"))
     )
     extensible = lookup(growing, extensions, "items", "inner")
-    grown = _take_each(extensible.withColumn("rest", F.array_intersect("rest", F.map_keys("counts"))))
+    grown = _take_each(extensible.withColumn("rest", F.array_intersect("rest", F.map_keys("counts"))), block_items)
     return grown.select("items", "rest", "weight", F.element_at("counts", F.element_at("items", -1)).alias("baskets"))
 
 
-def _take_each(rows: DataFrame) -> DataFrame:
-    """One row per item of ``rest``: it joins ``items``, and only the items after it remain."""
+def _take_each(rows: DataFrame, block_items: int) -> DataFrame:
+    """One row per item of ``rest``: it joins ``items``, and only the items after it remain.
+
+    That is quadratic in the length of ``rest``, so a long one is dealt to many tasks, which take its items in turns.
+    """
+    tasks, size = _tasks(rows), F.size("rest")
+    parts = F.least(F.ceil(size / block_items), F.lit(tasks)).cast("int")
+    dealt = rows.where(size > 0).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     moved = {
-        "items": F.array_append("items", F.col("item")),
-        "rest": F.slice("rest", F.col("index") + 2, F.size("rest")),
+        "items": F.array_append("items", F.get("rest", F.col("index"))),
+        "rest": F.slice("rest", F.col("index") + 2, size),
     }
-    return rows.select("*", F.posexplode("rest").alias("index", "item")).withColumns(moved).drop("index", "item")
+    return (
+        dealt.repartition(tasks, "items", "rest", "part")
+        .withColumn("index", F.explode(F.sequence("part", size - 1, parts)))
+        .withColumns(moved)
+        .drop("part", "index")
+    )
+
+
+def _tasks(rows: DataFrame) -> int:
+    """An explicit partition count keeps Spark from merging blocks, which are small but make many rows."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def _count_pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -144,8 +162,7 @@ def _count_pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFram
 
 
 def _count_pairs_in_blocks(entries: DataFrame) -> DataFrame:
-    # The explicit partition count keeps Spark from merging blocks, which are small but make many pairs.
-    tasks = entries.sparkSession.sparkContext.defaultParallelism
+    tasks = _tasks(entries)
     to_every_block = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     in_own_block = entries.withColumn("block", F.pmod(F.hash("item"), "blocks"))
     return _count_pairs(to_every_block.repartition(tasks, "basket", "block"), in_own_block, ["basket", "block"])

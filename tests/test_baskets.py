@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.catalog import check_sql
-from cartwheel.operators.baskets import BLOCK_ITEMS, Baskets, frequent_sets
+from cartwheel.operators.baskets import BLOCK_ITEMS, Baskets, _take_each, frequent_sets
 from cartwheel.plans.web.jobs import frequent_product_sets, web_co_purchase_top_pairs
 from tests.support import assert_rows, frame, rows_of, run_sql, write_tables
 
@@ -67,10 +67,18 @@ def test_the_jobs_count_robots_in_full(spark, tmp_path, job):
     assert_rows(job(spark, data), expected)
 
 
-def test_frequent_sets_agree_with_brute_force(spark):
+def test_the_tails_of_a_robots_basket_are_copied_by_many_tasks(spark):
+    robot = frame(spark, "items array<int>, rest array<int>", [([], list(range(2000)))])
+    tails = _take_each(robot, BLOCK_ITEMS).select(F.spark_partition_id().alias("task"), F.size("rest").alias("size"))
+    copied = [size for _, size in rows_of(tails.groupBy("task").sum("size"))]
+    assert sum(copied) == 2000 * 1999 // 2 and max(copied) < sum(copied) / 2
+
+
+@pytest.mark.parametrize("block_items", [2, BLOCK_ITEMS])
+def test_frequent_sets_agree_with_brute_force(spark, block_items):
     baskets = random_baskets(12, [1, 3, 5, 6, 7] * 4 + [12])
     baskets += baskets[:4]
     sets = Counter(items for basket in baskets for size in range(2, 13) for items in combinations(basket, size))
     expected = [(list(items), count) for items, count in sets.items() if count >= 4]
     assert max(len(items) for items, _ in expected) >= 4
-    assert_rows(frequent_sets(entries_of(spark, baskets), 4), expected)
+    assert_rows(frequent_sets(entries_of(spark, baskets), 4, block_items), expected)
