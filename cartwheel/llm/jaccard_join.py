@@ -89,8 +89,12 @@ class JaccardJoin:
         self._sets = checkpoint(sets.drop("doc_id").dropDuplicates(["set_id"]))
         self._homes = checkpoint(_deal(checkpoint(self._prefixes()), shard_shingles))
 
-    def components(self) -> DataFrame:
-        """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach."""
+    def components(self, *, count_links: bool = False) -> DataFrame:
+        """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
+
+        ``count_links`` adds ``n_links``, the other rows that a row links to, its copies included.
+        Copies are counted, never paired, but near copies cost as much as :meth:`links`.
+        """
         residents = self._homes.select("set_id", "shard", F.lit(False).alias("is_shared"))
         rows = residents.unionByName(self._shared_members()).selectExpr("*", "set_id AS label", "false AS visits")
         merges = checkpoint(self._search(rows, _connect, "a long, b long"))
@@ -105,9 +109,10 @@ class JaccardJoin:
         least = lookup(named, named.groupBy("root").agg(F.min("doc_id").alias("least")), "root")
         classes = self._classes.join(least.select("set_id", "least"), "set_id", "left")
         ids = classes.select("set_id", F.coalesce("least", "doc_id").alias("component_id"))
-        return lookup(self.members, ids, "set_id").select(
-            "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-        )
+        columns = ["doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"]
+        if count_links:
+            ids, columns = ids.join(self._link_counts(), "set_id"), [*columns, "zeroifnull(n_links) AS n_links"]
+        return lookup(self.members, ids, "set_id").selectExpr(columns)
 
     def links(self) -> DataFrame:
         """Every link between different sets: the ``set_id`` values ``a < b`` and their ``overlap``.
@@ -121,6 +126,14 @@ class JaccardJoin:
         )
         return within.union(across.distinct())
 
+    def _link_counts(self) -> DataFrame:
+        """Per set, the ``n_links`` of each of its rows."""
+        copies = self.members.where("size > 0").groupBy("set_id").count()
+        ends = self.links().selectExpr("stack(2, a, b, b, a) AS (own, set_id)")
+        partners = lookup(ends, copies, "set_id", "inner").selectExpr("own AS set_id", "count")
+        linked = partners.union(copies.select("set_id", F.col("count") - 1))
+        return linked.groupBy("set_id").agg(F.sum("count").alias("n_links"))
+
     def _not_too_private(self, postings: DataFrame) -> DataFrame:
         """One id for each set that may have enough shingles in common with others.
 

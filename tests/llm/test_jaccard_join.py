@@ -81,6 +81,14 @@ def test_components_survive_families_that_are_split_over_shards(join, rows):
     assert_rows(join.components(), components_by_brute_force([*rows, *odd_rows()]))
 
 
+def test_link_counts_include_copies_and_the_copies_of_partners(join, rows):
+    rows = [*rows, *odd_rows()]
+    sets = [shingles(text) for _, text in rows]
+    counts = [sum(are_linked(own, other) for other in sets) - bool(own) for own in sets]
+    expected = [(*row, count) for row, count in zip(components_by_brute_force(rows), counts, strict=True)]
+    assert_rows(join.components(count_links=True), expected)
+
+
 def test_no_link_between_different_sets_is_lost(join, rows):
     set_ids = dict(rows_of(join.members.select("doc_id", "set_id")))
     sets = {set_ids[number]: shingles(text) for number, text in rows}
