@@ -123,6 +123,19 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return names.repartitionByRange(max(names.count(), 1), "name").mapInArrow(read, schema)
 
 
+def with_payloads(records: DataFrame) -> DataFrame:
+    """The records of :func:`read_archives`, with each revisit given the payload of its response.
+
+    A revisit whose response is not among the records keeps a null payload, and a repeated response
+    does not multiply its revisits. Only revisits are joined, so a page that very many repeat is
+    spread like any hot key. The records are stored once, as they are read three times.
+    """
+    records, is_revisit = materialize(records), F.col("record_type") == "revisit"
+    responses, key = records.where(~is_revisit), ["refers_to", "payload_digest"]
+    originals = responses.select(F.col("page_id").alias("refers_to"), "payload_digest", "payload").dropDuplicates(key)
+    return responses.unionByName(lookup(records.where(is_revisit).drop("payload"), originals, key))
+
+
 def fetch_record(archive: str, offset: int, length: int) -> dict:
     """The one record at a place that the capture index gives."""
     system, path = FileSystem.from_uri(archive)

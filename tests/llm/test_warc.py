@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartwheel.catalog import expand_sql
 from cartwheel.llm.capture_index import build_index, merge_runs, url_key
 from cartwheel.llm.jobs import warc_capture_index
-from cartwheel.llm.warc import UNKNOWN_TIME, fetch_record, read_archives, write_archives
+from cartwheel.llm.warc import UNKNOWN_TIME, fetch_record, read_archives, with_payloads, write_archives
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -69,6 +69,13 @@ def test_payloads_come_back_and_only_large_copies_are_revisits(spark, folder):
     assert len({row.archive for row in found.values()}) > 5
 
 
+def test_revisits_get_their_payloads_back_once(spark, folder):
+    records = read_archives(spark, str(folder))
+    one_lost_and_one_repeated = records.where("page_id != 2").union(records.where("page_id = 249"))
+    expected = [(n, (html or "").encode()) for n, _, html, _ in PAGES if n > 2] + [(1, None), (249, b"hot " * 300)]
+    assert_rows(with_payloads(one_lost_and_one_repeated).select("page_id", "payload"), expected)
+
+
 def test_an_archive_is_plain_gzip_of_well_formed_records(folder):
     content, types = b"".join(gzip.decompress(path.read_bytes()) for path in folder.glob("*.warc.gz")), Counter()
     while content:
