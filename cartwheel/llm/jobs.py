@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,24 +19,49 @@ from cartwheel.llm.neighbours import VectorIndex
 from cartwheel.llm.packing import pack_pieces
 from cartwheel.llm.tokens import SEQUENCE_TOKENS, cut_pieces
 from cartwheel.llm.warc import read_archives, write_archives
+from cartwheel.sources.files import Files
 from cartwheel.sources.workspace import new_folder
 
+_Model = TypeVar("_Model", toxicity.ToxicityModel, quality_model.AdditiveModel)
+
 
 def toxicity_scores(
-    spark: SparkSession, data_dir: str, *, max_training_rows: int = toxicity.MAX_TRAINING_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_training_rows: int = toxicity.MAX_TRAINING_ROWS,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Learn which documents are toxic, without holding the mention of a group against one, and score all."""
+    """Learn which documents are toxic, without holding the mention of a group against one, and score all.
+
+    The model is stored in ``model_dir``. If that folder exists, its model is applied and no labels are needed.
+    """
     docs = read_table(spark, data_dir, "documents")
-    model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir), max_rows=max_training_rows)
+
+    def fit() -> toxicity.ToxicityModel:
+        return toxicity.fit_toxicity(docs, training_labels(spark, data_dir), max_rows=max_training_rows)
+
+    model = _fitted_once(spark, model_dir, fit, toxicity.ToxicityModel)
     return _with_verdicts(toxicity.score_toxicity(docs, model), toxicity.THRESHOLD)
 
 
 def quality_scores(
-    spark: SparkSession, data_dir: str, *, max_training_rows: int = quality_model.MAX_TRAINING_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_training_rows: int = quality_model.MAX_TRAINING_ROWS,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Learn which documents are of good quality, as a sum of lookup tables, and score all."""
+    """Learn which documents are of good quality, as a sum of lookup tables, and score all.
+
+    The model is stored in ``model_dir``. If that folder exists, its model is applied and no labels are needed.
+    """
     docs = read_table(spark, data_dir, "documents")
-    model = quality_model.fit_quality(docs, training_labels(spark, data_dir), max_rows=max_training_rows)
+
+    def fit() -> quality_model.AdditiveModel:
+        return quality_model.fit_quality(docs, training_labels(spark, data_dir), max_rows=max_training_rows)
+
+    model = _fitted_once(spark, model_dir, fit, quality_model.AdditiveModel)
     return _with_verdicts(quality_model.score_quality(docs, model), quality_model.THRESHOLD)
 
 
@@ -107,6 +135,15 @@ def warc_capture_index(spark: SparkSession, data_dir: str, *, archive_dir: str |
     )
 
 
+def _fitted_once(spark: SparkSession, folder: str | None, fit: Callable[[], _Model], kind: type[_Model]) -> _Model:
+    if folder is None:
+        return fit()
+    if not Files(spark, folder).exists(folder):
+        # A single file appears whole or not at all.
+        fit().as_table(spark).coalesce(1).write.parquet(folder)
+    return kind.from_table(spark.read.parquet(folder))
+
+
 def _with_verdicts(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", label_is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

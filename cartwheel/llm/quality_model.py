@@ -7,13 +7,13 @@ in small steps, so that correlated features share their effect. Scoring adds up
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import combinations, pairwise
+from collections.abc import Callable, Sequence
+from itertools import combinations, groupby, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.llm.arrays import as_lists, from_lists, logistic
 from cartwheel.llm.frames import labelled_sample, per_text
@@ -53,6 +53,31 @@ class AdditiveModel(NamedTuple):
         start = np.full(len(values), self.intercept)
         return logistic(sum((term.table.ravel()[term.cells(values)] for term in self.terms), start))
 
+    def as_table(self, spark: SparkSession, names: Sequence[str] = FEATURES) -> DataFrame:
+        """The model for storing or inspecting: the ``log_odds`` of each cell of each ``term``.
+
+        A cell holds the values of its ``features`` that are ``up_to`` its limits and in no earlier
+        cell. Term 0 has no features and is the intercept.
+        """
+        cells = [(0, [], [], self.intercept)]
+        for number, term in enumerate(self.terms, 1):
+            features = [names[n] for n in term.features]
+            limits = product(*([*edges.tolist(), np.inf] for edges in term.edges))
+            cells += [(number, features, *cell) for cell in zip(limits, term.table.ravel().tolist(), strict=True)]
+        return spark.createDataFrame(cells, "term int, features array<string>, up_to array<double>, log_odds double")
+
+    @classmethod
+    def from_table(cls, table: DataFrame, names: Sequence[str] = FEATURES) -> AdditiveModel:
+        """The model that :meth:`as_table` gave, whatever the order of the rows."""
+        intercept, *rows = sorted(table.collect())
+        terms = []
+        for _, group in groupby(rows, lambda row: row.term):
+            _, features, limits, log_odds = zip(*group, strict=True)
+            edges = tuple(np.unique(column)[:-1] for column in np.transpose(limits))
+            lookups = np.reshape(log_odds, [len(each) + 1 for each in edges])
+            terms.append(Term(tuple(map(names.index, features[0])), edges, lookups))
+        return cls(intercept.log_odds, terms)
+
 
 def fit_additive(
     values: np.ndarray, labels: np.ndarray, *, cycles: int = 60, pairs: int = 8, rate: float = 0.1

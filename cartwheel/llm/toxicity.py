@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.arrays import (
@@ -79,6 +79,18 @@ class ToxicityModel(NamedTuple):
         rows, columns, values = _features(texts, self.terms)
         return logistic(self.bias + np.bincount(rows, self.weights[columns] * values, len(texts)))
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The model for storing or inspecting: each ``term`` with its ``weight``. The null term has the bias."""
+        terms = pa.concat_arrays([pa.nulls(1, pa.string()), self.terms])
+        return spark.createDataFrame(pa.table({"term": terms, "weight": np.append(self.bias, self.weights)}))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> ToxicityModel:
+        """The model that :meth:`as_table` gave, whatever the order of the rows."""
+        rows = table.toArrow().sort_by("term")
+        weights = rows["weight"].to_numpy()
+        return cls(rows["term"].combine_chunks()[:-1], weights[:-1], float(weights[-1]))
+
 
 class IdentitySwapper:
     """Rewrites a text so that it speaks of other groups."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.frames import labelled_sample
 from cartwheel.llm.jobs import quality_scores, toxicity_scores
-from cartwheel.llm.quality_model import fit_additive, fit_quality, score_quality
+from cartwheel.llm.quality_model import AdditiveModel, fit_additive, fit_quality, score_quality
 from cartwheel.llm.text_features import measure_texts
 from cartwheel.llm.toxicity import (
     IDENTITY_TERMS,
@@ -68,7 +68,7 @@ def test_variants_swap_whole_words_within_their_row():
     assert without == " , bobcats" and set(swapped) == {"green dogs, bobcats", "blue dogs, bobcats"}
 
 
-def test_pairs_of_features_learn_what_single_tables_cannot():
+def test_pairs_of_features_learn_what_single_tables_cannot(spark):
     values = np.random.default_rng(0).random((4000, 4))
     labels = ((values[:, 1] > 0.5) ^ (values[:, 3] > 0.5)).astype(int)
 
@@ -78,6 +78,9 @@ def test_pairs_of_features_learn_what_single_tables_cannot():
     singles, paired = (fit_additive(values[:3000], labels[:3000], pairs=pairs) for pairs in (0, 1))
     assert accuracy(singles) < 0.6 and accuracy(paired) > 0.95 and paired.terms[-1].features == (1, 3)
 
+    restored = AdditiveModel.from_table(paired.as_table(spark, "abcd").orderBy("log_odds"), "abcd")
+    assert np.array_equal(restored.probabilities(values), paired.probabilities(values))
+
 
 def test_features_by_hand_and_apart_from_their_neighbours():
     found = {name: values[0] for name, values in measure_texts(pa.array(["Go go go | 12\n\nGo.\nGo."])).items()}
@@ -119,6 +122,21 @@ def test_without_labels_every_text_scores_one_half(spark, fit, score):
     model = fit(documents(spark, []), frame(spark, LABELS, []))
     assert_rows(score(documents(spark, [(1, "anything"), (2, None)]), model), [(1, 0.5), (2, 0.5)])
     assert_rows(score(documents(spark, []), model), [])
+    assert_rows(score(documents(spark, [(1, "anything")]), model.from_table(model.as_table(spark))), [(1, 0.5)])
+
+
+@pytest.mark.parametrize("job", [toxicity_scores, quality_scores])
+def test_a_stored_model_scores_a_corpus_without_labels_alike(spark, tmp_path, job):
+    docs = documents(spark, [(n, prose(n, 25) + " BLOCKHEAD" * (n % 2)) for n in range(60)])
+    for folder in ("labelled", "unlabelled"):
+        docs.write.parquet(str(tmp_path / folder / "documents.parquet"))
+    labels = frame(spark, LABELS, [(n, n % 2, n % 2) for n in range(60)])
+    labels.write.parquet(str(tmp_path / "labelled" / "labels.parquet"))
+
+    expected = rows_of(job(spark, str(tmp_path / "labelled")))
+    assert all(predicted == number % 2 for number, *_, predicted in expected)
+    for folder in ("labelled", "unlabelled"):
+        assert_rows(job(spark, str(tmp_path / folder), model_dir=str(tmp_path / "model")), expected)
 
 
 @pytest.mark.parametrize(("job", "label", "rare"), [(toxicity_scores, "toxic", 1), (quality_scores, "quality", 0)])
