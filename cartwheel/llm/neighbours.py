@@ -109,13 +109,16 @@ class VectorIndex:
         self, embeddings: DataFrame, *, k: int = 5, target_recall: float = 0.98, shard_rows: int = SHARD_ROWS
     ) -> None:
         ship_library(embeddings.sparkSession)
-        self.vectors, dimension = _usable(embeddings)
-        self.k, self._rows = k, self.vectors.count()
+        stored = materialize(_usable(embeddings))
+        dimension = stored.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
+        self._fits = F.size("embedding") == dimension
+        self.vectors = stored.where(self._fits)
+        self.k, self._target_recall, self._rows = k, target_recall, self.vectors.count()
         most = max(_MAX_NUMBERS // dimension, 1)
         self._shard_rows, self._block_rows = min(shard_rows, most), min(QUERY_BLOCK_ROWS, most)
         sample = _drawn(self.vectors, min(TRAINING_ROWS, most), seed=0).toArrow()
         self.coder = BinaryCoder.fit(_unpack(sample)[1] if len(sample) else np.ones((1, 1)))
-        self.radius = self._calibrate(target_recall)
+        self.radius = self._calibrate(self.vectors, skip_own=True)
 
     def search(self, is_query: Column) -> DataFrame:
         """For each vector that meets the condition, the ``k`` nearest others that the index finds.
@@ -124,9 +127,26 @@ class VectorIndex:
         to the smaller id. A query with too few codes in the radius is repeated with a wider one,
         so it gets fewer than ``k`` rows only if there are no more vectors.
         """
-        queries, radius, results = self.vectors.where(is_query), self.radius, []
+        return self._search(self.vectors.where(is_query), self.radius, skip_own=True)
+
+    def search_for(self, queries: DataFrame) -> DataFrame:
+        """Like :meth:`search`, for the ``vec_id`` and ``embedding`` of another table, such as a benchmark.
+
+        Its ids are its own, so a query may find the vector with the same id. A query that could not
+        take part in the index gets no rows. Outside queries may lie farther from the vectors than
+        those do from each other, so they get a radius of their own.
+        """
+        queries = materialize(_usable(queries).where(self._fits))
+        return self._search(queries, self._calibrate(queries, skip_own=False), skip_own=False)
+
+    def search_exactly(self, is_query: Column) -> DataFrame:
+        """Like :meth:`search`, by comparing each query with every vector."""
+        return self._nearest(self.vectors.where(is_query), _every_row).drop("distance")
+
+    def _search(self, queries: DataFrame, radius: int, skip_own: bool) -> DataFrame:
+        results = []
         while True:
-            found = materialize(self._nearest(queries, _index_picker(radius)))
+            found = materialize(self._nearest(queries, _index_picker(radius), skip_own))
             answered = found.where(F.col("rank") == self.k).select("query_id")
             queries = materialize(queries.join(answered.toDF("vec_id"), "vec_id", "left_anti"))
             if radius >= CODE_BITS or queries.isEmpty():
@@ -137,18 +157,14 @@ class VectorIndex:
             found = found.unionByName(result)
         return found.drop("distance")
 
-    def search_exactly(self, is_query: Column) -> DataFrame:
-        """Like :meth:`search`, by comparing each query with every vector."""
-        return self._nearest(self.vectors.where(is_query), _every_row).drop("distance")
-
-    def _calibrate(self, target_recall: float) -> int:
+    def _calibrate(self, queries: DataFrame, skip_own: bool) -> int:
         if self._rows <= self.k + 1:
             return CODE_BITS
-        probes = materialize(_drawn(self.vectors, CALIBRATION_QUERIES, seed=1))
-        distances = [row.distance for row in self._nearest(probes, _every_row).collect()]
-        return int(np.quantile(distances or [CODE_BITS], target_recall, method="higher"))
+        probes = materialize(_drawn(queries, CALIBRATION_QUERIES, seed=1))
+        distances = [row.distance for row in self._nearest(probes, _every_row, skip_own).collect()]
+        return int(np.quantile(distances or [CODE_BITS], self._target_recall, method="higher"))
 
-    def _nearest(self, queries: DataFrame, pick: _Picker) -> DataFrame:
+    def _nearest(self, queries: DataFrame, pick: _Picker, skip_own: bool = True) -> DataFrame:
         coder, k = self.coder, self.k
         shards, blocks = self._rows // self._shard_rows + 1, queries.count() // self._block_rows + 1
 
@@ -157,7 +173,7 @@ class VectorIndex:
             return rows.withColumns({own: part, other: F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))})
 
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _best_in_shard(shard, block, pick, coder, k)
+            return _best_in_shard(shard, block, pick, coder, k, skip_own)
 
         # Spark prunes the wrong columns when both sides of a cogroup stem from one table, unless they are named anew.
         queries = queries.select(F.inline(F.array(F.struct("*"))))
@@ -177,14 +193,12 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))).first()[0]
 
 
-def _usable(embeddings: DataFrame) -> tuple[DataFrame, int]:
-    """The vectors that take part, and their length."""
+def _usable(embeddings: DataFrame) -> DataFrame:
+    """The rows that have an id and a direction, with a ``digest`` that orders those of one id."""
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     valid = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0))
-    stored = materialize(valid.withColumn("digest", F.xxhash64("embedding")))
-    dimension = stored.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
-    return stored.where(F.size("embedding") == dimension), dimension
+    return valid.withColumn("digest", F.xxhash64("embedding"))
 
 
 def _drawn(vectors: DataFrame, rows: int, seed: int) -> DataFrame:
@@ -218,7 +232,9 @@ def _every_row(codes: np.ndarray, query_codes: np.ndarray) -> Iterator[np.ndarra
     return (np.arange(len(codes)) for _ in query_codes)
 
 
-def _best_in_shard(shard: pa.Table, block: pa.Table, pick: _Picker, coder: BinaryCoder, k: int) -> pa.Table:
+def _best_in_shard(
+    shard: pa.Table, block: pa.Table, pick: _Picker, coder: BinaryCoder, k: int, skip_own: bool
+) -> pa.Table:
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "distance": pa.int64()})
     if not len(shard) or not len(block):
         return schema.empty_table()
@@ -227,7 +243,7 @@ def _best_in_shard(shard: pa.Table, block: pa.Table, pick: _Picker, coder: Binar
     norms, query_norms = _norms(vectors), _norms(queries)
     found = []
     for query, rows in enumerate(pick(codes, query_codes)):
-        rows = rows[ids[rows] != query_ids[query]]
+        rows = rows[ids[rows] != query_ids[query]] if skip_own else rows
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
         scores = (vectors[rows] * queries[query]).sum(axis=1) / (norms[rows] * query_norms[query])
         best = np.argsort(-scores, kind="stable")[:k]

@@ -63,6 +63,14 @@ def test_unusable_vectors_take_no_part(spark):
     assert_rows(found, nearest_by_brute_force(usable, lambda number: True))
 
 
+def test_queries_from_another_table_may_find_their_own_id(spark):
+    index = VectorIndex(frame(spark, DDL, [(1, [1.0, 0.0]), (2, [3.0, 4.0]), (3, [0.0, 1.0]), (4, [0.0, 5.0])]), k=2)
+    queries = [(1, [2.0, 0.0]), (9, [0.0, -1.0]), (9, [0.0, -1.0]), (4, [0.0, 1.0]), (5, None), (6, [1.0, 0.0, 0.0])]
+    found = index.search_for(with_clashing_columns(frame(spark, DDL, queries)))
+    expected = [(1, 1, 1, 1.0), (1, 2, 2, 0.6), (9, 1, 1, 0.0), (9, 2, 2, -0.8), (4, 1, 3, 1.0), (4, 2, 4, 1.0)]
+    assert_rows(found, expected)
+
+
 def test_an_empty_table(spark):
     assert_rows(VectorIndex(frame(spark, DDL, [])).search(F.lit(True)), [])
 
