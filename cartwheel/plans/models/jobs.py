@@ -45,14 +45,13 @@ def product_recommendations(
     *,
     cutoff: datetime = RECOMMENDATION_CUTOFF,
     count: int = 5,
-    neighbours: int = recommendations.NEIGHBOURS,
     min_shared_visitors: int = recommendations.MIN_SHARED_VISITORS,
     min_strength: float = recommendations.MIN_STRENGTH,
 ) -> DataFrame:
     """Suggest new products to each buyer, learning from the sessions before the cut-off."""
     sessions = Tables(spark, data_dir).sessions(product_fields=["product_name", "product_revenue"])
     past = sessions.where(F.col("visit_start_time") < at(cutoff))
-    return recommendations.recommend(past, count, neighbours, min_shared_visitors, min_strength)
+    return recommendations.recommend(past, count, min_shared_visitors, min_strength)
 
 
 def visitor_segments(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.baskets import both_ways
+from cartwheel.operators.baskets import Baskets, both_ways
 from cartwheel.operators.joins import lookup
 from cartwheel.operators.ordered import scan
 from cartwheel.operators.ranking import top_k
@@ -16,9 +16,6 @@ from cartwheel.sources.workspace import materialize, materialize_measuring
 # One product leads to another if at least this many, and this share, of its visitors took to both.
 MIN_SHARED_VISITORS, MIN_STRENGTH = 3, 0.08
 
-# A visitor ties each product to so many of those that they came across next. Even a robot makes no more pairs.
-NEIGHBOURS = 32
-
 # Imaginary extra visitors per product, which keep a link among a handful of visitors from looking certain.
 SHRINKAGE = 10
 
@@ -29,7 +26,6 @@ POPULARITY_WEIGHT = 0.3
 def recommend(
     sessions: DataFrame,
     count: int,
-    neighbours: int = NEIGHBOURS,
     min_shared_visitors: int = MIN_SHARED_VISITORS,
     min_strength: float = MIN_STRENGTH,
 ) -> DataFrame:
@@ -39,11 +35,11 @@ def recommend(
     strongly that leads to the product, plus a little for being popular.
     """
     paid = F.col("product_revenue").isNotNull()
-    entries = as_baskets(product_entries(sessions, VISITOR, "visit_start_time"))
+    entries = as_baskets(product_entries(sessions, VISITOR))
     interests = materialize(
         entries.where(F.col("item").isNotNull() & (paid | F.col("action_type").isin(VIEW, CART)))
         .groupBy("basket", "item")
-        .agg(F.max(paid).alias("bought"), F.min("visit_start_time").alias("first_seen"))
+        .agg(F.max(paid).alias("bought"))
     )
     figures = [F.count("*").alias("interests"), F.count_if("bought").alias("purchases")]
     products = materialize(interests.groupBy("item").agg(*figures))
@@ -55,7 +51,7 @@ def recommend(
     own = interests.where("bought").select("basket", "item", "bought")
     is_firm = (F.col("shared") >= min_shared_visitors) & (F.col("strength") >= min_strength)
     candidates = (
-        _affinities(interests, _links(interests, products, neighbours).where(is_firm), buyers)
+        _affinities(interests, _links(interests, products, min_shared_visitors).where(is_firm), buyers)
         .unionByName(_best_sellers(sold, buyers, count), allowMissingColumns=True)
         .unionByName(own, allowMissingColumns=True)
         .groupBy("basket", "item")
@@ -69,15 +65,9 @@ def recommend(
     return best.select(F.col("basket").alias(VISITOR), "rec_rank", F.col("item").alias("product_name"), "score")
 
 
-def _links(interests: DataFrame, products: DataFrame, neighbours: int) -> DataFrame:
-    """A visitor has each product once, so the window's groups are no larger than the catalogue."""
-    as_met = Window.partitionBy("basket").orderBy("first_seen", F.xxhash64("basket", "item"))
-    pairs = (
-        interests.select("item", F.collect_list("item").over(as_met.rowsBetween(1, neighbours)).alias("next"))
-        .select("item", F.explode("next").alias("other"))
-        .groupBy(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"))
-        .agg(F.count("*").alias("shared"))
-    )
+def _links(interests: DataFrame, products: DataFrame, min_shared_visitors: int) -> DataFrame:
+    """Every pair with enough shared visitors, counted exactly and in both directions. Rarer ones may be listed too."""
+    pairs = Baskets(interests).pair_counts(F.lit(min_shared_visitors))
     strength = F.col("shared") / (F.col("interests") + SHRINKAGE)
     links = lookup(both_ways(pairs), products, "item", "inner")
     return links.select("item", "other", "shared", strength.alias("strength"))

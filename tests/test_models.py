@@ -10,7 +10,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cartwheel.functions.times import at
+from cartwheel.operators.baskets import BLOCK_ITEMS
 from cartwheel.plans.models import delivery, jobs, propensity
+from cartwheel.plans.models.recommendations import POPULARITY_WEIGHT, SHRINKAGE
 from cartwheel.sources.tables import Tables
 from tests.support import assert_rows, rows_of, run_sql, write_tables
 
@@ -157,6 +159,20 @@ def test_recommendations_when_few_products_are_left(strained_spark, messy_dir):
     check_recommendations(strained_spark, messy_dir)
 
 
+@pytest.mark.parametrize(("size", "visitors"), [(80, 3), (BLOCK_ITEMS + 12, 2)])
+def test_recommendations_count_every_pair_of_a_long_history(spark, tmp_path, size, visitors):
+    def buying(visitor, names):
+        hit = {"product": [{"product_name": name, "product_revenue": 1} for name in names]}
+        return {"full_visitor_id": visitor, "visit_start_time": datetime(2017, 1, 1), "hits": [hit]}
+
+    names = [f"product {n:03d}" for n in range(size)]
+    sessions = [buying("new", names[:1]), *(buying(str(n), names) for n in range(visitors))]
+    data = write_tables(tmp_path, web_sessions=sessions)
+    found = jobs.product_recommendations(spark, data, count=size, min_shared_visitors=visitors)
+    score = visitors / (visitors + 1 + SHRINKAGE) + POPULARITY_WEIGHT * visitors / (visitors + 1)
+    assert_rows(found, [("new", rank, name, score) for rank, name in enumerate(names[1:], 1)])
+
+
 def test_segments_explain_most_of_the_spread(spark, sample_dir):
     visitors = pandas(jobs.visitor_segments(spark, sample_dir))
     points = np.log1p(visitors[["sessions", "pageviews", "transactions", "revenue"]].clip(lower=0) / [1, 1, 1, 1e6])
