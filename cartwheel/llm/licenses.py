@@ -12,7 +12,7 @@ import re
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -86,18 +86,23 @@ def align(pattern: Sequence[str], words: Sequence[str], diagonal: int, band: int
 
 
 class LicenseIndex:
-    """An inverted index from fingerprints to their places in the templates."""
+    """An inverted index from fingerprints to their places in the templates.
+
+    A match holds ``min_coverage`` of a template or of its opening. The coverage that it reports is
+    always that of the whole template, so a copy that is cut short can report less than the minimum.
+    """
 
     def __init__(self, templates: Sequence[Template] = TEMPLATES, min_coverage: float = MIN_COVERAGE) -> None:
         self._templates, self._min_coverage = list(templates), min_coverage
         self._patterns = [_words(template.text) for template in templates]
+        self._openings = [_words(template.opening) for template in templates]
         self._key_words = [set(_words(template.key_words)) for template in templates]
         self._postings, self._sizes = defaultdict(list), []
         for number, template in enumerate(templates):
             prints, letters = winnow(template.text)
             if not len(prints):
                 raise ValueError(f"a template needs {_GRAM + _WINDOW - 1} letters or digits: {template.text!r}")
-            self._sizes.append(len(prints))
+            self._sizes.append(len(winnow(template.opening)[0]) or len(prints))
             for fingerprint, place in zip(prints.tolist(), _word_places(self._patterns[number], letters), strict=True):
                 self._postings[fingerprint].append((number, place))
         self._sieve = np.zeros(1 << 18, bool)
@@ -116,32 +121,46 @@ class LicenseIndex:
                 diagonals[number].append(place - template_place)
         present = set(words)
         candidates = [
-            (-score, -len(places) / len(self._patterns[number]), number, places[0], places[-1])
+            (-score, -len(places) / len(self._patterns[number]), number, places[0], places[-1], places + further)
             for number in diagonals
             if self._key_words[number] <= present
-            for score, places in self._alignments(number, words, sorted(diagonals[number]))
+            for score, places, further in self._alignments(number, words, sorted(diagonals[number]))
         ]
         kept: list[tuple] = []
-        for _, minus_coverage, number, first, last in sorted(candidates):
+        for _, _, number, first, last, places in sorted(candidates):
             before = bisect_left(kept, (last + 1,))
             if not before or kept[before - 1][1] < first:
-                insort(kept, (first, last, self._templates[number].license, -minus_coverage))
+                insort(kept, (first, last, number, places))
         spans = [word.span() for word in _WORD.finditer(text)] if kept else []
-        return [Match(name, coverage, spans[first][0], spans[last][1]) for first, last, name, coverage in kept]
-
-    def _alignments(self, number: int, words: list[str], diagonals: list[int]) -> Iterator[tuple[int, list[int]]]:
-        """Align wherever enough fingerprints agree, within a band's width, on where the template begins."""
-        pattern = self._patterns[number]
+        matches = []
+        for (first, _, number, places), (next_first, *_) in pairwise([*kept, (len(words),)]):
+            own = places[: bisect_left(places, next_first)]
+            coverage = len(own) / len(self._patterns[number])
+            matches.append(Match(self._templates[number].license, coverage, spans[first][0], spans[own[-1]][1]))
+        return matches
+
+    def _alignments(
+        self, number: int, words: list[str], diagonals: list[int]
+    ) -> Iterator[tuple[int, list[int], list[int]]]:
+        """Align wherever enough fingerprints agree, within a band's width, on where the template begins.
+
+        Yields a score, the places that match, and further ones that count only up to the next statement.
+        An opening competes without those, so that a copy cut short and its neighbour are both kept.
+        """
+        pattern, opening = self._patterns[number], self._openings[number]
         band, start = min(len(pattern) // 4 + 2, 40), 0
         while start < len(diagonals):
             stop = bisect_right(diagonals, diagonals[start] + band)
             if stop - start < _MIN_FINGERPRINT_SHARE * self._sizes[number]:
                 start += 1
                 continue
-            score, places = align(pattern, words, diagonals[(start + stop) // 2], band)
-            has_key_words = self._key_words[number] <= {words[place] for place in places}
-            if has_key_words and len(places) >= self._min_coverage * len(pattern):
-                yield score, places
+            diagonal = diagonals[(start + stop) // 2]
+            whole = align(pattern, words, diagonal, band)
+            parts = [(pattern, whole), (opening, align(opening, words, diagonal, band))]
+            for part, (score, places) in parts:
+                has_key_words = self._key_words[number] <= {words[place] for place in places}
+                if places and has_key_words and len(places) >= self._min_coverage * len(part):
+                    yield score, places, [place for place in whole[1] if place > places[-1]]
             start = stop
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -55,6 +56,38 @@ def test_an_edited_text_reports_its_coverage():
     assert match.license == "MIT" and 0.88 < match.coverage < 0.93
 
 
+@pytest.mark.parametrize(
+    ("name", "end_of_opening", "end", "opening_share"),
+    [
+        ("ISC", "in all copies", "PERFORMANCE OF THIS SOFTWARE", 0.31),
+        ("BSD-2-Clause", "with the distribution", "POSSIBILITY OF SUCH DAMAGE", 0.38),
+        ("BSD-3-Clause", "written permission", "POSSIBILITY OF SUCH DAMAGE", 0.47),
+        ("Unlicense", "by any means", "unlicense.org", 0.22),
+    ],
+)
+def test_span_and_coverage_refer_to_the_whole_license(name, end_of_opening, end, opening_share):
+    text = " ".join(next(template.text for template in TEMPLATES if template.license == name).split())
+    opening = text[: text.index(end_of_opening) + len(end_of_opening)]
+    assert INDEX.scan(opening) == [(name, pytest.approx(opening_share, abs=0.02), 0, len(opening))]
+    longer = text[: text.index(" ", len(opening) + 10)]
+    assert [(match.license, match.end) for match in INDEX.scan(longer)] == [(name, len(longer))]
+    assert INDEX.scan(f"{text} {prose(1, 50)}") == [(name, 1.0, 0, text.index(end) + len(end))]
+    assert INDEX.scan(text[len(opening) :]) == []
+
+
+def test_a_copy_cut_short_and_the_license_after_it_are_both_reported():
+    cut = [(template.license, template.opening) for template in TEMPLATES if template.opening]
+    whole = [(template.license, template.text) for template in TEMPLATES if len(template.text) > 500]
+    for (name, text), (next_name, next_text) in product(cut, cut + whole):
+        first, second = INDEX.scan(text + next_text)
+        assert (first.license, second.license) == (name, next_name) and first.end <= len(text) <= second.start
+
+
+def test_the_isc_wording_without_its_condition_is_not_isc():
+    text = next(template.text for template in TEMPLATES if template.license == "ISC")
+    assert INDEX.scan(text[: text.index(", provided that")] + text.partition("in all copies")[2]) == []
+
+
 def test_repeated_and_neighbouring_statements_are_all_reported():
     text = "All rights reserved. " * 40 + "Released under the MIT License. Licensed under CC BY-NC 4.0"
     expected = ["LicenseRef-All-Rights-Reserved"] * 40 + ["MIT", "CC-BY-NC-4.0"]
