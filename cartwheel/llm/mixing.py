@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,30 +26,37 @@ BLOCK_CHARS = 4096
 # Bounds the sum of the weights, and with it all that is collected or broadcast.
 MAX_PERIOD = 10_000
 
-# The weight under this key is shared by all sources without one of their own, the null source included.
+# The weight under this key is shared by all sources without one of their own.
 OTHERS = None
 
-Weights = Mapping[str | None, int]
+# The key that gives the documents with a null source a weight of their own.
+_Unnamed = Enum("_Unnamed", "NULL_SOURCE")
+NULL_SOURCE = _Unnamed.NULL_SOURCE
 
+Weights = Mapping[str | _Unnamed | None, int]
 
-def even_weights(docs: DataFrame, *, budget: float = 0.8, period: int = 1000) -> dict[str | None, int]:
+
+def even_weights(docs: DataFrame, *, budget: float = 0.8, period: int = 1000) -> Weights:
     """The most even weights at which the sources can supply ``budget`` of the text without repeats.
 
-    Small sources go in whole and the large ones get equal shares. Sources that are too small for
-    one slot in ``period`` are pooled under ``OTHERS``; no more than ``period`` are collected.
+    Small sources go in whole and the large ones get equal shares; null is a source like any other.
+    A share is rounded to the nearest slot in ``period`` that the source can fill. Sources too small
+    for a slot are pooled under ``OTHERS``, which gets the sum of their shares, rounded up, and is
+    scheduled as one source. No more than ``period`` sources are collected.
     """
     if not 0 < budget <= 1:
         raise ValueError("budget must be above 0 and at most 1")
     sizes = materialize(docs.groupBy("source").agg(F.sum(_size()).alias("size")))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    named = sizes.where(F.col("source").isNotNull() & (F.col("size") * period >= total)).orderBy("size", "source")
-    sources = named.collect()
-    pooled = budget * (total - sum(size for _, size in sources))
-    slot_size, left = budget * total / period, budget * total - pooled
-    weights: dict[str | None, int] = {OTHERS: math.ceil(pooled / slot_size)} if pooled else {}
-    for place, (source, size) in enumerate(sources):
-        share = min(size, left / (len(sources) - place))
-        weights[source], left = max(1, math.floor(round(share / slot_size, 6))), left - share
+    total, sources = sizes.agg(F.sum("size"), F.count("*")).first()
+    if not sources:
+        return {}
+    even_share, slot_size = _even_share(sizes, sources, budget * total), budget * total / period
+    has_slot = F.col("size") * period >= total
+    pooled = sizes.where(~has_slot).agg(F.sum(F.least("size", F.lit(even_share)))).first()[0]
+    weights = {OTHERS: math.ceil(pooled / slot_size)} if pooled else {}
+    for source, size in sizes.where(has_slot).orderBy("size", "source").collect():
+        slots = min(math.floor(round(size / slot_size, 6)), round(even_share / slot_size))
+        weights[NULL_SOURCE if source is None else source] = max(1, slots)
     return weights
 
 
@@ -66,20 +74,22 @@ def schedule_blocks(docs: DataFrame, weights: Weights, *, block_chars: int = BLO
     """
     if any(weight < 0 or weight != int(weight) for weight in weights.values()) or sum(weights.values()) > MAX_PERIOD:
         raise ValueError(f"weights must be whole numbers from 0 that add up to at most {MAX_PERIOD}")
-    names = sorted(name for name in weights if name is not OTHERS)
+    names = sorted(name for name in weights if isinstance(name, str))
+    named = [*names, NULL_SOURCE] if NULL_SOURCE in weights else names
     numbers = F.map_from_arrays(F.lit(names).cast("array<string>"), F.lit(list(range(len(names)))).cast("array<int>"))
-    stream = F.coalesce(F.try_element_at(numbers, F.col("source")), F.lit(len(names)))
+    unlisted = F.when(F.col("source").isNull(), len(names)).otherwise(len(named))
+    stream = F.coalesce(F.try_element_at(numbers, F.col("source")), unlisted)
     sized = materialize(docs.select("doc_id", "source", stream.alias("stream"), _size().alias("size")))
 
     sizes = dict(sized.groupBy("stream").sum("size").collect())
-    shares = [int(weights.get(name, 0)) if number in sizes else 0 for number, name in enumerate([*names, OTHERS])]
+    shares = [int(weights.get(name, 0)) if number in sizes else 0 for number, name in enumerate([*named, OTHERS])]
     unweighted = sized.where(F.lit(shares)[F.col("stream")] == 0).select(
         "doc_id", "source", F.lit(0).alias("start"), F.col("size").alias("length"), F.lit(False).alias("in_mix")
     )
     timetable = _timetable(docs.sparkSession, shares)
 
     missing = sized.groupBy("stream").agg(F.expr(f"(sum(size) + {block_chars - 1}) div {block_chars}").alias("block"))
-    end = _with_slots(missing.where(F.col("stream") < len(names)), timetable, shares).agg(F.min("slot")).first()[0]
+    end = _with_slots(missing.where(F.col("stream") < len(named)), timetable, shares).agg(F.min("slot")).first()[0]
     placed = with_total_before(sized, "stream", F.xxhash64("doc_id", F.lit(seed)), F.col("size"), "before")
     spans = _with_slots(_cut_at_blocks(placed, block_chars), timetable, shares).select(
         *("doc_id", "source", "start", "length", "block", "offset", "target_share", "release", "deadline", "slot"),
@@ -107,6 +117,20 @@ def _size() -> Column:
     return F.coalesce(F.length("text"), F.lit(0)).cast("long") + 1
 
 
+def _even_share(sizes: DataFrame, sources: int, wanted: float) -> float:
+    """The most that any source gives when all together supply ``wanted``.
+
+    Each pass takes the sources within the share whole and divides the rest among the larger ones.
+    """
+    share, sharing = wanted / sources, sources
+    while True:
+        fits = F.col("size") <= share
+        whole, larger = sizes.agg(F.sum(F.when(fits, F.col("size"))), F.count_if(~fits)).first()
+        if not 0 < larger < sharing:
+            return share
+        share, sharing = (wanted - whole) / larger, larger
+
+
 def _release(block: Column, weight: Column, period: int) -> Column:
     return F.call_function("div", block * period, weight)
 

@@ -6,7 +6,7 @@ a lost executor costs part of one stage.
 
 Null and empty texts pass the first stage and fail the quality rules. Very long texts are read whole
 and cut only for packing. Of equal texts the least id stays; rows that repeat an id stay or go
-together. A null source is mixed with the small ones. Extra columns, whatever their names, are
+together. A null source is mixed like any other one. Extra columns, whatever their names, are
 carried up to the last stage, and an empty corpus gives an empty result.
 """
 

@@ -91,6 +91,24 @@ def test_even_weights_cap_the_hot_source_and_pool_the_tiny_ones(spark):
     assert even_weights(docs, budget=0.5, period=100) == {OTHERS: 1, "small": 19, "middle": 40, "hot": 40}
 
 
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_a_long_tail_goes_in_whole_and_the_hot_source_is_cut(spark, hot):
+    sources = [hot] * 1000 + ["small"] * 120 + [f"tiny {n}" for n in range(1880)]
+    docs = frame(spark, DDL, [(n, source, "x" * 15) for n, source in enumerate(sources)])
+    kept = Counter(row.source for row in take_mix(docs, even_weights(docs), block_chars=16).collect())
+    of_hot, of_small = kept.pop(hot), kept.pop("small")
+    assert (of_small, len(kept)) == (120, 1880)
+    # The budget leaves 400 for the hot source, which has up to five more turns before the small one misses its own.
+    assert 400 <= of_hot <= 405
+
+
+def test_pooled_sources_above_the_even_share_get_that_share(spark):
+    sizes = [500, 100, *[9] * 40, *[1] * 40]
+    docs = frame(spark, DDL, [(n, str(n), "x" * (size - 1)) for n, size in enumerate(sizes)])
+    assert even_weights(docs, budget=0.25, period=100) == {OTHERS: 96, "0": 2, "1": 2}
+    assert even_weights(docs, budget=1, period=100) == {OTHERS: 40, "0": 50, "1": 10}
+
+
 def test_an_empty_table_and_wrong_weights(spark):
     empty = frame(spark, DDL, [])
     assert even_weights(empty) == {}
