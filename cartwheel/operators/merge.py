@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.joins import lookup, without_match
+from cartwheel.operators.joins import lookup, sift, without_match
 from cartwheel.sources.store import Draft
 
 ACTION = "merge_action"
@@ -80,7 +80,9 @@ def merge_into(
     written = draft.read(name)
     require_unique(written, key, within=carried)
     repeats = written.where(F.col(_COPIES) > 1).withColumn(_COPIES, F.col(_COPIES) - 1)
-    kept = lookup(target, written.select(key), key, "left_anti").withColumn(ACTION, F.lit(KEPT))
+    # The keys alone tell which rows stay, so the wide rows that were overwritten are not shuffled.
+    staying, _ = sift(target, target.select(key).distinct().join(written.select(key), key, "left_anti"), key)
+    kept = lookup(staying, written.select(key), key, "left_anti").withColumn(ACTION, F.lit(KEPT))
     draft.append(name, repeated(repeats, _COPIES, spread=True).unionByName(kept, allowMissingColumns=True))
 
 

@@ -6,6 +6,7 @@ its change id, so an older change that comes later can neither overwrite nor rev
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.times import at
 from cartwheel.operators.incremental import KeyedTable, admit_new
+from cartwheel.operators.joins import sift
+from cartwheel.operators.ranking import keep_latest
 from cartwheel.sources.schemas import SCHEMAS
 from cartwheel.sources.store import Draft, Version
 from cartwheel.sources.tables import Tables
@@ -36,13 +39,23 @@ class Replica(NamedTuple):
             draft.replace(stored.name, tables.read(self.name).selectExpr(*columns, *unchanged))
         changes = tables.read(self.log)
         changes = changes.where(F.col("change_time") < at(before)) if before else changes
-        fresh = admit_new(draft, f"applied_{self.log}", changes, "change_id")
-        changed = ("change_id AS last_change_id", "1L AS changes", f"operation <=> '{DELETE}' AS is_deleted")
-        stored.add(draft, stored.fold(fresh.selectExpr(*columns, *changed)))
+        # The deciding changes are found on ids alone, so the wide rows are shuffled once.
+        fresh = admit_new(draft, f"applied_{self.log}", changes.select("change_id", self.key), "change_id")
+        deciding = fresh.groupBy(self.key).agg(F.max("change_id").alias("change_id"), F.count("*").alias("changes"))
+        candidates, _ = sift(changes, deciding, "change_id")
+        rows = keep_latest(candidates.drop(self.key), "change_id", ["change_id"]).join(deciding, "change_id")
+        changed = ("change_id AS last_change_id", "changes", f"operation <=> '{DELETE}' AS is_deleted")
+        draft.append(stored.name, rows.selectExpr(*columns, *changed), stored.fold)
 
-    def read(self, version: Version) -> DataFrame:
-        """The rows as they stand, each with its ``last_change_id`` and its number of ``changes``."""
-        return self._stored().read(version).where(~F.col("is_deleted")).drop("is_deleted")
+    def read(self, version: Version, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as they stand, each with its ``last_change_id`` and its number of ``changes``.
+
+        Most ids have one version, which is not shuffled. What is, goes through ``keep``, to store it for rereading.
+        """
+        stored = self._stored()
+        rows = version.read(stored.name)
+        several, single = sift(rows, keep(rows.groupBy(self.key).count().where("count > 1")), self.key)
+        return keep(stored.fold(several)).unionByName(single).where(~F.col("is_deleted")).drop("is_deleted")
 
     def _stored(self) -> KeyedTable:
         def newest(rows: DataFrame) -> DataFrame:

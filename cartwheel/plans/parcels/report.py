@@ -41,10 +41,10 @@ def run_on_replica(store: Store, tables: Tables, scope: Scope, changes_before: d
     with temporary_steps(store.spark):
         for replica in REPLICAS:
             replica.apply(draft, tables, changes_before)
-        current = {each.name: materialize(each.read(draft).select(SCHEMAS[each.name].names)) for each in REPLICAS}
+        current = {each.name: each.read(draft, materialize).select(SCHEMAS[each.name].names) for each in REPLICAS}
         tables = tables.replacing(**current)
         draft.replace(log.ENRICHED, log.enrich_log(tables.events, tables.shipments, tables.requests))
-        tables = tables.replacing(tracking_events=draft.read(log.ENRICHED))
+        tables = tables.replacing(tracking_events=log.as_current(draft.read(log.ENRICHED)))
         draft.replace(log.LEGS, log.handover_legs(tables.events))
 
         source = lifecycle_table(tables, scope, legs=draft.read(log.LEGS)).withColumn("last_run", F.lit(run))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -81,3 +82,14 @@ def _agree(one: object, other: object) -> bool:
 def physical_plan(rows: DataFrame) -> str:
     """The plan as it stands; after an action on ``rows``, the one that ran."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def shuffled_during(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Yields a dict that, on leaving, holds the ``rows`` and ``bytes`` that tasks have written to shuffles."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    names = {"rows": "shuffleRecordsWritten", "bytes": "shuffleBytesWritten"}
+    counters = {unit: metrics.metricRegistry().counter(name) for unit, name in names.items()}
+    before, shuffled = {unit: counter.getCount() for unit, counter in counters.items()}, {}
+    yield shuffled
+    shuffled.update({unit: counter.getCount() - before[unit] for unit, counter in counters.items()})
