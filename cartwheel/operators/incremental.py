@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.joins import among
+from cartwheel.operators.joins import among, sift
 from cartwheel.operators.merge import repeated
 from cartwheel.operators.pruning import key_ranges
 from cartwheel.sources.store import Draft, Version
@@ -44,6 +44,11 @@ class KeyedTable:
             return like.limit(0)
         return self.fold(among(version.read(self.name).where(key_ranges(keys, self.key)), keys, self.key))
 
+    def candidates_for(self, version: Version, keys: DataFrame) -> DataFrame:
+        """The rows of :meth:`rows_for` and those of some other keys. That saves a shuffle where a join follows."""
+        candidates, _ = sift(version.read(self.name).where(key_ranges(keys, self.key)), keys, self.key)
+        return self.fold(candidates)
+
     def _sorted(self, rows: DataFrame) -> DataFrame:
         """The hash lets the sort split a hot key over several tasks."""
         return rows.orderBy(self.key, F.xxhash64(*rows.columns))

@@ -41,6 +41,12 @@ _IDS = {REQUESTS: "request_id", SHIPMENTS: "shipment_id", EVENTS: "event_id"}
 _BATCH, _EXISTS = "batch", "exists"
 _INITIAL_REPORT = "initial_report"
 
+# All that it takes to tell which parcels a request or a shipment touches.
+_LINKING = """
+    request_id shipment_id group_id partner_id order_code customer_order_code shipment_type status data_status
+    created_time modified_time
+""".split()
+
 
 def _newest_by(name: str, key: str, *order: str) -> KeyedTable:
     return KeyedTable(name, key, partial(keep_latest, key=key, order=order))
@@ -84,7 +90,7 @@ def _apply(draft: Draft, batch: DataFrame, tables: Tables, scope: Scope) -> None
     old_shipments, new_shipments = _receive(draft, _SHIPMENTS, shipments, _keys("shipment_id", shipments, events))
     request_ids = _keys("request_id", requests, events, old_shipments, new_shipments).dropna()
     old_requests, new_requests = _receive(draft, _REQUESTS, requests, request_ids)
-    legs = _SHIPMENTS_OF_REQUEST.rows_for(draft, request_ids, like=shipments)
+    legs = _SHIPMENTS_OF_REQUEST.rows_for(draft, request_ids, like=new_shipments)
     other_legs = materialize(legs.join(new_shipments, "shipment_id", "left_anti"))
     _SHIPMENTS_OF_REQUEST.replace(draft, old_shipments, new_shipments)
     _SHIPMENTS_OF_CODE.replace(draft, _coded(old_shipments), _coded(new_shipments))
@@ -100,11 +106,12 @@ def _apply(draft: Draft, batch: DataFrame, tables: Tables, scope: Scope) -> None
 
 
 def _receive(draft: Draft, table: KeyedTable, rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store new versions of rows. Returns the rows with the given ``ids`` as they were, and as they are."""
+    """Store new versions of rows. Returns the linking columns of the given ``ids`` as they were, and as they are."""
+    linking = [*(column for column in rows.columns if column in _LINKING), _BATCH]
     rows = materialize(table.fold(rows.withColumn(_BATCH, F.lit(draft.number))))
-    before = materialize(table.rows_for(draft, ids, like=rows))
+    before = materialize(table.rows_for(draft, ids, like=rows).select(linking))
     table.add(draft, rows)
-    return before.drop(_BATCH), materialize(table.fold(before.unionByName(rows)).drop(_BATCH))
+    return before.drop(_BATCH), materialize(table.fold(before.unionByName(rows.select(linking))).drop(_BATCH))
 
 
 def _choose_again(draft: Draft, gone: DataFrame, come: DataFrame) -> DataFrame:
@@ -121,15 +128,17 @@ def _choose_again(draft: Draft, gone: DataFrame, come: DataFrame) -> DataFrame:
 def _rebuild(draft: Draft, codes: DataFrame, tables: Tables, scope: Scope) -> None:
     """Store the new row of each order code, or that it no longer has one."""
     chosen = materialize(latest_per_order_code(_FINALISTS.rows_for(draft, codes)))
-    requests = materialize(_REQUESTS.rows_for(draft, chosen).drop(_BATCH))
-    shipments = materialize(_SHIPMENTS.rows_for(draft, chosen).drop(_BATCH))
+    requests, shipments = (
+        materialize(table.candidates_for(draft, chosen).join(chosen, table.key, "left_semi").drop(_BATCH))
+        for table in (_REQUESTS, _SHIPMENTS)
+    )
     parcels = materialize(choose_parcels(tables.replacing(shipment_requests=requests, shipments=shipments), scope))
 
     legs = materialize(_SHIPMENTS_OF_CODE.rows_for(draft, chosen))
-    of_shipments = _EVENTS_OF_SHIPMENT.rows_for(draft, _keys("shipment_id", legs, chosen))
-    events = materialize(of_shipments.unionByName(_EVENTS_OF_REQUEST.rows_for(draft, chosen)))
-    narrowed = tables.replacing(shipment_requests=requests, shipments=legs, tracking_events=events)
-    rows = describe_parcels(parcels, narrowed, scope).withColumn(_EXISTS, F.lit(True))
+    of_shipments = _EVENTS_OF_SHIPMENT.candidates_for(draft, _keys("shipment_id", legs, chosen))
+    of_requests = _EVENTS_OF_REQUEST.candidates_for(draft, chosen)
+    narrowed = tables.replacing(shipment_requests=requests, shipments=legs, tracking_events=of_shipments)
+    rows = describe_parcels(parcels, narrowed, scope, None, of_requests).withColumn(_EXISTS, F.lit(True))
     rows = rows.unionByName(among(codes, chosen, KEY, negate=True), allowMissingColumns=True)
     _PARCELS.add(draft, materialize(rows).withColumn(_BATCH, F.lit(draft.number)))
 

@@ -14,7 +14,7 @@ from cartwheel.sources.store import Store
 from cartwheel.sources.tables import Tables
 from cartwheel.sources.workspace import materialize
 from cartwheel.streaming import alerts, handovers, lifecycle, milestones, report, statuses
-from tests.support import frame, write_tables
+from tests.support import frame, shuffled_during, write_tables
 
 # Made up for the test: parcel n is booked, shipped and scanned in minute n.
 _VALUES = {
@@ -73,6 +73,20 @@ def test_the_cost_of_a_batch_does_not_follow_the_table(counting_spark, tmp_path,
     assert costs[0][0] > 0 and all(large <= small for small, large in zip(*costs, strict=True)), costs
 
 
+def test_a_lifecycle_batch_shuffles_an_event_only_to_store_it_and_once_per_pass(counting_spark, tmp_path):
+    session = counting_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folder, store = write_tables(tmp_path / "tables", request_groups=[{"group_id": 1}]), Store(session, tmp_path / "s")
+    of_parcel = dict.fromkeys(["request_id", "shipment_id"], F.col("event_id") % 50)
+    events = parcels(session, folder, 0, 20_000).events.withColumns(of_parcel)
+    tables = parcels(session, folder, 0, 50).replacing(tracking_events=events)
+    feed = FEEDS["lifecycle"](tables, tables)
+    with shuffled_during(session) as shuffled:
+        feed.apply_once(store, feed.changes, 0)
+    assert shuffled["rows"] < 4.5 * 20_000
+    assert lifecycle.read_report(store.current()).where("updated_status = 'handing_over'").count() == 50
+
+
 @pytest.mark.parametrize("key", ["id", "code"])
 def test_key_ranges_hold_every_key_and_skip_the_gaps(spark, key):
     rows = spark.range(-1, 2_000_000).select(F.nullif("id", F.lit(-1)).alias("id"))
