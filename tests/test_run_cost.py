@@ -69,3 +69,11 @@ def test_a_merge_does_not_shuffle_the_values_that_it_overwrites(shuffling_spark,
     assert shuffled["bytes"] < 2000 * 1024 / 4
     outcome = draft.read("rows").groupBy("merge_action", F.length("text")).count()
     assert_rows(outcome, [("kept", 1024, 1), ("updated", 3, 1999)])
+
+
+def test_a_whole_run_shuffles_most_events_once(shuffling_spark, tmp_path):
+    data = scanned_parcels(tmp_path, 100, 200)
+    with shuffled_during(shuffling_spark) as shuffled:
+        report = parcels.parcel_report_run(shuffling_spark, data)
+    assert shuffled["rows"] < 1.5 * 20_000
+    assert_rows(report.drop("first_run", "last_run"), run_sql(data, "FROM {stream_parcel_lifecycle}"))
