@@ -32,9 +32,9 @@ def shipment_side(shipments: DataFrame) -> DataFrame:
     return shipments.withColumnsRenamed(_SHIPMENT_NAMES)
 
 
-def pair_up(requests: DataFrame, shipments: DataFrame) -> DataFrame:
-    """One row per request and each of its shipments; one with nulls if it has none."""
-    return with_children(request_side(requests), shipment_side(shipments), "request_id")
+def pair_up(requests: DataFrame, shipments: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
+    """One row per request and each of its shipments; one with nulls if it has none. See :func:`with_children`."""
+    return with_children(request_side(requests), shipment_side(shipments), "request_id", drawn_from)
 
 
 def with_status(pairs: DataFrame, table: StatusTable) -> DataFrame:

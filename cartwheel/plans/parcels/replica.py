@@ -50,12 +50,16 @@ class Replica(NamedTuple):
     def read(self, version: Version, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The rows as they stand, each with its ``last_change_id`` and its number of ``changes``.
 
-        Most ids have one version, which is not shuffled. What is, goes through ``keep``, to store it for rereading.
+        Most ids have one version, which is not shuffled; nor are the first copies of most changed rows.
+        What is, goes through ``keep``, to store it for rereading.
         """
         stored = self._stored()
         rows = version.read(stored.name)
         several, single = sift(rows, keep(rows.groupBy(self.key).count().where("count > 1")), self.key)
-        return keep(stored.fold(several)).unionByName(single).where(~F.col("is_deleted")).drop("is_deleted")
+        copied, changed = several.where("last_change_id IS NULL"), several.where("last_change_id IS NOT NULL")
+        standing, _ = sift(copied, copied.select(self.key).join(changed, self.key, "left_anti"), self.key)
+        newest = keep(stored.fold(changed.union(standing)))
+        return newest.unionByName(single).where(~F.col("is_deleted")).drop("is_deleted")
 
     def _stored(self) -> KeyedTable:
         def newest(rows: DataFrame) -> DataFrame:

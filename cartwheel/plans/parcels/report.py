@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.merge import merge_into
+from cartwheel.operators.sizing import tasks_sized_for
 from cartwheel.plans.parcels import log
 from cartwheel.plans.parcels.lifecycle import Scope, lifecycle_table
 from cartwheel.plans.parcels.replica import REPLICAS
@@ -38,7 +39,8 @@ def run_on_replica(store: Store, tables: Tables, scope: Scope, changes_before: d
     """
     draft = store.draft()
     run = draft.progress["report_run"] = draft.progress.get("report_run", 0) + 1
-    with temporary_steps(store.spark):
+    inputs = [tables.read(name) for replica in REPLICAS for name in (replica.name, replica.log) if tables.has(name)]
+    with temporary_steps(store.spark), tasks_sized_for(tables.events, *inputs):
         for replica in REPLICAS:
             replica.apply(draft, tables, changes_before)
         current = {each.name: each.read(draft, materialize).select(SCHEMAS[each.name].names) for each in REPLICAS}

@@ -8,10 +8,12 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import joins
+from cartwheel.operators import joins, sizing
 from cartwheel.operators.merge import merge_into
 from cartwheel.plans.parcels import jobs as parcels
+from cartwheel.plans.parcels.replica import REPLICAS
 from cartwheel.sources.store import Store
+from cartwheel.sources.tables import Tables
 from tests.support import assert_rows, rows_of, run_sql, shuffled_during, write_tables
 
 
@@ -77,3 +79,58 @@ def test_a_whole_run_shuffles_most_events_once(shuffling_spark, tmp_path):
         report = parcels.parcel_report_run(shuffling_spark, data)
     assert shuffled["rows"] < 1.5 * 20_000
     assert_rows(report.drop("first_run", "last_run"), run_sql(data, "FROM {stream_parcel_lifecycle}"))
+
+
+@pytest.mark.parametrize("job", [parcels.parcel_report_run, parcels.tracking_log_enriched])
+def test_a_large_log_is_sorted_in_many_tasks_whatever_the_session_says(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(sizing, "VALUES_PER_PARTITION", 26_000)
+    monkeypatch.setitem(sizing.TASK_BYTES, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 16 << 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    job(session, scanned_parcels(tmp_path / "data", 100, 200), store_dir=str(tmp_path / "store"))
+    stored = spark.read.parquet(str(tmp_path / "store" / "enriched_log"), recursiveFileLookup=True)
+    per_task = [count for _, count in stored.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) < 5000
+
+
+def test_sizing_keeps_finer_settings_and_restores_all_after_a_failure(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    before = session.conf.getAll
+    with pytest.raises(RuntimeError, match="stopped"), sizing.tasks_sized_for(session.range(0)):
+        assert [int(session.conf.get(name)) for name in sizing.TASK_BYTES] == [1 << 20, 16 << 20]
+        assert session.conf.get("spark.sql.shuffle.partitions") == before["spark.sql.shuffle.partitions"]
+        raise RuntimeError("stopped")
+    assert session.conf.getAll == before
+
+
+def test_senders_do_not_travel_through_the_choice_of_parcels(shuffling_spark, tmp_path):
+    # The long sender names are made up for the test.
+    names = [random.Random(n).randbytes(2048).hex() for n in range(500)]
+    booked = {"partner_id": 1, "status": "New", "created_time": datetime(2022, 2, 1)}
+    data = write_tables(
+        tmp_path,
+        shipment_requests=[booked | {"request_id": n, "group_id": n, "order_code": f"P{n}"} for n in range(501)],
+        request_groups=[{"group_id": n, "sender_name": name} for n, name in enumerate(names)],
+    )
+    with shuffled_during(shuffling_spark) as shuffled:
+        report = parcels.parcel_report_run(shuffling_spark, data)
+    assert shuffled["bytes"] < 3 * 500 * 4096
+    assert_rows(report.select("request_id", "sender_name"), enumerate(names))
+
+
+@pytest.mark.parametrize("words", [1, joins.SIEVE_WORDS])
+def test_a_replica_does_not_shuffle_the_rows_that_changes_replace(shuffling_spark, tmp_path, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    # The long notes are made up for the test.
+    rows = [{"request_id": n, "delivery_note": random.Random(n).randbytes(2048).hex()} for n in range(500)]
+    changes = [{"request_id": n, "change_id": n, "delivery_note": "new"} for n in range(3, 500)]
+    data = write_tables(tmp_path / "data", shipment_requests=rows, request_changes=changes)
+    draft = Store(shuffling_spark, tmp_path / "store").draft()
+    REPLICAS[0].apply(draft, Tables(shuffling_spark, data))
+    with shuffled_during(shuffling_spark) as shuffled:
+        outcome = REPLICAS[0].read(draft).groupBy(F.length("delivery_note"), "changes").count()
+        assert_rows(outcome, [(4096, 0, 3), (3, 1, 497)])
+    assert shuffled["bytes"] < 500 * 4096 / 4
